@@ -8,9 +8,6 @@ from collections.abc import Sequence
 
 from rowsieve.functions import sql
 
-# Above this many terms, generated code grows too large for the JVM to compile, and a loop is faster.
-MAX_UNROLLED_TERMS = 64
-
 
 def squared_euclidean(left: str, right: str) -> str:
     """The sum of squared differences between two vectors."""
@@ -22,15 +19,14 @@ def euclidean(left: str, right: str) -> str:
     return f"sqrt({squared_euclidean(left, right)})"
 
 
-def squared_distances_to(vector: str, targets: Sequence[Sequence[float]]) -> str:
-    """The squared distance from a vector to each of some fixed vectors, as an array."""
-    if 0 < sum(map(len, targets)) <= MAX_UNROLLED_TERMS:
-        sums = (
-            " + ".join(f"pow(get({vector}, {axis}) - {sql.double(value)}, 2)" for axis, value in enumerate(target))
-            for target in targets
-        )
-        return sql.array(sums, "DOUBLE")
-    return f"transform({vector_array(targets)}, target -> {squared_euclidean(vector, 'target')})"
+def squared_distances(vector: str, targets: str) -> str:
+    """The squared distance from a vector to each in an array of vectors."""
+    return f"transform({targets}, target -> {squared_euclidean(vector, 'target')})"
+
+
+def unrolled_squared_distance(coordinates: Sequence[str], target: Sequence[float]) -> str:
+    """The squared distance to a fixed vector as plain arithmetic, which compiles to far faster code than a loop."""
+    return " + ".join(f"pow({name} - {sql.double(value)}, 2)" for name, value in zip(coordinates, target, strict=True))
 
 
 def vector_array(vectors: Sequence[Sequence[float]]) -> str:

@@ -49,7 +49,7 @@ class Block:
     """Known points in nested boxes.
 
     With ``max_copies``, a large set of identical points keeps only that many, those with the lowest ids. The first
-    of them takes over the weight of the others.
+    of them is the ``stand_in`` of the others, and takes over their weight.
     """
 
     def __init__(
@@ -61,7 +61,8 @@ class Block:
         leaf_size: int,
         max_copies: int | None,
     ):
-        self.ids, self.coords, self.weights, self.n_features = ids, coords, weights.astype(float), n_features
+        self.ids, self.coords, self.n_features = ids, coords, n_features
+        self.stand_in = np.arange(len(ids))
         self.root = Box(np.arange(len(ids)), coords)
         self.leaves: list[Box] = []
         pending = [(self.root, coords)]
@@ -71,8 +72,7 @@ class Block:
                 box.split = widest_split(inside, (box.high - box.low)[:, 0], n_features)
                 if box.split is None and max_copies:
                     copies = box.rows[np.argsort(ids[box.rows])]
-                    self.weights[copies[0]] += self.weights[copies[max_copies:]].sum()
-                    self.weights[copies[max_copies:]] = 0
+                    self.stand_in[copies[max_copies:]] = copies[0]
                     box.rows = copies[:max_copies]
             if box.split is None:
                 self.leaves.append(box)
@@ -82,6 +82,7 @@ class Block:
                 half = inside.compress(side, axis=1)
                 box.halves.append(Box(box.rows[side], half))
                 pending.append((box.halves[-1], half))
+        self.weights = np.bincount(self.stand_in, weights, len(ids))
 
     def nearby_leaves(self, queries: np.ndarray, min_size: int) -> Iterator[tuple[Box, np.ndarray]]:
         """Send each query to the leaf that it falls in, or to one beside it if that has under ``min_size`` points."""

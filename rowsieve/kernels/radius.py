@@ -52,7 +52,7 @@ def touched_pieces(queries: pa.Table, known: pa.Table, *, carry: list[str]) -> I
     A piece is a set of this block's known points that steps of at most the radius connect, named by its lowest id.
     All queries of a group must have the same radius.
     """
-    radii = queries["radius"].to_numpy()
+    ids, radii = queries["id"].to_numpy(), queries["radius"].to_numpy()
     touches = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     linked_block = piece_of = None
     for rows, coords, block in group_blocks(queries, known.sort_by("id"), QUERIES_PER_STEP, max_copies=1):
@@ -60,8 +60,12 @@ def touched_pieces(queries: pa.Table, known: pa.Table, *, carry: list[str]) -> I
             continue
         if block is not linked_block:
             linked_block, piece_of = block, _link(block, radii[rows[0]])
-        places, pieces = _touches(block, coords, radii[rows], piece_of, np.full(len(rows), -1))
-        touches.append((rows[places], block.ids[pieces]))
+        # A query that is itself one of the known points touches its own piece and no other.
+        twin = np.minimum(block.ids.searchsorted(ids[rows]), len(block.ids) - 1)
+        is_known = (block.coords[:, twin] == coords).all(axis=0)
+        visitors = rows[~is_known]
+        places, pieces = _touches(block, coords.compress(~is_known, axis=1), radii[visitors], piece_of, np.full(len(visitors), -1))
+        touches += [(rows[is_known], block.ids[piece_of[twin[is_known]]]), (visitors[places], block.ids[pieces])]
     rows, names = map(np.concatenate, zip(*touches))
     pieces = list_array(np.bincount(rows, minlength=queries.num_rows), names[np.argsort(rows, kind="stable")])
     yield from queries.select(carry).append_column("pieces", pieces).to_batches()
@@ -98,19 +102,19 @@ def _count(block: Block, queries: np.ndarray, radii: np.ndarray, enough: float)
 def _link(block: Block, radius: float) -> np.ndarray:
     """The piece of each known point, as the position of the piece's first point.
 
-    Cheap links come first: within each leaf, and between close points of consecutive leaves. In a dense region
-    they join nearly everything, so the complete search that follows can skip it.
+    Each point first tries a few partners at growing steps along the order of the leaves. In a dense region that joins
+    nearly everything. The complete search then leaves out the largest piece, whose links are found from the other end.
     """
     size = len(block.ids)
-    radii = np.full(size, radius)
     chain = np.concatenate([leaf.rows for leaf in block.leaves])
-    close = np.sqrt(block.exact(block.coords, chain[:-1], chain[1:])) <= radius
-    links = [(chain[:-1][close], chain[1:][close])]
-    for leaf, rows in block.nearby_leaves(block.coords, 0):
-        links.append((rows, leaf.rows[_within(block, block.coords, rows, radii, leaf).argmax(axis=1)]))
-    rough = lowest_connected(size, *map(np.concatenate, zip(*links)))
-    rows, others = _touches(block, block.coords, radii, rough, rough.copy())
-    return lowest_connected(size, rough[rows], others)[rough]
+    steps = [3**power for power in range(len(chain).bit_length()) if power == 0 or 3**power < len(chain)]
+    left, right = np.concatenate([chain[:-step] for step in steps]), np.concatenate([chain[step:] for step in steps])
+    close = np.sqrt(block.exact(block.coords, left, right)) <= radius
+    rough = lowest_connected(size, left[close], right[close])
+    rest = chain[rough[chain] != np.bincount(rough).argmax()]
+    places, others = _touches(block, block.coords.take(rest, axis=1), np.full(len(rest), radius), rough, rough[rest])
+    pieces = lowest_connected(size, rough[rest[places]], others)[rough]
+    return pieces[block.stand_in]
 
 
 def _touches(

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 
 from rowsieve.errors import TooFewRowsError, TooLargeError
 from rowsieve.functions import sql
-from rowsieve.functions.distances import squared_distances_to
+from rowsieve.functions.distances import squared_distances, unrolled_squared_distance, vector_array
 from rowsieve.plans.ordering import is_among_highest
 from rowsieve.plans.shaping import aggregate, evaluate_once, small_table
 
 # Centres travel inside the query plan. For more of them than this, use a neighbour lookup with k = 1.
 MAX_CENTERS = 10_000
+# With more coordinates than this in all centres together, unrolled code grows too large for the JVM to compile.
+MAX_UNROLLED_TERMS = 256
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,8 @@ class Centers:
 
 def assign_clusters(points: DataFrame, centers: Centers) -> DataFrame:
     """Add the id of the nearest centre as ``cluster``, the lowest in a tie, with ``sq_dist`` and ``dist``. No shuffle."""
-    measured = evaluate_once(points, "_sq_dists", squared_distances_to("features", centers.vectors))
     ids = sql.array((f"{id_}L" for id_ in centers.ids), "BIGINT")
-    return measured.selectExpr(
+    return _with_sq_dists(points, centers).selectExpr(
         *map(sql.quote, points.columns),
         f"element_at({ids}, int(array_position(_sq_dists, array_min(_sq_dists)))) AS cluster",
         "array_min(_sq_dists) AS sq_dist",
@@ -94,6 +95,16 @@ def trimmed_outliers(points: DataFrame, centers: Centers, share: float = 0.01, m
     return assigned.where(is_far)
 
 
+def _with_sq_dists(points: DataFrame, centers: Centers) -> DataFrame:
+    if not 0 < sum(map(len, centers.vectors)) <= MAX_UNROLLED_TERMS:
+        return evaluate_once(points, "_sq_dists", squared_distances("features", vector_array(centers.vectors)))
+    # Coordinates that cannot be null spare every term its null check.
+    names = [f"_x{axis}" for axis in range(len(centers.vectors[0]))]
+    unpacked = points.selectExpr("*", *(f"coalesce(get(features, {axis}), 0D) AS {name}" for axis, name in enumerate(names)))
+    sums = (unrolled_squared_distance(names, vector) for vector in centers.vectors)
+    return evaluate_once(unpacked, "_sq_dists", sql.array(sums, "DOUBLE"))
+
+
 def _move(centers: Centers, assigned: DataFrame) -> Centers:
     means = cluster_means(assigned, len(centers.vectors[0]))
     return centers.moved({cluster: mean for cluster, (_, mean) in means.items()})

@@ -37,13 +37,11 @@ def apply_declared_types(df: DataFrame, types: Mapping[str, str]) -> tuple[DataF
     """
     figures = [name for name in df.columns if types.get(name, "string") != "string"]
     parsed = evaluate_once(df, "_values", cells.numbers(figures))
-    values = {name: f"_values[{place}]" for place, name in enumerate(figures)}
-
-    def failure(name: str) -> str:
-        value = values[name]
-        is_whole = f"coalesce(abs({value}) < {sql.double(MAX_EXACT_WHOLE)} AND {value} = rint({value}), false)"
-        fits = is_whole if types[name] == "bigint" else cells.is_finite(value)
-        return f"IF({fits} OR {cells.is_na(sql.quote(name))}, NULL, {sql.text(name)})"
+    values = {name: f"get(_values, {place})" for place, name in enumerate(figures)}
+    may_be_fraction = sql.array((str(types[name] == "double") for name in figures), "BOOLEAN")
+    is_whole = f"abs(_values[i]) < {sql.double(MAX_EXACT_WHOLE)} AND _values[i] = rint(_values[i])"
+    fits = f"{cells.is_finite('_values[i]')} AND ({may_be_fraction}[i] OR {is_whole}) OR {cells.is_na('cell')}"
+    failures = f"transform({sql.cell_array(figures)}, (cell, i) -> IF({fits}, NULL, {sql.text_array(figures)}[i]))"
 
     def typed(name: str) -> str:
         cell = sql.quote(name)
@@ -51,6 +49,6 @@ def apply_declared_types(df: DataFrame, types: Mapping[str, str]) -> tuple[DataF
             return f"CAST(nanvl({values[name]}, NULL) AS {types[name]}) AS {cell}"
         return f"IF({cells.is_na(cell)}, NULL, {cell}) AS {cell}" if name in types else cell
 
-    checked = evaluate_once(parsed, "failing_columns", f"array_compact({sql.array(map(failure, figures), 'STRING')})")
+    checked = evaluate_once(parsed, "failing_columns", f"array_compact({failures})")
     accepted = checked.where("size(failing_columns) = 0").selectExpr(*map(typed, df.columns))
     return accepted, checked.where("size(failing_columns) > 0").drop("_values")

@@ -122,7 +122,8 @@ class Encoder:
         names = self.column_names(keep)
         if len(names) > MAX_NAMED_FEATURES:
             return df.selectExpr(*map(sql.quote, keep), f"{vector} AS features")
-        values = (f"{'double' if place < len(self.numeric) else 'int'}({vector}[{place}])" for place in range(len(names)))
+        kinds = ["double"] * len(self.numeric) + ["int"] * (len(names) - len(self.numeric))
+        values = (f"{kind}(get({vector}, {place}))" for place, kind in enumerate(kinds))
         return df.selectExpr(*map(sql.quote, keep), *values).toDF(*keep, *names)
 
 

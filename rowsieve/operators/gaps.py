@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowsieve.functions import cells, sql
 from rowsieve.operators.profile import MAX_MISSING, is_sparse
 from rowsieve.operators.rows import text_columns
+from rowsieve.plans.shaping import aggregate, where_opaque
 from rowsieve.plans.storage import store
 
 
@@ -49,15 +50,13 @@ def rows_with_gaps(df: DataFrame, columns: Sequence[str] | None = None, meaning:
     """The rows that have a gap in at least one of ``columns``, by default the string columns."""
     columns = text_columns(df) if columns is None else columns
     present = [f"NOT {cells.GAP_TESTS[meaning](sql.quote(name))}" for name in columns]
-    return df.where(f"NOT ({sql.all_of(present)})")
+    return where_opaque(df, f"NOT ({sql.all_of(present)})")
 
 
 def gap_patterns(df: DataFrame, id_column: str, meaning: str = "blank") -> DataFrame:
     """Each set of columns that are gaps together: ``columns``, ``n_rows``, ``first_id`` and the rows' ``share``."""
     names = cells.names_where(text_columns(df), cells.GAP_TESTS[meaning])
-    counts = df.groupBy(F.expr(f"{names} AS columns")).agg(
-        F.expr("count(*) AS n_rows"), F.expr(f"min({sql.quote(id_column)}) AS first_id")
-    )
+    counts = aggregate(df, [f"{names} AS columns"], n_rows="count(*)", first_id=f"min({sql.quote(id_column)})")
     patterns = store(counts, total="coalesce(sum(n_rows), 1)")
     return patterns.rows.selectExpr("*", f"n_rows / {patterns.metrics['total']} AS share")
 
@@ -73,8 +72,8 @@ def missing_rates(
         f"named_struct('column_name', {sql.text(name)}, 'n_missing', count_if({cells.is_missing(sql.quote(name))}))"
         for name in columns
     )
-    groups = df.groupBy(*(F.expr(f"{expression} AS {name}") for name, expression in by.items()))
-    counted = groups.agg(F.expr("count(*) AS n_rows"), F.expr(f"array({', '.join(counts)}) AS counts"))
+    keys = [f"{expression} AS {name}" for name, expression in by.items()]
+    counted = aggregate(df, keys, n_rows="count(*)", counts=f"array({', '.join(counts)})")
     return counted.selectExpr(*by, "n_rows", "inline(counts)").selectExpr(
         *by, "column_name", "n_rows", "n_missing", f"{is_sparse(max_missing)} AS over_limit"
     )

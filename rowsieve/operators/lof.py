@@ -8,12 +8,12 @@ infinite density and a factor of 1. Any other point with such a neighbour has an
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowsieve.functions.distances import reach_distance
-from rowsieve.operators.neighbors import knn_join, knn_lookup
+from rowsieve.operators.neighbors import edges, knn_join, knn_lookup
 from rowsieve.operators.rows import RANKING_DECIMALS, top_outliers
 from rowsieve.plans import limits
+from rowsieve.plans.joins import attach
 from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import aggregate
 from rowsieve.plans.storage import Stored, materialize, store
@@ -48,81 +48,83 @@ def lof_over_range(points: DataFrame | PointIndex, ks: Sequence[int]) -> DataFra
     """Every point's ``lofs``, one for each k. All of them share one search and one set of joins."""
     index = PointIndex.of(points)
     index.require_rows(max(ks) + 1)
-    graph = store(knn_join(index, max(ks)))
-    return _Densities(graph, ks).own_factors(()).selectExpr("id", f"array({', '.join(f'lof_{k}' for k in ks)}) AS lofs")
+    factors = _own_factors(store(knn_join(index, max(ks))), ks, carry=())
+    return factors.selectExpr("id", f"array({', '.join(map(_factor, ks))}) AS lofs")
+
+
+def lof_of_graph(graph: Stored, k: int, carry: Sequence[str] = ()) -> DataFrame:
+    """``kdist``, ``lrd`` and ``lof`` from a stored neighbour graph, using the first ``k`` neighbours of each point."""
+    return _scores(_own_factors(graph, [k], carry), k, carry)
 
 
 def lof_of_new_points(queries: DataFrame, known: DataFrame | PointIndex, k: int = 20) -> DataFrame:
     """``kdist``, ``lrd`` and ``lof`` of each query among the known points, whose own scores it does not affect."""
     index = PointIndex.of(known)
     index.require_rows(k + 1)
-    densities = _Densities(store(knn_join(index, k)), [k])
-    return _single(densities.factors_of(materialize(knn_lookup(queries, index, k))), k, ())
+    graph = store(knn_join(index, k))
+    densities = aggregate(_with_kdists(_own_edges(graph, ()), graph, [k]), ["id"], **_kdist(k), **_density(k))
+    new_edges = edges(materialize(knn_lookup(queries, index, k)))
+    joined = attach(new_edges, _as_neighbor(densities), ["neighbor_id"], unique="id")
+    return _scores(aggregate(joined, ["id"], **_kdist(k), **_density(k), **_density_around(k)), k, carry=())
 
 
-def lof_of_graph(graph: Stored, k: int, carry: Sequence[str] = ()) -> DataFrame:
-    """``kdist``, ``lrd`` and ``lof`` from a stored neighbour graph, using the first ``k`` neighbours of each point."""
-    return _single(_Densities(graph, [k]).own_factors(carry), k, carry)
+def attach_neighbor_values(edge_rows: DataFrame, values: DataFrame, n_values: int) -> DataFrame:
+    """Give each edge the numeric columns of its ``neighbor_id``'s row in ``values``, as ``neighbor_<column>``."""
+    is_small = limits.fits_broadcast(values.sparkSession, n_values * 8 * (len(values.columns) + 1))
+    return edge_rows.join(_as_neighbor(values).hint("broadcast" if is_small else "shuffle_hash"), "neighbor_id")
 
 
-def attach_neighbor_values(edges: DataFrame, values: DataFrame, n_values: int) -> DataFrame:
-    """Give each edge the numeric columns of its ``neighbor_id``'s row in ``values``, as ``neighbor_<column>``."""
-    renamed = values.toDF(*(f"neighbor_{name}" for name in values.columns))
-    if limits.fits_broadcast(edges.sparkSession, n_values * 8 * (len(values.columns) + 1)):
-        return edges.join(F.broadcast(renamed), "neighbor_id")
-    return edges.join(renamed.hint("shuffle_hash"), "neighbor_id")
-
-
-def _single(factors: DataFrame, k: int, carry: Sequence[str]) -> DataFrame:
-    return factors.selectExpr("id", *carry, f"kdist_{k} AS kdist", f"lrd_{k} AS lrd", f"lof_{k} AS lof")
-
-
-class _Densities:
-    """The k-distances and densities of known points, in one column per neighbourhood size."""
-
-    def __init__(self, graph: Stored, ks: Sequence[int]):
-        self.graph, self.ks = graph, sorted(set(ks))
-        self._kdists = [f"sqrt(sq_dists[least({k}, size(sq_dists)) - 1]) AS kdist_{k}" for k in self.ks]
-        self._kdist_names = [f"kdist_{k}" for k in self.ks]
-        self.densities = self._densities_of(graph.rows)
-
-    def own_factors(self, carry: Sequence[str]) -> DataFrame:
-        """Scores of the known points. An extra edge from each to itself fetches its own density in the same join."""
-        edges = self._edges(self.graph.rows, "array_prepend(neighbor_ids, id)", 0, carry)
-        own = {f"lrd_{k}": f"max(neighbor_lrd_{k}) FILTER (WHERE rank = 0)" for k in self.ks}
-        return self._with_factors(self._mean_densities(edges, carry, own))
-
-    def factors_of(self, graph: DataFrame) -> DataFrame:
-        """Scores of other points, from their neighbours among the known ones."""
-        means = self._mean_densities(self._edges(graph, "neighbor_ids", 1, ()), (), {})
-        return self._with_factors(means.join(self._densities_of(graph), "id"))
-
-    def _edges(self, graph: DataFrame, listed: str, first_rank: int, carry: Sequence[str]) -> DataFrame:
-        """One row per listed neighbour, with its ``rank``.
-
-        Where all neighbours of a known point are its copies, it stands in for them. Its scores are the same, and
-        the few copies that a large group has as neighbours do not become hot join keys.
-        """
-        if graph is self.graph.rows:
-            graph = graph.withColumn("neighbor_ids", F.expr("IF(array_max(sq_dists) = 0, array(id), neighbor_ids)"))
-        lists = graph.selectExpr("id", *carry, "sq_dists", *self._kdists, f"{listed} AS listed")
-        exploded = lists.selectExpr("*", "posexplode(listed) AS (place, neighbor_id)")
-        return exploded.selectExpr("*", f"place + {first_rank} AS rank")
-
-    def _densities_of(self, graph: DataFrame) -> DataFrame:
-        edges = self._edges(graph, "neighbor_ids", 1, ()).selectExpr(
-            "id", "rank", "neighbor_id", "sqrt(sq_dists[place]) AS dist"
-        )
-        joined = attach_neighbor_values(edges, self.graph.rows.selectExpr("id", *self._kdists), self.graph.n_rows)
-        reaches = {k: f"avg({reach_distance('dist', f'neighbor_kdist_{k}')}) FILTER (WHERE rank <= {k})" for k in self.ks}
-        return aggregate(joined, ["id"], **{f"lrd_{k}": f"coalesce(try_divide(1, {reaches[k]}), double('inf'))" for k in self.ks})
-
-    def _mean_densities(self, edges: DataFrame, carry: Sequence[str], extra: dict[str, str]) -> DataFrame:
-        keys = ["id", *carry, *self._kdist_names]
-        joined = attach_neighbor_values(edges.select(*keys, "rank", "neighbor_id"), self.densities, self.graph.n_rows)
-        means = {f"around_{k}": f"avg(neighbor_lrd_{k}) FILTER (WHERE rank BETWEEN 1 AND {k})" for k in self.ks}
-        return aggregate(joined, keys, **means, **extra)
-
-    def _with_factors(self, densities: DataFrame) -> DataFrame:
-        factors = (f"IF(lrd_{k} = double('inf'), 1D, coalesce(try_divide(around_{k}, lrd_{k}), double('inf'))) AS lof_{k}" for k in self.ks)
-        return densities.selectExpr("*", *factors)
+def _own_edges(graph: Stored, carry: Sequence[str]) -> DataFrame:
+    """One row per neighbour, and one of rank 0 for the point itself, which fetches its own values in the same joins.
+
+    Where all neighbours of a point are its copies, it stands in for them. Its scores stay the same, and the few copies
+    that a large group of them has as neighbours do not become hot join keys.
+    """
+    listed = "IF(element_at(sq_dists, -1) = 0, array(id, id), array_prepend(neighbor_ids, id))"
+    exploded = graph.rows.selectExpr("id", *carry, "sq_dists", f"posexplode({listed}) AS (neighbor_rank, neighbor_id)")
+    dist = "sqrt(get(sq_dists, neighbor_rank - 1)) AS dist"
+    return exploded.selectExpr("id", *carry, "neighbor_rank", "neighbor_id", dist)
+
+
+def _own_factors(graph: Stored, ks: Sequence[int], carry: Sequence[str]) -> DataFrame:
+    """Both joins read the same edges, so Spark shuffles them once if it has to shuffle them at all."""
+    own_edges, densities, factors = _own_edges(graph, carry), {}, {}
+    for k in ks:
+        densities |= _density(k)
+        factors |= _kdist(k) | _density_around(k) | {f"lrd_{k}": f"max(IF(neighbor_rank = 0, neighbor_lrd_{k}, NULL))"}
+    own_densities = aggregate(_with_kdists(own_edges, graph, ks), ["id", *carry], **densities).drop(*carry)
+    return aggregate(attach_neighbor_values(own_edges, own_densities, graph.n_rows), ["id", *carry], **factors)
+
+
+def _with_kdists(edge_rows: DataFrame, graph: Stored, ks: Sequence[int]) -> DataFrame:
+    kdists = {f"sqrt(sq_dists[least({k}, size(sq_dists)) - 1]) AS kdist_{k}" for k in ks}
+    return attach_neighbor_values(edge_rows, graph.rows.selectExpr("id", *sorted(kdists)), graph.n_rows)
+
+
+def _as_neighbor(values: DataFrame) -> DataFrame:
+    return values.toDF(*(f"neighbor_{name}" for name in values.columns))
+
+
+def _among_first(k: int) -> str:
+    return f"FILTER (WHERE dist IS NOT NULL AND neighbor_rank <= {k})"
+
+
+def _kdist(k: int) -> dict[str, str]:
+    return {f"kdist_{k}": f"max(dist) {_among_first(k)}"}
+
+
+def _density(k: int) -> dict[str, str]:
+    mean_reach = f"avg({reach_distance('dist', f'neighbor_kdist_{k}')}) {_among_first(k)}"
+    return {f"lrd_{k}": f"coalesce(try_divide(1, {mean_reach}), double('inf'))"}
+
+
+def _density_around(k: int) -> dict[str, str]:
+    return {f"around_{k}": f"avg(neighbor_lrd_{k}) {_among_first(k)}"}
+
+
+def _factor(k: int) -> str:
+    return f"IF(lrd_{k} = double('inf'), 1D, coalesce(try_divide(around_{k}, lrd_{k}), double('inf')))"
+
+
+def _scores(densities: DataFrame, k: int, carry: Sequence[str]) -> DataFrame:
+    return densities.selectExpr("id", *carry, f"kdist_{k} AS kdist", f"lrd_{k} AS lrd", f"{_factor(k)} AS lof")

@@ -4,6 +4,8 @@ The same operators serve a single table and thousands of files with different co
 not depend on the number of columns, and counts are combined within each partition before any shuffle.
 """
 
+import re
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -166,14 +168,14 @@ def placeholders(cells: Cells, min_distinct: int = 11) -> DataFrame:
     A word counts wherever it occurs. A number counts only as the single most frequent value of a column with at
     least ``min_distinct`` values, since elsewhere it may well be a real measurement.
     """
-    word = "lower(trim(cell))"
-    is_word = rf"cell != '' AND cell RLIKE r'\A *+[!-~]{{0,7}} *+\z' AND array_contains({sql.text_array(PLACEHOLDER_WORDS)}, {word})"
+    word = f"translate(trim(cell), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    any_word = sql.text(rf"(?i)\A *+(?:{'|'.join(map(re.escape, PLACEHOLDER_WORDS))}) *+\z")
     per_value = aggregate(
         evaluate_once(cells.rows, "parsed", number("cell")),
         [
             *cells.keys,
             f"IF({is_finite('parsed')}, parsed, NULL) AS value",
-            f"IF(NOT {is_finite('parsed')} AND {is_word}, {word}, NULL) AS word",
+            f"IF(NOT {is_finite('parsed')} AND cell != '' AND cell RLIKE {any_word}, {word}, NULL) AS word",
         ],
         n_cells="count(*)",
     )

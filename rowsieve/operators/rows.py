@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowsieve.functions import cells, sql
 from rowsieve.functions.sampling import is_sampled
 from rowsieve.plans.ordering import number_rows, with_position
+from rowsieve.plans.shaping import where_opaque
 from rowsieve.plans.storage import materialize
 
 # Scores that depend on sums or scaling are compared at this many decimals.
@@ -19,6 +20,12 @@ def text_columns(df: DataFrame) -> list[str]:
     return [name for name, kind in df.dtypes if kind == "string"]
 
 
+def as_text(df: DataFrame, id_column: str) -> DataFrame:
+    """A table with every column but the id as a string, so that a typed table can be treated like a raw export."""
+    typed = [name for name, kind in df.dtypes if kind != "string" and name != id_column]
+    return df.withColumns({name: F.expr(f"string({sql.quote(name)})") for name in typed}) if typed else df
+
+
 def drop_header_rows(
     df: DataFrame, columns: Sequence[str] | None = None, header: Sequence[str] | None = None
 ) -> DataFrame:
@@ -28,7 +35,7 @@ def drop_header_rows(
     """
     columns = text_columns(df) if columns is None else columns
     matches = [f"{cells.or_empty(sql.quote(name))} = {sql.text(cell)}" for name, cell in zip(columns, header or columns)]
-    return df.where(f"NOT ({sql.all_of(matches)})") if matches else df
+    return where_opaque(df, f"NOT ({sql.all_of(matches)})") if matches else df
 
 
 def drop_blank_key_rows(df: DataFrame, column: str | None = None) -> DataFrame:
@@ -75,9 +82,9 @@ def top_outliers(
     key = score if decimals is None else f"round({score}, {decimals})"
     if per:
         return first_per_group(scores, per, f"{key} DESC, id", n, "outlier_rank")
-    best = scores.selectExpr(f"-{key} AS key", "id", "struct(*) AS row").orderBy("key", "id").limit(n)
-    ranked = best.agg(F.expr("sort_array(collect_list(struct(key, id, row))) AS best")).selectExpr("posexplode(best)")
-    return ranked.selectExpr("col.row.*", "pos + 1 AS outlier_rank")
+    best = scores.selectExpr(f"{key} AS key", "id", "struct(*) AS row").orderBy(F.desc("key"), "id").limit(n)
+    ranked = best.agg(F.expr("sort_array(collect_list(struct(key, ~id AS seniority, row)), false) AS best"))
+    return ranked.selectExpr("posexplode(best)").selectExpr("col.row.*", "pos + 1 AS outlier_rank")
 
 
 def query_view(df: DataFrame, statement: str, view: str = "sd") -> DataFrame:

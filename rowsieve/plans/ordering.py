@@ -71,7 +71,7 @@ def is_among_highest(scores: DataFrame, score: str, n: int, n_rows: int) -> str:
         last = scores.orderBy(F.desc(score), "id").limit(n).offset(n - 1)
     else:
         share, margin = 1 - n / n_rows, 2 * _QUANTILE_ERROR + 2 / n_rows
-        low, high = scores.approxQuantile(score, [max(share - margin, 0), min(share + margin, 1)], _QUANTILE_ERROR)
+        low, high = scores.approxQuantile(score, [max(share - margin, 0.0), min(share + margin, 1.0)], _QUANTILE_ERROR)
         above = f"{score} > {sql.double(high)}"
         top = store(scores.where(f"{score} >= {sql.double(low)}"), n_above=f"count_if({above})")
         bracket = top.rows.where(f"NOT {above}").selectExpr("*", f"-{score} AS _falling")

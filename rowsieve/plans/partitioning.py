@@ -1,11 +1,9 @@
 """Spatial partitioning: which cell a point lies in, and which cells its neighbours can lie in."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rowsieve.functions.sampling import is_sampled
 from rowsieve.kernels import cell_tree
@@ -60,25 +58,26 @@ class Partitioner:
         """Add ``cell``, the cell that each point lies in."""
         arrays = self._arrays
 
-        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree = CellTree(*arrays.value)
-            for batch in batches:
-                yield batch.append_column("cell", pa.array(tree.locate(PointBatch(pa.table(batch)))))
+        @F.arrow_udf("int")
+        def locate(places: pa.Array) -> pa.Array:
+            return pa.array(CellTree(*arrays.value).locate(PointBatch(pa.Table.from_struct_array(places))))
 
-        return points.mapInArrow(locate, T.StructType([*points.schema, T.StructField("cell", T.IntegerType())]))
+        return points.withColumn("cell", locate(_place_of(points)))
 
     def with_cells_in_reach(self, points: DataFrame, reach: str, ring: int | None = None) -> DataFrame:
         """Add ``cells``: all cells, or those of one ring, within the squared distance ``reach`` of each point."""
         arrays = self._arrays
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree = CellTree(*arrays.value)
-            for batch in batches:
-                cells = tree.in_reach(PointBatch(pa.table(batch)), batch["_reach"].to_numpy(), ring)
-                yield batch.drop_columns("_reach").append_column("cells", list_array(*cells))
+        @F.arrow_udf("array<int>")
+        def route(places: pa.Array, reaches: pa.Array) -> pa.Array:
+            batch = PointBatch(pa.Table.from_struct_array(places))
+            return list_array(*CellTree(*arrays.value).in_reach(batch, reaches.to_numpy(), ring))
+
+        return points.withColumn("cells", route(_place_of(points), F.expr(reach)))
+
 
-        schema = T.StructType([*points.schema, T.StructField("cells", T.ArrayType(T.IntegerType()))])
-        return points.selectExpr("*", f"{reach} AS _reach").mapInArrow(route, schema)
+def _place_of(points: DataFrame) -> Column:
+    return F.expr(f"struct({', '.join(place_columns(points))})")
 
 
 def _sample(points: DataFrame, n_rows: int, n_cells: float) -> tuple[DataFrame, int]:

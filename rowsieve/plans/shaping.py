@@ -32,6 +32,15 @@ def evaluate_once(df: DataFrame, name: str, expression: str) -> DataFrame:
     return df.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
+def where_opaque(df: DataFrame, condition: str) -> DataFrame:
+    """Filter in a way that the optimizer cannot reason about, by adding a non-deterministic term that is never true.
+
+    No later cast is then pushed below the filter. Nor is the condition kept as a constraint, which Spark would double
+    for each of its columns that is later renamed, until planning for a wide table runs out of memory.
+    """
+    return df.where(f"({condition}) OR spark_partition_id() < 0")
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows, such as fitted centres, as a table that needs no Python task to read."""
     declared = T.StructType.fromDDL(schema)

@@ -11,7 +11,7 @@ from rowsieve.operators.centers import Centers
 from rowsieve.operators.column_types import with_inferred_types
 from rowsieve.operators.files import DelimitedFiles
 from rowsieve.operators.points import to_points
-from rowsieve.operators.rows import drop_header_rows, text_columns
+from rowsieve.operators.rows import as_text, drop_header_rows, text_columns
 from rowsieve.plans.shaping import evaluate_once, spread
 from rowsieve.sources.delimited import read_lines
 from rowsieve.sources.tables import find_table, read_declared, read_raw
@@ -65,7 +65,7 @@ def export_catalog(spark: SparkSession, source: str) -> DataFrame:
 
 def data_rows(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A raw export, ``row_id`` and string cells, without the rows that repeat its header."""
-    return drop_header_rows(read_raw(spark, source, name, ROW_ID))
+    return drop_header_rows(as_text(read_raw(spark, source, name, ROW_ID), ROW_ID))
 
 
 def rows_to_parse(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -86,7 +86,7 @@ def valuation_points(valuations: DataFrame, *extra: str, gap: float = 0.0) -> Da
 
 def meter_reads(spark: SparkSession, source: str) -> DataFrame:
     """The numeric export that has no header."""
-    return spread(read_raw(spark, source, "meter_reads", ROW_ID, header=False), ROW_ID)
+    return spread(as_text(read_raw(spark, source, "meter_reads", ROW_ID, header=False), ROW_ID), ROW_ID)
 
 
 def meter_points(spark: SparkSession, source: str) -> DataFrame:

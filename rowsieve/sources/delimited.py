@@ -1,6 +1,8 @@
 """Delimited text files: tab- or comma-separated, with cells quoted by doubling their quotes."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,13 @@ from rowsieve.operators.rows import drop_header_rows
 from rowsieve.plans.joins import attach
 from rowsieve.plans.storage import materialize
 
-_QUOTING = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_QUOTING = {
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_positional(
@@ -97,10 +105,13 @@ def emit(df: DataFrame, path: str | None = None, n: int = 20) -> None:
 
 def _read_records(spark: SparkSession, path: str, sep: str, multiline: bool | None) -> tuple[DataFrame, Sequence[str]]:
     """All records with positional names, and the cells of the first one."""
+    lines = spark.read.text(path)
     if multiline is None:
-        multiline = not spark.read.text(path).where(f"value != '' AND NOT {is_readable('value', sep)}").isEmpty()
+        multiline = not lines.where(f"value != '' AND NOT {is_readable('value', sep)}").isEmpty()
     options = {**_QUOTING, "sep": sep, "multiLine": multiline, "mode": "FAILFAST"}
-    first = spark.read.options(**options).csv(path).head()
+    # Spark scans the largest file first, so the files are tried one by one, in the order of their paths.
+    files = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in sorted(lines.inputFiles()))
+    first = next(filter(None, (spark.read.options(**options).csv(file).head() for file in files)), None)
     if first is None:
         raise InputError(f"{path} has no records")
     schema = ", ".join(f"_{position} string" for position in range(1, len(first) + 1))

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.plans.limits import BROADCAST_SETTING, TASK_ROWS_SETTING
+from rowsieve.plans.shaping import small_table
 
 
 @contextmanager
@@ -81,3 +82,9 @@ def _exact_part(value):
     if value is None or isinstance(value, (float, list, tuple)):
         return None
     return int(value) if hasattr(value, "__index__") else str(value)
+
+
+def points_table(spark: SparkSession, points: dict) -> DataFrame:
+    """A dict from id to vector as a table of points."""
+    rows = [(id_, vector and [float(value) for value in vector]) for id_, vector in points.items()]
+    return small_table(spark, rows, "id bigint, features array<double>")

@@ -107,7 +107,7 @@ def kmeans_from_given_centers(
     Each iteration is saved as a version of ``centers``, and a rerun goes on from the last one that finished.
     """
     points, outputs = _scanned_wells(spark, source), Outputs(spark, output)
-    finished = max((version.number for version in outputs.folder("centers").versions()), default=0)
+    finished = max(outputs.folder("centers").last_number(), 0)
     start = fitted = Centers(**outputs.read_json("centers")) if finished else datasets.well_centers(spark, source)
     for iteration, fitted in enumerate(centers.lloyd_iterations(points, start, max_iter - finished), finished + 1):
         outputs.write_json("centers", asdict(fitted), version=iteration)

@@ -20,7 +20,7 @@ from rowsieve.plans.components import connected_components
 from rowsieve.plans.joins import attach
 from rowsieve.plans.point_index import BlockTask, PointIndex
 from rowsieve.plans.shaping import aggregate
-from rowsieve.plans.storage import Stored, materialize, store
+from rowsieve.plans.storage import Stored, materialize, store, store_with_part
 
 NOISE = -1
 
@@ -36,15 +36,14 @@ class DensityClusters:
         """With ``count_all``, ``n_near`` is exact. Otherwise counting may stop once a point is known to be core."""
         index = PointIndex.of(points)
         counts = count_within(with_radius(index.points, eps), index, "radius", enough=None if count_all else min_samples)
-        self._points = store(counts.selectExpr("*", f"n_near >= {min_samples} AS is_core"), n_cores="count_if(is_core)")
-        cores = self._points.rows.where("is_core").drop("radius", "n_near", "is_core")
-        self.cores = PointIndex(self._points.subset(cores, self._points.metrics["n_cores"]))
+        self._points, cores = store_with_part(counts.selectExpr("*", f"n_near >= {min_samples} AS is_core"), "is_core")
+        self.cores = PointIndex(cores.drop("radius", "n_near", "is_core"))
         self._eps = eps
 
     def labels(self) -> DataFrame:
         """The points with ``n_near``, ``role`` and ``cluster``, which is ``NOISE`` for noise."""
         role = "CASE WHEN is_core THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END"
-        columns = [name for name in self._points.rows.columns if name not in ("radius", "is_core")]
+        columns = [name for name in self._points.columns if name not in ("radius", "is_core")]
         named = self._with_cluster(self._own_touches)
         return named.selectExpr(*columns, f"{role} AS role", f"coalesce(cluster, {NOISE}L) AS cluster")
 
@@ -65,7 +64,7 @@ class DensityClusters:
 
     @cached_property
     def _own_touches(self) -> DataFrame:
-        return self._touches(self._points.rows)
+        return self._touches(self._points)
 
     @cached_property
     def _renamed_pieces(self) -> Stored:

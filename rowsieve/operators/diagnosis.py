@@ -13,7 +13,7 @@ from rowsieve.plans import limits
 from rowsieve.plans.joins import attach
 from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import aggregate
-from rowsieve.plans.storage import materialize, store
+from rowsieve.plans.storage import materialize, store, store_with_part
 
 # At most this many patterns of gaps get an index of their own.
 MAX_PROJECTIONS = 16
@@ -49,8 +49,7 @@ def mean_of_nearest(queries: DataFrame, donors: DataFrame, value: str, k: int =
     stored = store(donors)
     graph = materialize(knn_lookup(queries, PointIndex(stored), k))
     wanted = graph.selectExpr("id AS query", "neighbor_ids", "explode_outer(neighbor_ids) AS id")
-    values = stored.subset(stored.rows.select("id", value), stored.n_rows)
-    given = attach(wanted, values, ["id"], unique="query", how="left")
+    given = attach(wanted, stored.drop("features"), ["id"], unique="query", how="left")
     return aggregate(given, ["query AS id", "neighbor_ids"], mean=f"avg({value})")
 
 
@@ -59,9 +58,10 @@ def zero_fill_effect(points: DataFrame, k: int = 5) -> DataFrame:
 
     A gap is NaN here. Gives ``n_gaps``, ``filled_kdist`` and ``known_kdist`` for points that know some feature.
     """
-    counted = store(points.selectExpr("*", "size(filter(features, value -> isnan(value))) AS n_gaps"), n_whole="count_if(n_gaps = 0)")
-    index = PointIndex(counted.subset(counted.rows.where("n_gaps = 0").drop("n_gaps"), counted.metrics["n_whole"]))
-    incomplete = counted.rows.where("n_gaps BETWEEN 1 AND size(features) - 1")
+    n_gaps = "size(filter(features, value -> isnan(value))) AS n_gaps"
+    counted, whole = store_with_part(points.selectExpr("*", n_gaps), "n_gaps = 0")
+    index = PointIndex(whole.drop("n_gaps"))
+    incomplete = counted.where("n_gaps BETWEEN 1 AND size(features) - 1")
     filled = incomplete.selectExpr("id", "n_gaps", "features AS gapped", f"{cells.finite_or('features', 0)} AS features")
     gapped = knn_lookup(filled, index, k, carry=["n_gaps", "gapped"]).selectExpr(
         "id", "n_gaps", "gapped AS features", f"{kth_distance(k)} AS filled_kdist"

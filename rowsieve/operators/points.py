@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from rowsieve.functions import cells, sql
 from rowsieve.plans.ordering import number_rows
 from rowsieve.plans.shaping import aggregate, evaluate_once
-from rowsieve.plans.storage import Stored, store
+from rowsieve.plans.storage import Stored, store, store_with_part
 
 IS_ZERO_ROW = "forall(features, value -> value = 0)"
 
@@ -47,9 +47,8 @@ def split_usable(
         *([f"{labels} AS labels"] if labels else []),
         f"IF({usable}, NULL, {original}) AS unusable",
     )
-    stored = store(marked, n_usable="count_if(unusable IS NULL)")
-    points = stored.subset(stored.rows.where("unusable IS NULL").drop("unusable"), stored.metrics["n_usable"])
-    return points, stored.rows.where("unusable IS NOT NULL").select("unusable.*")
+    rows, points = store_with_part(marked, "unusable IS NULL")
+    return points.drop("unusable"), rows.where("unusable IS NOT NULL").select("unusable.*")
 
 
 def drop_zero_rows(points: DataFrame) -> DataFrame:

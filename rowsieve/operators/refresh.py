@@ -43,7 +43,8 @@ def refresh_graph(graph: DataFrame, changes: Stored, k: int) -> DataFrame:
     if changes.n_rows > MAX_INCREMENTAL_SHARE * index.n_rows:
         return knn_join(index, k, carry=["features"])
     listings = kept.selectExpr("id AS owner", "explode(neighbor_ids) AS id")
-    bereft = materialize(listings.join(changes.rows, "id", "left_semi").selectExpr("owner AS id").distinct())
+    lost = attach(listings, changes.drop("features"), ["id"], unique="owner")
+    bereft = materialize(lost.selectExpr("owner AS id").distinct())
     intact = kept.join(bereft, "id", "left_anti").select("id", "features", "neighbor_ids", "sq_dists")
     gained = knn_lookup(intact.selectExpr("id", "features", f"sq_dists[{k - 1}] AS reach"), added, k)
     unsure = kept.join(bereft, "id", "left_semi").select("id", "features").unionByName(added)

@@ -80,8 +80,7 @@ class PointIndex:
         self.points, self.n_rows = stored.rows, stored.n_rows
         self.spark = self.points.sparkSession
         self.is_broadcast = stored.fits_broadcast
-        row_bytes = max(1, stored.n_bytes // max(stored.n_rows, 1))
-        self._block_rows = min(limits.task_rows(self.spark), max(MAX_BLOCK_BYTES // row_bytes, 1024))
+        self._block_rows = min(limits.task_rows(self.spark), max(MAX_BLOCK_BYTES // stored.row_bytes, 1024))
         self._thinned: dict[int, Placed] = {}
 
     @classmethod

@@ -7,10 +7,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,28 +60,38 @@ class Stored:
     def fits_broadcast(self) -> bool:
         return limits.fits_broadcast(self.rows.sparkSession, self.n_bytes)
 
-    def subset(self, rows: DataFrame, n_rows: int) -> "Stored":
-        """Some rows or columns of this table, whose count is already known. They are not written again."""
-        return Stored(rows, n_rows, self.n_bytes)
+    @property
+    def row_bytes(self) -> int:
+        return max(1, self.n_bytes // max(self.n_rows, 1))
+
+    def drop(self, *columns: str) -> "Stored":
+        """This table without some columns. It is not written again, and its size stays as an upper bound."""
+        return replace(self, rows=self.rows.drop(*columns))
 
 
 def store(df: DataFrame, **aggregates: str) -> Stored:
     """Materialize ``df`` and, in the same pass, measure it and evaluate the named SQL aggregates."""
+    wanted = {"n_rows": "count(*)", "n_bytes": _total_bytes(df), **aggregates}
     observation = Observation()
-    rows = materialize(df.observe(observation, *_measurements(df, aggregates)))
+    rows = materialize(df.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in wanted.items())))
     metrics = dict(observation.get)
     return Stored(rows, metrics.pop("n_rows"), metrics.pop("n_bytes"), metrics)
 
 
+def store_with_part(df: DataFrame, condition: str) -> tuple[DataFrame, Stored]:
+    """Materialize ``df``. Returns all its rows, and those that meet ``condition`` with their measured size."""
+    stored = store(df, part_rows=f"count_if({condition})", part_bytes=_total_bytes(df, condition))
+    return stored.rows, Stored(stored.rows.where(condition), stored.metrics["part_rows"], stored.metrics["part_bytes"])
+
+
 def measure(table: DataFrame) -> Stored:
     """Measure a table that is in reliable storage already, without writing it again."""
-    return Stored(table, *table.agg(*_measurements(table, {})).first())
+    return Stored(table, *table.selectExpr("count(*)", _total_bytes(table)).first())
 
 
-def _measurements(df: DataFrame, aggregates: dict[str, str]) -> list[Column]:
+def _total_bytes(df: DataFrame, condition: str = "true") -> str:
     row_bytes = " + ".join(["8L", *map(_bytes_of, df.schema.fields)])
-    wanted = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum({row_bytes}), 0)", **aggregates}
-    return [F.expr(f"{value} AS {name}") for name, value in wanted.items()]
+    return f"coalesce(sum(IF({condition}, {row_bytes}, 0)), 0)"
 
 
 def _bytes_of(column: T.StructField) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.plans.storage import fresh_folder
 from rowsieve.sources.filesystem import Location
-from rowsieve.sources.versioned import KeyedTable, VersionedFolder
+from rowsieve.sources.versioned import AppendTable, KeyedTable, VersionedFolder
 
 logger = logging.getLogger("rowsieve")
 
@@ -24,6 +24,9 @@ class Outputs:
     def folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{name}")
 
+    def append_table(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.root}/{name}", schema)
+
     def keyed_table(self, name: str, keys: Sequence[str], schema: str | None = None) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", keys, schema)
 

@@ -34,6 +34,10 @@ class VersionedFolder:
         names = Location(self.spark, f"{self.root}/_published").names("[0-9]*")
         return [Version(int(name.split("-")[0]), name.split("-")[1], f"{self.root}/{name}") for name in names]
 
+    def last_number(self) -> int:
+        """The number of the latest version, or -1 before the first."""
+        return max((version.number for version in self.versions()), default=-1)
+
     def latest(self) -> Version:
         versions = self.versions()
         if not versions:
@@ -44,12 +48,33 @@ class VersionedFolder:
     def publish(self, number: int | None = None, kind: str = "full") -> Iterator[str]:
         """Yield a new path to write to, and publish it if the block ends without an error."""
         if number is None:
-            number = max((version.number + 1 for version in self.versions()), default=0)
+            number = self.last_number() + 1
         name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
         Location(self.spark, f"{self.root}/_published/{name}").write_text("")
 
 
+class AppendTable:
+    """A Parquet table that grows by one numbered part at a time."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark, self._schema = spark, schema
+        self._folder = VersionedFolder(spark, root)
+
+    def last_version(self) -> int:
+        """The number of the latest part, or -1 before the first."""
+        return self._folder.last_number()
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(*(version.path for version in self._folder.versions()))
+
+    def write(self, rows: DataFrame, *, version: int) -> None:
+        """Append ``rows``, unless that ``version`` has been written before."""
+        if version > self.last_version():
+            with self._folder.publish(version, "part") as path:
+                rows.write.parquet(path)
+
+
 class KeyedTable:
     """A Parquet table with upserts and deletes by a non-null key.
 
@@ -67,7 +92,7 @@ class KeyedTable:
 
     def last_version(self) -> int:
         """The number of the latest write, or -1 before the first."""
-        return max((version.number for version in self._folder.versions()), default=-1)
+        return self._folder.last_number()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows now, or as they were before the given version."""

@@ -37,8 +37,8 @@ def stream_kdistance_alerts(
     """
     outputs, register = Outputs(spark, output), PointIndex(datasets.well_points(spark, source))
     threshold = sql.double(outputs.saved("threshold", lambda: kdistance_percentile(register, k, percent)))
-    alerts = outputs.keyed_table("alerts", ["well_id"], "well_id bigint, kdist double, threshold double")
-    set_aside = outputs.keyed_table("set_aside", ["well_id"], datasets.NEW_WELLS)
+    alerts = outputs.append_table("alerts", "well_id bigint, kdist double, threshold double")
+    set_aside = outputs.append_table("set_aside", datasets.NEW_WELLS)
 
     def apply(batch: DataFrame, number: int) -> None:
         filings = materialize(batch)
@@ -91,7 +91,7 @@ def stream_window_outliers(
     only that stretch of time from the stored ``filings``.
     """
     outputs, span = Outputs(spark, output), hours * MICROS_PER_HOUR
-    history = outputs.keyed_table("filings", ["id"], "id bigint, features array<double>, time bigint")
+    history = outputs.append_table("filings", "id bigint, features array<double>, time bigint")
     outliers = outputs.keyed_table("outliers", ["id"], "id bigint, time bigint, n_near int")
     dated = _filings(spark, source, files_per_batch).where("filed_at IS NOT NULL")
     days = "unix_date(date(filed_at)) * 24L + hour(filed_at)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowsieve.sources.outputs import Outputs
-from rowsieve.sources.versioned import KeyedTable
+from rowsieve.sources.versioned import AppendTable, KeyedTable
 
 
 def drain(writer: DataStreamWriter, outputs: Outputs) -> None:
@@ -15,11 +15,14 @@ def drain(writer: DataStreamWriter, outputs: Outputs) -> None:
 
 
 def drain_into(
-    stream: DataFrame, outputs: Outputs, table: KeyedTable, apply: Callable[[DataFrame, int], None] | None = None
+    stream: DataFrame,
+    outputs: Outputs,
+    table: AppendTable | KeyedTable,
+    apply: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Drain a stream into ``table`` and return that table.
 
-    ``apply(batch, number)`` must end by writing the table's version ``number``; by default the batch is upserted as it
+    ``apply(batch, number)`` must end by writing the table's version ``number``; by default the batch is written as it
     is. A batch that is replayed after its version was written only restores the stream's state.
     """
 

@@ -93,7 +93,7 @@ def test_alerts_for_filings_far_from_the_register(portal, tmp_path):
     found = run_interrupted(portal, outliers.stream_kdistance_alerts, "new_wells", tmp_path, "wells")
     assert_same_rows(found, [(id_, kdist, threshold) for id_, kdist in kdists.items() if kdist > threshold])
 
-    set_aside = Outputs(portal.spark, str(tmp_path / "out")).keyed_table("set_aside", ["well_id"]).read()
+    set_aside = Outputs(portal.spark, str(tmp_path / "out")).append_table("set_aside", "well_id bigint").read()
     incomplete = {row["well_id"] for row in portal.rows("new_wells")} - new.keys()
     assert sorted(row.well_id for row in set_aside.collect()) == sorted(incomplete)
 

@@ -106,7 +106,9 @@ def feature_distance_share(spark: SparkSession, source: str) -> DataFrame:
     """List the features that cleaning makes of the valuations, and show which of them dominate unscaled distances."""
     valuations = datasets.rows_to_parse(spark, source, "valuations")
     cleaning = Cleaning.fit(valuations)
-    return distance_shares(cleaning.apply(valuations, ROW_ID), cleaning.columns("numeric"), cleaning.columns("categorical"))
+    return distance_shares(
+        cleaning.apply(valuations, ROW_ID), cleaning.columns("numeric"), cleaning.columns("categorical")
+    )
 
 
 def duplicate_point_groups(spark: SparkSession, source: str, *, k: int = 20) -> DataFrame:
@@ -114,7 +116,9 @@ def duplicate_point_groups(spark: SparkSession, source: str, *, k: int = 20) ->
     donations = datasets.rows_to_parse(spark, source, "donations")
     points = Cleaning.fit(donations).apply(donations, ROW_ID).where(cells.all_finite("features"))
     groups = aggregate(points, ["features", "labels"], first_row_id="min(id)", last_row_id="max(id)", n_rows="count(*)")
-    return groups.where("n_rows > 1").selectExpr("first_row_id", "last_row_id", "n_rows", f"n_rows > {k} AS infinite_density")
+    return groups.where("n_rows > 1").selectExpr(
+        "first_row_id", "last_row_id", "n_rows", f"n_rows > {k} AS infinite_density"
+    )
 
 
 def _deliver(outputs: Outputs, encoder: Encoder, encoded: DataFrame, kept: Sequence[str]) -> None:

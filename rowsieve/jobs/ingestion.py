@@ -6,9 +6,8 @@ from rowsieve.functions import cells
 from rowsieve.functions.lines import plain_split
 from rowsieve.operators.column_types import apply_declared_types
 from rowsieve.operators.files import with_cells
-from rowsieve.operators.rows import first_per_group
 from rowsieve.plans.ordering import number_rows
-from rowsieve.plans.shaping import aggregate, spread
+from rowsieve.plans.shaping import aggregate, first_per_group, spread
 from rowsieve.plans.storage import store
 from rowsieve.sources import datasets
 from rowsieve.sources.outputs import Outputs
@@ -64,7 +63,9 @@ def preview_files(spark: SparkSession, source: str, *, n: int = 5) -> DataFrame:
     """Show the first ``n`` data lines of every file beside its column names."""
     files = datasets.export_files(spark, source)
     first = first_per_group(files.data_lines, ["file_id"], "line_id", n, "place")
-    return first.join(files.headers.rows, "file_id").selectExpr("file_id", "place - 1 AS row_no", "column_names", "cells")
+    return first.join(files.headers.rows, "file_id").selectExpr(
+        "file_id", "place - 1 AS row_no", "column_names", "cells"
+    )
 
 
 def find_null_rows(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -84,7 +85,9 @@ def find_null_rows(spark: SparkSession, source: str, *, output: str | None = Non
     )
     broken = judged.rows.where("broken_line IS NOT NULL").selectExpr("file_id", "line_id", "broken_line AS line")
     Outputs(spark, output).write_table("broken_lines", broken)
-    numbered = number_rows(judged.rows.drop("broken_line"), ["line_id"], "row_no", per=["file_id"], largest_group=judged.n_rows)
+    numbered = number_rows(
+        judged.rows.drop("broken_line"), ["line_id"], "row_no", per=["file_id"], largest_group=judged.n_rows
+    )
     return numbered.where("n_present < n_cells").select("file_id", "row_no", "n_cells", "n_present")
 
 

@@ -37,7 +37,7 @@ def lof_scores(spark: SparkSession, source: str, *, k: int = 20) -> DataFrame:
     return lof.lof_scores(datasets.meter_points(spark, source), k).withColumnRenamed("id", "row_id")
 
 
-def approx_lof_scores(spark: SparkSession, source: str, *, k: int = 20, slack: float = 0.5) -> DataFrame:
+def approx_lof_scores(spark: SparkSession, source: str, *, k: int = 20, slack: float = 0.1) -> DataFrame:
     """Estimate every valuation's factor from neighbours that may be farther than the true ones by the share ``slack``."""
     points = datasets.valuation_points(datasets.rows_to_parse(spark, source, "valuations"))
     return lof.lof_scores(points, k, slack=slack).selectExpr("id AS row_id", "lof AS approx_lof")

@@ -71,8 +71,12 @@ def export_profile_drift(spark: SparkSession, source: str) -> DataFrame:
         .join(dated, "file_id")
         .selectExpr("dataset_code", "exported_at", "file_id", f"map_from_entries({by_name}) AS classes")
     )
-    series = number_rows(exports.rows, ["exported_at", "file_id"], "place", per=["dataset_code"], largest_group=exports.n_rows)
-    earlier = series.selectExpr("dataset_code", "place + 1 AS place", "file_id AS previous_file_id", "classes AS before")
+    series = number_rows(
+        exports.rows, ["exported_at", "file_id"], "place", per=["dataset_code"], largest_group=exports.n_rows
+    )
+    earlier = series.selectExpr(
+        "dataset_code", "place + 1 AS place", "file_id AS previous_file_id", "classes AS before"
+    )
     compared = "map_zip_with(before, classes, (name, old, new) -> struct(old AS old_class, new AS new_class))"
     columns = series.join(earlier, ["dataset_code", "place"]).selectExpr(
         "file_id", "previous_file_id", f"explode({compared}) AS (column_name, change)"
@@ -84,7 +88,9 @@ def export_profile_drift(spark: SparkSession, source: str) -> DataFrame:
 def publisher_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Sum up incomplete rows, unusable lines and sparse columns over all files of each publisher."""
     files = datasets.export_files(spark, source)
-    marked = files.data_lines.selectExpr("file_id", "cells", f"exists(cells, cell -> {cells.is_blank('cell')}) AS has_blank")
+    marked = files.data_lines.selectExpr(
+        "file_id", "cells", f"exists(cells, cell -> {cells.is_blank('cell')}) AS has_blank"
+    )
     columns = aggregate(
         marked.selectExpr("file_id", "has_blank", "posexplode(cells) AS (place, cell)"),
         ["file_id", "place"],
@@ -123,7 +129,9 @@ def sample_rows(spark: SparkSession, source: str, *, fraction: float = 0.1, seed
     return rows.sample_rows(datasets.data_rows(spark, source, "crashes"), ROW_ID, fraction, seed)
 
 
-def classify_columns_from_sample(spark: SparkSession, source: str, *, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+def classify_columns_from_sample(
+    spark: SparkSession, source: str, *, fraction: float = 0.1, seed: int = 0
+) -> DataFrame:
     """Classify the crash columns cheaply: gaps are counted on all rows, but texts are judged on a sample."""
     crashes = datasets.rows_to_parse(spark, source, "crashes")
     columns = rows.text_columns(crashes)

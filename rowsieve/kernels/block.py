@@ -16,11 +16,18 @@ MARGIN = 1e-9
 MATRIX_ENTRIES = 1 << 17
 
 
-def widest_split(coords: np.ndarray, spread: np.ndarray, n_features: int) -> tuple[int, float] | None:
-    """The axis and threshold that halve points along their widest axis, or None if they are all equal."""
-    if not spread.any():
+def widest_split(coords: np.ndarray, extent: np.ndarray, n_features: int) -> tuple[int, float] | None:
+    """The axis and threshold that halve points along their widest axis, or None if they are all equal.
+
+    Width is that of the bulk of the points, since a few outliers can give a useless axis the largest ``extent``.
+    """
+    if not extent.any():
         return None
-    axis = int(np.argmax(np.concatenate([spread[:n_features], np.minimum(spread[n_features:], LABEL_COST**0.5)])))
+    some = np.sort(coords[:, :: -(-coords.shape[1] // 128)], axis=1)
+    trim = some.shape[1] // 10
+    bulk = some[:, -1 - trim] - some[:, trim]
+    width = bulk if bulk.any() else extent
+    axis = int(np.argmax(np.concatenate([width[:n_features], np.minimum(width[n_features:], LABEL_COST**0.5)])))
     return axis, halving_threshold(coords[axis])
 
 
@@ -46,7 +53,7 @@ class Box:
 
 
 class Block:
-    """Known points in nested boxes.
+    """Known points, given in ascending order of their ids, in nested boxes.
 
     With ``max_copies``, a large set of identical points keeps only that many, those with the lowest ids. The first
     of them is the ``stand_in`` of the others, and takes over their weight.
@@ -71,9 +78,8 @@ class Block:
             if len(box.rows) > leaf_size:
                 box.split = widest_split(inside, (box.high - box.low)[:, 0], n_features)
                 if box.split is None and max_copies:
-                    copies = box.rows[np.argsort(ids[box.rows])]
-                    self.stand_in[copies[max_copies:]] = copies[0]
-                    box.rows = copies[:max_copies]
+                    self.stand_in[box.rows[max_copies:]] = box.rows[0]
+                    box.rows = box.rows[:max_copies]
             if box.split is None:
                 self.leaves.append(box)
                 continue

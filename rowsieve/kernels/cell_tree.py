@@ -5,7 +5,7 @@ Cuts between groups come first, which packs small groups together into a cell an
 of its own. The sample affects only the balance of the work, never a result.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -88,9 +88,7 @@ class CellTree(NamedTuple):
             if cut_axis != NO_AXIS:
                 low, high = extent[node] = region.get(cut_axis, (-np.inf, np.inf))
                 pending += [(node, region | {cut_axis: (at, high)}), (None, region | {cut_axis: (low, at)})]
-        n_cells = np.ones(len(cuts))
-        for node in np.flatnonzero(axis != NO_AXIS)[::-1]:
-            n_cells[node] = n_cells[node + 1] + n_cells[upper_child[node]]
+        n_cells = _fold(axis, upper_child, np.ones((axis == NO_AXIS).sum()), np.add)
         ring = np.where(axis >= 0, np.ceil(np.log2(n_cells) / np.log2(RING_CELLS)), 0).astype(np.int8)
         cell = (np.cumsum(axis == NO_AXIS) - 1).astype(np.int32)
         return cls(axis.astype(np.int32), threshold, group, upper_child, extent, ring, cell)
@@ -109,25 +107,41 @@ class CellTree(NamedTuple):
             nodes[rows] = np.where(values >= self.threshold[at], self.upper_child[at], at + 1)
         return self.cell[nodes]
 
-    def in_reach(self, points: PointBatch, reach: np.ndarray, only_ring: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """How many cells lie within each point's squared reach, and then those cells, point by point."""
+    def fold(self, per_cell: np.ndarray, combine: np.ufunc) -> np.ndarray:
+        """For each node, the combination of the values of all cells below it."""
+        return _fold(self.axis, self.upper_child, per_cell, combine)
+
+    def in_reach(
+        self,
+        points: PointBatch,
+        reach: np.ndarray,
+        only_ring: int | None = None,
+        is_of_interest: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """How many cells lie within each point's squared reach, and then those cells, point by point.
+
+        ``is_of_interest(rows, nodes)`` can keep points out of whole subtrees.
+        """
         rows = np.arange(points.size)
         nodes, rings, distance = np.zeros_like(rows), np.zeros_like(rows), np.zeros(points.size)
         found = [(rows[:0], self.cell[:0])]
         while len(rows):
-            done = self.axis[nodes] == NO_AXIS
-            wanted = done if only_ring is None else done & (rings == only_ring)
-            found.append((rows[wanted], self.cell[nodes[wanted]]))
-            rows, nodes, rings, distance = rows[~done], nodes[~done], rings[~done], distance[~done]
+            alive = True if is_of_interest is None else is_of_interest(rows, nodes)
+            arrived, going_on = alive & (self.axis[nodes] == NO_AXIS), alive & (self.axis[nodes] != NO_AXIS)
+            if only_ring is not None:
+                arrived &= rings == only_ring
+            found.append((rows[arrived], self.cell[nodes[arrived]]))
+            rows, nodes, rings, distance = rows[going_on], nodes[going_on], rings[going_on], distance[going_on]
+
             values, open_cut = self._values(points, rows, nodes)
-            upper = values >= self.threshold[nodes]
             beyond = distance + self._cost_of_crossing(points, rows, nodes, values)
-            cross = open_cut & (beyond * (1 - MARGIN) <= reach[rows])
+            crossing = open_cut & (beyond * (1 - MARGIN) <= reach[rows])
             if only_ring is not None:
-                cross &= self.ring[nodes] <= only_ring
-            near = (rows, np.where(upper, self.upper_child[nodes], nodes + 1), rings, distance)
-            far = (rows, np.where(upper, nodes + 1, self.upper_child[nodes]), np.maximum(rings, self.ring[nodes]), beyond)
-            rows, nodes, rings, distance = (np.concatenate([here, there[cross]]) for here, there in zip(near, far))
+                crossing &= self.ring[nodes] <= only_ring
+            is_upper, lower, upper = values >= self.threshold[nodes], nodes + 1, self.upper_child[nodes]
+            near = (rows, np.where(is_upper, upper, lower), rings, distance)
+            far = (rows, np.where(is_upper, lower, upper), np.maximum(rings, self.ring[nodes]), beyond)
+            rows, nodes, rings, distance = (np.concatenate([here, there[crossing]]) for here, there in zip(near, far))
         rows, cells = map(np.concatenate, zip(*found))
         return np.bincount(rows, minlength=points.size), cells[np.argsort(rows, kind="stable")]
 
@@ -150,3 +164,11 @@ class CellTree(NamedTuple):
             before = values - np.clip(values, self.extent[nodes, 0], self.extent[nodes, 1])
             after = values - self.threshold[nodes]
             return np.fmax(np.minimum(after * after, cap) - np.minimum(before * before, cap), 0)
+
+
+def _fold(axis: np.ndarray, upper_child: np.ndarray, per_cell: np.ndarray, combine: np.ufunc) -> np.ndarray:
+    values = np.empty((len(axis), *per_cell.shape[1:]), dtype=per_cell.dtype)
+    values[axis == NO_AXIS] = per_cell
+    for node in np.flatnonzero(axis != NO_AXIS)[::-1]:
+        values[node] = combine(values[node + 1], values[upper_child[node]])
+    return values

@@ -23,6 +23,7 @@ def group_blocks(
         if members is None:
             yield rows, coords, None
             continue
+        members = members[np.argsort(ids[members])]
         known_coords = known_points.matrix(members)
         if len(known_coords) != len(coords):
             raise ValueError(f"queries have {len(coords)} coordinates, but known points have {len(known_coords)}")

@@ -14,20 +14,27 @@ from rowsieve.kernels.groups import group_blocks
 Exclusion = Literal["nothing", "self", "copies"]
 
 # About how many neighbours are searched for at once, and how many candidates may pile up before a weeding.
-NEIGHBORS_PER_STEP = 1 << 19
-MAX_CANDIDATES = 1 << 22
+NEIGHBORS_PER_STEP = 1 << 17
+MAX_CANDIDATES = 1 << 21
 
 
 def neighbor_lists(
-    queries: pa.Table, known: pa.Table, *, k: int, exclude: Exclusion, slack: float, carry: list[str]
+    queries: pa.Table,
+    known: pa.Table,
+    *,
+    k: int,
+    exclude: Exclusion,
+    carry: list[str],
+    slack: float = 0.0,
+    limit: float = np.inf,
 ) -> Iterator[pa.RecordBatch]:
     """The ``carry`` columns of every query, with its ``neighbor_ids`` and ``sq_dists``, nearest first.
 
-    A ``reach`` column, if there is one, limits the squared distance of a query's neighbours.
+    No squared distance exceeds the query's ``reach``, or without that column, ``limit``.
     """
 
     def answers() -> Iterator[tuple[np.ndarray, ...]]:
-        for rows, search in _searches(queries, known, k, exclude):
+        for rows, search in _searches(queries, known, k, exclude, limit):
             if search is None:
                 yield rows, np.zeros_like(rows), rows[:0], np.empty(0)
             else:
@@ -51,11 +58,11 @@ def upper_bounds(
 
 
 def _searches(
-    queries: pa.Table, known: pa.Table, k: int, exclude: Exclusion
+    queries: pa.Table, known: pa.Table, k: int, exclude: Exclusion, limit: float = np.inf
 ) -> Iterator[tuple[np.ndarray, "_Search | None"]]:
     ids = queries["id"].to_numpy()
-    reach = queries["reach"].to_numpy() if "reach" in queries.column_names else np.full(len(ids), np.inf)
-    step = max(256, NEIGHBORS_PER_STEP // max(k, 16))
+    reach = queries["reach"].to_numpy() if "reach" in queries.column_names else np.full(len(ids), float(limit))
+    step = max(512, NEIGHBORS_PER_STEP // max(k, 16))
     for rows, coords, block in group_blocks(queries, known, step, min_leaf_size=3 * k, max_copies=k + 1):
         yield rows, block and _Search(block, coords, ids[rows], reach[rows], k, exclude)
 
@@ -63,7 +70,9 @@ def _searches(
 class _Search:
     """Fast estimates shortlist the candidates of each query; exact distances and ids then order them."""
 
-    def __init__(self, block: Block, queries: np.ndarray, ids: np.ndarray, reach: np.ndarray, k: int, exclude: Exclusion):
+    def __init__(
+        self, block: Block, queries: np.ndarray, ids: np.ndarray, reach: np.ndarray, k: int, exclude: Exclusion
+    ):
         self.block, self.queries, self.ids, self.reach, self.k, self.exclude = block, queries, ids, reach, k, exclude
         self.best = np.repeat(reach[:, None], k, axis=1)
         self.bound = reach.copy()
@@ -128,8 +137,7 @@ class _Search:
         sq_dists = self.block.exact(self.queries, query_rows, known_rows)
         # One integer key sorts several times faster than three separate keys.
         distinct, distance_rank = np.unique(sq_dists, return_inverse=True)
-        id_rank = self.block.ids.argsort().argsort()
-        order = np.argsort((query_rows * len(distinct) + distance_rank) * len(id_rank) + id_rank[known_rows])
+        order = np.argsort((query_rows * len(distinct) + distance_rank) * len(self.block.ids) + known_rows)
         sizes = np.bincount(query_rows, minlength=len(self.ids))
         order = order[np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < self.k]
         order = order[sq_dists[order] <= self.reach[query_rows[order]]]

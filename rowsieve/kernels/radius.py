@@ -55,7 +55,7 @@ def touched_pieces(queries: pa.Table, known: pa.Table, *, carry: list[str]) -> I
     ids, radii = queries["id"].to_numpy(), queries["radius"].to_numpy()
     touches = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     linked_block = piece_of = None
-    for rows, coords, block in group_blocks(queries, known.sort_by("id"), QUERIES_PER_STEP, max_copies=1):
+    for rows, coords, block in group_blocks(queries, known, QUERIES_PER_STEP, max_copies=1):
         if block is None:
             continue
         if block is not linked_block:
@@ -64,7 +64,9 @@ def touched_pieces(queries: pa.Table, known: pa.Table, *, carry: list[str]) -> I
         twin = np.minimum(block.ids.searchsorted(ids[rows]), len(block.ids) - 1)
         is_known = (block.coords[:, twin] == coords).all(axis=0)
         visitors = rows[~is_known]
-        places, pieces = _touches(block, coords.compress(~is_known, axis=1), radii[visitors], piece_of, np.full(len(visitors), -1))
+        places, pieces = _touches(
+            block, coords.compress(~is_known, axis=1), radii[visitors], piece_of, np.full(len(visitors), -1)
+        )
         touches += [(rows[is_known], block.ids[piece_of[twin[is_known]]]), (visitors[places], block.ids[pieces])]
     rows, names = map(np.concatenate, zip(*touches))
     pieces = list_array(np.bincount(rows, minlength=queries.num_rows), names[np.argsort(rows, kind="stable")])

@@ -54,7 +54,9 @@ def assign_clusters(points: DataFrame, centers: Centers) -> DataFrame:
 def cluster_costs(points: DataFrame, centers: Centers) -> DataFrame:
     """Per ``cluster``, empty ones included: ``center``, ``n_points``, ``sum_dist``, ``sum_sq_dist`` and ``max_dist``."""
     costs = aggregate(
-        assign_clusters(points, centers), ["cluster"], n="count(*)", dist="sum(dist)", sq="sum(sq_dist)", most="max(dist)"
+        assign_clusters(
+            points, centers
+        ), ["cluster"], n="count(*)", dist="sum(dist)", sq="sum(sq_dist)", most="max(dist)"
     )
     found = {cluster: cost for cluster, *cost in costs.collect()}
     rows = [(id_, vector, *found.get(id_, (0, 0.0, 0.0, None))) for id_, vector in zip(centers.ids, centers.vectors)]
@@ -65,7 +67,9 @@ def cluster_costs(points: DataFrame, centers: Centers) -> DataFrame:
 def cluster_means(assigned: DataFrame, n_features: int) -> dict[int, tuple[int, list[float]]]:
     """The number and the mean of the assigned points in each cluster that has any."""
     mean = sql.array((f"avg(features[{axis}])" for axis in range(n_features)), "DOUBLE")
-    return {row.cluster: (row.n, row.mean) for row in aggregate(assigned, ["cluster"], n="count(*)", mean=mean).collect()}
+    return {
+        row.cluster: (row.n, row.mean) for row in aggregate(assigned, ["cluster"], n="count(*)", mean=mean).collect()
+    }
 
 
 def lloyd_iterations(points: DataFrame, centers: Centers, max_iter: int = 10) -> Iterator[Centers]:
@@ -100,7 +104,9 @@ def _with_sq_dists(points: DataFrame, centers: Centers) -> DataFrame:
         return evaluate_once(points, "_sq_dists", squared_distances("features", vector_array(centers.vectors)))
     # Coordinates that cannot be null spare every term its null check.
     names = [f"_x{axis}" for axis in range(len(centers.vectors[0]))]
-    unpacked = points.selectExpr("*", *(f"coalesce(get(features, {axis}), 0D) AS {name}" for axis, name in enumerate(names)))
+    unpacked = points.selectExpr(
+        "*", *(f"coalesce(get(features, {axis}), 0D) AS {name}" for axis, name in enumerate(names))
+    )
     sums = (unrolled_squared_distance(names, vector) for vector in centers.vectors)
     return evaluate_once(unpacked, "_sq_dists", sql.array(sums, "DOUBLE"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from rowsieve.functions import sql
 from rowsieve.operators.gaps import with_blank_count
-from rowsieve.operators.rows import first_per_group
+from rowsieve.plans.shaping import first_per_group
 
 IS_VALID_MESSAGE = "row_id IS NOT NULL AND edited_at IS NOT NULL AND coalesce(change_kind IN ('put', 'delete'), false)"
 
@@ -26,5 +26,7 @@ def winning_changes(table: DataFrame, messages: DataFrame, columns: Sequence[str
     latest = first_per_group(messages.where(IS_VALID_MESSAGE), ["row_id"], "edited_at DESC, msg_id DESC", 1, "recency")
     applied = table.where("msg_id IS NOT NULL").selectExpr("row_id", "struct(edited_at, msg_id) AS applied")
     newer = latest.join(applied, "row_id", "left").where("applied IS NULL OR struct(edited_at, msg_id) > applied")
-    rows = newer.selectExpr("row_id", "msg_id", "edited_at", "change_kind = 'delete' AS is_deleted", *map(sql.quote, columns))
+    rows = newer.selectExpr(
+        "row_id", "msg_id", "edited_at", "change_kind = 'delete' AS is_deleted", *map(sql.quote, columns)
+    )
     return with_blank_count(rows, columns)

@@ -16,9 +16,11 @@ from rowsieve.functions.distances import kth_distance
 from rowsieve.kernels.radius import touched_pieces
 from rowsieve.operators.neighbors import knn_join, knn_lookup
 from rowsieve.operators.radius import SQUARED_RADIUS, count_within, snapped_to_grid, with_radius
+from rowsieve.operators.rows import sample_rows
+from rowsieve.plans.blocks import BlockTask
 from rowsieve.plans.components import connected_components
 from rowsieve.plans.joins import attach
-from rowsieve.plans.point_index import BlockTask, PointIndex
+from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import aggregate
 from rowsieve.plans.storage import Stored, materialize, store, store_with_part
 
@@ -34,10 +36,10 @@ class DensityClusters:
 
     def __init__(self, points: DataFrame | PointIndex, eps: float | str, min_samples: int, *, count_all: bool = False):
         """With ``count_all``, ``n_near`` is exact. Otherwise counting may stop once a point is known to be core."""
-        index = PointIndex.of(points)
-        counts = count_within(with_radius(index.points, eps), index, "radius", enough=None if count_all else min_samples)
+        index, enough = PointIndex.of(points), None if count_all else min_samples
+        counts = count_within(with_radius(index.points, eps), index, "radius", enough=enough)
         self._points, cores = store_with_part(counts.selectExpr("*", f"n_near >= {min_samples} AS is_core"), "is_core")
-        self.cores = PointIndex(cores.drop("radius", "n_near", "is_core"))
+        self._cores = PointIndex(cores.drop("radius", "n_near", "is_core"))
         self._eps = eps
 
     def labels(self) -> DataFrame:
@@ -49,45 +51,41 @@ class DensityClusters:
 
     def place(self, queries: DataFrame) -> DataFrame:
         """Label other points without changing the clusters: ``id``, the ``n_cores`` close to it, and ``cluster``."""
-        counted = count_within(with_radius(queries, self._eps), self.cores, "radius")
+        counted = count_within(with_radius(queries, self._eps), self._cores, "radius")
         named = self._with_cluster(self._touches(counted))
         return named.selectExpr("id", "n_near AS n_cores", f"coalesce(cluster, {NOISE}L) AS cluster")
 
     def _touches(self, queries: DataFrame) -> DataFrame:
-        """The queries with the ``pieces`` that they are close to."""
-        adds = T.StructType().add("pieces", T.ArrayType(T.LongType()))
-        task = BlockTask(partial(touched_pieces, carry=queries.columns), queries.columns, adds, max_copies=1)
-        touches = self.cores.join_near(queries, SQUARED_RADIUS, task)
-        if self.cores.is_broadcast:
-            return touches
-        return materialize(aggregate(touches, queries.columns, pieces="flatten(collect_list(pieces))"))
+        """The queries with all the ``pieces`` that they are close to."""
+        touches = self._cores.join_near(queries, SQUARED_RADIUS, _touch_task(queries))
+        return touches if self._cores.is_broadcast else _gathered(touches)
 
     @cached_property
     def _own_touches(self) -> DataFrame:
-        return self._touches(self._points)
+        """The points with enough of their ``pieces`` to link every cluster and to place every border point.
+
+        Where cells are far smaller than ``eps``, a sample of cores links most pieces first. The other cores then look
+        only for clusters that they are not yet linked to, so a dense region costs no more than a sparse one.
+        """
+        cores, task = self._points.where("is_core"), _touch_task(self._points)
+        fan_out = self._cores.excess_fan_out(cores, SQUARED_RADIUS)
+        if not fan_out:
+            return self._touches(self._points)
+        scouts = self._touches(sample_rows(cores, "id", 1 / fan_out).union(self._points.where("NOT is_core")))
+        at_home = _gathered(self._cores.join_home(cores, task))
+        roughly_named = _with_lowest_cluster(at_home, _clusters_of_pieces(scouts))
+        routes = self._cores.partitioner.with_cells_of_other_clusters(roughly_named, SQUARED_RADIUS)
+        return _gathered(scouts.union(at_home).union(self._cores.join_cells(routes, task)[1]))
 
     @cached_property
-    def _renamed_pieces(self) -> Stored:
-        """The cluster of each piece that does not name its cluster itself."""
-        bridges = self._own_touches.where("is_core AND size(pieces) > 1")
-        links = bridges.selectExpr("array_min(pieces) AS node", "explode(pieces) AS other")
-        return store(connected_components(links).toDF("piece", "cluster"))
+    def _clusters(self) -> Stored:
+        return _clusters_of_pieces(self._own_touches)
 
     def _with_cluster(self, touches: DataFrame) -> DataFrame:
-        """Replace ``pieces`` with the lowest ``cluster`` that one of them belongs to."""
-        columns = [name for name in touches.columns if name != "pieces"]
-        if self.cores.is_broadcast:
-            return touches.selectExpr(*columns, "array_min(pieces) AS cluster")
-
-        def named(rows: DataFrame, piece: str) -> DataFrame:
-            with_piece = rows.selectExpr(*columns, f"{piece} AS piece")
-            joined = attach(with_piece, self._renamed_pieces, ["piece"], unique="id", how="left")
-            return joined.selectExpr(*columns, "coalesce(cluster, piece) AS cluster")
-
-        none = touches.where("size(pieces) = 0").selectExpr(*columns, "bigint(NULL) AS cluster")
-        single = named(touches.where("size(pieces) = 1"), "get(pieces, 0)")
-        several = aggregate(named(touches.where("size(pieces) > 1"), "explode(pieces)"), columns, cluster="min(cluster)")
-        return none.union(single).union(several)
+        """When all cores share one block, its pieces are the clusters already."""
+        if self._cores.is_broadcast:
+            return touches.selectExpr("*", "array_min(pieces) AS cluster")
+        return _with_lowest_cluster(touches, self._clusters)
 
 
 def dbscan(points: DataFrame | PointIndex, eps: float | str = 1000.0, min_samples: int = 3) -> DataFrame:
@@ -98,8 +96,8 @@ def dbscan(points: DataFrame | PointIndex, eps: float | str = 1000.0, min_sample
 def noise_points(points: DataFrame | PointIndex, eps: float = 1000.0, min_samples: int = 3) -> DataFrame:
     """The ``id`` of every noise point. No clusters are formed, and the cost does not depend on the density."""
     index = PointIndex.of(points)
-    queries = index.points.selectExpr("*", f"{sql.double(eps * eps * (1 + 1e-9))} AS reach")
-    return noise_of_graph(knn_lookup(queries, index, max(min_samples - 1, 1), exclude="self"), eps, min_samples)
+    graph = knn_lookup(index.points, index, max(min_samples - 1, 1), exclude="self", within=eps)
+    return noise_of_graph(graph, eps, min_samples)
 
 
 def noise_of_graph(graph: DataFrame, eps: float | str, min_samples: int) -> DataFrame:
@@ -111,15 +109,17 @@ def noise_of_graph(graph: DataFrame, eps: float | str, min_samples: int) -> Data
     close = "slice(neighbor_ids, 1, size(filter(sq_dists, sq_dist -> sqrt(sq_dist) <= radius)))"
     sparse = with_radius(graph, eps).selectExpr("id", f"{close} AS close").where(f"size(close) + 1 < {min_samples}")
     entries = sparse.selectExpr("size(close) AS n_close", "posexplode(array_prepend(close, id)) AS (place, id)")
-    tallies = aggregate(entries, ["id"], n_close="max(n_close) FILTER (WHERE place = 0)", n_sparse="count_if(place > 0)")
+    tallies = aggregate(
+        entries, ["id"], n_close="max(n_close) FILTER (WHERE place = 0)", n_sparse="count_if(place > 0)"
+    )
     return tallies.where("n_close = n_sparse").select("id")
 
 
 def approx_dbscan(points: DataFrame, eps: float = 1000.0, min_samples: int = 3, slack: float = 0.1) -> DataFrame:
     """``(id, cluster)`` of a clustering that lies between the exact ones at ``eps`` and at ``eps * (1 + slack)``.
 
-    Points are snapped to a fine grid, which turns a dense region into copies of a bounded number of grid points.
-    Copies cost no comparisons, so the work per point has a limit however dense the table is.
+    Points are snapped to a fine grid, which turns near copies into exact ones. Those cost no comparisons, so there is a
+    limit to the work even where two very dense clusters almost touch, the one case that the exact plan pays for.
     """
     shift = eps * slack / 4
     snapped = points.selectExpr("id", f"{snapped_to_grid('features', shift)} AS features")
@@ -144,17 +144,50 @@ def eps_sweep(points: DataFrame, radii: Sequence[float], min_samples: int = 3) -
 
     Each radius is a group with its own copy of the points, so one clustering run covers all of them.
     """
-    radii = f"explode({sql.double_array(sorted(set(radii)))}) AS group_key"
-    copies = materialize(points.select("features")).selectExpr("features", radii)
+    each_radius = f"explode({sql.double_array(sorted(set(radii)))})"
+    copies = materialize(points.select("features")).selectExpr("features", f"{each_radius} AS group_key")
     grouped = copies.selectExpr("monotonically_increasing_id() AS id", "*")
     labels = DensityClusters(grouped, "group_key", min_samples).labels()
     roles = ("core", "border", "noise")
     clusters = aggregate(labels, ["group_key", "cluster"], **{role: f"count_if(role = '{role}')" for role in roles})
     totals = aggregate(
         clusters,
-        ["group_key"],
+        ["group_key AS eps"],
         **{f"n_{role}": f"sum({role})" for role in roles},
         n_clusters="count_if(core > 0)",
         largest_cluster_cores="max(core)",
     )
-    return points.sparkSession.sql(f"SELECT {radii}").join(totals, "group_key", "left").fillna(0).withColumnRenamed("group_key", "eps")
+    return points.sparkSession.sql(f"SELECT {each_radius} AS eps").join(totals, "eps", "left").fillna(0)
+
+
+def _touch_task(queries: DataFrame) -> BlockTask:
+    adds = T.StructType().add("pieces", T.ArrayType(T.LongType()))
+    return BlockTask(partial(touched_pieces, carry=queries.columns), queries.columns, adds, max_copies=1)
+
+
+def _gathered(touches: DataFrame) -> DataFrame:
+    """One row per point, with its pieces from all blocks."""
+    columns = [name for name in touches.columns if name != "pieces"]
+    return materialize(aggregate(touches, columns, pieces="array_distinct(flatten(collect_list(pieces)))"))
+
+
+def _clusters_of_pieces(touches: DataFrame) -> Stored:
+    """The ``cluster`` of each ``piece`` that does not name its cluster itself. A core links all its pieces."""
+    bridges = touches.where("is_core AND size(pieces) > 1")
+    links = bridges.selectExpr("get(pieces, 0) AS node", "explode(pieces) AS other")
+    return store(connected_components(links).toDF("piece", "cluster"))
+
+
+def _with_lowest_cluster(touches: DataFrame, clusters: Stored) -> DataFrame:
+    """Replace ``pieces`` with the lowest ``cluster`` that one of them belongs to. Only border points need a shuffle."""
+    columns = [name for name in touches.columns if name != "pieces"]
+    any_will_do = "(size(pieces) = 1 OR is_core)" if "is_core" in columns else "size(pieces) = 1"
+
+    def named(rows: DataFrame, piece: str) -> DataFrame:
+        joined = attach(rows.selectExpr(*columns, f"{piece} AS piece"), clusters, ["piece"], unique="id", how="left")
+        return joined.selectExpr(*columns, "coalesce(cluster, piece) AS cluster")
+
+    untouched = touches.where("size(pieces) = 0").selectExpr(*columns, "bigint(NULL) AS cluster")
+    decided = named(touches.where(any_will_do), "get(pieces, 0)")
+    choices = named(touches.where(f"NOT {any_will_do}"), "explode(pieces)")
+    return untouched.union(decided).union(aggregate(choices, columns, cluster="min(cluster)"))

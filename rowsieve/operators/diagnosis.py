@@ -62,7 +62,9 @@ def zero_fill_effect(points: DataFrame, k: int = 5) -> DataFrame:
     counted, whole = store_with_part(points.selectExpr("*", n_gaps), "n_gaps = 0")
     index = PointIndex(whole.drop("n_gaps"))
     incomplete = counted.where("n_gaps BETWEEN 1 AND size(features) - 1")
-    filled = incomplete.selectExpr("id", "n_gaps", "features AS gapped", f"{cells.finite_or('features', 0)} AS features")
+    filled = incomplete.selectExpr(
+        "id", "n_gaps", "features AS gapped", f"{cells.finite_or('features', 0)} AS features"
+    )
     gapped = knn_lookup(filled, index, k, carry=["n_gaps", "gapped"]).selectExpr(
         "id", "n_gaps", "gapped AS features", f"{kth_distance(k)} AS filled_kdist"
     )

@@ -52,7 +52,9 @@ class DelimitedFiles:
         def first_readable(sep: str) -> str:
             return f"min_by(struct(line_id, line), IF({is_readable('line', sep)}, line_id, NULL))"
 
-        firsts = aggregate(self.lines, ["file_id"], n_lines="count(*)", tab=first_readable(TAB), comma=first_readable(COMMA))
+        firsts = aggregate(
+            self.lines, ["file_id"], n_lines="count(*)", tab=first_readable(TAB), comma=first_readable(COMMA)
+        )
         chosen = firsts.join(self.catalog.select("file_id", "file_format"), "file_id", "left").selectExpr(
             "file_id",
             "n_lines",
@@ -94,4 +96,6 @@ class DelimitedFiles:
 
     def numbered(self, lines: DataFrame) -> DataFrame:
         """Add ``row_no``, the place from 0 of each of the given lines among those of its file."""
-        return number_rows(lines, ["line_id"], "row_no", per=["file_id"], largest_group=self.headers.metrics["most_lines"])
+        return number_rows(
+            lines, ["line_id"], "row_no", per=["file_id"], largest_group=self.headers.metrics["most_lines"]
+        )

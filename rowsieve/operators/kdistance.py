@@ -42,7 +42,9 @@ def kdistance_outliers(
     return top_outliers(scores, "kdist", n, decimals=decimals)
 
 
-def kdistance_outliers_per_group(points: DataFrame | PointIndex, k: int, n: int, decimals: int | None = None) -> DataFrame:
+def kdistance_outliers_per_group(
+    points: DataFrame | PointIndex, k: int, n: int, decimals: int | None = None
+) -> DataFrame:
     """Each group's ``n`` highest ``kdist``. Groups of ``k`` points or fewer give no rows."""
     graph = knn_join(points, k).where(f"size(sq_dists) = {k}")
     scores = graph.selectExpr("group_key", "id", f"{kth_distance(k)} AS kdist")
@@ -54,7 +56,9 @@ def distinct_points(points: DataFrame) -> DataFrame:
     return aggregate(points, ["features"], id="min(id)", n_rows="count(*)")
 
 
-def distinct_kdistance_outliers(points: DataFrame | PointIndex, k: int = 200, n: int = 10) -> tuple[DataFrame, DataFrame]:
+def distinct_kdistance_outliers(
+    points: DataFrame | PointIndex, k: int = 200, n: int = 10
+) -> tuple[DataFrame, DataFrame]:
     """Rank distinct vectors by ``sq_kdist``, the k-th smallest squared distance to the rows that differ from them.
 
     Copies of an odd row cannot vouch for each other here. Returns the ``n`` highest, and the vectors that have no
@@ -89,7 +93,9 @@ def peel_outliers(points: DataFrame | PointIndex, k: int = 5, n: int = 10, passe
             break
         gone = sql.array((f"{row[0]}L" for row in removed), "BIGINT")
         remaining = f"filter(sq_dists, (sq_dist, place) -> NOT array_contains({gone}, neighbor_ids[place]))"
-        scores = graph.where(f"NOT array_contains({gone}, id)").selectExpr("id", f"{kth_distance(k, remaining)} AS kdist")
+        scores = graph.where(f"NOT array_contains({gone}, id)").selectExpr(
+            "id", f"{kth_distance(k, remaining)} AS kdist"
+        )
         top = scores.orderBy(F.desc("kdist"), "id").take(n)
         removed += [(row.id, pass_no, rank, row.kdist) for rank, row in enumerate(top, start=1)]
     return small_table(index.spark, removed, "id bigint, pass_no int, outlier_rank int, kdist double")

@@ -81,7 +81,9 @@ def _own_edges(graph: Stored, carry: Sequence[str]) -> DataFrame:
     that a large group of them has as neighbours do not become hot join keys.
     """
     listed = "IF(element_at(sq_dists, -1) = 0, array(id, id), array_prepend(neighbor_ids, id))"
-    exploded = graph.rows.selectExpr("id", *carry, "sq_dists", f"posexplode({listed}) AS (neighbor_rank, neighbor_id)")
+    # Spark would infer this filter for only one of the two joins, and then not share their shuffle.
+    lists = graph.rows.where("id IS NOT NULL")
+    exploded = lists.selectExpr("id", *carry, "sq_dists", f"posexplode({listed}) AS (neighbor_rank, neighbor_id)")
     dist = "sqrt(get(sq_dists, neighbor_rank - 1)) AS dist"
     return exploded.selectExpr("id", *carry, "neighbor_rank", "neighbor_id", dist)
 

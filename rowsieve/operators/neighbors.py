@@ -4,18 +4,21 @@ The result is a *graph*: one row per query with its ``id``, its ``neighbor_ids``
 ``sq_dists``, ordered by distance and then by id. A list is shorter than k only if there are not that many points.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from rowsieve.functions import sql
 from rowsieve.kernels import nearest
+from rowsieve.kernels.block import MARGIN
 from rowsieve.kernels.nearest import Exclusion
-from rowsieve.operators.rows import first_per_group
+from rowsieve.plans.blocks import BlockTask
 from rowsieve.plans.partitioning import place_columns
-from rowsieve.plans.point_index import BlockTask, PointIndex
-from rowsieve.plans.shaping import aggregate
+from rowsieve.plans.point_index import PointIndex
+from rowsieve.plans.shaping import aggregate, first_per_group
 
 _LISTS = T.StructType().add("neighbor_ids", T.ArrayType(T.LongType())).add("sq_dists", T.ArrayType(T.DoubleType()))
 
@@ -33,12 +36,14 @@ def knn_lookup(
     *,
     exclude: Exclusion = "nothing",
     carry: Sequence[str] = (),
+    within: float = math.inf,
     slack: float = 0.0,
 ) -> DataFrame:
     """The ``k`` nearest known points of every query, beside the query's ``group_key`` and ``carry`` columns.
 
     ``exclude`` can bar the known point with the query's id and place ("self") or all points equal to it ("copies").
-    A query may have NaN for a feature that is to be ignored, and a column ``reach`` that limits the squared distance.
+    A query may have NaN for a feature that is to be ignored. Points farther than ``within`` need not be listed, and a
+    column ``reach`` can give each query a tight limit of its own on the squared distance.
     With ``slack``, the search is faster, and the i-th distance may exceed the true one by up to that share.
 
     On a partitioned index, a query is first answered within its own cell. That bounds its k-distance, and it then
@@ -49,27 +54,29 @@ def knn_lookup(
     index = PointIndex.of(known)
     keys = _keys(queries)
     wanted = list(dict.fromkeys([*keys, *carry]))
-    limit = "reach" if "reach" in queries.columns else "double('inf')"
+    limit = within * within * (1 + MARGIN)
 
     def task(columns: list[str]) -> BlockTask:
-        run = partial(nearest.neighbor_lists, k=k, exclude=exclude, slack=slack, carry=columns)
+        run = partial(nearest.neighbor_lists, k=k, exclude=exclude, slack=slack, limit=limit, carry=columns)
         return BlockTask(run, columns, _LISTS, max_copies=k + 1)
 
     if index.is_broadcast:
-        return index.join_near(queries, limit, task(wanted))
+        return index.join_near(queries, sql.double(limit), task(wanted))
     if "reach" in queries.columns:
-        return _merge(index.join_near(queries, limit, task(wanted)), keys, k)
+        return _merge(index.join_near(queries, "reach", task(wanted)), keys, k)
 
     home_task = task(list(dict.fromkeys([*wanted, *place_columns(queries)])))
     graph = index.join_home(queries, home_task)
     if index.has_shards(home_task):
         graph = _merge(graph, keys, k)
     for ring in index.partitioner.outer_rings:
-        bounded = graph.selectExpr("*", f"coalesce(get(sq_dists, {k - 1}), double('inf')) AS reach")
-        routed = index.route(bounded, f"reach / {(1 + slack) ** 2}D", ring)
-        found = index.join_routed(routed, task(keys), leave_out=_LISTS.names).where("size(sq_dists) > 0")
-        settled, unsettled = (routed.rows.where(f"size(cells) {test}").select(*graph.columns) for test in ("= 0", "> 0"))
-        graph = settled.unionByName(_merge(unsettled.unionByName(found, allowMissingColumns=True), keys, k))
+        bounded = graph.selectExpr("*", f"coalesce(get(sq_dists, {k - 1}), {sql.double(limit)}) AS reach")
+        routes = index.partitioner.with_cells_in_reach(bounded, f"reach / {sql.double((1 + slack) ** 2)}", ring)
+        routed, found = index.join_cells(routes, task(keys), leave_out=_LISTS.names)
+        settled = routed.where("size(cells) = 0").select(*graph.columns)
+        unsettled = routed.where("size(cells) > 0").select(*graph.columns)
+        partial_lists = unsettled.unionByName(found.where("size(sq_dists) > 0"), allowMissingColumns=True)
+        graph = settled.unionByName(_merge(partial_lists, keys, k))
     return graph.select(*wanted, *_LISTS.names)
 
 

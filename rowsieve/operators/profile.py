@@ -97,7 +97,9 @@ def classify(cells: Cells, max_missing: float = MAX_MISSING, max_categories: int
         n_rows="count(*)",
         n_missing=f"count_if({is_missing('cell')})",
     )
-    counts = aggregate(per_text, cells.keys, n_rows="sum(n_rows)", n_missing="sum(n_missing)", n_non_numbers="count(text)")
+    counts = aggregate(
+        per_text, cells.keys, n_rows="sum(n_rows)", n_missing="sum(n_missing)", n_non_numbers="count(text)"
+    )
     return counts.selectExpr("*", f"{column_class(max_missing, max_categories)} AS column_class")
 
 

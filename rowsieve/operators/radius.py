@@ -9,8 +9,10 @@ from pyspark.sql import types as T
 
 from rowsieve.functions import sql
 from rowsieve.kernels import radius as kernel
-from rowsieve.plans.point_index import BlockTask, PointIndex
+from rowsieve.plans.blocks import BlockTask
+from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import aggregate
+from rowsieve.plans.storage import materialize
 
 SQUARED_RADIUS = "radius * radius"
 
@@ -46,13 +48,21 @@ def count_within(
 ) -> DataFrame:
     """The queries with ``n_near``, the number of known points within the radius. No pair is ever listed.
 
-    With ``enough``, a count may stop at any value from there up, which is far cheaper in dense regions.
+    With ``enough``, a count may stop at any value from there up, and the cost no longer depends on the density.
     """
     index = PointIndex.of(known)
     run = partial(kernel.close_counts, enough=enough or float("inf"), carry=queries.columns)
     task = BlockTask(run, queries.columns, T.StructType().add("n_near", T.LongType()), max_copies=1)
-    counts = index.join_near(with_radius(queries, radius), SQUARED_RADIUS, task)
-    return counts if index.is_broadcast else aggregate(counts, queries.columns, n_near="sum(n_near)")
+    searches = with_radius(queries, radius)
+
+    def total(counts: DataFrame) -> DataFrame:
+        return counts if index.is_broadcast else aggregate(counts, queries.columns, n_near="sum(n_near)")
+
+    if enough is None or not index.excess_fan_out(searches, SQUARED_RADIUS):
+        return total(index.join_near(searches, SQUARED_RADIUS, task))
+    at_home = materialize(total(index.join_home(searches, task)))
+    short = with_radius(at_home.where(f"n_near < {enough}").drop("n_near"), radius)
+    return at_home.where(f"n_near >= {enough}").union(total(index.join_near(short, SQUARED_RADIUS, task)))
 
 
 def snapped_to_grid(features: str, max_shift: float) -> str:

@@ -63,7 +63,9 @@ def refresh_labels(labels: DataFrame, changes: Stored, eps: float, min_samples:
     current = materialize(kept.unionByName(added, allowMissingColumns=True))
 
     def near(seeds: DataFrame, steps: int) -> DataFrame:
-        counts = count_within(current, seeds.select("id", "features"), steps * eps * (1 + 1e-9) ** (steps - 1), enough=1)
+        counts = count_within(
+            current, seeds.select("id", "features"), steps * eps * (1 + 1e-9) ** (steps - 1), enough=1
+        )
         return materialize(counts.where("n_near > 0").drop("n_near"))
 
     def with_whole_clusters(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowsieve.functions import cells, sql
 from rowsieve.functions.sampling import is_sampled
 from rowsieve.plans.ordering import number_rows, with_position
-from rowsieve.plans.shaping import where_opaque
+from rowsieve.plans.shaping import first_per_group, where_opaque
 from rowsieve.plans.storage import materialize
 
 # Scores that depend on sums or scaling are compared at this many decimals.
@@ -34,7 +34,9 @@ def drop_header_rows(
     By default the cells are those of the string columns, and the header is their names.
     """
     columns = text_columns(df) if columns is None else columns
-    matches = [f"{cells.or_empty(sql.quote(name))} = {sql.text(cell)}" for name, cell in zip(columns, header or columns)]
+    matches = [
+        f"{cells.or_empty(sql.quote(name))} = {sql.text(cell)}" for name, cell in zip(columns, header or columns)
+    ]
     return where_opaque(df, f"NOT ({sql.all_of(matches)})") if matches else df
 
 
@@ -63,15 +65,6 @@ def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     return df.orderBy(sql.quote(order_by)).limit(n)
 
 
-def first_per_group(df: DataFrame, per: Sequence[str], order: str, n: int, rank: str) -> DataFrame:
-    """The first ``n`` rows of each group by the SQL ``order``, with their ``rank`` from 1.
-
-    Spark cuts each group down to ``n`` rows within every input partition before it shuffles, so a hot group is safe.
-    """
-    window = f"PARTITION BY {', '.join(per)} ORDER BY {order}"
-    return df.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {n}")
-
-
 def top_outliers(
     scores: DataFrame, score: str, n: int = 10, *, per: Sequence[str] = (), decimals: int | None = None
 ) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from rowsieve.operators.radius import radius_join, snapped_to_grid
-from rowsieve.operators.rows import first_per_group
 from rowsieve.plans.point_index import PointIndex
-from rowsieve.plans.shaping import aggregate
+from rowsieve.plans.shaping import aggregate, first_per_group
 
 
 def lonely_points(pool: DataFrame, radius: float, span: int, min_count: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """The two session settings that decide between a plan for small inputs and a plan for large ones."""
 
+import math
 import re
 
 from pyspark.sql import SparkSession
@@ -22,8 +23,12 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(amount) << _BYTE_UNITS[unit]
 
 
+def max_partitions(spark: SparkSession) -> int:
+    """The most partitions that a shuffle should have: the session's own number, or a few for each core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * spark.sparkContext.defaultParallelism)
+
+
 def shuffle_partitions(spark: SparkSession, n_rows: int) -> int:
     """Enough partitions to keep every core busy and every task near its row limit."""
-    cores = spark.sparkContext.defaultParallelism
-    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * cores)
-    return min(max(cores, -(-n_rows // task_rows(spark))), most)
+    needed = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / task_rows(spark)))
+    return min(needed, max_partitions(spark))

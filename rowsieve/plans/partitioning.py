@@ -2,13 +2,15 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.functions.sampling import is_sampled
 from rowsieve.kernels import cell_tree
 from rowsieve.kernels.batches import PointBatch, list_array
 from rowsieve.kernels.cell_tree import CellTree
+from rowsieve.plans.shaping import aggregate
+from rowsieve.plans.storage import materialize
 
 # The columns that give a point its place. Only ``features`` is required.
 PLACE_COLUMNS = ("group_key", "features", "labels")
@@ -28,11 +30,11 @@ def place_columns(points: DataFrame) -> list[str]:
 class Partitioner:
     """Adds cell numbers to tables of points, by a broadcast tree of cuts."""
 
-    def __init__(self, points: DataFrame, cuts: list[cell_tree.Cut]):
-        tree = CellTree.of(cuts)
-        self.n_cells = tree.n_cells
-        self.outer_rings = range(1, int(tree.ring.max()) + 1)
-        self._arrays = points.sparkSession.sparkContext.broadcast(tuple(tree))
+    def __init__(self, spark: SparkSession, cuts: list[cell_tree.Cut]):
+        self._tree = CellTree.of(cuts)
+        self._arrays = spark.sparkContext.broadcast(tuple(self._tree))
+        self.n_cells = self._tree.n_cells
+        self.outer_rings = range(1, int(self._tree.ring.max()) + 1)
 
     @classmethod
     def fit(cls, points: DataFrame, n_rows: int, cell_rows: int) -> "Partitioner":
@@ -41,7 +43,7 @@ class Partitioner:
         sample, per_cell = _sample(points, n_rows, min(n_cells, MAX_TRUNK_CELLS))
         trunk = cell_tree.grow(PointBatch(sample.toArrow()), per_cell)
         if n_cells <= MAX_TRUNK_CELLS:
-            return cls(points, trunk)
+            return cls(points.sparkSession, trunk)
 
         sample, per_cell = _sample(points, n_rows, n_cells)
 
@@ -49,10 +51,10 @@ class Partitioner:
             cuts = np.array(cell_tree.grow(PointBatch(rows), per_cell), dtype=float)
             return pa.table({"cell": rows["cell"][:1], "cuts": [cuts.tolist()]})
 
-        by_cell = cls(points, trunk).with_cell(sample).groupBy("cell")
+        by_cell = cls(points.sparkSession, trunk).with_cell(sample).groupBy("cell")
         grown = by_cell.applyInArrow(grow_branch, "cell int, cuts array<array<double>>").collect()
         branches = {cell: [(int(axis), at, group) for axis, at, group in cuts] for cell, cuts in grown}
-        return cls(points, cell_tree.graft(trunk, branches))
+        return cls(points.sparkSession, cell_tree.graft(trunk, branches))
 
     def with_cell(self, points: DataFrame) -> DataFrame:
         """Add ``cell``, the cell that each point lies in."""
@@ -75,6 +77,36 @@ class Partitioner:
 
         return points.withColumn("cells", route(_place_of(points), F.expr(reach)))
 
+    def with_cells_of_other_clusters(self, points: DataFrame, reach: str) -> DataFrame:
+        """Add ``cells`` so that, of any two points within reach whose ``cluster`` differs, one visits the other's cell.
+
+        A point skips every subtree that holds only its own cluster. If its own cell holds only that cluster, it skips
+        mixed cells too, since their points come to it. So the inside of a dense cluster visits nothing.
+        """
+        located = materialize(self.with_cell(points))
+        ranges = aggregate(located, ["cell"], lowest="min(cluster)", highest="max(cluster)").toArrow()
+        cells, lowest, highest = (column.to_numpy() for column in ranges.columns)
+        is_pure = lowest == highest
+        # The range of clusters in each cell, once as it is and once with the mixed cells left empty.
+        low, high = (np.full((self.n_cells, 2), empty) for empty in (np.iinfo(np.int64).max, np.iinfo(np.int64).min))
+        low[cells, 0], high[cells, 0] = lowest, highest
+        low[cells[is_pure], 1] = high[cells[is_pure], 1] = lowest[is_pure]
+        folded = self._tree.fold(low, np.minimum), self._tree.fold(high, np.maximum)
+        arrays, shared = self._arrays, points.sparkSession.sparkContext.broadcast((low[:, 0] == high[:, 0], *folded))
+
+        @F.arrow_udf("array<int>")
+        def route(places: pa.Array, reaches: pa.Array, clusters: pa.Array) -> pa.Array:
+            tree, (is_pure_cell, node_low, node_high) = CellTree(*arrays.value), shared.value
+            batch, own = PointBatch(pa.Table.from_struct_array(places)), clusters.to_numpy()
+            view = is_pure_cell[tree.locate(batch)].astype(int)
+
+            def has_other_cluster(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+                return (node_low[nodes, view[rows]] < own[rows]) | (node_high[nodes, view[rows]] > own[rows])
+
+            return list_array(*tree.in_reach(batch, reaches.to_numpy(), is_of_interest=has_other_cluster))
+
+        return located.drop("cell").withColumn("cells", route(_place_of(points), F.expr(reach), "cluster"))
+
 
 def _place_of(points: DataFrame) -> Column:
     return F.expr(f"struct({', '.join(place_columns(points))})")

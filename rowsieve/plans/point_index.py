@@ -4,72 +4,33 @@ A table of *points* has a unique ``id bigint`` and finite ``features array<doubl
 ``labels array<string>``, which count as if each were one-hot encoded, and a non-null ``group_key``, in which case
 points only meet others of their group.
 
-Known points that measure less than the session's broadcast limit go to every task, and the queries stay where they
-are. Otherwise both sides are shuffled by spatial cell. No task gets more than a fixed number of rows of either
-side: a crowded cell first sheds surplus copies of a point and is then cut into shards.
+Both sides are shuffled by spatial cell. No task gets more than a fixed number of rows of either side: a crowded cell
+first sheds surplus copies of a point and is then cut into shards. As in Spark's own joins, known points that measure
+less than the session's broadcast limit go to every task instead, and the queries stay where they are.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowsieve.errors import TooFewRowsError
+from rowsieve.functions.sampling import is_sampled
 from rowsieve.kernels.batches import tables_of
 from rowsieve.plans import limits
+from rowsieve.plans.blocks import BlockTask, Placed, join_by_cell
 from rowsieve.plans.partitioning import Partitioner, place_columns
+from rowsieve.plans.shaping import aggregate, first_per_group, small_table
 from rowsieve.plans.storage import Stored, store
 
 MAX_BLOCK_BYTES = 128 << 20
 MIN_CELL_ROWS = 2048
-
-
-@dataclass(frozen=True)
-class BlockTask:
-    """What to compute from one block of queries and one block of known points.
-
-    ``run(queries, known)`` yields the queries' ``carry`` columns followed by the columns that ``adds`` declares.
-    ``max_copies`` says how many identical known points it needs at most, if not all: those with the lowest ids, or a
-    single one with their total ``weight``. ``fetch`` names the known columns that it reads besides the point.
-    """
-
-    run: Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
-    carry: Sequence[str]
-    adds: T.StructType
-    max_copies: int | None = None
-    fetch: Sequence[str] = ()
-
-    def __call__(self, queries: pa.Table, known: pa.Table) -> Iterator[pa.RecordBatch]:
-        # Squares of huge coordinates overflow to an infinite distance, which the kernels allow for.
-        with np.errstate(over="ignore", invalid="ignore"):
-            yield from self.run(queries, known)
-
-    def schema(self, queries: DataFrame) -> T.StructType:
-        carried = (T.StructField(name, queries.schema[name].dataType) for name in self.carry)
-        return T.StructType([*carried, *self.adds]).toNullable()
-
-
-@dataclass(frozen=True)
-class Placed:
-    """Rows with a ``cell`` column that are cheap to read again."""
-
-    rows: DataFrame
-    n_rows: int
-    n_cells: int
-
-    @cached_property
-    def sizes(self) -> np.ndarray:
-        """The number of rows in each cell."""
-        counts = self.rows.groupBy("cell").count().toArrow()
-        sizes = np.zeros(self.n_cells, dtype=np.int64)
-        sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-        return sizes
+# If queries reach more cells than this on average, it pays to settle what can be settled in their own cell first.
+MAX_FAN_OUT = 8
+FAN_OUT_SAMPLE_ROWS = 2000
 
 
 class PointIndex:
@@ -106,29 +67,37 @@ class PointIndex:
         """
         if self.is_broadcast:
             return self._join_broadcast(queries, task)
-        return self.join_routed(self.route(queries, reach), task)
+        return self.join_cells(self.partitioner.with_cells_in_reach(queries, reach), task)[1]
 
     def join_home(self, queries: DataFrame, task: BlockTask) -> DataFrame:
         """Run ``task`` on each query and the known points of its own cell only."""
-        placed = self._placed if queries is self.points else self._place(queries)
-        return self._join_cells(placed, task)
+        return self._join(self._placed if queries is self.points else self._place(queries), task)
+
+    def join_cells(
+        self, routed: DataFrame, task: BlockTask, *, leave_out: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """Run ``task`` on each query in each of its ``cells``, without shuffling the ``leave_out`` columns.
+
+        Returns the queries, which have been materialized on the way, and the task's rows.
+        """
+        stored = store(routed, n_visits="coalesce(sum(size(cells)), 0)")
+        visits = stored.rows.selectExpr("*", "explode(cells) AS cell").drop("cells", *leave_out)
+        return stored.rows, self._join(Placed(visits, stored.metrics["n_visits"], self.partitioner.n_cells), task)
 
     def has_shards(self, task: BlockTask) -> bool:
         """Whether even a single cell can give a query several blocks."""
-        return bool(self._crowded_cells(self._known(task)))
-
-    def route(self, queries: DataFrame, reach: str, ring: int | None = None) -> Stored:
-        """Store the queries with the ``cells`` that they have to visit."""
-        routed = self.partitioner.with_cells_in_reach(queries, reach, ring)
-        return store(routed, n_visits="coalesce(sum(size(cells)), 0)")
+        return bool(self._known(task).cells_over(self._block_rows))
 
-    def join_routed(self, routed: Stored, task: BlockTask, *, leave_out: Sequence[str] = ()) -> DataFrame:
-        """Run ``task`` on routed queries in each of their cells, without shuffling the ``leave_out`` columns."""
-        visits = routed.rows.selectExpr("*", "explode(cells) AS cell").drop("cells", *leave_out)
-        return self._join_cells(Placed(visits, routed.metrics["n_visits"], self.partitioner.n_cells), task)
+    def excess_fan_out(self, queries: DataFrame, reach: str) -> float | None:
+        """The estimated mean number of cells within ``reach`` of a query, if that is over ``MAX_FAN_OUT``."""
+        if self.is_broadcast or self.partitioner.n_cells <= MAX_FAN_OUT:
+            return None
+        sample = queries.where(is_sampled(["id"], min(FAN_OUT_SAMPLE_ROWS / self.n_rows, 1), seed=1))
+        mean = self.partitioner.with_cells_in_reach(sample, reach).selectExpr("avg(size(cells))").first()[0]
+        return mean if mean and mean > MAX_FAN_OUT else None
 
     @cached_property
-    def _broadcast_points(self):
+    def _broadcast_points(self) -> Broadcast:
         return self.spark.sparkContext.broadcast(self.points.toArrow().combine_chunks())
 
     def _join_broadcast(self, queries: DataFrame, task: BlockTask) -> DataFrame:
@@ -140,6 +109,11 @@ class PointIndex:
 
         return queries.mapInArrow(probe, task.schema(queries))
 
+    def _join(self, queries: Placed, task: BlockTask) -> DataFrame:
+        known = self._known(task)
+        columns = self._known_columns(task) + ([] if known is self._placed else ["weight"])
+        return join_by_cell(queries, known, columns, task, self._block_rows)
+
     def _known_columns(self, task: BlockTask) -> list[str]:
         return list(dict.fromkeys(["id", *place_columns(self.points), *task.fetch]))
 
@@ -151,86 +125,23 @@ class PointIndex:
     def _placed(self) -> Placed:
         return self._place(self.points)
 
-    def _crowded_cells(self, placed: Placed) -> list[int]:
-        return np.flatnonzero(placed.sizes > self._block_rows).tolist() if placed.n_rows > self._block_rows else []
-
     def _known(self, task: BlockTask) -> Placed:
         """The known side of a join, without the copies in crowded cells that ``task`` has no use for."""
-        if task.max_copies is None or not self._crowded_cells(self._placed):
+        if task.max_copies is None or not self._placed.cells_over(self._block_rows):
             return self._placed
         if task.max_copies not in self._thinned:
-            crowded = self._crowded_cells(self._placed)
-            cells = F.broadcast(self.spark.createDataFrame(pa.table({"cell": pa.array(crowded, pa.int32())})))
-            rows = self._placed.rows.select("cell", "id", *place_columns(self.points))
-            kept = store(_without_surplus_copies(rows.join(cells, "cell", "left_semi"), task.max_copies))
-            others = rows.join(cells, "cell", "left_anti").selectExpr("*", "1L AS weight")
-            n_rows = self.n_rows - int(self._placed.sizes[crowded].sum()) + kept.n_rows
-            self._thinned[task.max_copies] = Placed(others.unionByName(kept.rows), n_rows, self._placed.n_cells)
+            self._thinned[task.max_copies] = self._thin(task.max_copies)
         return self._thinned[task.max_copies]
 
-    def _join_cells(self, queries: Placed, task: BlockTask) -> DataFrame:
-        known = self._known(task)
-        query_columns = [name for name in queries.rows.columns if name != "cell"]
-        known_columns = self._known_columns(task) + ([] if known is self._placed else ["weight"])
-        schema = task.schema(queries.rows)
-        arrow_schema = to_arrow_schema(schema)
-
-        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(batches)
-            asking = rows.select(query_columns).filter(rows["_asks"])
-            if asking.num_rows:
-                for answers in task(asking, rows.select(known_columns).filter(rows["_known"])):
-                    yield answers.cast(arrow_schema)
-
-        if queries is known and not self._crowded_cells(known):
-            rows, n_blocks = known.rows.selectExpr("*", "cell AS _block", "true AS _asks", "true AS _known"), known.n_cells
+    def _thin(self, max_copies: int) -> Placed:
+        """Either plan shrinks a hot point within each input partition, before its shuffle."""
+        crowded, place = self._placed.cells_over(self._block_rows), ["cell", *place_columns(self.points)]
+        cells = F.broadcast(small_table(self.spark, [(cell,) for cell in crowded], "cell int"))
+        rows = self._placed.rows.selectExpr(*place, "id", "1L AS weight")
+        in_crowded, others = (rows.join(cells, "cell", how) for how in ("left_semi", "left_anti"))
+        if max_copies == 1:
+            kept = store(aggregate(in_crowded, place, id="min(id)", weight="count(*)"))
         else:
-            asking, answering, n_blocks = self._blocks(queries, known)
-            rows = asking.selectExpr(*query_columns, "_block", "true AS _asks", "false AS _known").unionByName(
-                answering.selectExpr(*known_columns, "_block", "false AS _asks", "true AS _known"),
-                allowMissingColumns=True,
-            )
-        # Blocks are dealt out in turn: hashing would give some tasks several and others none.
-        n_tasks = min(max(n_blocks, 1), limits.shuffle_partitions(self.spark, n_blocks * limits.task_rows(self.spark)))
-        return rows.repartitionById(n_tasks, "_block").groupBy("_block").applyInArrow(meet, schema)
-
-    def _blocks(self, queries: Placed, known: Placed) -> tuple[DataFrame, DataFrame, int]:
-        """Both sides with a ``_block`` number, and the number of blocks.
-
-        A block pairs one shard of a cell's queries with one shard of its known points. Cells without queries drop
-        out before the shuffle. The layout has at most one row per cell, so it can be broadcast.
-        """
-        if max(queries.n_rows, known.n_rows) <= self._block_rows:
-            return *(side.rows.withColumnRenamed("cell", "_block") for side in (queries, known)), known.n_cells
-        cells = np.flatnonzero(queries.sizes)
-        query_shards = -(-queries.sizes[cells] // self._block_rows)
-        known_shards = np.maximum(-(-known.sizes[cells] // self._block_rows), 1)
-        n_blocks = query_shards * known_shards
-        layout = pa.table(
-            {
-                "cell": cells.astype(np.int32),
-                "_first": np.cumsum(n_blocks) - n_blocks,
-                "_query_shards": query_shards,
-                "_known_shards": known_shards,
-            }
-        )
-        layout = F.broadcast(self.spark.createDataFrame(layout))
-
-        def in_blocks(side: Placed, other_shards: str, block: str) -> DataFrame:
-            repeated = side.rows.join(layout, "cell").selectExpr("*", f"explode(sequence(0, {other_shards} - 1)) AS _other")
-            return repeated.selectExpr("*", f"int(_first + {block}) AS _block")
-
-        return (
-            in_blocks(queries, "_known_shards", "pmod(xxhash64(id), _query_shards) * _known_shards + _other"),
-            in_blocks(known, "_query_shards", "_other * _known_shards + pmod(xxhash64(id), _known_shards)"),
-            int(n_blocks.sum()),
-        )
-
-
-def _without_surplus_copies(points: DataFrame, max_copies: int) -> DataFrame:
-    """Both plans shrink a hot point within each input partition, before the shuffle."""
-    place = ["cell", *place_columns(points)]
-    if max_copies == 1:
-        return points.groupBy(*place).agg(F.expr("min(id) AS id"), F.expr("count(*) AS weight"))
-    numbered = points.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(place)} ORDER BY id) AS _copy")
-    return numbered.where(f"_copy <= {max_copies}").selectExpr("id", *place, "1L AS weight")
+            kept = store(first_per_group(in_crowded, place, "id", max_copies, "copy").drop("copy"))
+        n_rows = self.n_rows - int(self._placed.sizes[crowded].sum()) + kept.n_rows
+        return Placed(others.unionByName(kept.rows), n_rows, self._placed.n_cells)

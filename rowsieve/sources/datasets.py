@@ -54,7 +54,11 @@ def export_files(spark: SparkSession, source: str) -> DelimitedFiles:
     if find_table(spark, source, "export_lines"):
         return DelimitedFiles(read_declared(spark, source, "export_lines", EXPORT_LINES), export_catalog(spark, source))
     lines, files = read_lines(spark, source)
-    unknown = ("string(NULL) AS dataset_code", "string(NULL) AS publisher", "CAST(NULL AS TIMESTAMP_NTZ) AS exported_at")
+    unknown = (
+        "string(NULL) AS dataset_code",
+        "string(NULL) AS publisher",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS exported_at",
+    )
     return DelimitedFiles(lines, files.selectExpr("*", *unknown))
 
 

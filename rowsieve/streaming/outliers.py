@@ -69,7 +69,9 @@ def stream_weekly_center_outliers(
         standing = rankings.read().join(arrived.select("week_start").distinct(), "week_start", "left_semi")
         ranked = top_outliers(arrived.union(standing.drop("outlier_rank")).distinct(), "dist", n, per=["week_start"])
         rankings.write(
-            ranked.selectExpr("week_start", "outlier_rank", "id AS well_id", "cluster AS center_id", "dist"), version=number
+            ranked.selectExpr(
+                "week_start", "outlier_rank", "id AS well_id", "cluster AS center_id", "dist"
+            ), version=number
         )
 
     return drain_into(scored, outputs, rankings, apply)
@@ -102,12 +104,16 @@ def stream_window_outliers(
         history.write(arrived.rows, version=number)
 
         def around(rows: DataFrame, margin: int) -> DataFrame:
-            return rows.where(f"time BETWEEN {arrived.metrics['first'] - margin} AND {arrived.metrics['last'] + margin}")
+            return rows.where(
+                f"time BETWEEN {arrived.metrics['first'] - margin} AND {arrived.metrics['last'] + margin}"
+            )
 
         judged = arrived.rows.select("id", "time").union(around(outliers.read(), span).select("id", "time"))
         pool = around(history.read(), 2 * span).join(judged.selectExpr("id", "true AS in_question"), "id", "left")
         verdicts = judged.join(lonely_points(pool, radius, span, min_count), "id", "left")
-        outliers.write(verdicts.selectExpr("id", "time", "int(n_near) AS n_near"), deleted="n_near IS NULL", version=number)
+        outliers.write(
+            verdicts.selectExpr("id", "time", "int(n_near) AS n_near"), deleted="n_near IS NULL", version=number
+        )
 
     points = to_points(dated, "well_id", MEASURES, time).dropDuplicates(["id"])
     return drain_into(points, outputs, outliers, apply).selectExpr("id AS well_id", "n_near")
@@ -133,8 +139,12 @@ def stream_kmeans_update(
         centers = start.moved({id_: center for id_, (center, _) in state.items()})
         for id_, (n_new, mean) in cluster_means(assign_clusters(batch, centers), len(MEASURES)).items():
             center, n_old = state[id_]
-            state[id_] = [(old * n_old + new * n_new) / (n_old + n_new) for old, new in zip(center, mean)], n_old + n_new
-        table.write(small_table(spark, [(id_, *values) for id_, values in state.items()], schema).coalesce(1), version=number)
+            state[id_] = [
+                (old * n_old + new * n_new) / (n_old + n_new) for old, new in zip(center, mean)
+            ], n_old + n_new
+        table.write(
+            small_table(spark, [(id_, *values) for id_, values in state.items()], schema).coalesce(1), version=number
+        )
 
     points = to_points(_filings(spark, source, files_per_batch), "well_id", MEASURES)
     drain_into(points.dropDuplicates(["id"]), outputs, table, apply)

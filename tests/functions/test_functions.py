@@ -39,11 +39,19 @@ def test_negative_zero_becomes_zero(spark):
 def test_longs_are_whole_and_fit_64_bits(spark):
     longs = ["+7", " 7\t", "\x0b7\n", "0" * 40 + "7", str(2**63 - 1), str(-(2**63))]
     others = ["7.0", "7.", "7e0", "", None, "-", str(2**63), str(-(2**63) - 1)]
-    assert dict(evaluate(spark, longs + others, cells.is_long("text"))) == {text: text in longs for text in longs + others}
+    assert dict(evaluate(spark, longs + others, cells.is_long("text"))) == {
+        text: text in longs for text in longs + others
+    }
 
 
 def test_lines_are_cut_like_a_character_by_character_reader(spark):
-    texts = [None, *strings_over(['"', ",", "\t", "a"], 7), '"\\","\U0001f600\r"', '"' + 'x""' * 20_000 + '"', '"",' * 5_000]
+    texts = [
+        None,
+        *strings_over(['"', ",", "\t", "a"], 7),
+        '"\\","\U0001f600\r"',
+        '"' + 'x""' * 20_000 + '"',
+        '"",' * 5_000,
+    ]
     separators = (lines.COMMA, lines.TAB)
     for text, *found in evaluate(spark, texts, *(lines.split_cells("text", sql.text(sep)) for sep in separators)):
         assert found == [text_model.split_line(text, sep) for sep in separators], repr(text)

@@ -13,7 +13,9 @@ from tests.support.made_up import MEASURES
 def test_noise_rows_come_with_their_columns_and_a_report(portal, tmp_path):
     wells, points = portal.rows("wells"), geometry.complete_points(portal, "wells")
     noise = geometry.noise(points)
-    portal.check(dbscan.dbscan_outliers, [tuple(row.values()) for row in wells if row["well_id"] in noise], output=str(tmp_path))
+    portal.check(
+        dbscan.dbscan_outliers, [tuple(row.values()) for row in wells if row["well_id"] in noise], output=str(tmp_path)
+    )
 
     outputs = Outputs(portal.spark, str(tmp_path))
     report = outputs.read_json("report")
@@ -39,7 +41,9 @@ def test_cluster_summary(portal):
             members[cluster][id_] = role
     centers = {cluster: np.mean([points[id_] for id_ in roles], axis=0).tolist() for cluster, roles in members.items()}
     gaps, sizes = geometry.kdists(centers, 1), {cluster: Counter(roles.values()) for cluster, roles in members.items()}
-    expected = [(cluster, size["core"], size["border"], centers[cluster], gaps[cluster]) for cluster, size in sizes.items()]
+    expected = [
+        (cluster, size["core"], size["border"], centers[cluster], gaps[cluster]) for cluster, size in sizes.items()
+    ]
     portal.check(dbscan.dbscan_cluster_summary, expected)
 
 
@@ -49,7 +53,9 @@ def test_sweep_over_radii(portal):
         labels = geometry.dbscan(points, eps).values()
         roles = Counter(role for role, _, _ in labels)
         cores = Counter(cluster for role, cluster, _ in labels if role == "core")
-        expected.append((eps, roles["core"], roles["border"], roles["noise"], len(cores), max(cores.values(), default=0)))
+        expected.append(
+            (eps, roles["core"], roles["border"], roles["noise"], len(cores), max(cores.values(), default=0))
+        )
     portal.check(dbscan.dbscan_eps_sweep, expected)
 
 
@@ -66,7 +72,9 @@ def test_published_split_holds_every_well_once(portal, tmp_path):
     noise, expected = geometry.noise(geometry.complete_points(portal, "wells")), []
     for row in portal.rows("wells"):
         bad = [name for name in MEASURES if not geometry.is_finite(row[name])]
-        expected.append((row["well_id"], "incomplete" if bad else "outlier" if row["well_id"] in noise else "clean", bad))
+        expected.append(
+            (row["well_id"], "incomplete" if bad else "outlier" if row["well_id"] in noise else "clean", bad)
+        )
     portal.check(dbscan.publish_clean_split, expected, output=str(tmp_path))
 
     published = Path(Outputs(portal.spark, str(tmp_path)).folder("split").latest().path)

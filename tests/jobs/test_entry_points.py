@@ -40,7 +40,9 @@ def test_text_without_header_or_ids_is_numbered_by_position(made_up, tmp_path):
     reads = [list(row.values()) for row in made_up.rows("meter_reads")]
     path = write_text(tmp_path / "reads.txt", [cells for _, *cells in reads])
     found = rows_of(kdistance.distinct_row_kdistance_outliers(made_up.spark, path))
-    made_up.check(kdistance.distinct_row_kdistance_outliers, [(rank, reads[place][0], *rest) for rank, place, *rest in found])
+    made_up.check(
+        kdistance.distinct_row_kdistance_outliers, [(rank, reads[place][0], *rest) for rank, place, *rest in found]
+    )
 
 
 def test_any_numeric_text_can_be_clustered(spark, tmp_path):
@@ -54,7 +56,10 @@ def test_a_folder_of_files_is_ingested_again_without_doubling(spark, tmp_path):
     (folder / "a.csv").write_text('x,y\n"1,5",\nshort\n')
     (folder / "b.tsv").write_text('\nname\n"open\nname\nBo\n')
     for _ in range(2):
-        assert_same_rows(ingestion.ingest_delimited_files(spark, str(folder), output=output), [(1, 0, 0, ["1,5", ""]), (7, 1, 0, ["Bo"])])
+        assert_same_rows(
+            ingestion.ingest_delimited_files(spark, str(folder), output=output),
+            [(1, 0, 0, ["1,5", ""]), (7, 1, 0, ["Bo"])],
+        )
     assert Outputs(spark, output).read_table("quarantine").count() == 2
     assert rows_of(ingestion.find_null_rows(spark, str(folder / "a.csv"))) == [(0, 1, 2, 1)]
 
@@ -73,7 +78,10 @@ def test_a_stopped_run_of_all_detectors_resumes_at_the_unfinished_step(made_up,
         made_up.run(detectors.all_detectors_on_every_file, output=str(tmp_path))
     finished = set(tmp_path.glob("*/_published/0*"))
     assert made_up.run(detectors.all_detectors_on_every_file, output=str(tmp_path))
-    assert sorted(path.parents[1].name for path in set(tmp_path.glob("*/_published/0*")) - finished) == ["reports", "scores"]
+    assert sorted(path.parents[1].name for path in set(tmp_path.glob("*/_published/0*")) - finished) == [
+        "reports",
+        "scores",
+    ]
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,9 @@ from tests.support.text_model import Sheet, column_class, file_columns, files_of
 def test_cleaning_delivers_numbers_and_indicators(portal, tmp_path):
     sheet = Sheet.of_table(portal, "crashes")
     names, n, encoded = sheet.feature_names(), len(sheet.layout()[0]), sheet.encoded()
-    expected = [(row_id, names[:n], vector[:n], list(compress(names[n:], vector[n:]))) for row_id, vector in encoded.items()]
+    expected = [
+        (row_id, names[:n], vector[:n], list(compress(names[n:], vector[n:]))) for row_id, vector in encoded.items()
+    ]
     portal.check(features.clean_and_encode, expected, output=str(tmp_path))
 
     outputs = Outputs(portal.spark, str(tmp_path))
@@ -23,8 +25,13 @@ def test_cleaning_delivers_numbers_and_indicators(portal, tmp_path):
 def test_one_hot_keeps_every_level_addressable(portal, tmp_path):
     records, chosen = Sheet.of_table(portal, "donations").records(), ("office_code", "schedule", "pay_method")
     levels = [(name, level) for name in chosen for level in sorted({record[name] or "" for record in records.values()})]
-    flags = {row_id: [int((record[name] or "") == level) for name, level in levels] for row_id, record in records.items()}
-    expected = [(row_id, flags[row_id], [f"{name}_{record[name] or ''}" for name in chosen]) for row_id, record in records.items()]
+    flags = {
+        row_id: [int((record[name] or "") == level) for name, level in levels] for row_id, record in records.items()
+    }
+    expected = [
+        (row_id, flags[row_id], [f"{name}_{record[name] or ''}" for name in chosen])
+        for row_id, record in records.items()
+    ]
     portal.check(features.one_hot_columns, expected, output=str(tmp_path))
 
     outputs = Outputs(portal.spark, str(tmp_path))
@@ -47,7 +54,9 @@ def test_saved_encoder_keeps_its_layout_for_later_rows(portal, tmp_path):
     (numeric, indicators), expected = sheet.layout(), {}
     for message in portal.rows("crash_feed"):
         cells = [message[name] or "" for name in sheet.names]
-        vector = [finite(cells[place]) or 0.0 for place in numeric] + [float(cells[place] == level) for place, level in indicators]
+        vector = [finite(cells[place]) or 0.0 for place in numeric] + [
+            float(cells[place] == level) for place, level in indicators
+        ]
         unfit = {place for place in numeric if finite(cells[place]) is None and not is_missing(cells[place])}
         unfit |= {place for place, _ in indicators if (place, cells[place]) not in indicators}
         if message["change_kind"] == "put":
@@ -77,7 +86,10 @@ def test_distance_shares_follow_the_variances(portal):
     sheet = Sheet.of_table(portal, "valuations")
     variances = np.var(list(sheet.cleaned_points().values()), axis=0).tolist()
     named = enumerate(zip(sheet.feature_names(), variances))
-    portal.check(features.feature_distance_share, [(place, name, value, value / sum(variances)) for place, (name, value) in named])
+    portal.check(
+        features.feature_distance_share,
+        [(place, name, value, value / sum(variances)) for place, (name, value) in named],
+    )
 
 
 def test_rows_that_cleaning_makes_identical(portal):

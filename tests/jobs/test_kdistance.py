@@ -26,7 +26,9 @@ def test_outliers_of_a_raw_table(portal, tmp_path):
 
 def test_a_row_leads_its_own_neighborhood(portal):
     top = top_with_neighbors(Sheet.of_table(portal, "donations").cleaned_points(), 24)
-    portal.check(kdistance.kdistance_outliers_with_self, [(rank, id_, kdist, [id_, *ids]) for rank, id_, kdist, ids in top])
+    portal.check(
+        kdistance.kdistance_outliers_with_self, [(rank, id_, kdist, [id_, *ids]) for rank, id_, kdist, ids in top]
+    )
 
 
 def test_distinct_rows_are_scored_against_differing_rows(portal, tmp_path):
@@ -71,7 +73,9 @@ def test_explanations_split_the_distance_by_column(portal):
 
 def test_scores_for_several_k(portal):
     graph = geometry.graph(geometry.complete_points(portal, "wells"), 200)
-    portal.check(kdistance.kdistance_scores, [(id_, *(found[k - 1][1] for k in (5, 24, 200))) for id_, found in graph.items()])
+    portal.check(
+        kdistance.kdistance_scores, [(id_, *(found[k - 1][1] for k in (5, 24, 200))) for id_, found in graph.items()]
+    )
 
 
 def test_curve_of_core_distances(portal):
@@ -88,7 +92,12 @@ def test_every_file_is_scored_or_skipped(portal, tmp_path):
         if len(points) >= 6 and file.feature_names():
             expected += [(file_id, *row) for row in geometry.top(geometry.kdists(points, 5), 10, decimals=6)]
             continue
-        needs = {"no_lines": file.lines, "no_header": file.names, "no_data_lines": file.rows, "no_features": file.feature_names()}
+        needs = {
+            "no_lines": file.lines,
+            "no_header": file.names,
+            "no_data_lines": file.rows,
+            "no_features": file.feature_names(),
+        }
         skipped.append((file_id, next((reason for reason, needed in needs.items() if not needed), "too_few_lines")))
     portal.check(kdistance.outliers_in_every_file, expected, output=str(tmp_path))
     reported = Outputs(portal.spark, str(tmp_path)).read_table("skipped_files")
@@ -101,5 +110,7 @@ def test_single_cells_are_scored_within_their_column(portal):
         for col_no, _, cells in file.columns():
             values = {line_id: [finite(cell)] for line_id, cell in zip(file.rows, cells) if finite(cell) is not None}
             scores = {line_id: kdist for line_id, kdist in geometry.kdists(values, 5).items() if kdist}
-            expected += [(file_id, col_no, id_, rank, values[id_][0], kdist) for rank, id_, kdist in geometry.top(scores, 10)]
+            expected += [
+                (file_id, col_no, id_, rank, values[id_][0], kdist) for rank, id_, kdist in geometry.top(scores, 10)
+            ]
     portal.check(kdistance.cell_outliers_by_column, expected)

@@ -11,7 +11,9 @@ from tests.support.text_model import Sheet
 
 
 def exam_points(portal):
-    return {id_: vector for id_, vector in Sheet.of_table(portal, "exam_results").typed_encoding()[2].items() if any(vector)}
+    return {
+        id_: vector for id_, vector in Sheet.of_table(portal, "exam_results").typed_encoding()[2].items() if any(vector)
+    }
 
 
 def wells_and_centers(portal):
@@ -30,7 +32,9 @@ def test_outliers_are_exact_for_the_learned_centers(portal):
     geometry.assert_good_fit(points, centers)
     dists = {id_: dist for id_, (_, dist) in geometry.assign(points, centers).items()}
     assert_same_rows(found, [(rank, id_, points[id_], dist, centers) for rank, id_, dist in geometry.top(dists, 20)])
-    assert_same_rows(portal.spark.sql("SELECT * FROM sd"), [(id_, dists[id_], *vector) for id_, vector in points.items()])
+    assert_same_rows(
+        portal.spark.sql("SELECT * FROM sd"), [(id_, dists[id_], *vector) for id_, vector in points.items()]
+    )
 
 
 def test_sweep_reports_the_cost_of_its_own_centers(portal):
@@ -77,7 +81,9 @@ def test_saved_model_scores_without_the_register(portal, tmp_path):
     geometry.assert_good_fit(geometry.complete_points(portal, "wells"), centers)
     assigned = geometry.assign(geometry.complete_points(portal, "new_wells"), centers)
     assert_same_rows(found, [(id_, centers, *nearest) for id_, nearest in assigned.items()])
-    portal.copy(tmp_path / "later", "new_wells").check(kmeans.kmeans_saved_model_scoring, found, output=str(tmp_path / "out"))
+    portal.copy(tmp_path / "later", "new_wells").check(
+        kmeans.kmeans_saved_model_scoring, found, output=str(tmp_path / "out")
+    )
 
 
 def test_ties_go_to_the_lower_center(portal):
@@ -87,7 +93,10 @@ def test_ties_go_to_the_lower_center(portal):
 
 def test_costs_include_centers_without_wells(portal):
     by_center = distances_by_center(*wells_and_centers(portal))
-    expected = [(center, len(dists), dists.sum(), dists @ dists, max(dists, default=None)) for center, dists in by_center.items()]
+    expected = [
+        (center, len(dists), dists.sum(), dists @ dists, max(dists, default=None))
+        for center, dists in by_center.items()
+    ]
     portal.check(kmeans.center_costs, expected)
 
 
@@ -103,7 +112,9 @@ def test_a_fit_from_given_centers_resumes_with_the_same_result(portal, tmp_path)
     for _ in range(10):
         centers = geometry.move(points, centers)
     by_center = distances_by_center(points, centers)
-    expected = [(center, centers[center], len(dists), dists.sum(), dists @ dists) for center, dists in by_center.items()]
+    expected = [
+        (center, centers[center], len(dists), dists.sum(), dists @ dists) for center, dists in by_center.items()
+    ]
     portal.run(kmeans.kmeans_from_given_centers, max_iter=2, output=str(tmp_path / "out"))
     without_start = portal.copy(tmp_path / "later", "wells")
     without_start.check(kmeans.kmeans_from_given_centers, expected, output=str(tmp_path / "out"))

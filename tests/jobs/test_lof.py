@@ -55,12 +55,17 @@ def test_each_neighborhood_is_scored_alone(portal):
 
 def test_new_wells_are_scored_against_the_register(portal):
     new, known = (geometry.complete_points(portal, table) for table in ("new_wells", "wells"))
-    portal.check(lof.lof_score_new_rows, [(id_, kdist, factor) for id_, (kdist, _, factor) in geometry.lof(known, 20, new).items()])
+    portal.check(
+        lof.lof_score_new_rows,
+        [(id_, kdist, factor) for id_, (kdist, _, factor) in geometry.lof(known, 20, new).items()],
+    )
 
 
 def test_embeddings_of_the_wrong_shape_are_set_aside(portal, tmp_path):
     vectors = {row["vec_id"]: row["embedding"] or [] for row in portal.rows("embeddings")}
-    usable = {id_: vector for id_, vector in vectors.items() if len(vector) == 64 and all(map(geometry.is_finite, vector))}
+    usable = {
+        id_: vector for id_, vector in vectors.items() if len(vector) == 64 and all(map(geometry.is_finite, vector))
+    }
     expected = [(id_, kdist, factor) for id_, (kdist, _, factor) in geometry.lof(usable, 20).items()]
     portal.check(lof.embedding_outliers, expected, output=str(tmp_path))
     set_aside = Outputs(portal.spark, str(tmp_path)).read_table("set_aside")

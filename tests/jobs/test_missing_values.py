@@ -25,7 +25,11 @@ def month_of(date):
 
 def test_row_completeness_names_gaps_under_each_meaning(portal):
     expected = [
-        (row_id, 16 - len(names_where(record, is_blank)), *(names_where(record, test) for test in (is_blank, is_missing, is_na)))
+        (
+            row_id,
+            16 - len(names_where(record, is_blank)),
+            *(names_where(record, test) for test in (is_blank, is_missing, is_na)),
+        )
         for row_id, record in Sheet.of_table(portal, "crashes").records().items()
     ]
     portal.check(missing_values.row_completeness, expected)
@@ -35,7 +39,9 @@ def test_patterns_cover_all_rows(portal):
     records, patterns = Sheet.of_table(portal, "valuations").records(), defaultdict(list)
     for row_id, record in records.items():
         patterns[tuple(names_where(record, is_blank))].append(row_id)
-    expected = [(",".join(names), len(names), len(ids), len(ids) / len(records), min(ids)) for names, ids in patterns.items()]
+    expected = [
+        (",".join(names), len(names), len(ids), len(ids) / len(records), min(ids)) for names, ids in patterns.items()
+    ]
     portal.check(missing_values.missing_patterns, expected)
 
 
@@ -69,7 +75,12 @@ def test_blank_and_zero_rows_are_dropped_and_counted(portal, tmp_path):
 
     outputs, n_blank = Outputs(portal.spark, str(tmp_path)), sum(not cells[0] for cells in sheet.rows.values())
     n_rejected = len(sheet.rows) - n_blank - len(points)
-    counts = {"blank_first_cell": n_blank, "not_numeric": n_rejected, "all_zero": len(points) - len(kept), "kept": len(kept)}
+    counts = {
+        "blank_first_cell": n_blank,
+        "not_numeric": n_rejected,
+        "all_zero": len(points) - len(kept),
+        "kept": len(kept),
+    }
     assert outputs.read_json("report") == counts
     assert outputs.read_table("set_aside").count() == n_rejected
 

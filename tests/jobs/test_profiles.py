@@ -30,7 +30,9 @@ def test_inferred_types(portal):
     expected = []
     for *column, cells in file_columns(portal):
         values = [cell for cell in cells if not is_na(cell)]
-        longs = [re.fullmatch(r"\s*[+-]?\d+\s*", value, re.ASCII) and -(2**63) <= int(value) < 2**63 for value in values]
+        longs = [
+            re.fullmatch(r"\s*[+-]?\d+\s*", value, re.ASCII) and -(2**63) <= int(value) < 2**63 for value in values
+        ]
         kind = "string" if non_numbers(values) else "long" if values and all(longs) else "double"
         expected.append((*column, len(cells) - len(values), len(values), kind))
     portal.check(profiles.infer_column_types, expected)
@@ -68,7 +70,10 @@ def test_stray_texts_in_mostly_numeric_columns(portal):
         for col_no, _, cells in file.columns():
             if 10 * sum(number(cell) is not None for cell in cells) >= 9 * sum(map(bool, cells)):
                 line_ids = list(file.rows)
-                expected += [(file_id, col_no, text, cells.count(text), line_ids[cells.index(text)]) for text in non_numbers(cells)]
+                expected += [
+                    (file_id, col_no, text, cells.count(text), line_ids[cells.index(text)])
+                    for text in non_numbers(cells)
+                ]
     portal.check(profiles.stray_text_cells, expected)
 
 
@@ -76,7 +81,9 @@ def test_placeholder_words_and_numbers(portal):
     expected = []
     for file_id, col_no, _, cells in file_columns(portal):
         words = Counter(cell.strip(" ").lower() for cell in cells if cell and cell.isascii())
-        found = [(word, "word", words[word]) for word in '|""|-|?|n/a|na|nan|none|null|unknown'.split("|") if word in words]
+        found = [
+            (word, "word", words[word]) for word in '|""|-|?|n/a|na|nan|none|null|unknown'.split("|") if word in words
+        ]
         values = Counter(value for value in map(finite, cells) if value is not None).most_common()
         if len(values) > 10 and values[0][0] in (0, -1, -999, 9999) and values[0][1] > values[1][1]:
             found.append((str(int(values[0][0])), "number", values[0][1]))
@@ -106,9 +113,13 @@ def test_publisher_report(portal):
         n_null_rows = sum(any(map(is_blank, cells)) for cells in file.rows.values())
         n_sparse = sum(column_class(cells) == "sparse" for *_, cells in file.columns())
         n_other = len(file.lines) - len(file.rows) - bool(file.names)
-        publishers[file.listing.get("publisher") or ""].append((1, len(file.rows), n_other, n_null_rows, len(file.names), n_sparse))
+        publishers[file.listing.get("publisher") or ""].append(
+            (1, len(file.rows), n_other, n_null_rows, len(file.names), n_sparse)
+        )
     totals = {publisher: [sum(values) for values in zip(*files)] for publisher, files in publishers.items()}
-    portal.check(profiles.publisher_quality_report, [(name, *sums, sums[3] / max(sums[1], 1)) for name, sums in totals.items()])
+    portal.check(
+        profiles.publisher_quality_report, [(name, *sums, sums[3] / max(sums[1], 1)) for name, sums in totals.items()]
+    )
 
 
 def test_value_counts(portal):

@@ -103,7 +103,9 @@ def test_weekly_rankings(portal, tmp_path):
     assigned = geometry.assign(points, geometry.complete_points(portal, "well_centers"))
     for id_, (_, dist) in assigned.items():
         weeks[times[id_].date() - dt.timedelta(days=times[id_].weekday())][id_] = dist
-    expected = [(week, rank, id_, *assigned[id_]) for week, dists in weeks.items() for rank, id_, _ in geometry.top(dists, 20)]
+    expected = [
+        (week, rank, id_, *assigned[id_]) for week, dists in weeks.items() for rank, id_, _ in geometry.top(dists, 20)
+    ]
     found = run_interrupted(portal, outliers.stream_weekly_center_outliers, "new_wells", tmp_path, "well_centers")
     assert_same_rows(found, expected)
 
@@ -123,11 +125,15 @@ def test_centers_are_running_means(portal, tmp_path):
     found = run_interrupted(portal, outliers.stream_kmeans_update, "new_wells", tmp_path, "well_centers")
     ids, centers, counts = zip(*sorted(found))
     assert list(ids) == list(start) and sum(counts) == len(points)
-    assert is_same(np.average(centers, axis=0, weights=counts).tolist(), np.mean(list(points.values()), axis=0).tolist())
+    assert is_same(
+        np.average(centers, axis=0, weights=counts).tolist(), np.mean(list(points.values()), axis=0).tolist()
+    )
     assert all(center == start[id_] for id_, center, count in found if count == 0)
     assert geometry.cost(points, centers) <= 1.25 * geometry.cost(points, start)
 
 
 def test_one_batch_is_one_of_lloyds_iterations(portal):
     points, start = (geometry.complete_points(portal, table) for table in ("new_wells", "well_centers"))
-    assert_same_rows([row[:2] for row in portal.run(outliers.stream_kmeans_update)], geometry.move(points, start).items())
+    assert_same_rows(
+        [row[:2] for row in portal.run(outliers.stream_kmeans_update)], geometry.move(points, start).items()
+    )

@@ -11,7 +11,9 @@ def is_valid(message):
 def merged_crashes(portal):
     sheet = Sheet.of_table(portal, "crashes")
     reports = {row_id: (None, cells) for row_id, cells in sheet.rows.items()}
-    for message in sorted(filter(is_valid, portal.rows("crash_feed")), key=lambda each: (each["edited_at"], each["msg_id"])):
+    for message in sorted(
+        filter(is_valid, portal.rows("crash_feed")), key=lambda each: (each["edited_at"], each["msg_id"])
+    ):
         reports.pop(message["row_id"], None)
         if message["change_kind"] == "put":
             reports[message["row_id"]] = message["msg_id"], [message[name] for name in sheet.names]
@@ -49,7 +51,9 @@ def test_refreshed_scores_equal_a_fresh_run(portal, tmp_path):
 
 
 def test_refreshed_labels_report_what_changed(portal, tmp_path):
-    old, new = geometry.dbscan(geometry.complete_points(portal, "wells")), geometry.dbscan(geometry.updated_register(portal))
+    old, new = geometry.dbscan(geometry.complete_points(portal, "wells")), geometry.dbscan(
+        geometry.updated_register(portal)
+    )
     both = {id_: (old.get(id_, (None, None))[:2], new.get(id_, (None, None))[:2]) for id_ in old | new}
     expected = [(id_, *before, *after) for id_, (before, after) in both.items() if before != after]
     check_twice(portal, updates.refresh_dbscan_labels, expected, tmp_path, "labels")

@@ -10,7 +10,7 @@ from rowsieve.errors import TooFewRowsError
 from rowsieve.operators import centers, dbscan, kdistance, kmeans, lof, neighbors, radius, refresh, tuning
 from rowsieve.operators.centers import Centers
 from rowsieve.operators.diagnosis import zero_fill_effect
-from rowsieve.plans import partitioning
+from rowsieve.plans import partitioning, point_index
 from rowsieve.plans.shaping import small_table
 from rowsieve.plans.storage import store
 from tests.support import geometry_model as geometry
@@ -38,7 +38,9 @@ def test_copies_make_densities_infinite(spark):
     inf, copies = math.inf, points_table(spark, COPIES)
     expected = [(0, 0, inf, 1), (1, 0, inf, 1), (2, 0, inf, 1), (3, 1, 1, inf), (4, 5, 2 / 9, inf)]
     assert_same_rows(lof.lof_scores(copies, 2), expected)
-    assert_same_rows(kdistance.distinct_kdistance_outliers(copies, 2)[0], [(0, 3, 25.0, 1), (3, 1, 1.0, 3), (4, 1, 25.0, 2)])
+    assert_same_rows(
+        kdistance.distinct_kdistance_outliers(copies, 2)[0], [(0, 3, 25.0, 1), (3, 1, 1.0, 3), (4, 1, 25.0, 2)]
+    )
     assert column(kdistance.distinct_kdistance_outliers(copies, 3)[1], "id") == [0]
 
 
@@ -53,7 +55,9 @@ def test_the_radius_is_inclusive(spark):
 def test_ranking_close_pairs_gives_the_nearest_neighbors(spark):
     square = points_table(spark, SQUARE)
     ranked = neighbors.rank_neighbors(radius.radius_join(square, square, 99).where("id != neighbor_id"), 2)
-    assert_same_rows(ranked.select("id", "neighbor_rank", "neighbor_id", "dist"), geometry.edges(geometry.graph(SQUARE, 2)))
+    assert_same_rows(
+        ranked.select("id", "neighbor_rank", "neighbor_id", "dist"), geometry.edges(geometry.graph(SQUARE, 2))
+    )
 
 
 def test_a_far_point_becomes_its_own_center(spark):
@@ -97,9 +101,22 @@ def test_clusters_are_exact_across_shards_and_with_shared_borders(spark, large_p
     assert_same_rows(labels, [(id_, *label) for id_, label in geometry.dbscan(points, 5, 6).items()])
 
 
+def test_dense_clusters_that_a_single_pair_links_or_just_fails_to(spark, large_plans, monkeypatch):
+    monkeypatch.setattr(point_index, "MAX_FAN_OUT", 1)
+    rng = np.random.default_rng(0)
+    blobs = [rng.uniform(0, 1, (130, 2)) + [left, 0] for left in (0, 6, 12.001)]
+    tips = [[1, 0.5], [6, 0.5], [7, 0.5], [12.001, 0.5]]
+    points = dict(enumerate(rng.permutation(np.vstack([*blobs, tips, rng.uniform(14, 80, (200, 2))])).tolist()))
+    expected = [(id_, *label[:2]) for id_, label in geometry.dbscan(points, 5, 5).items()]
+    labels = dbscan.DensityClusters(points_table(spark, points), 5, min_samples=5).labels()
+    assert_same_rows(labels.select("id", "role", "cluster"), expected)
+
+
 def test_frequent_patterns_of_gaps_get_their_own_index(spark, large_plans):
     whole = cloud(150, 3)
-    gapped = {1000 + id_: [x, math.nan, z] if id_ else [math.nan, 1, z] for id_, (x, _, z) in cloud(30, 3, seed=1).items()}
+    gapped = {
+        1000 + id_: [x, math.nan, z] if id_ else [math.nan, 1, z] for id_, (x, _, z) in cloud(30, 3, seed=1).items()
+    }
     found = zero_fill_effect(points_table(spark, whole | gapped)).select("id", "known_kdist")
     assert_same_rows(found, [(id_, pairs[4][1]) for id_, pairs in geometry.nearest(gapped, whole, 5).items()])
 
@@ -128,7 +145,9 @@ def test_labels_are_refreshed_around_a_few_changes(spark, seed, eps, min_samples
     points = cloud(900)
     changes, updated = few_changes(points, seed)
     stored = small_table(spark, labelled(points), "id bigint, features array<double>, role string, cluster bigint")
-    assert_same_rows(refresh.refresh_labels(stored, store(points_table(spark, changes)), eps, min_samples), labelled(updated))
+    assert_same_rows(
+        refresh.refresh_labels(stored, store(points_table(spark, changes)), eps, min_samples), labelled(updated)
+    )
 
 
 def test_settings_recover_planted_structure(spark):

@@ -69,7 +69,13 @@ def test_ranking_can_ignore_floating_point_noise(spark):
 
 
 def test_thresholds_are_strict(borderline):
-    assert list(Cleaning.fit(borderline).classes.values()) == ["numeric", "sparse", "categorical", "text", "categorical"]
+    assert list(Cleaning.fit(borderline).classes.values()) == [
+        "numeric",
+        "sparse",
+        "categorical",
+        "text",
+        "categorical",
+    ]
     assert set(borderline.columns) - set(cleaning.drop_sparse_columns(borderline).columns) == {"sparse"}
     assert set(borderline.columns) - set(cleaning.drop_text_columns(borderline).columns) == {"eleven_texts"}
     assert Cleaning.fit(borderline, "id", sample_fraction=1.0) == Cleaning.fit(borderline)

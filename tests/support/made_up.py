@@ -12,7 +12,17 @@ NAN, INF = float("nan"), float("inf")
 ODD_NUMBERS = ["12", "12.0", "12e0", " 12 ", "+.5", "5.", "-0", "0", "1E3", "\t7"]
 ODD_GAPS = [None, "", "NaN", " -nan", "NAN"]
 ODD_TEXTS = ['""', " ", "N/A", "none", "NULL", "1,000", "1_000", "12d", "0x10", "１２", "é", "é", "\U0001f600", "￮"]
-ODD_NARRATIVES = ["a\tb", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\slash\\", " padded ", "${env:HOME}", "it's", "x" * 30_000]
+ODD_NARRATIVES = [
+    "a\tb",
+    'say "hi"',
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\slash\\",
+    " padded ",
+    "${env:HOME}",
+    "it's",
+    "x" * 30_000,
+]
 START = dt.datetime(2024, 1, 1)
 
 
@@ -52,7 +62,10 @@ def _mostly(rng, usual, *odd_choices, chance=0.04):
 def _raw(rng, n, make_row, header=True):
     """A raw export in which a third of the rows are copies of one row."""
     rows = [make_row(rng) for _ in range(n)]
-    hot = min(rows, key=lambda row: sum(cell in (*ODD_GAPS, *ODD_TEXTS, *ODD_NARRATIVES, "inf", "ERR") for cell in row.values()))
+    hot = min(
+        rows,
+        key=lambda row: sum(cell in (*ODD_GAPS, *ODD_TEXTS, *ODD_NARRATIVES, "inf", "ERR") for cell in row.values()),
+    )
     for place in rng.sample(range(n), n // 3):
         rows[place] = hot
     for place in range(0, n, 17):
@@ -60,7 +73,9 @@ def _raw(rng, n, make_row, header=True):
     names = list(rows[0])
     if header:
         rows[0] = rows[n // 2] = dict(zip(names, names))
-    return pa.table({"row_id": _ids(rng, n)} | {name: pa.array([row[name] for row in rows], pa.string()) for name in names})
+    return pa.table(
+        {"row_id": _ids(rng, n)} | {name: pa.array([row[name] for row in rows], pa.string()) for name in names}
+    )
 
 
 def _valuation(rng):
@@ -72,13 +87,17 @@ def _valuation(rng):
             "year_built": rng.choice([0, 1920, 1950, 1999]),
             "gross_sqft": units * rng.randrange(700, 900),
             "gross_income": units * rng.randrange(9_000, 20_000),
-            "market_value": _mostly(rng, units * rng.randrange(50_000, 90_000), ["inf", "9007199254740992"], chance=0.01),
+            "market_value": _mostly(
+                rng, units * rng.randrange(50_000, 90_000), ["inf", "9007199254740992"], chance=0.01
+            ),
             "income_per_sqft": round(rng.uniform(5, 40), 2),
             "value_per_sqft": round(rng.uniform(30, 200), 2),
         }
         fields = {name: _mostly(rng, value, ODD_NUMBERS, ODD_GAPS, chance=0.008) for name, value in figures.items()} | {
             "address": _mostly(rng, f"{rng.randrange(999)} SOME ROAD", ODD_TEXTS),
-            "neighborhood": rng.choice(["HILL"] * 12 + ["hill"] * 4 + [None, "", "", "DOCKS"] + [f"N{rng.randrange(30)}"] * 6),
+            "neighborhood": rng.choice(
+                ["HILL"] * 12 + ["hill"] * 4 + [None, "", "", "DOCKS"] + [f"N{rng.randrange(30)}"] * 6
+            ),
             "block_lot": f"1-{rng.randrange(9999)}",
             "building_class": rng.choice(["R4-LIFT", "R2 WALK/UP", "r4-lift"]),
         }
@@ -94,7 +113,9 @@ def _donation(rng):
     return {
         "election_year": rng.choice(["2021", "2021.0", "2025"]),
         "office_code": rng.choice(["1", "1.0", "55", "IS", None] + ["5"] * 9),
-        "schedule": _mostly(rng, rng.choice(["A", "a", "A.b", "a_2", "x`y z"]), [None, "", "é", "é", "it's ${x}"], chance=0.12),
+        "schedule": _mostly(
+            rng, rng.choice(["A", "a", "A.b", "a_2", "x`y z"]), [None, "", "é", "é", "it's ${x}"], chance=0.12
+        ),
         "donor_name": f"Donor {rng.randrange(500)}",
         "occupation": rng.choice([None, "", "cook"]),
         "amount": _mostly(rng, rng.choice([10, 25, -50, rng.randrange(5000)]), ODD_NUMBERS, ODD_GAPS, ["-inf"]),
@@ -134,7 +155,9 @@ def _crash_feed(rng, row_ids):
                 "msg_id": msg_id,
                 "row_id": rng.choice([row_ids[5]] * 10 + row_ids[:15] + [None, 10**6, 10**6 + 1, 10**6 + 2]),
                 "change_kind": kind,
-                "edited_at": rng.choice([START + dt.timedelta(hours=12 * rng.randrange(8), microseconds=-rng.randrange(2))] * 15 + [None]),
+                "edited_at": rng.choice(
+                    [START + dt.timedelta(hours=12 * rng.randrange(8), microseconds=-rng.randrange(2))] * 15 + [None]
+                ),
                 "sent_at": START + dt.timedelta(days=rng.randrange(30)),
             }
             | (dict.fromkeys(report) if kind == "delete" else report)
@@ -145,7 +168,9 @@ def _crash_feed(rng, row_ids):
 def _exam_result(rng):
     scale = rng.choice([300, 600])
     figures = {"tested": rng.randrange(200), "mean_score": round(rng.gauss(scale, 9), 1)}
-    figures |= {f"level{level}_count": rng.randrange(50) for level in range(1, 5)} | {"pass_pct": rng.randrange(1000) / 10}
+    figures |= {f"level{level}_count": rng.randrange(50) for level in range(1, 5)} | {
+        "pass_pct": rng.randrange(1000) / 10
+    }
     return {
         "district": rng.choice(["D1"] * 30 + ["D2"] * 20 + ["d1"] * 8 + [None, "", f"D{rng.randrange(3, 6)}"]),
         "grade": rng.choice(["3", "4", "All"]),
@@ -162,7 +187,9 @@ def _meter_read(rng):
     if rng.random() < 0.1:
         return {name: rng.choice(["0", "-0", "0.0", "0e0"]) for name in names}
     size = rng.choice([3] * 10 + [900] * 10 + [50_000])
-    return {name: _mostly(rng, rng.randrange(size), ODD_GAPS + ["ERR", "inf"], ODD_NUMBERS, chance=0.02) for name in names}
+    return {
+        name: _mostly(rng, rng.randrange(size), ODD_GAPS + ["ERR", "inf"], ODD_NUMBERS, chance=0.02) for name in names
+    }
 
 
 def _measures(rng):
@@ -170,7 +197,11 @@ def _measures(rng):
     if shape < 0.3:
         place = [1000.0 * rng.randrange(70), 50_000.0, 0.0, 0.0, 0.0, -0.0]
     elif shape < 0.85:
-        place = [rng.gauss(rng.choice([0, 4000]), 900), rng.gauss(0, 900), *(float(rng.randrange(400)) for _ in range(4))]
+        place = [
+            rng.gauss(rng.choice([0, 4000]), 900),
+            rng.gauss(0, 900),
+            *(float(rng.randrange(400)) for _ in range(4)),
+        ]
     else:
         place = [rng.uniform(-1e6, 1e6) for _ in MEASURES]
     if rng.random() < 0.08:
@@ -182,7 +213,11 @@ def _wells(rng):
     """A chain of steps of exactly 1000, two blobs that nearly touch, lone wells, and one well that a third repeat."""
     hot = dict(zip(MEASURES, [0.0, 0.0, 100.0, 100.0, 100.0, 100.0]))
     wells = [
-        {"well_id": well_id, "field_id": rng.choice([1, 2, None]), "lease_id": rng.choice([None, 1, 1, rng.randrange(40)] + [rng.randrange(40)] * 4)}
+        {
+            "well_id": well_id,
+            "field_id": rng.choice([1, 2, None]),
+            "lease_id": rng.choice([None, 1, 1, rng.randrange(40)] + [rng.randrange(40)] * 4),
+        }
         | (hot if rng.random() < 1 / 3 else _measures(rng))
         for well_id in _ids(rng, 400)
     ]
@@ -194,7 +229,9 @@ def _new_wells(rng, wells):
         {"well_id": well_id, "field_id": 1}
         | ({name: copied[name] for name in MEASURES} if rng.random() < 0.3 else _measures(rng))
         | {
-            "filed_at": rng.choice([START + dt.timedelta(days=7 * rng.randrange(3), microseconds=rng.choice([-1, 0, 0, 1]))] * 12 + [None]),
+            "filed_at": rng.choice(
+                [START + dt.timedelta(days=7 * rng.randrange(3), microseconds=rng.choice([-1, 0, 0, 1]))] * 12 + [None]
+            ),
             "sent_at": START + dt.timedelta(days=rng.randrange(60)),
         }
         for well_id, copied in zip([well["well_id"] for well in wells[::15]] + list(range(10**7, 10**7 + 110)), wells)
@@ -211,7 +248,9 @@ def _well_centers():
 
 def _embeddings(rng):
     vectors = [[rng.gauss(0, 1) for _ in range(64)] for _ in range(90)]
-    vectors += [vectors[0]] * 25 + [None, [], vectors[1][:63], vectors[1] + [0.0]] + [[odd] + vectors[2][1:] for odd in (None, NAN, INF)]
+    vectors += [vectors[0]] * 25 + [None, [], vectors[1][:63], vectors[1] + [0.0]] + [
+        [odd] + vectors[2][1:] for odd in (None, NAN, INF)
+    ]
     return pa.table({"vec_id": _ids(rng, len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float32()))})
 
 
@@ -237,7 +276,11 @@ def _line(rng, cells, sep):
 def _exports(rng):
     """Files of many shapes. One holds a third of the lines, and some have no header, no data or no catalog row."""
     formats = {file_id: rng.choice(["tsv", "csv", "csv", "CSV", None]) for file_id in range(1, 27)}
-    contents = {21: [None, "", '"never closed'], 22: ["only a header"], 23: ["a", " ", "1", '""', "2", '"' + '""x' * 10_000 + '"']}
+    contents = {
+        21: [None, "", '"never closed'],
+        22: ["only a header"],
+        23: ["a", " ", "1", '""', "2", '"' + '""x' * 10_000 + '"'],
+    }
     contents[24] = ["note"] + [f"note {number}" for number in range(12)]
     for file_id in [*range(1, 21), 99]:
         sep = "," if formats.get(file_id) == "csv" else "\t"
@@ -262,5 +305,7 @@ def _exports(rng):
         }
         for file_id, file_format in formats.items()
     ]
-    lines = pa.table({"line_id": _ids(rng, len(owners)), "file_id": owners, "line": [next(remaining[owner]) for owner in owners]})
+    lines = pa.table(
+        {"line_id": _ids(rng, len(owners)), "file_id": owners, "line": [next(remaining[owner]) for owner in owners]}
+    )
     return {"export_files": pa.Table.from_pylist(catalog), "export_lines": lines}

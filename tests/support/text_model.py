@@ -5,7 +5,9 @@ import re
 from dataclasses import dataclass, field
 
 NUMBER = re.compile(r"\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?|nan)\s*", re.IGNORECASE | re.ASCII)
-NA_TOKENS = set("|#N/A|#N/A N/A|#NA|-1.#IND|-1.#QNAN|-NaN|-nan|1.#IND|1.#QNAN|<NA>|N/A|NA|NULL|NaN|None|n/a|nan|null".split("|"))
+NA_TOKENS = set(
+    "|#N/A|#N/A N/A|#NA|-1.#IND|-1.#QNAN|-NaN|-nan|1.#IND|1.#QNAN|<NA>|N/A|NA|NULL|NaN|None|n/a|nan|null".split("|")
+)
 
 
 def number(cell):
@@ -73,7 +75,9 @@ class Sheet:
 
     def columns(self):
         """``(col_no, name, cells)`` of each column."""
-        return [(place + 1, name, [cells[place] for cells in self.rows.values()]) for place, name in enumerate(self.names)]
+        return [
+            (place + 1, name, [cells[place] for cells in self.rows.values()]) for place, name in enumerate(self.names)
+        ]
 
     def records(self):
         return {id_: dict(zip(self.names, cells)) for id_, cells in self.rows.items()}
@@ -83,11 +87,15 @@ class Sheet:
         classes = {col_no - 1: (column_class(cells), cells) for col_no, _, cells in self.columns()}
         numeric = [place for place, (kind, _) in classes.items() if kind == "numeric"]
         categorical = {place: cells for place, (kind, cells) in classes.items() if kind == "categorical"}
-        return numeric, [(place, level) for place, cells in categorical.items() for level in sorted({cell or "" for cell in cells})]
+        return numeric, [
+            (place, level) for place, cells in categorical.items() for level in sorted({cell or "" for cell in cells})
+        ]
 
     def feature_names(self):
         numeric, indicators = self.layout()
-        return [self.names[place] for place in numeric] + [f"{self.names[place]}_{level}" for place, level in indicators]
+        return [self.names[place] for place in numeric] + [
+            f"{self.names[place]}_{level}" for place, level in indicators
+        ]
 
     def encoded(self):
         """Each row as a dense vector, with every indicator spelled out."""
@@ -103,7 +111,9 @@ class Sheet:
 
     def numeric_points(self, names=None):
         """The rows whose cells, or those in the named columns, are all finite numbers."""
-        vectors = {id_: [finite(record[name]) for name in names or self.names] for id_, record in self.records().items()}
+        vectors = {
+            id_: [finite(record[name]) for name in names or self.names] for id_, record in self.records().items()
+        }
         return {id_: vector for id_, vector in vectors.items() if None not in vector}
 
     def typed_encoding(self):

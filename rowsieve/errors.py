@@ -18,4 +18,4 @@ class TooLargeError(RowsieveError):
 
 
 class ConfigurationError(RowsieveError):
-    """The Spark session lacks a setting that a cluster run needs."""
+    """The session lacks a setting that a cluster run needs, or a job's settings contradict its stored results."""

@@ -72,11 +72,6 @@ def number(cell: str) -> str:
     return f"IF({is_number(cell)}, coalesce(try_cast({cell} AS DOUBLE), double('NaN')) + 0D, NULL)"
 
 
-def number_or_zero(cell: str) -> str:
-    """The cell's value, with 0 for NaN and for anything that is not a number. Infinities stay."""
-    return f"nanvl(coalesce({number(cell)}, 0D), 0D)"
-
-
 def is_finite(value: str) -> str:
     """Whether a double is neither null, NaN nor infinite. Spark orders NaN above infinity."""
     return f"coalesce(abs({value}) < double('inf'), false)"
@@ -87,6 +82,11 @@ def numbers(columns: Sequence[str]) -> str:
     return f"transform({sql.cell_array(columns)}, cell -> {number('cell')})"
 
 
+def numbers_or_zeros(cell_array: str) -> str:
+    """The values of an array of cells, with 0 for NaN and for anything that is not a number. Infinities stay."""
+    return f"transform({cell_array}, cell -> nanvl(coalesce({number('cell')}, 0D), 0D))"
+
+
 def all_finite(values: str) -> str:
     """Whether every element of an array of doubles is finite."""
     return f"forall({values}, value -> {is_finite('value')})"

@@ -1,4 +1,4 @@
-"""Distances between vectors held as ``array<double>``.
+"""Distances and other functions of vectors held as ``array<double>``.
 
 Squared differences are always added in coordinate order, here and in the task kernels, so that every plan gets
 the same bits and breaks ties the same way.
@@ -34,6 +34,20 @@ def vector_array(vectors: Sequence[Sequence[float]]) -> str:
     return sql.array(map(sql.double_array, vectors), "ARRAY<DOUBLE>")
 
 
+def mean_vector(vector: str, size: int) -> str:
+    """The aggregate that averages vectors coordinate by coordinate."""
+    return sql.array((f"avg(get({vector}, {axis}))" for axis in range(size)), "DOUBLE")
+
+
+def unit_vector(position: str, size: int) -> str:
+    """A vector that is 1 at ``position``, counted from 1, and else 0; all 0 for position 0.
+
+    It is cut out of a constant array with a single 1 in its middle, which needs no loop.
+    """
+    pattern = f"concat(array_repeat(0D, {size - 1}), array(1D), array_repeat(0D, {size}))"
+    return f"slice({pattern}, {size + 1} - ({position}), {size})"
+
+
 def kth_distance(k: int, sq_dists: str = "sq_dists") -> str:
     """The distance to the k-th entry of a neighbour list, or null if the list is shorter."""
     return f"sqrt(get({sq_dists}, {k - 1}))"

@@ -21,6 +21,8 @@ from rowsieve.sources.filesystem import Location
 from rowsieve.sources.outputs import Outputs
 from rowsieve.sources.tables import read_raw, require_columns
 
+STATUSES = ("clean", "incomplete", "outlier")
+
 
 def dbscan_outliers(
     spark: SparkSession,
@@ -71,9 +73,8 @@ def dbscan_eps_sweep(
     spark: SparkSession, source: str, *, radii: Sequence[int] = (250, 500, 1000, 2000), min_samples: int = 3
 ) -> DataFrame:
     """Show how noise and clusters change with the density radius."""
-    return dbscan.eps_sweep(datasets.well_points(spark, source), radii, min_samples).withColumn(
-        "eps", F.expr("int(eps)")
-    )
+    sweep = dbscan.eps_sweep(datasets.well_points(spark, source), radii, min_samples)
+    return sweep.withColumn("eps", F.expr("int(eps)"))
 
 
 def dbscan_label_new_rows(spark: SparkSession, source: str, *, eps: float = 1000.0, min_samples: int = 3) -> DataFrame:
@@ -99,9 +100,7 @@ def publish_clean_split(
     with Outputs(spark, output).folder("split").publish() as path:
         split.write.partitionBy("status").parquet(f"{path}/rows")
         written = spark.read.schema(split.schema).parquet(f"{path}/rows")
-        counts = dict.fromkeys(("clean", "incomplete", "outlier"), 0) | dict(
-            written.groupBy("status").count().collect()
-        )
+        counts = dict.fromkeys(STATUSES, 0) | dict(written.groupBy("status").count().collect())
         if sum(counts.values()) != (n_input := wells.count()):
             raise RowsieveError(f"the split holds {sum(counts.values())} rows, but the input has {n_input}")
         Location(spark, f"{path}/counts.json").write_text(json.dumps(counts))

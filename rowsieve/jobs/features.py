@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowsieve.functions import cells, sql
-from rowsieve.jobs.preparation import saved_crash_encoder
+from rowsieve.errors import TooLargeError
+from rowsieve.functions import cells
 from rowsieve.operators import encoding
 from rowsieve.operators.cleaning import Cleaning, FileCleaning
 from rowsieve.operators.encoding import Encoder
@@ -23,17 +23,18 @@ from rowsieve.sources.tables import read_declared
 def clean_and_encode(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Turn the raw crash reports into numbers: drop sparse and free-text columns, encode categories, fill gaps with 0.
 
-    Writes the table ``encoded``, with one column per feature, and its ``layout``. Returns the rows in compact form.
+    Returns the rows in compact form, and writes them as the table ``encoded``, with one column per feature, and its
+    ``layout``. If there are too many levels for a column each, ``encoded`` holds the compact form instead.
     """
-    crashes = datasets.rows_to_parse(spark, source, "crashes")
-    encoder = Cleaning.fit(crashes).encoder(crashes)
-    _deliver(Outputs(spark, output), encoder, encoder.encode(crashes, [ROW_ID]), [ROW_ID])
-    return crashes.selectExpr(
-        ROW_ID,
-        f"{sql.text_array(encoder.numeric)} AS numeric_columns",
-        f"{encoder.numbers(crashes)} AS numbers",
-        f"{encoder.indicators_set()} AS indicators_set",
-    )
+    crashes, outputs = datasets.rows_to_parse(spark, source, "crashes"), Outputs(spark, output)
+    cleaning = Cleaning.fit(crashes)
+    compact = cleaning.encode_compactly(crashes, ROW_ID)
+    try:
+        encoder = cleaning.encoder(crashes, max_levels=encoding.MAX_NAMED_FEATURES)
+    except TooLargeError:
+        return outputs.write_table("encoded", compact)
+    _deliver(outputs, encoder, encoder.encode(crashes, [ROW_ID]), [ROW_ID])
+    return compact
 
 
 def one_hot_columns(
@@ -68,14 +69,19 @@ def encode_typed_strings(spark: SparkSession, source: str, *, output: str | None
 
 
 def apply_saved_encoder(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Encode the reports in the crash feed in the layout fitted on the stored crashes, naming the cells that do not fit.
+    """Encode the crash feed in the layout fitted on the stored crashes, naming the cells that do not fit.
 
     The layout is saved as ``encoder``. If ``output`` already has one, that is used and nothing is fitted.
     """
-    encoder = saved_crash_encoder(spark, source, Outputs(spark, output))
+
+    def fit() -> dict:
+        crashes = datasets.rows_to_parse(spark, source, "crashes")
+        return Cleaning.fit(crashes).encoder(crashes).to_dict()
+
+    encoder = Encoder.from_dict(Outputs(spark, output).saved("encoder", fit))
     feed = read_declared(spark, source, "crash_feed", datasets.CRASH_FEED).where("change_kind = 'put'")
     puts = feed.select("msg_id", *(name for name in feed.columns if name in encoder.source_columns)).distinct()
-    unfit = f"{encoder.unfit_cells(puts)}.column_name AS unfit_columns"
+    unfit = f"{encoder.unfit_columns(puts)} AS unfit_columns"
     return puts.selectExpr("msg_id", f"{encoder.features(puts)} AS features", unfit)
 
 
@@ -112,7 +118,7 @@ def feature_distance_share(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_point_groups(spark: SparkSession, source: str, *, k: int = 20) -> DataFrame:
-    """Find donations that cleaning makes identical. More than ``k`` of them make a density over k neighbours infinite."""
+    """Find donations that cleaning makes identical. Over ``k`` of them have infinite density at that k."""
     donations = datasets.rows_to_parse(spark, source, "donations")
     points = Cleaning.fit(donations).apply(donations, ROW_ID).where(cells.all_finite("features"))
     groups = aggregate(points, ["features", "labels"], first_row_id="min(id)", last_row_id="max(id)", n_rows="count(*)")

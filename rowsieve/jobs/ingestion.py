@@ -74,7 +74,7 @@ def find_null_rows(spark: SparkSession, source: str, *, output: str | None = Non
     ``row_no`` counts all lines of a file from 0. Lines with unbalanced quotes are written to ``broken_lines``.
     """
     files = datasets.export_files(spark, source)
-    judged = store(
+    counted = store(
         with_cells(spread(files.lines, "line_id"), files.catalog).selectExpr(
             "file_id",
             "line_id",
@@ -83,10 +83,10 @@ def find_null_rows(spark: SparkSession, source: str, *, output: str | None = Non
             "IF(cells IS NULL AND line != '', line, NULL) AS broken_line",
         )
     )
-    broken = judged.rows.where("broken_line IS NOT NULL").selectExpr("file_id", "line_id", "broken_line AS line")
+    broken = counted.rows.where("broken_line IS NOT NULL").selectExpr("file_id", "line_id", "broken_line AS line")
     Outputs(spark, output).write_table("broken_lines", broken)
     numbered = number_rows(
-        judged.rows.drop("broken_line"), ["line_id"], "row_no", per=["file_id"], largest_group=judged.n_rows
+        counted.rows.drop("broken_line"), ["line_id"], "row_no", per=["file_id"], largest_group=counted.n_rows
     )
     return numbered.where("n_present < n_cells").select("file_id", "row_no", "n_cells", "n_present")
 
@@ -94,7 +94,7 @@ def find_null_rows(spark: SparkSession, source: str, *, output: str | None = Non
 def load_typed_valuations(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Load the valuation export under its declared types.
 
-    Writes the table ``valuations``, and a ``quarantine`` of the rows whose figures do not fit, with the failing columns.
+    Writes the table ``valuations``, and a ``quarantine`` of the rows that do not fit, with their failing columns.
     """
     raw, outputs = datasets.rows_to_parse(spark, source, "valuations"), Outputs(spark, output)
     require_columns(raw, list(datasets.VALUATION_TYPES), source)

@@ -88,9 +88,8 @@ def kdistance_scores(spark: SparkSession, source: str, *, ks: Sequence[int] = (5
 
 def kdistance_curve(spark: SparkSession, source: str, *, min_samples: int = 3) -> DataFrame:
     """Give the sorted curve of the radii at which wells become core, from which to pick a density radius."""
-    return kdistance.kdistance_curve(datasets.well_points(spark, source), min_samples - 1).toDF(
-        "percent", "radius", "n_core"
-    )
+    curve = kdistance.kdistance_curve(datasets.well_points(spark, source), min_samples - 1)
+    return curve.toDF("percent", "radius", "n_core")
 
 
 def outliers_in_every_file(

@@ -38,7 +38,7 @@ def lof_scores(spark: SparkSession, source: str, *, k: int = 20) -> DataFrame:
 
 
 def approx_lof_scores(spark: SparkSession, source: str, *, k: int = 20, slack: float = 0.1) -> DataFrame:
-    """Estimate every valuation's factor from neighbours that may be farther than the true ones by the share ``slack``."""
+    """Estimate every valuation's factor from neighbours that may be too far by up to the share ``slack``."""
     points = datasets.valuation_points(datasets.rows_to_parse(spark, source, "valuations"))
     return lof.lof_scores(points, k, slack=slack).selectExpr("id AS row_id", "lof AS approx_lof")
 
@@ -69,7 +69,7 @@ def lof_score_new_rows(spark: SparkSession, source: str, *, k: int = 20) -> Data
 def embedding_outliers(
     spark: SparkSession, source: str, *, k: int = 20, dimensions: int = 64, output: str | None = None
 ) -> DataFrame:
-    """Score embeddings by k-distance and factor. Vectors of another length or with a bad element go to ``set_aside``."""
+    """Score embeddings by k-distance and factor. Those of another length or with a bad value go to ``set_aside``."""
     embeddings = spread(read_raw(spark, source, "embeddings", "vec_id"), "vec_id")
     usable = split_usable(embeddings, "vec_id", "CAST(embedding AS ARRAY<DOUBLE>)", size=dimensions)
     return lof.lof_scores(index_usable(Outputs(spark, output), *usable), k).selectExpr("id AS vec_id", "kdist", "lof")

@@ -25,9 +25,9 @@ def row_completeness(spark: SparkSession, source: str) -> DataFrame:
 
 def missing_patterns(spark: SparkSession, source: str) -> DataFrame:
     """Show which sets of valuation columns are blank together, and how often."""
-    return gaps.gap_patterns(datasets.data_rows(spark, source, "valuations"), ROW_ID).selectExpr(
-        "array_join(columns, ',') AS pattern", "size(columns) AS n_columns", "n_rows", "share", "first_id AS first_row_id"
-    )
+    patterns = gaps.gap_patterns(datasets.data_rows(spark, source, "valuations"), ROW_ID)
+    described = ("array_join(columns, ',') AS pattern", "size(columns) AS n_columns")
+    return patterns.selectExpr(*described, "n_rows", "share", "first_id AS first_row_id")
 
 
 def missing_rate_by_district_month(spark: SparkSession, source: str) -> DataFrame:
@@ -56,17 +56,17 @@ def drop_blank_and_zero_rows(spark: SparkSession, source: str, *, output: str |
     """
     reads, outputs = datasets.meter_reads(spark, source), Outputs(spark, output)
     columns = text_columns(reads)
-    verdict = f"""CASE WHEN {cells.or_empty(sql.quote(columns[0]))} = '' THEN 'blank_first_cell'
+    outcome = f"""CASE WHEN {cells.or_empty(sql.quote(columns[0]))} = '' THEN 'blank_first_cell'
                        WHEN NOT {cells.all_finite("features")} THEN 'not_numeric'
                        WHEN {IS_ZERO_ROW} THEN 'all_zero'
                        ELSE 'kept' END"""
-    judged = store(
-        evaluate_once(reads, "features", cells.numbers(columns)).selectExpr("*", f"{verdict} AS verdict"),
-        **{rule: f"count_if(verdict = '{rule}')" for rule in ("blank_first_cell", "not_numeric", "all_zero", "kept")},
+    sorted_out = store(
+        evaluate_once(reads, "features", cells.numbers(columns)).selectExpr("*", f"{outcome} AS outcome"),
+        **{rule: f"count_if(outcome = '{rule}')" for rule in ("blank_first_cell", "not_numeric", "all_zero", "kept")},
     )
-    outputs.write_table("set_aside", judged.rows.where("verdict = 'not_numeric'").drop("features", "verdict"))
-    outputs.report(**judged.metrics)
-    return judged.rows.where("verdict = 'kept'").select(ROW_ID, "features")
+    outputs.write_table("set_aside", sorted_out.rows.where("outcome = 'not_numeric'").drop("features", "outcome"))
+    outputs.report(**sorted_out.metrics)
+    return sorted_out.rows.where("outcome = 'kept'").select(ROW_ID, "features")
 
 
 def fill_from_neighbors(spark: SparkSession, source: str, *, measure: str = "flow_gpm", k: int = 5) -> DataFrame:

@@ -36,9 +36,8 @@ def approx_knn_graph(spark: SparkSession, source: str, *, k: int = 20, slack: fl
 
 def nearest_different_row(spark: SparkSession, source: str) -> DataFrame:
     """Pair every meter read with the closest one whose values differ, so that copies cannot vouch for each other."""
-    return kdistance.nearest_different(datasets.meter_points(spark, source)).toDF(
-        ROW_ID, "other_id", "sq_dist", "n_equal"
-    )
+    nearest = kdistance.nearest_different(datasets.meter_points(spark, source))
+    return nearest.toDF(ROW_ID, "other_id", "sq_dist", "n_equal")
 
 
 def radius_pairs(spark: SparkSession, source: str, *, radius: float = 1000.0) -> DataFrame:

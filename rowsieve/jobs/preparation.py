@@ -1,9 +1,8 @@
-"""The steps from a raw export to usable points and features that several jobs share."""
+"""The steps from a raw export to usable points that the detector jobs share."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.operators.cleaning import Cleaning
-from rowsieve.operators.encoding import Encoder
 from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.storage import Stored
 from rowsieve.sources import datasets
@@ -20,13 +19,3 @@ def cleaned_points(spark: SparkSession, source: str, table: str, output: str | N
     """Read an export, remove its header rows, clean it, and set aside the rows with an infinite feature."""
     rows = datasets.rows_to_parse(spark, source, table)
     return index_usable(Outputs(spark, output), *Cleaning.fit(rows).split_usable(rows, datasets.ROW_ID))
-
-
-def saved_crash_encoder(spark: SparkSession, source: str, outputs: Outputs) -> Encoder:
-    """The job's saved ``encoder``, which the first run fits on the stored crash reports."""
-
-    def fit() -> dict:
-        crashes = datasets.rows_to_parse(spark, source, "crashes")
-        return Cleaning.fit(crashes).encoder(crashes).to_dict()
-
-    return Encoder.from_dict(outputs.saved("encoder", fit))

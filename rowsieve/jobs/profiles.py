@@ -99,7 +99,11 @@ def publisher_quality_report(spark: SparkSession, source: str) -> DataFrame:
         n_missing=f"count_if({cells.is_missing('cell')})",
     )
     data = aggregate(
-        columns, ["file_id"], n_data="max(n_rows)", n_null_rows="max(n_null_rows)", n_sparse=f"count_if({profile.is_sparse()})"
+        columns,
+        ["file_id"],
+        n_data="max(n_rows)",
+        n_null_rows="max(n_null_rows)",
+        n_sparse=f"count_if({profile.is_sparse()})",
     )
     lines = files.headers.rows.selectExpr("file_id", "n_lines", "array_size(column_names) AS n_columns")
     every_file = lines.join(data, "file_id", "left").join(files.catalog, "file_id", "full").fillna(0)
@@ -132,7 +136,7 @@ def sample_rows(spark: SparkSession, source: str, *, fraction: float = 0.1, seed
 def classify_columns_from_sample(
     spark: SparkSession, source: str, *, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Classify the crash columns cheaply: gaps are counted on all rows, but texts are judged on a sample."""
+    """Classify the crash columns cheaply: gaps are counted on all rows, but texts only on a sample."""
     crashes = datasets.rows_to_parse(spark, source, "crashes")
     columns = rows.text_columns(crashes)
     marked = Cells.of_table(crashes, columns, f"{is_sampled([ROW_ID], fraction, seed)} AS sampled")

@@ -42,7 +42,9 @@ def refresh_neighbor_scores(spark: SparkSession, source: str, *, k: int = 20, ou
 
     ``old_kdist`` is a well's score in the register as it was first stored.
     """
-    table = Outputs(spark, output).keyed_table("scores", ["id"])
+    outputs = Outputs(spark, output)
+    outputs.pin(k=k)
+    table = outputs.keyed_table("scores", ["id"])
     if table.last_version() < 0:
         index = PointIndex(datasets.well_points(spark, source))
         index.require_rows(k + 1)
@@ -61,7 +63,9 @@ def refresh_dbscan_labels(
 
     Returns the wells whose role or cluster now differs from that in the register as it was first stored.
     """
-    table = Outputs(spark, output).keyed_table("labels", ["id"])
+    outputs = Outputs(spark, output)
+    outputs.pin(eps=eps, min_samples=min_samples)
+    table = outputs.keyed_table("labels", ["id"])
     if table.last_version() < 0:
         table.write(DensityClusters(datasets.well_points(spark, source), eps, min_samples).labels().drop("n_near"))
     changes = refresh.real_changes(table.read(), _filed_updates(spark, source))

@@ -118,7 +118,8 @@ class Block:
         while pending:
             box, rows = pending.pop()
             points = queries.take(rows, axis=1)
-            rows = rows[self._sum_squares(np.maximum(box.low - points, points - box.high)) * (1 - MARGIN) <= reach[rows]]
+            closest = self._sum_squares(np.maximum(box.low - points, points - box.high))
+            rows = rows[closest * (1 - MARGIN) <= reach[rows]]
             if narrow is not None and len(rows):
                 rows = narrow(box, rows)
             if not box.halves:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rowsieve.errors import TooFewRowsError, TooLargeError
 from rowsieve.functions import sql
-from rowsieve.functions.distances import squared_distances, unrolled_squared_distance, vector_array
+from rowsieve.functions.distances import mean_vector, squared_distances, unrolled_squared_distance, vector_array
 from rowsieve.plans.ordering import is_among_highest
 from rowsieve.plans.shaping import aggregate, evaluate_once, small_table
 
@@ -41,7 +41,7 @@ class Centers:
 
 
 def assign_clusters(points: DataFrame, centers: Centers) -> DataFrame:
-    """Add the id of the nearest centre as ``cluster``, the lowest in a tie, with ``sq_dist`` and ``dist``. No shuffle."""
+    """Add the id of the nearest centre as ``cluster``, the lowest in a tie, with ``sq_dist`` and ``dist``."""
     ids = sql.array((f"{id_}L" for id_ in centers.ids), "BIGINT")
     return _with_sq_dists(points, centers).selectExpr(
         *map(sql.quote, points.columns),
@@ -52,24 +52,26 @@ def assign_clusters(points: DataFrame, centers: Centers) -> DataFrame:
 
 
 def cluster_costs(points: DataFrame, centers: Centers) -> DataFrame:
-    """Per ``cluster``, empty ones included: ``center``, ``n_points``, ``sum_dist``, ``sum_sq_dist`` and ``max_dist``."""
-    costs = aggregate(
-        assign_clusters(
-            points, centers
-        ), ["cluster"], n="count(*)", dist="sum(dist)", sq="sum(sq_dist)", most="max(dist)"
-    )
+    """For every ``cluster``, empty or not: ``center``, ``n_points``, ``sum_dist``, ``sum_sq_dist`` and ``max_dist``."""
+    assigned = assign_clusters(points, centers)
+    costs = aggregate(assigned, ["cluster"], n="count(*)", dist="sum(dist)", sq="sum(sq_dist)", most="max(dist)")
     found = {cluster: cost for cluster, *cost in costs.collect()}
-    rows = [(id_, vector, *found.get(id_, (0, 0.0, 0.0, None))) for id_, vector in zip(centers.ids, centers.vectors)]
-    schema = "cluster bigint, center array<double>, n_points bigint, sum_dist double, sum_sq_dist double, max_dist double"
-    return small_table(points.sparkSession, rows, schema)
+    return small_table(
+        points.sparkSession,
+        [(id_, vector, *found.get(id_, (0, 0.0, 0.0, None))) for id_, vector in zip(centers.ids, centers.vectors)],
+        "cluster bigint, center array<double>, n_points bigint, sum_dist double, sum_sq_dist double, max_dist double",
+    )
 
 
-def cluster_means(assigned: DataFrame, n_features: int) -> dict[int, tuple[int, list[float]]]:
-    """The number and the mean of the assigned points in each cluster that has any."""
-    mean = sql.array((f"avg(features[{axis}])" for axis in range(n_features)), "DOUBLE")
-    return {
-        row.cluster: (row.n, row.mean) for row in aggregate(assigned, ["cluster"], n="count(*)", mean=mean).collect()
-    }
+def absorb(centers: Centers, sizes: list[int], points: DataFrame) -> tuple[Centers, list[int]]:
+    """Give each new point to its nearest centre for good. A centre stays the mean of the ``sizes`` points it has."""
+    arrivals, new_sizes, moves = _cluster_means(centers, assign_clusters(points, centers)), [], {}
+    for id_, vector, n_old in zip(centers.ids, centers.vectors, sizes):
+        n_new, mean = arrivals.get(id_, (0, vector))
+        new_sizes.append(n_old + n_new)
+        if n_new:
+            moves[id_] = [(old * n_old + new * n_new) / (n_old + n_new) for old, new in zip(vector, mean)]
+    return centers.moved(moves), new_sizes
 
 
 def lloyd_iterations(points: DataFrame, centers: Centers, max_iter: int = 10) -> Iterator[Centers]:
@@ -104,13 +106,16 @@ def _with_sq_dists(points: DataFrame, centers: Centers) -> DataFrame:
         return evaluate_once(points, "_sq_dists", squared_distances("features", vector_array(centers.vectors)))
     # Coordinates that cannot be null spare every term its null check.
     names = [f"_x{axis}" for axis in range(len(centers.vectors[0]))]
-    unpacked = points.selectExpr(
-        "*", *(f"coalesce(get(features, {axis}), 0D) AS {name}" for axis, name in enumerate(names))
-    )
+    coordinates = (f"coalesce(get(features, {axis}), 0D) AS {name}" for axis, name in enumerate(names))
     sums = (unrolled_squared_distance(names, vector) for vector in centers.vectors)
-    return evaluate_once(unpacked, "_sq_dists", sql.array(sums, "DOUBLE"))
+    return evaluate_once(points.selectExpr("*", *coordinates), "_sq_dists", sql.array(sums, "DOUBLE"))
+
+
+def _cluster_means(centers: Centers, assigned: DataFrame) -> dict[int, tuple[int, list[float]]]:
+    """The number and the mean of the assigned points in each cluster that has any."""
+    means = aggregate(assigned, ["cluster"], n="count(*)", mean=mean_vector("features", len(centers.vectors[0])))
+    return {row.cluster: (row.n, row.mean) for row in means.collect()}
 
 
 def _move(centers: Centers, assigned: DataFrame) -> Centers:
-    means = cluster_means(assigned, len(centers.vectors[0]))
-    return centers.moved({cluster: mean for cluster, (_, mean) in means.items()})
+    return centers.moved({cluster: mean for cluster, (_, mean) in _cluster_means(centers, assigned).items()})

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from rowsieve.functions import sql
-from rowsieve.functions.distances import kth_distance
+from rowsieve.functions.distances import kth_distance, mean_vector
 from rowsieve.kernels.radius import touched_pieces
 from rowsieve.operators.neighbors import knn_join, knn_lookup
 from rowsieve.operators.radius import SQUARED_RADIUS, count_within, snapped_to_grid, with_radius
@@ -133,7 +133,7 @@ def cluster_summary(labels: DataFrame, n_features: int) -> DataFrame:
         ["cluster AS id"],
         n_core="count_if(role = 'core')",
         n_border="count_if(role = 'border')",
-        features=sql.array((f"avg(features[{axis}])" for axis in range(n_features)), "DOUBLE"),
+        features=mean_vector("features", n_features),
     )
     graph = knn_join(clusters, 1, carry=["n_core", "n_border", "features"])
     return graph.selectExpr("id AS cluster", "n_core", "n_border", "features AS center", f"{kth_distance(1)} AS gap")

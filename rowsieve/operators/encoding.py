@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from rowsieve.errors import TooLargeError
 from rowsieve.functions import cells, sql
+from rowsieve.functions.distances import unit_vector
 from rowsieve.operators.profile import Cells
 from rowsieve.operators.rows import text_columns
 from rowsieve.plans.shaping import evaluate_once
@@ -43,10 +44,8 @@ class Indicators:
 
     @property
     def vector(self) -> str:
-        """A row's indicators, cut out of a constant array that has a single 1 in its middle."""
-        size = len(self.levels)
-        pattern = f"concat(array_repeat(0D, {size - 1}), array(1D), array_repeat(0D, {size}))"
-        return f"slice({pattern}, {size + 1} - {self.position}, {size})"
+        """A row's indicators."""
+        return unit_vector(self.position, len(self.levels))
 
 
 @dataclass(frozen=True)
@@ -74,7 +73,7 @@ class Encoder:
     def numbers(self, df: DataFrame) -> str:
         """The numeric features of a row of ``df``, with 0 for gaps and texts. Infinities stay."""
         if set(self.numeric) <= set(text_columns(df)):
-            return f"transform({sql.cell_array(self.numeric)}, cell -> {cells.number_or_zero('cell')})"
+            return cells.numbers_or_zeros(sql.cell_array(self.numeric))
         return sql.array((f"nanvl(coalesce(double({sql.quote(name)}), 0D), 0D)" for name in self.numeric), "DOUBLE")
 
     def features(self, df: DataFrame) -> str:
@@ -87,23 +86,15 @@ class Encoder:
         names = (f"get({sql.text_array(each.names)}, {each.position} - 1)" for each in self.categorical)
         return f"array_compact({sql.array(names, 'STRING')})"
 
-    def unfit_cells(self, df: DataFrame) -> str:
-        """The cells of a row that the layout cannot hold: ``(column_name, cell_text, column_class)`` in table order.
+    def unfit_columns(self, df: DataFrame) -> str:
+        """The names, in table order, of the cells in a row of ``df`` that the layout cannot hold.
 
         These are texts and infinities in numeric columns, and texts without an indicator in categorical ones.
         """
-        tests = {each.column: ("categorical", f"{each.position} = 0") for each in self.categorical}
-        for name in self.numeric:
-            cell = sql.quote(name)
-            tests[name] = ("numeric", f"NOT {cells.is_missing(cell)} AND NOT {cells.is_finite(cells.number(cell))}")
-        findings = (
-            f"IF({tests[name][1]}, struct({sql.text(name)} AS column_name,"
-            f" {cells.or_empty(sql.quote(name))} AS cell_text, '{tests[name][0]}' AS column_class), NULL)"
-            for name in df.columns
-            if name in tests
-        )
-        element = "STRUCT<column_name: STRING, cell_text: STRING, column_class: STRING>"
-        return f"array_compact({sql.array(findings, element)})"
+        is_unfit = {sql.quote(each.column): f"{each.position} = 0" for each in self.categorical}
+        for cell in map(sql.quote, self.numeric):
+            is_unfit[cell] = f"NOT {cells.is_missing(cell)} AND NOT {cells.is_finite(cells.number(cell))}"
+        return cells.names_where([name for name in df.columns if name in self.source_columns], is_unfit.get)
 
     def column_names(self, keep: Sequence[str] = ()) -> list[str]:
         """The feature names, made distinct from each other and from the ``keep`` columns even when case is ignored."""
@@ -140,9 +131,9 @@ def collect_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_
     return levels
 
 
-def fit_one_hot(df: DataFrame, columns: Sequence[str], separator: str = "_") -> Encoder:
+def fit_one_hot(df: DataFrame, columns: Sequence[str], separator: str = "_", max_levels: int = MAX_LEVELS) -> Encoder:
     """An indicator for every level of the given columns, the empty one included."""
-    levels = collect_levels(df, columns)
+    levels = collect_levels(df, columns, max_levels)
     return Encoder(categorical=[Indicators.one_hot(name, levels[name], separator) for name in columns])
 
 

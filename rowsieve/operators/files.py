@@ -67,7 +67,7 @@ class DelimitedFiles:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Every line with its ``cells`` and its ``status``: header, data, header_repeat, short, long, broken or empty."""
+        """Every line with its ``cells`` and ``status``: header, data, header_repeat, short, long, broken or empty."""
         lines = attach(spread(self.lines, "line_id"), self.headers, ["file_id"], unique="line_id")
         split = evaluate_once(lines, "cells", split_cells("line", "separator"))
         return split.selectExpr("line_id", "file_id", "line", "cells", f"{_STATUS} AS status")

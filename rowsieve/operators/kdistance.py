@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.functions import sql
 from rowsieve.functions.distances import kth_distance
+from rowsieve.kernels.block import MARGIN
 from rowsieve.kernels.nearest import Exclusion
 from rowsieve.operators.neighbors import kdistance_bounds, knn_join, knn_lookup
 from rowsieve.operators.rows import top_outliers
@@ -31,7 +32,7 @@ def kdistance_outliers(
 ) -> DataFrame:
     """The ``n`` points farthest from their k-th neighbour: ``id``, ``kdist``, ``neighbor_ids``, ``outlier_rank``.
 
-    With ``include_self``, a point is the first of its own ``k`` neighbours. ``decimals`` rounds scores for ranking.
+    With ``include_self``, a point is the first of its own ``k`` neighbours. Scores may be ranked at ``decimals``.
     """
     index = PointIndex.of(points)
     others = k - include_self
@@ -110,7 +111,7 @@ def kdistance_percentile(points: DataFrame | PointIndex, k: int, percent: int) -
 
 
 def kdistance_curve(points: DataFrame | PointIndex, k: int) -> DataFrame:
-    """For each ``percent`` from 1 to 100, that exact percentile ``kdist``, and ``n_within``, the points not above it."""
+    """For each ``percent`` from 1 to 100: that exact percentile ``kdist``, and the points ``n_within`` it."""
     index = PointIndex.of(points)
     curve = []
     if index.n_rows > k:
@@ -155,7 +156,7 @@ def _contenders(
     measured = leaders.selectExpr(f"coalesce({kth_distance(k)}, 0D) AS kdist", "reach").collect()
     if len(measured) < n + EXTRA_LEADERS:
         return leaders
-    floor = (max(sorted(row.kdist for row in measured)[-n] - tolerance, 0) * (1 - 1e-9)) ** 2
+    floor = (max(sorted(row.kdist for row in measured)[-n] - tolerance, 0) * (1 - MARGIN)) ** 2
     if min(row.reach for row in measured) < floor:
         return leaders
     return measure(bounds.where(f"reach >= {sql.double(floor)}"))

@@ -38,7 +38,7 @@ def lof_outliers(points: DataFrame | PointIndex, k: int = 20, n: int = 10, *, in
 
 
 def lof_outliers_per_group(points: DataFrame, k: int, n: int, min_rows: int) -> DataFrame:
-    """Each group's ``n`` highest factors. A smaller group uses all its points, and one under ``min_rows`` is skipped."""
+    """Each group's ``n`` highest factors. A small group uses all its points; one under ``min_rows`` is skipped."""
     graph = store(knn_join(points, max(k, min_rows - 1)).where(f"size(sq_dists) >= {max(min_rows - 1, 1)}"))
     scores = lof_of_graph(graph, k, carry=["group_key"]).select("group_key", "id", "lof")
     return top_outliers(scores, "lof", n, per=["group_key"], decimals=RANKING_DECIMALS)

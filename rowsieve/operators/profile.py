@@ -136,7 +136,10 @@ def infer_types(cells: Cells) -> DataFrame:
 
     A column without any value is double.
     """
-    width = f"CASE WHEN {is_na('cell')} THEN NULL WHEN {is_long('cell')} THEN 1 WHEN {is_number('cell')} THEN 2 ELSE 3 END"
+    width = f"""CASE WHEN {is_na("cell")} THEN NULL
+                     WHEN {is_long("cell")} THEN 1
+                     WHEN {is_number("cell")} THEN 2
+                     ELSE 3 END"""
     return aggregate(
         cells.rows.selectExpr(*cells.keys, f"{width} AS width"),
         cells.keys,

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rowsieve.functions import sql
+from rowsieve.kernels.block import MARGIN
 from rowsieve.operators.dbscan import DensityClusters
 from rowsieve.operators.neighbors import knn_join, knn_lookup, merge_graphs
 from rowsieve.operators.radius import count_within
@@ -63,9 +64,9 @@ def refresh_labels(labels: DataFrame, changes: Stored, eps: float, min_samples:
     current = materialize(kept.unionByName(added, allowMissingColumns=True))
 
     def near(seeds: DataFrame, steps: int) -> DataFrame:
-        counts = count_within(
-            current, seeds.select("id", "features"), steps * eps * (1 + 1e-9) ** (steps - 1), enough=1
-        )
+        """The current points within some steps of a seed. The margin grows, so that shorter ranges add up safely."""
+        radius = steps * eps * (1 + MARGIN * (steps - 1))
+        counts = count_within(current, seeds.select("id", "features"), radius, enough=1)
         return materialize(counts.where("n_near > 0").drop("n_near"))
 
     def with_whole_clusters(rows: DataFrame) -> DataFrame:

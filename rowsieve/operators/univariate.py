@@ -12,7 +12,7 @@ from rowsieve.plans.storage import materialize
 
 
 def value_outliers(values: DataFrame, per: Sequence[str], k: int = 5, n: int = 10) -> DataFrame:
-    """In each group of rows ``(id, value)``, up to ``n`` with the largest ``kdist`` above 0, and their ``outlier_rank``.
+    """Of each group's rows ``(id, value)``, up to ``n`` with the largest ``kdist`` above 0, by ``outlier_rank``.
 
     Groups of ``k`` values or fewer give no rows.
     """

@@ -54,7 +54,7 @@ def values_at(df: DataFrame, column: str, places: Sequence[int]) -> list:
 
 
 def highest(scores: DataFrame, score: str, n: int, n_rows: int) -> DataFrame:
-    """The first ``n`` of ``n_rows`` rows by falling ``score`` and rising ``id``, where ``n`` may grow with the table."""
+    """The first ``n`` of ``n_rows`` rows by falling ``score`` and rising ``id``, however large ``n`` is."""
     if _suits_one_task(scores, n):
         return scores.orderBy(F.desc(score), "id").limit(n)
     stored = materialize(scores)
@@ -67,15 +67,17 @@ def is_among_highest(scores: DataFrame, score: str, n: int, n_rows: int) -> str:
     For a large ``n``, approximate quantiles bracket the last of them, and only the rows in the bracket are sorted.
     """
     scores = scores.select(score, "id")
+    if not _suits_one_task(scores, n):
+        share, margin = 1 - n / n_rows, 2 * _QUANTILE_ERROR + 2 / n_rows
+        low, high = scores.approxQuantile(score, [max(share - margin, 0.0), min(share + margin, 1.0)], _QUANTILE_ERROR)
+        is_above = f"{score} > {sql.double(high)}"
+        top = store(scores.where(f"{score} >= {sql.double(low)}"), n_above=f"count_if({is_above})")
+        scores, n = top.rows.where(f"NOT {is_above}"), n - top.metrics["n_above"]
     if _suits_one_task(scores, n):
         last = scores.orderBy(F.desc(score), "id").limit(n).offset(n - 1)
     else:
-        share, margin = 1 - n / n_rows, 2 * _QUANTILE_ERROR + 2 / n_rows
-        low, high = scores.approxQuantile(score, [max(share - margin, 0.0), min(share + margin, 1.0)], _QUANTILE_ERROR)
-        above = f"{score} > {sql.double(high)}"
-        top = store(scores.where(f"{score} >= {sql.double(low)}"), n_above=f"count_if({above})")
-        bracket = top.rows.where(f"NOT {above}").selectExpr("*", f"-{score} AS _falling")
-        last = number_rows(bracket, ["_falling", "id"], "_place").where(f"_place = {n - 1 - top.metrics['n_above']}")
+        numbered = number_rows(scores.selectExpr("*", f"-{score} AS _falling"), ["_falling", "id"], "_place")
+        last = numbered.where(f"_place = {n - 1}")
     value, last_id = last.collect()[0][:2]
     return f"({score} > {sql.double(value)} OR ({score} = {sql.double(value)} AND id <= {last_id}L))"
 

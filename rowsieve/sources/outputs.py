@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowsieve.errors import ConfigurationError
 from rowsieve.plans.storage import fresh_folder
 from rowsieve.sources.filesystem import Location
 from rowsieve.sources.versioned import AppendTable, KeyedTable, VersionedFolder
@@ -58,6 +59,12 @@ class Outputs:
             self.write_json(name, fit())
         return self.read_json(name)
 
+    def pin(self, **settings: Any) -> None:
+        """Record the settings that stored results depend on, and refuse to build on results of other settings."""
+        earlier = self.saved("settings", lambda: settings)
+        if earlier != settings:
+            raise ConfigurationError(f"{self.root} holds results for {earlier}, not {settings}; use a new output")
+
     def report(self, **facts: Any) -> None:
         """Log what a person running the job should know, and keep it as the document ``report``."""
         for name, value in facts.items():

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.functions import sql
 from rowsieve.functions.distances import kth_distance
-from rowsieve.operators.centers import assign_clusters, cluster_means
+from rowsieve.operators.centers import Centers, absorb, assign_clusters
 from rowsieve.operators.kdistance import kdistance_percentile
 from rowsieve.operators.neighbors import knn_lookup
 from rowsieve.operators.points import is_complete, to_points
@@ -20,6 +20,8 @@ from rowsieve.sources.tables import read_stream
 from rowsieve.streaming.runner import drain_into
 
 MICROS_PER_HOUR = 3_600_000_000
+# The time of filing as stored, in microseconds, whatever the session's time zone.
+_FILED_MICROS = "bigint(CAST(filed_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6)) * 1000000)"
 
 
 def stream_kdistance_alerts(
@@ -36,6 +38,7 @@ def stream_kdistance_alerts(
     The first run saves that ``threshold``. Incomplete filings go to ``set_aside``.
     """
     outputs, register = Outputs(spark, output), PointIndex(datasets.well_points(spark, source))
+    outputs.pin(k=k, percent=percent)
     threshold = sql.double(outputs.saved("threshold", lambda: kdistance_percentile(register, k, percent)))
     alerts = outputs.append_table("alerts", "well_id bigint, kdist double, threshold double")
     set_aside = outputs.append_table("set_aside", datasets.NEW_WELLS)
@@ -58,6 +61,7 @@ def stream_weekly_center_outliers(
     The rankings are the only state: a repeated filing is either in its week's ranking already or loses again.
     """
     outputs = Outputs(spark, output)
+    outputs.pin(n=n)
     schema = "week_start date, outlier_rank int, well_id bigint, center_id bigint, dist double"
     rankings = outputs.keyed_table("rankings", ["week_start", "outlier_rank"], schema)
     dated = _filings(spark, source, files_per_batch).where("filed_at IS NOT NULL")
@@ -68,11 +72,8 @@ def stream_weekly_center_outliers(
         arrived = materialize(batch)
         standing = rankings.read().join(arrived.select("week_start").distinct(), "week_start", "left_semi")
         ranked = top_outliers(arrived.union(standing.drop("outlier_rank")).distinct(), "dist", n, per=["week_start"])
-        rankings.write(
-            ranked.selectExpr(
-                "week_start", "outlier_rank", "id AS well_id", "cluster AS center_id", "dist"
-            ), version=number
-        )
+        rows = ranked.selectExpr("week_start", "outlier_rank", "id AS well_id", "cluster AS center_id", "dist")
+        rankings.write(rows, version=number)
 
     return drain_into(scored, outputs, rankings, apply)
 
@@ -89,33 +90,27 @@ def stream_window_outliers(
 ) -> DataFrame:
     """Keep in ``outliers`` the filings with under ``min_count`` filings within ``radius`` and ``hours`` of them.
 
-    Each batch judges its own filings and the standing outliers of their time, which late arrivals can clear. It reads
-    only that stretch of time from the stored ``filings``.
+    Each batch examines its own filings and the standing outliers of their time, which late arrivals can clear. It
+    reads only that stretch of time from the stored ``filings``.
     """
     outputs, span = Outputs(spark, output), hours * MICROS_PER_HOUR
+    outputs.pin(radius=radius, hours=hours, min_count=min_count)
     history = outputs.append_table("filings", "id bigint, features array<double>, time bigint")
     outliers = outputs.keyed_table("outliers", ["id"], "id bigint, time bigint, n_near int")
     dated = _filings(spark, source, files_per_batch).where("filed_at IS NOT NULL")
-    days = "unix_date(date(filed_at)) * 24L + hour(filed_at)"
-    time = f"(({days}) * 60 + minute(filed_at)) * 60000000 + bigint(extract(SECOND FROM filed_at) * 1000000) AS time"
 
     def apply(batch: DataFrame, number: int) -> None:
         arrived = store(batch, first="coalesce(min(time), 0)", last="coalesce(max(time), 0)")
+        first, last = arrived.metrics["first"] - span, arrived.metrics["last"] + span
         history.write(arrived.rows, version=number)
-
-        def around(rows: DataFrame, margin: int) -> DataFrame:
-            return rows.where(
-                f"time BETWEEN {arrived.metrics['first'] - margin} AND {arrived.metrics['last'] + margin}"
-            )
-
-        judged = arrived.rows.select("id", "time").union(around(outliers.read(), span).select("id", "time"))
-        pool = around(history.read(), 2 * span).join(judged.selectExpr("id", "true AS in_question"), "id", "left")
-        verdicts = judged.join(lonely_points(pool, radius, span, min_count), "id", "left")
-        outliers.write(
-            verdicts.selectExpr("id", "time", "int(n_near) AS n_near"), deleted="n_near IS NULL", version=number
-        )
-
-    points = to_points(dated, "well_id", MEASURES, time).dropDuplicates(["id"])
+        standing = outliers.read().where(f"time BETWEEN {first} AND {last}")
+        examined = arrived.rows.select("id", "time").union(standing.select("id", "time"))
+        pool = history.read().where(f"time BETWEEN {first - span} AND {last + span}")
+        marked = pool.join(examined.selectExpr("id", "true AS in_question"), "id", "left")
+        lonely = lonely_points(marked, radius, span, min_count).selectExpr("id", "int(n_near) AS n_near")
+        outliers.write(examined.join(lonely, "id", "left"), deleted="n_near IS NULL", version=number)
+
+    points = to_points(dated, "well_id", MEASURES, f"{_FILED_MICROS} AS time").dropDuplicates(["id"])
     return drain_into(points, outputs, outliers, apply).selectExpr("id AS well_id", "n_near")
 
 
@@ -129,26 +124,22 @@ def stream_kmeans_update(
     outputs, start = Outputs(spark, output), datasets.well_centers(spark, source)
     schema = "center_id bigint, center array<double>, n_wells bigint"
     table = outputs.keyed_table("centers", ["center_id"], schema)
-    unmoved = small_table(spark, [(id_, vector, 0) for id_, vector in zip(start.ids, start.vectors)], schema)
 
-    def current() -> DataFrame:
-        return table.read() if table.last_version() >= 0 else unmoved
+    def load() -> tuple[Centers, list[int]]:
+        if table.last_version() < 0:
+            return start, [0] * len(start.ids)
+        ids, vectors, sizes = map(list, zip(*sorted(table.read().collect())))
+        return Centers(ids, vectors), sizes
+
+    def as_table(centers: Centers, sizes: list[int]) -> DataFrame:
+        return small_table(spark, list(zip(centers.ids, centers.vectors, sizes)), schema)
 
     def apply(batch: DataFrame, number: int) -> None:
-        state = {id_: (center, n_wells) for id_, center, n_wells in current().collect()}
-        centers = start.moved({id_: center for id_, (center, _) in state.items()})
-        for id_, (n_new, mean) in cluster_means(assign_clusters(batch, centers), len(MEASURES)).items():
-            center, n_old = state[id_]
-            state[id_] = [
-                (old * n_old + new * n_new) / (n_old + n_new) for old, new in zip(center, mean)
-            ], n_old + n_new
-        table.write(
-            small_table(spark, [(id_, *values) for id_, values in state.items()], schema).coalesce(1), version=number
-        )
+        table.write(as_table(*absorb(*load(), batch)), version=number)
 
     points = to_points(_filings(spark, source, files_per_batch), "well_id", MEASURES)
     drain_into(points.dropDuplicates(["id"]), outputs, table, apply)
-    return current()
+    return as_table(*load())
 
 
 def _filings(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:

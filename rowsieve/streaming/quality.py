@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.functions import cells
-from rowsieve.jobs.preparation import saved_crash_encoder
 from rowsieve.operators import gaps
+from rowsieve.operators.cleaning import Cleaning
 from rowsieve.operators.files import with_cells
+from rowsieve.plans.joins import attach
 from rowsieve.plans.shaping import aggregate
+from rowsieve.plans.storage import measure
 from rowsieve.sources import datasets
 from rowsieve.sources.datasets import CRASH_CELLS
 from rowsieve.sources.outputs import Outputs
@@ -54,11 +56,17 @@ def stream_daily_missing_rates(
 def stream_unseen_categories(
     spark: SparkSession, source: str, *, files_per_batch: int | None = None, output: str | None = None
 ) -> DataFrame:
-    """Count in ``unseen`` the arriving texts that the cleaning fitted on the stored crash reports cannot encode."""
-    outputs = Outputs(spark, output)
-    encoder, messages = saved_crash_encoder(spark, source, outputs), _put_messages(spark, source, files_per_batch)
-    unfit = messages.selectExpr("msg_id", f"inline({encoder.unfit_cells(messages)})")
-    unseen = unfit.where(f"column_class = 'categorical' OR NOT {cells.is_number('cell_text')}")
+    """Count in ``unseen`` the arriving texts that the cleaning fitted on the stored crash reports cannot encode.
+
+    The first run saves that cleaning as ``classes`` and ``levels``.
+    """
+    outputs, crashes = Outputs(spark, output), datasets.rows_to_parse(spark, source, "crashes")
+    cleaning = Cleaning(outputs.saved("classes", lambda: Cleaning.fit(crashes).classes))
+    levels = outputs.stage("levels", lambda: cleaning.texts(crashes, ["categorical"]).distinct())
+    known = measure(levels.selectExpr("column_name", "cell_text", "true AS is_level"))
+    texts = cleaning.texts(_put_messages(spark, source, files_per_batch), ["numeric", "categorical"], "msg_id")
+    suspect = texts.where(f"column_class = 'categorical' OR {cells.is_non_number('cell_text')}")
+    unseen = attach(suspect, known, ["column_name", "cell_text"], unique="msg_id", how="left").where("is_level IS NULL")
     counts = aggregate(
         unseen.dropDuplicates(["msg_id", "column_name"]),
         ["column_name", "cell_text", "column_class"],

@@ -11,9 +11,8 @@ from rowsieve.sources.versioned import AppendTable, KeyedTable
 
 def drain(writer: DataStreamWriter, outputs: Outputs) -> None:
     """Process all input that has arrived, recording progress in the job's ``checkpoint`` folder."""
-    writer.option("checkpointLocation", f"{outputs.root}/checkpoint").trigger(
-        availableNow=True
-    ).start().awaitTermination()
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{outputs.root}/checkpoint")
+    query.awaitTermination()
 
 
 def drain_into(

@@ -5,8 +5,8 @@ import csv
 import pytest
 
 from rowsieve import cli
-from rowsieve.errors import InputError, TooFewRowsError
-from rowsieve.jobs import dbscan, detectors, features, ingestion, kdistance, kmeans, lof, updates
+from rowsieve.errors import ConfigurationError, InputError, TooFewRowsError
+from rowsieve.jobs import dbscan, detectors, features, ingestion, kdistance, lof, updates
 from rowsieve.sources.delimited import read_delimited
 from rowsieve.sources.outputs import Outputs
 from rowsieve.streaming import outliers
@@ -82,6 +82,8 @@ def test_a_stopped_run_of_all_detectors_resumes_at_the_unfinished_step(made_up,
         "reports",
         "scores",
     ]
+    with pytest.raises(ConfigurationError, match="use a new output"):
+        made_up.run(detectors.all_detectors_on_every_file, lof_k=7, output=str(tmp_path))
 
 
 @pytest.mark.parametrize(

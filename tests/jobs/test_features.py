@@ -4,6 +4,7 @@ from itertools import compress
 import numpy as np
 
 from rowsieve.jobs import features
+from rowsieve.operators import encoding
 from rowsieve.sources.outputs import Outputs
 from tests.support.harness import assert_same_rows
 from tests.support.text_model import Sheet, column_class, file_columns, files_of, finite, is_missing
@@ -22,6 +23,13 @@ def test_cleaning_delivers_numbers_and_indicators(portal, tmp_path):
     assert outputs.read_json("layout")["features"] == names
 
 
+def test_cleaning_has_no_limit_on_levels(made_up, tmp_path, monkeypatch):
+    expected = made_up.run(features.clean_and_encode)
+    monkeypatch.setattr(encoding, "MAX_NAMED_FEATURES", 3)
+    made_up.check(features.clean_and_encode, expected, output=str(tmp_path))
+    assert_same_rows(Outputs(made_up.spark, str(tmp_path)).read_table("encoded"), expected)
+
+
 def test_one_hot_keeps_every_level_addressable(portal, tmp_path):
     records, chosen = Sheet.of_table(portal, "donations").records(), ("office_code", "schedule", "pay_method")
     levels = [(name, level) for name in chosen for level in sorted({record[name] or "" for record in records.values()})]

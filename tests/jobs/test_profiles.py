@@ -143,6 +143,7 @@ def test_classes_from_a_sample_count_gaps_on_all_rows(portal):
     sample, expected = portal.run(profiles.sample_rows), []
     for col_no, name, cells in Sheet.of_table(portal, "crashes").columns():
         count = len(non_numbers(row[col_no] for row in sample))
-        kind = "sparse" if column_class(cells) == "sparse" else "text" if count > 10 else "categorical" if count else "numeric"
+        by_texts = "text" if count > 10 else "categorical" if count else "numeric"
+        kind = "sparse" if column_class(cells) == "sparse" else by_texts
         expected.append((name, sum(map(is_missing, cells)), len(sample), count, kind))
     portal.check(profiles.classify_columns_from_sample, expected)

@@ -166,7 +166,7 @@ def _crash_feed(rng, row_ids):
 
 
 def _exam_result(rng):
-    scale = rng.choice([300, 600])
+    scale, withheld = rng.choice([300, 600]), ["NA", "null", None, "inf", "NAN"]
     figures = {"tested": rng.randrange(200), "mean_score": round(rng.gauss(scale, 9), 1)}
     figures |= {f"level{level}_count": rng.randrange(50) for level in range(1, 5)} | {
         "pass_pct": rng.randrange(1000) / 10
@@ -179,7 +179,7 @@ def _exam_result(rng):
         "student_group": rng.choice(["none", "all", "None", "N/A", None]),
         "withheld": rng.choice(["yes", "NA", ""]),
         "exam_name": "YEARLY",
-    } | {name: _mostly(rng, value, ["NA", "null", None, "inf", "NAN"], ODD_NUMBERS, chance=0.02) for name, value in figures.items()}
+    } | {name: _mostly(rng, value, withheld, ODD_NUMBERS, chance=0.02) for name, value in figures.items()}
 
 
 def _meter_read(rng):

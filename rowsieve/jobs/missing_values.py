@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.functions import cells, sql
 from rowsieve.operators import diagnosis, gaps
+from rowsieve.operators.cleaning import Cleaning
 from rowsieve.operators.points import IS_ZERO_ROW, to_points
 from rowsieve.operators.rows import text_columns
 from rowsieve.plans.shaping import evaluate_once
@@ -49,6 +50,14 @@ def export_null_rows(spark: SparkSession, source: str, *, output: str | None = N
     return read_written(spark, path, like=incomplete)
 
 
+def drop_and_fill_columns(spark: SparkSession, source: str, *, filler: str = "0") -> DataFrame:
+    """Drop the donations' sparse and free-text columns and fill the gaps in numeric ones, without encoding."""
+    donations = datasets.rows_to_parse(spark, source, "donations")
+    cleaning = Cleaning.fit(donations)
+    kept = donations.drop(*cleaning.columns("sparse"), *cleaning.columns("text"))
+    return gaps.fill_missing(kept, filler, columns=cleaning.columns("numeric"))
+
+
 def drop_blank_and_zero_rows(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Turn a numeric export into vectors, without rows that lack their first cell or are all zero.
 

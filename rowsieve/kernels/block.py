@@ -118,7 +118,7 @@ class Block:
         while pending:
             box, rows = pending.pop()
             points = queries.take(rows, axis=1)
-            closest = self._sum_squares(np.maximum(box.low - points, points - box.high))
+            closest = self._squares(np.maximum(box.low - points, points - box.high)).sum(axis=0)
             rows = rows[closest * (1 - MARGIN) <= reach[rows]]
             if narrow is not None and len(rows):
                 rows = narrow(box, rows)
@@ -129,7 +129,8 @@ class Block:
 
     def encloses(self, points: np.ndarray, reach: np.ndarray, box: Box) -> np.ndarray:
         """Whether the whole box lies safely within each point's squared reach."""
-        return self._sum_squares(np.maximum(box.high - points, points - box.low)) * (1 + MARGIN) <= reach
+        farthest = self._squares(np.maximum(box.high - points, points - box.low)).sum(axis=0)
+        return farthest * (1 + MARGIN) <= reach
 
     def estimate(self, points: np.ndarray, leaf: Box) -> tuple[np.ndarray, np.ndarray]:
         """Squared distances from points to a leaf's points by one matrix product, and each point's error bound.
@@ -149,7 +150,7 @@ class Block:
         left_norms = (left * left).sum(axis=0)
         scale = 4 * (left_norms + right_squares.sum(axis=0).max() + LABEL_COST * (len(points) - n))
         if not np.isfinite(scale).all():
-            return self._sum_squares(np.abs(points[:, :, None] - known[:, None, :])), np.zeros(len(scale))
+            return self.exact_matrix(points, known), np.zeros(len(scale))
         error = scale * ((len(points) + 4) * 2.0**-51) + 1e-300
         estimates = np.concatenate([left, counted, [left_norms + error / 2]]).T @ np.concatenate(
             [-2 * right, right_squares, np.ones((1, right.shape[1]))]
@@ -166,12 +167,19 @@ class Block:
             total += np.fmax(gap * gap, 0) if axis < self.n_features else LABEL_COST * (gap != 0)
         return total
 
-    def _sum_squares(self, gaps: np.ndarray) -> np.ndarray:
-        """Squared length of per-axis gaps, where a negative or unknown gap counts as none."""
+    def exact_matrix(self, points: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """The same as ``exact`` for all pairs of a few points and known points."""
+        total = np.zeros((points.shape[1], known.shape[1]))
+        for squares in self._squares(np.abs(points[:, :, None] - known[:, None, :])):
+            total += squares
+        return total
+
+    def _squares(self, gaps: np.ndarray) -> np.ndarray:
+        """What each gap along an axis adds to a squared distance. A negative or unknown gap adds nothing."""
         np.fmax(gaps, 0, out=gaps)
         gaps *= gaps
         np.minimum(gaps[self.n_features :], LABEL_COST, out=gaps[self.n_features :])
-        return gaps.sum(axis=0)
+        return gaps
 
 
 def _in_pieces(leaf: Box, rows: np.ndarray) -> Iterator[tuple[Box, np.ndarray]]:

@@ -16,6 +16,8 @@ Exclusion = Literal["nothing", "self", "copies"]
 # About how many neighbours are searched for at once, and how many candidates may pile up before a weeding.
 NEIGHBORS_PER_STEP = 1 << 17
 MAX_CANDIDATES = 1 << 21
+# Up to this many pairs, as in a small group, measuring all of them is quicker than shortlisting.
+MAX_DIRECT_PAIRS = 4096
 
 
 def neighbor_lists(
@@ -27,6 +29,7 @@ def neighbor_lists(
     carry: list[str],
     slack: float = 0.0,
     limit: float = np.inf,
+    with_ids: bool = True,
 ) -> Iterator[pa.RecordBatch]:
     """The ``carry`` columns of every query, with its ``neighbor_ids`` and ``sq_dists``, nearest first.
 
@@ -38,11 +41,13 @@ def neighbor_lists(
             if search is None:
                 yield rows, np.zeros_like(rows), rows[:0], np.empty(0)
             else:
-                yield rows, *search.run(slack)
+                places, neighbors, sq_dists = search.run(slack)
+                yield rows, np.bincount(places, minlength=len(rows)), search.block.ids[neighbors], sq_dists
 
     for rows, sizes, ids, sq_dists in joined(answers()):
         lists = queries.select(carry).take(rows)
-        lists = lists.append_column("neighbor_ids", list_array(sizes, ids))
+        if with_ids:
+            lists = lists.append_column("neighbor_ids", list_array(sizes, ids))
         yield from lists.append_column("sq_dists", list_array(sizes, sq_dists)).to_batches()
 
 
@@ -51,32 +56,37 @@ def upper_bounds(
 ) -> Iterator[pa.RecordBatch]:
     """The ``carry`` columns of every query, with a cheap upper bound ``reach`` on its squared k-distance."""
     reach = np.full(queries.num_rows, np.inf)
-    for rows, search in _searches(queries, known, k, exclude):
+    for rows, search in _searches(queries, known, k, exclude, np.inf):
         if search is not None:
             reach[rows] = search.first_bounds()
     yield from queries.select(carry).append_column("reach", pa.array(reach)).to_batches()
 
 
 def _searches(
-    queries: pa.Table, known: pa.Table, k: int, exclude: Exclusion, limit: float = np.inf
+    queries: pa.Table, known: pa.Table, k: int, exclude: Exclusion, limit: float
 ) -> Iterator[tuple[np.ndarray, "_Search | None"]]:
+    """Some rows of the queries at a time, with their search unless their group has no known points."""
     ids = queries["id"].to_numpy()
     reach = queries["reach"].to_numpy() if "reach" in queries.column_names else np.full(len(ids), float(limit))
     step = max(512, NEIGHBORS_PER_STEP // max(k, 16))
     for rows, coords, block in group_blocks(queries, known, step, min_leaf_size=3 * k, max_copies=k + 1):
-        yield rows, block and _Search(block, coords, ids[rows], reach[rows], k, exclude)
+        yield rows, None if block is None else _Search(block, coords, ids[rows], reach[rows], k, exclude)
 
 
 class _Search:
-    """Fast estimates shortlist the candidates of each query; exact distances and ids then order them."""
+    """Fast estimates shortlist the candidates of each query; exact distances and ids then order them.
+
+    ``best`` holds each query's k lowest estimates so far, and ``bound`` the highest of those.
+    """
 
     def __init__(
         self, block: Block, queries: np.ndarray, ids: np.ndarray, reach: np.ndarray, k: int, exclude: Exclusion
     ):
-        self.block, self.queries, self.ids, self.reach, self.k, self.exclude = block, queries, ids, reach, k, exclude
+        self.block, self.queries, self.ids, self.reach = block, queries, ids, reach
+        self.k, self.exclude = k, exclude
         self.best = np.repeat(reach[:, None], k, axis=1)
         self.bound = reach.copy()
-        self.shortlist = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        self.shortlist: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.n_listed = 0
 
     def first_bounds(self) -> np.ndarray:
@@ -86,20 +96,39 @@ class _Search:
         return self.bound
 
     def run(self, slack: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The number of neighbours of each query, then all their ids and squared distances in order."""
+        """The query, known point and squared distance of each pair of neighbours, by query, distance and id."""
+        if len(self.ids) * len(self.block.ids) <= MAX_DIRECT_PAIRS:
+            return self._measure_all()
         first_leaf = np.empty(len(self.ids), dtype=np.int64)
         for leaf, rows in self.block.nearby_leaves(self.queries, self.k + 1):
             first_leaf[rows] = leaf.rows[0]
             self._scan(leaf, rows)
-        if self.block.root.halves:
-            shrink = (1 + slack) ** -2
-            reach = self.bound * shrink
-            for leaf, rows in self.block.leaves_in_reach(self.queries, reach):
-                if len(rows := rows[first_leaf[rows] != leaf.rows[0]]):
-                    self._scan(leaf, rows)
-                    reach[rows] = self.bound[rows] * shrink
-        query_rows, known_rows, sq_dists = self._weed()
-        return np.bincount(query_rows, minlength=len(self.ids)), self.block.ids[known_rows], sq_dists
+        shrink = (1 + slack) ** -2
+        reach = self.bound * shrink
+        for leaf, rows in self.block.leaves_in_reach(self.queries, reach):
+            if len(rows := rows[first_leaf[rows] != leaf.rows[0]]):
+                self._scan(leaf, rows)
+                reach[rows] = self.bound[rows] * shrink
+        return self._weed()
+
+    def _measure_all(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sq_dists = self.block.exact_matrix(self.queries, self.block.coords)
+        self._bar(sq_dists, sq_dists == 0, np.arange(len(self.ids)), np.arange(len(self.block.ids)))
+        order = np.argsort(sq_dists, axis=1, kind="stable")[:, : self.k]
+        sq_dists = np.take_along_axis(sq_dists, order, axis=1)
+        found = sq_dists <= self.reach[:, None]
+        return np.nonzero(found)[0], order[found], sq_dists[found]
+
+    def _bar(self, matrix: np.ndarray, may_be_zero: np.ndarray, rows: np.ndarray, known_rows: np.ndarray) -> None:
+        """Set the excluded pairs of a distance matrix to NaN, which sorts last and passes no comparison."""
+        if self.exclude == "nothing":
+            return
+        i, j = np.divmod(np.flatnonzero(may_be_zero), len(known_rows))
+        if self.exclude == "self":
+            barred = self.ids[rows[i]] == self.block.ids[known_rows[j]]
+        else:
+            barred = (self.queries[:, rows[i]] == self.block.coords[:, known_rows[j]]).all(axis=0)
+        matrix[i[barred], j[barred]] = np.nan
 
     def _tighten(self, leaf: Box, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Lower bounds with a leaf's points. Returns the queries that gain from it, with estimates and errors."""
@@ -107,13 +136,8 @@ class _Search:
         closest = estimates.min(axis=1) - error
         if not (gains := closest <= self.bound[rows]).all():
             rows, estimates, error = rows[gains], estimates[gains], error[gains]
-        if self.exclude != "nothing" and (closest <= 0).any():
-            i, j = np.divmod(np.flatnonzero(estimates <= error[:, None]), len(leaf.rows))
-            if self.exclude == "self":
-                barred = self.ids[rows[i]] == self.block.ids[leaf.rows[j]]
-            else:
-                barred = (self.queries[:, rows[i]] == self.block.coords[:, leaf.rows[j]]).all(axis=0)
-            estimates[i[barred], j[barred]] = np.nan
+        if (closest <= 0).any():
+            self._bar(estimates, estimates <= error[:, None], rows, leaf.rows)
         merged = np.concatenate([self.best[rows], estimates], axis=1)
         merged.partition(self.k - 1, axis=1)
         self.best[rows], self.bound[rows] = merged[:, : self.k], merged[:, self.k - 1]
@@ -123,8 +147,8 @@ class _Search:
         """Shortlist the points of a leaf that may be among the k nearest."""
         rows, estimates, error = self._tighten(leaf, rows)
         entries = np.flatnonzero(estimates <= (self.bound[rows] + error)[:, None])
-        i, j = np.divmod(entries, len(leaf.rows))
-        self.shortlist.append((rows[i], leaf.rows[j], estimates.take(entries) - error[i]))
+        i = entries // len(leaf.rows)
+        self.shortlist.append((rows[i], leaf.rows[entries - i * len(leaf.rows)], estimates.take(entries) - error[i]))
         self.n_listed += len(entries)
         if self.n_listed > MAX_CANDIDATES:
             self.shortlist, self.n_listed = [self._weed()], 0
@@ -132,7 +156,7 @@ class _Search:
     def _weed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The shortlist cut to k pairs per query, ordered by query, exact distance and id."""
         query_rows, known_rows, at_least = map(np.concatenate, zip(*self.shortlist))
-        alive = at_least <= self.bound[query_rows]
+        alive = np.flatnonzero(at_least <= self.bound[query_rows])
         query_rows, known_rows = query_rows[alive], known_rows[alive]
         sq_dists = self.block.exact(self.queries, query_rows, known_rows)
         # One integer key sorts several times faster than three separate keys.

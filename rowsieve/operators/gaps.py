@@ -20,13 +20,16 @@ def flag_missing(df: DataFrame, meaning: str = "missing") -> DataFrame:
     return df.withColumns({name: F.expr(cells.GAP_TESTS[meaning](sql.quote(name))) for name in text_columns(df)})
 
 
-def fill_missing(df: DataFrame, value: str = "0", meaning: str = "missing") -> DataFrame:
-    """Put ``value`` into every gap of the string columns."""
+def fill_missing(
+    df: DataFrame, value: str = "0", meaning: str = "missing", columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Put ``value`` into every gap of ``columns``, by default the string columns."""
 
     def filled(cell: str) -> str:
         return f"IF({cells.GAP_TESTS[meaning](cell)}, {sql.text(value)}, {cell})"
 
-    return df.withColumns({name: F.expr(filled(sql.quote(name))) for name in text_columns(df)})
+    columns = text_columns(df) if columns is None else columns
+    return df.withColumns({name: F.expr(filled(sql.quote(name))) for name in columns})
 
 
 def with_gap_names(df: DataFrame, columns: Sequence[str], meanings: Sequence[str] = ("blank",)) -> DataFrame:

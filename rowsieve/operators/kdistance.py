@@ -24,7 +24,8 @@ EXTRA_LEADERS = 1000
 
 def kdistance_scores(points: DataFrame | PointIndex, ks: Sequence[int]) -> DataFrame:
     """Every point's ``kdist_<k>`` for each k, from one search. A score is null if there are not k other points."""
-    return knn_join(points, max(ks)).selectExpr("id", *(f"{kth_distance(k)} AS kdist_{k}" for k in ks))
+    graph = knn_join(points, max(ks), with_ids=False)
+    return graph.selectExpr("id", *(f"{kth_distance(k)} AS kdist_{k}" for k in ks))
 
 
 def kdistance_outliers(
@@ -47,7 +48,7 @@ def kdistance_outliers_per_group(
     points: DataFrame | PointIndex, k: int, n: int, decimals: int | None = None
 ) -> DataFrame:
     """Each group's ``n`` highest ``kdist``. Groups of ``k`` points or fewer give no rows."""
-    graph = knn_join(points, k).where(f"size(sq_dists) = {k}")
+    graph = knn_join(points, k, with_ids=False).where(f"size(sq_dists) = {k}")
     scores = graph.selectExpr("group_key", "id", f"{kth_distance(k)} AS kdist")
     return top_outliers(scores, "kdist", n, per=["group_key"], decimals=decimals)
 
@@ -106,7 +107,7 @@ def kdistance_percentile(points: DataFrame | PointIndex, k: int, percent: int) -
     """The smallest k-distance that at least ``percent`` percent of the points do not exceed."""
     index = PointIndex.of(points)
     index.require_rows(k + 1)
-    scores = materialize(knn_join(index, k).selectExpr(f"{kth_distance(k)} AS kdist"))
+    scores = materialize(knn_join(index, k, with_ids=False).selectExpr(f"{kth_distance(k)} AS kdist"))
     return values_at(scores, "kdist", [_place_of(percent, index.n_rows)])[0]
 
 
@@ -115,7 +116,7 @@ def kdistance_curve(points: DataFrame | PointIndex, k: int) -> DataFrame:
     index = PointIndex.of(points)
     curve = []
     if index.n_rows > k:
-        scores = materialize(knn_join(index, k).selectExpr(f"{kth_distance(k)} AS kdist"))
+        scores = materialize(knn_join(index, k, with_ids=False).selectExpr(f"{kth_distance(k)} AS kdist"))
         steps = values_at(scores, "kdist", [_place_of(percent, index.n_rows) for percent in range(1, 101)])
         steps_below = f"size(filter({sql.double_array(steps)}, step -> step < kdist))"
         sizes = dict(aggregate(scores, [steps_below], n="count(*)").collect())

@@ -5,7 +5,7 @@ The result is a *graph*: one row per query with its ``id``, its ``neighbor_ids``
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,13 +20,15 @@ from rowsieve.plans.partitioning import place_columns
 from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import aggregate, first_per_group
 
-_LISTS = T.StructType().add("neighbor_ids", T.ArrayType(T.LongType())).add("sq_dists", T.ArrayType(T.DoubleType()))
+_LISTS = {"neighbor_ids": T.ArrayType(T.LongType()), "sq_dists": T.ArrayType(T.DoubleType())}
 
 
-def knn_join(points: DataFrame | PointIndex, k: int, *, carry: Sequence[str] = (), slack: float = 0.0) -> DataFrame:
+def knn_join(
+    points: DataFrame | PointIndex, k: int, *, carry: Sequence[str] = (), slack: float = 0.0, with_ids: bool = True
+) -> DataFrame:
     """The ``k`` nearest other points of every point. Copies of a point are its neighbours at distance 0."""
     index = PointIndex.of(points)
-    return knn_lookup(index.points, index, k, exclude="self", carry=carry, slack=slack)
+    return knn_lookup(index.points, index, k, exclude="self", carry=carry, slack=slack, with_ids=with_ids)
 
 
 def knn_lookup(
@@ -38,46 +40,34 @@ def knn_lookup(
     carry: Sequence[str] = (),
     within: float = math.inf,
     slack: float = 0.0,
+    with_ids: bool = True,
 ) -> DataFrame:
-    """The ``k`` nearest known points of every query, beside the query's ``group_key`` and ``carry`` columns.
-
-    ``exclude`` can bar the known point with the query's id and place ("self") or all points equal to it ("copies").
-    A query may have NaN for a feature that is to be ignored. Points farther than ``within`` need not be listed, and a
-    column ``reach`` can give each query a tight limit of its own on the squared distance.
-    With ``slack``, the search is faster, and the i-th distance may exceed the true one by up to that share.
-
-    On a partitioned index, a query is first answered within its own cell. That bounds its k-distance, and it then
-    visits only the cells within that bound, the nearer ring of cells before the farther.
+    """The ``k`` nearest known points of every query.
+
+    Args:
+        queries: Points that may have NaN for a feature to ignore, and a column ``reach`` if a tight limit on each
+            one's squared distances is known already.
+        exclude: Bars the known point with the query's id and place ("self"), or all that equal it ("copies").
+        carry: Columns of the queries to keep beside ``id`` and ``group_key``.
+        within: Points farther than this need not be listed.
+        slack: Makes the search faster, but lets the i-th distance exceed the true one by up to this share.
+        with_ids: Whether ``neighbor_ids`` is needed as well as ``sq_dists``.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    index = PointIndex.of(known)
-    keys = _keys(queries)
-    wanted = list(dict.fromkeys([*keys, *carry]))
-    limit = within * within * (1 + MARGIN)
+    index, limit = PointIndex.of(known), within * within * (1 + MARGIN)
+    wanted = list(dict.fromkeys([*_keys(queries), *carry]))
+    lists = T.StructType([T.StructField(name, kind) for name, kind in _LISTS.items() if with_ids or name == "sq_dists"])
+    search = partial(nearest.neighbor_lists, k=k, exclude=exclude, slack=slack, limit=limit, with_ids=with_ids)
 
     def task(columns: list[str]) -> BlockTask:
-        run = partial(nearest.neighbor_lists, k=k, exclude=exclude, slack=slack, limit=limit, carry=columns)
-        return BlockTask(run, columns, _LISTS, max_copies=k + 1)
+        return BlockTask(partial(search, carry=columns), columns, lists, max_copies=k + 1)
 
     if index.is_broadcast:
         return index.join_near(queries, sql.double(limit), task(wanted))
     if "reach" in queries.columns:
-        return _merge(index.join_near(queries, "reach", task(wanted)), keys, k)
-
-    home_task = task(list(dict.fromkeys([*wanted, *place_columns(queries)])))
-    graph = index.join_home(queries, home_task)
-    if index.has_shards(home_task):
-        graph = _merge(graph, keys, k)
-    for ring in index.partitioner.outer_rings:
-        bounded = graph.selectExpr("*", f"coalesce(get(sq_dists, {k - 1}), {sql.double(limit)}) AS reach")
-        routes = index.partitioner.with_cells_in_reach(bounded, f"reach / {sql.double((1 + slack) ** 2)}", ring)
-        routed, found = index.join_cells(routes, task(keys), leave_out=_LISTS.names)
-        settled = routed.where("size(cells) = 0").select(*graph.columns)
-        unsettled = routed.where("size(cells) > 0").select(*graph.columns)
-        partial_lists = unsettled.unionByName(found.where("size(sq_dists) > 0"), allowMissingColumns=True)
-        graph = settled.unionByName(_merge(partial_lists, keys, k))
-    return graph.select(*wanted, *_LISTS.names)
+        return _merge(index.join_near(queries, "reach", task(wanted)), k)
+    return _search_outwards(queries, index, task, wanted, k, limit, slack).select(*wanted, *lists.names)
 
 
 def kdistance_bounds(queries: DataFrame, index: PointIndex, k: int, exclude: Exclusion) -> DataFrame:
@@ -90,10 +80,8 @@ def kdistance_bounds(queries: DataFrame, index: PointIndex, k: int, exclude: Exc
 
 def edges(graph: DataFrame) -> DataFrame:
     """A graph with one row per neighbour: ``id``, ``neighbor_rank`` from 1, ``neighbor_id`` and ``dist``."""
-    exploded = graph.selectExpr("id", "posexplode(arrays_zip(neighbor_ids, sq_dists)) AS (place, edge)")
-    return exploded.selectExpr(
-        "id", "place + 1 AS neighbor_rank", "edge.neighbor_ids AS neighbor_id", "sqrt(edge.sq_dists) AS dist"
-    )
+    exploded = graph.selectExpr("id", "sq_dists", "posexplode(neighbor_ids) AS (place, neighbor_id)")
+    return exploded.selectExpr("id", "place + 1 AS neighbor_rank", "neighbor_id", "sqrt(sq_dists[place]) AS dist")
 
 
 def rank_neighbors(pairs: DataFrame, k: int) -> DataFrame:
@@ -103,16 +91,48 @@ def rank_neighbors(pairs: DataFrame, k: int) -> DataFrame:
 
 def merge_graphs(first: DataFrame, second: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest of each query over two graphs of disjoint known points."""
-    return _merge(first.unionByName(second, allowMissingColumns=True), _keys(first), k)
+    return _merge(first.unionByName(second.where("size(sq_dists) > 0"), allowMissingColumns=True), k)
+
+
+def _search_outwards(
+    queries: DataFrame,
+    index: PointIndex,
+    task: Callable[[list[str]], BlockTask],
+    carry: list[str],
+    k: int,
+    limit: float,
+    slack: float,
+) -> DataFrame:
+    """Answer each query within its own cell, which bounds its k-distance, and then visit the cells within that bound.
+
+    Nearer rings of cells come first and tighten the bound for farther ones. A query that has no cell to visit is not
+    shuffled again.
+    """
+    home_task = task(list(dict.fromkeys([*carry, *place_columns(queries)])))
+    graph = index.join_home(queries, home_task)
+    if index.has_shards(home_task):
+        graph = _merge(graph, k)
+    for ring in index.partitioner.outer_rings:
+        bounded = graph.selectExpr("*", f"coalesce(get(sq_dists, {k - 1}), {sql.double(limit)}) AS reach")
+        routes = index.partitioner.with_cells_in_reach(bounded, f"reach / {sql.double((1 + slack) ** 2)}", ring)
+        routed, found = index.join_cells(routes, task(_keys(queries)), leave_out=list(_LISTS))
+        settled = routed.where("size(cells) = 0").select(*graph.columns)
+        unsettled = routed.where("size(cells) > 0").select(*graph.columns)
+        graph = settled.unionByName(merge_graphs(unsettled, found, k))
+    return graph
 
 
 def _keys(queries: DataFrame) -> list[str]:
     return [name for name in ("id", "group_key") if name in queries.columns]
 
 
-def _merge(partial_lists: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """Combine the lists that a query got from several blocks. Each of them has at most ``k`` entries."""
-    others = {name: f"any_value({name}, true)" for name in partial_lists.columns if name not in (*keys, *_LISTS.names)}
-    best = f"slice(sort_array(flatten(collect_list(arrays_zip(sq_dists, neighbor_ids)))), 1, {k})"
-    merged = aggregate(partial_lists, keys, **others, best=best)
-    return merged.selectExpr(*keys, *others, "best.neighbor_ids AS neighbor_ids", "best.sq_dists AS sq_dists")
+def _merge(answers: DataFrame, k: int) -> DataFrame:
+    """Combine the lists that each query got from several blocks. Each of them has at most ``k`` entries."""
+    keys, lists = _keys(answers), [name for name in _LISTS if name in answers.columns]
+    others = {name: f"any_value({name}, true)" for name in answers.columns if name not in (*keys, *lists)}
+    gathered = aggregate(answers, keys, **others, parts=f"collect_list(struct({', '.join(lists)}))")
+    pooled = gathered.selectExpr(*keys, *others, *(f"flatten(parts.{name}) AS {name}" for name in lists))
+    if "neighbor_ids" not in lists:
+        return pooled.selectExpr(*keys, *others, f"slice(sort_array(sq_dists), 1, {k}) AS sq_dists")
+    best = pooled.selectExpr("*", f"slice(sort_array(arrays_zip(sq_dists, neighbor_ids)), 1, {k}) AS best")
+    return best.select(*keys, *others, "best.neighbor_ids", "best.sq_dists")

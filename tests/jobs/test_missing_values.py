@@ -7,7 +7,7 @@ from rowsieve.jobs import missing_values
 from rowsieve.sources.outputs import Outputs
 from tests.support import geometry_model as geometry
 from tests.support.made_up import MEASURES
-from tests.support.text_model import Sheet, is_blank, is_missing, is_na, valuation_figures
+from tests.support.text_model import Sheet, column_class, is_blank, is_missing, is_na, valuation_figures
 
 
 def names_where(record, test):
@@ -67,6 +67,16 @@ def test_exported_rows_read_back_unchanged_and_a_rerun_replaces_them(portal, tmp
     portal.check(missing_values.export_null_rows, expected, output=str(tmp_path))
 
 
+def test_unusable_columns_are_dropped_and_numeric_gaps_filled(portal):
+    sheet, kept = Sheet.of_table(portal, "donations"), []
+    for *_, cells in sheet.columns():
+        if column_class(cells) == "numeric":
+            kept.append(["0" if is_missing(cell) else cell for cell in cells])
+        elif column_class(cells) == "categorical":
+            kept.append(cells)
+    portal.check(missing_values.drop_and_fill_columns, zip(sheet.rows, *kept))
+
+
 def test_blank_and_zero_rows_are_dropped_and_counted(portal, tmp_path):
     sheet = Sheet.of_table(portal, "meter_reads")
     points = sheet.numeric_points()

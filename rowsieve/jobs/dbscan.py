@@ -65,8 +65,8 @@ def approx_dbscan_labels(
 
 def dbscan_cluster_summary(spark: SparkSession, source: str, *, eps: float = 1000.0, min_samples: int = 3) -> DataFrame:
     """Describe each density cluster, so that small remote clusters can be examined as groups of outliers."""
-    labels = DensityClusters(datasets.well_points(spark, source), eps, min_samples).labels()
-    return dbscan.cluster_summary(labels, len(MEASURES))
+    clusters = DensityClusters(datasets.well_points(spark, source), eps, min_samples)
+    return dbscan.cluster_summary(clusters.labelled_points(), len(MEASURES))
 
 
 def dbscan_eps_sweep(

@@ -7,7 +7,7 @@ from rowsieve.functions.sampling import is_sampled
 from rowsieve.operators import profile, rows
 from rowsieve.operators.profile import Cells
 from rowsieve.plans.ordering import number_rows
-from rowsieve.plans.shaping import aggregate
+from rowsieve.plans.shaping import aggregate, small_table
 from rowsieve.plans.storage import store
 from rowsieve.sources import datasets
 from rowsieve.sources.datasets import ROW_ID
@@ -125,7 +125,8 @@ def column_value_counts(spark: SparkSession, source: str) -> DataFrame:
     donations = datasets.rows_to_parse(spark, source, "donations")
     columns = rows.text_columns(donations)
     counts = profile.value_counts(Cells.of_table(donations, columns))
-    return counts.selectExpr(_column_name(columns), "cell_text", "n_rows", "is_number")
+    column_name = f"{sql.text_array(columns)}[col_no - 1] AS column_name"
+    return counts.selectExpr(column_name, "cell_text", "n_rows", "is_number")
 
 
 def sample_rows(spark: SparkSession, source: str, *, fraction: float = 0.1, seed: int = 0) -> DataFrame:
@@ -140,10 +141,10 @@ def classify_columns_from_sample(
     crashes = datasets.rows_to_parse(spark, source, "crashes")
     columns = rows.text_columns(crashes)
     marked = Cells.of_table(crashes, columns, f"{is_sampled([ROW_ID], fraction, seed)} AS sampled")
-    return profile.classify_from_sample(marked).selectExpr(
-        _column_name(columns), "n_missing", "n_sampled", "n_non_numbers AS sampled_non_numbers", "column_class"
+    classified = profile.classify_from_sample(marked).drop("n_rows")
+    found = {col_no: facts for col_no, *facts in classified.collect()}
+    return small_table(
+        spark,
+        [(name, *found.get(col_no, (0, 0, 0, "numeric"))) for col_no, name in enumerate(columns, start=1)],
+        "column_name string, n_missing bigint, n_sampled bigint, sampled_non_numbers bigint, column_class string",
     )
-
-
-def _column_name(columns: list[str]) -> str:
-    return f"{sql.text_array(columns)}[col_no - 1] AS column_name"

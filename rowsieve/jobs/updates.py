@@ -67,7 +67,7 @@ def refresh_dbscan_labels(
     outputs.pin(eps=eps, min_samples=min_samples)
     table = outputs.keyed_table("labels", ["id"])
     if table.last_version() < 0:
-        table.write(DensityClusters(datasets.well_points(spark, source), eps, min_samples).labels().drop("n_near"))
+        table.write(DensityClusters(datasets.well_points(spark, source), eps, min_samples).labelled_points())
     changes = refresh.real_changes(table.read(), _filed_updates(spark, source))
     if changes.n_rows:
         _write_differences(table, refresh.refresh_labels(table.read(), changes, eps, min_samples))

@@ -90,7 +90,7 @@ class CellTree(NamedTuple):
                 pending += [(node, region | {cut_axis: (at, high)}), (None, region | {cut_axis: (low, at)})]
         n_cells = _fold(axis, upper_child, np.ones((axis == NO_AXIS).sum()), np.add)
         ring = np.where(axis >= 0, np.ceil(np.log2(n_cells) / np.log2(RING_CELLS)), 0).astype(np.int8)
-        cell = (np.cumsum(axis == NO_AXIS) - 1).astype(np.int32)
+        cell = np.where(axis == NO_AXIS, np.cumsum(axis == NO_AXIS) - 1, -1).astype(np.int32)
         return cls(axis.astype(np.int32), threshold, group, upper_child, extent, ring, cell)
 
     @property

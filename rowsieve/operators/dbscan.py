@@ -25,6 +25,8 @@ from rowsieve.plans.shaping import aggregate
 from rowsieve.plans.storage import Stored, materialize, store, store_with_part
 
 NOISE = -1
+# In a dense table, the sample of cores that links pieces first makes this many visits per core of the table.
+SCOUT_VISITS = 0.1
 
 
 class DensityClusters:
@@ -40,24 +42,28 @@ class DensityClusters:
         counts = count_within(with_radius(index.points, eps), index, "radius", enough=enough)
         self._points, cores = store_with_part(counts.selectExpr("*", f"n_near >= {min_samples} AS is_core"), "is_core")
         self._cores = PointIndex(cores.drop("radius", "n_near", "is_core"))
+        self._facts = [name for name in ("id", "group_key", "n_near", "is_core") if name in self._points.columns]
         self._eps = eps
 
     def labels(self) -> DataFrame:
-        """The points with ``n_near``, ``role`` and ``cluster``, which is ``NOISE`` for noise."""
+        """Every point's ``id``, ``group_key`` if any, ``n_near``, ``role`` and ``cluster``, which may be ``NOISE``."""
         role = "CASE WHEN is_core THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END"
-        columns = [name for name in self._points.columns if name not in ("radius", "is_core")]
-        named = self._with_cluster(self._own_touches)
-        return named.selectExpr(*columns, f"{role} AS role", f"coalesce(cluster, {NOISE}L) AS cluster")
+        named = self._with_cluster(self._own_touches).selectExpr("*", f"{role} AS role")
+        return named.drop("is_core").fillna({"cluster": NOISE})
+
+    def labelled_points(self) -> DataFrame:
+        """Every point's ``id``, ``features``, ``role`` and ``cluster``."""
+        return self._points.select("id", "features").join(self.labels().select("id", "role", "cluster"), "id")
 
     def place(self, queries: DataFrame) -> DataFrame:
         """Label other points without changing the clusters: ``id``, the ``n_cores`` close to it, and ``cluster``."""
         counted = count_within(with_radius(queries, self._eps), self._cores, "radius")
-        named = self._with_cluster(self._touches(counted))
-        return named.selectExpr("id", "n_near AS n_cores", f"coalesce(cluster, {NOISE}L) AS cluster")
+        named = self._with_cluster(self._touches(counted.selectExpr("*", "false AS is_core")))
+        return named.selectExpr("id", "n_near AS n_cores", "cluster").fillna({"cluster": NOISE})
 
     def _touches(self, queries: DataFrame) -> DataFrame:
-        """The queries with all the ``pieces`` that they are close to."""
-        touches = self._cores.join_near(queries, SQUARED_RADIUS, _touch_task(queries))
+        """What is known of each query, with all the ``pieces`` that it is close to."""
+        touches = self._cores.join_near(queries, SQUARED_RADIUS, _touch_task(self._facts))
         return touches if self._cores.is_broadcast else _gathered(touches)
 
     @cached_property
@@ -67,15 +73,17 @@ class DensityClusters:
         Where cells are far smaller than ``eps``, a sample of cores links most pieces first. The other cores then look
         only for clusters that they are not yet linked to, so a dense region costs no more than a sparse one.
         """
-        cores, task = self._points.where("is_core"), _touch_task(self._points)
+        cores = self._points.where("is_core")
         fan_out = self._cores.excess_fan_out(cores, SQUARED_RADIUS)
         if not fan_out:
             return self._touches(self._points)
-        scouts = self._touches(sample_rows(cores, "id", 1 / fan_out).union(self._points.where("NOT is_core")))
-        at_home = _gathered(self._cores.join_home(cores, task))
-        roughly_named = _with_lowest_cluster(at_home, _clusters_of_pieces(scouts))
-        routes = self._cores.partitioner.with_cells_of_other_clusters(roughly_named, SQUARED_RADIUS)
-        return _gathered(scouts.union(at_home).union(self._cores.join_cells(routes, task)[1]))
+        some_cores = sample_rows(cores, "id", SCOUT_VISITS / fan_out)
+        scouts = self._touches(some_cores.union(self._points.where("NOT is_core")))
+        at_home = _gathered(self._cores.join_home(cores, _touch_task(self._facts)))
+        roughly_named = _with_lowest_cluster(at_home, _clusters_of_pieces(scouts)).select("id", "cluster")
+        routes = self._cores.partitioner.with_cells_of_other_clusters(cores.join(roughly_named, "id"), SQUARED_RADIUS)
+        _, abroad = self._cores.join_cells(routes, _touch_task(self._facts))
+        return _gathered(scouts.union(at_home).union(abroad.where("size(pieces) > 0")))
 
     @cached_property
     def _clusters(self) -> Stored:
@@ -84,12 +92,12 @@ class DensityClusters:
     def _with_cluster(self, touches: DataFrame) -> DataFrame:
         """When all cores share one block, its pieces are the clusters already."""
         if self._cores.is_broadcast:
-            return touches.selectExpr("*", "array_min(pieces) AS cluster")
+            return touches.selectExpr(*self._facts, "array_min(pieces) AS cluster")
         return _with_lowest_cluster(touches, self._clusters)
 
 
 def dbscan(points: DataFrame | PointIndex, eps: float | str = 1000.0, min_samples: int = 3) -> DataFrame:
-    """The points with their ``role``, their ``cluster`` and ``n_near``, the exact number of points within ``eps``."""
+    """Every point's ``id``, ``role``, ``cluster`` and ``n_near``, the exact number of points within ``eps``."""
     return DensityClusters(points, eps, min_samples, count_all=True).labels()
 
 
@@ -126,10 +134,10 @@ def approx_dbscan(points: DataFrame, eps: float = 1000.0, min_samples: int = 3,
     return DensityClusters(snapped, eps + 2 * shift, min_samples).labels().select("id", "cluster")
 
 
-def cluster_summary(labels: DataFrame, n_features: int) -> DataFrame:
+def cluster_summary(labelled_points: DataFrame, n_features: int) -> DataFrame:
     """Per cluster: ``n_core``, ``n_border``, its mean ``center``, and the ``gap`` to the nearest other centre."""
     clusters = aggregate(
-        labels.where("role != 'noise'"),
+        labelled_points.where("role != 'noise'"),
         ["cluster AS id"],
         n_core="count_if(role = 'core')",
         n_border="count_if(role = 'border')",
@@ -160,9 +168,9 @@ def eps_sweep(points: DataFrame, radii: Sequence[float], min_samples: int = 3) -
     return points.sparkSession.sql(f"SELECT {each_radius} AS eps").join(totals, "eps", "left").fillna(0)
 
 
-def _touch_task(queries: DataFrame) -> BlockTask:
+def _touch_task(carry: list[str]) -> BlockTask:
     adds = T.StructType().add("pieces", T.ArrayType(T.LongType()))
-    return BlockTask(partial(touched_pieces, carry=queries.columns), queries.columns, adds, max_copies=1)
+    return BlockTask(partial(touched_pieces, carry=carry), carry, adds, max_copies=1)
 
 
 def _gathered(touches: DataFrame) -> DataFrame:
@@ -181,7 +189,7 @@ def _clusters_of_pieces(touches: DataFrame) -> Stored:
 def _with_lowest_cluster(touches: DataFrame, clusters: Stored) -> DataFrame:
     """Replace ``pieces`` with the lowest ``cluster`` that one of them belongs to. Only border points need a shuffle."""
     columns = [name for name in touches.columns if name != "pieces"]
-    any_will_do = "(size(pieces) = 1 OR is_core)" if "is_core" in columns else "size(pieces) = 1"
+    any_will_do = "(size(pieces) = 1 OR is_core)"
 
     def named(rows: DataFrame, piece: str) -> DataFrame:
         joined = attach(rows.selectExpr(*columns, f"{piece} AS piece"), clusters, ["piece"], unique="id", how="left")

@@ -18,7 +18,7 @@ from rowsieve.kernels.nearest import Exclusion
 from rowsieve.plans.blocks import BlockTask
 from rowsieve.plans.partitioning import place_columns
 from rowsieve.plans.point_index import PointIndex
-from rowsieve.plans.shaping import aggregate, first_per_group
+from rowsieve.plans.shaping import aggregate, evaluate_once, first_per_group
 
 _LISTS = {"neighbor_ids": T.ArrayType(T.LongType()), "sq_dists": T.ArrayType(T.DoubleType())}
 
@@ -134,5 +134,5 @@ def _merge(answers: DataFrame, k: int) -> DataFrame:
     pooled = gathered.selectExpr(*keys, *others, *(f"flatten(parts.{name}) AS {name}" for name in lists))
     if "neighbor_ids" not in lists:
         return pooled.selectExpr(*keys, *others, f"slice(sort_array(sq_dists), 1, {k}) AS sq_dists")
-    best = pooled.selectExpr("*", f"slice(sort_array(arrays_zip(sq_dists, neighbor_ids)), 1, {k}) AS best")
+    best = evaluate_once(pooled, "best", f"slice(sort_array(arrays_zip(sq_dists, neighbor_ids)), 1, {k})")
     return best.select(*keys, *others, "best.neighbor_ids", "best.sq_dists")

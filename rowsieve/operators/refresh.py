@@ -60,7 +60,7 @@ def refresh_labels(labels: DataFrame, changes: Stored, eps: float, min_samples:
     """
     kept, added, index = _updated(labels, changes)
     if changes.n_rows > MAX_INCREMENTAL_SHARE * index.n_rows:
-        return DensityClusters(index, eps, min_samples).labels().select(*labels.columns)
+        return DensityClusters(index, eps, min_samples).labelled_points()
     current = materialize(kept.unionByName(added, allowMissingColumns=True))
 
     def near(seeds: DataFrame, steps: int) -> DataFrame:
@@ -78,8 +78,8 @@ def refresh_labels(labels: DataFrame, changes: Stored, eps: float, min_samples:
     affected = with_whole_clusters(near(vacated.unionByName(added), 2))
     context = near(with_whole_clusters(near(affected, 2)), 1).select("id", "features")
     doubtful = near(affected, 1).select("id")
-    fresh = DensityClusters(context, eps, min_samples).labels().join(doubtful, "id", "left_semi")
-    return current.join(doubtful, "id", "left_anti").unionByName(fresh.select(*labels.columns))
+    fresh = DensityClusters(context, eps, min_samples).labelled_points().join(doubtful, "id", "left_semi")
+    return current.join(doubtful, "id", "left_anti").unionByName(fresh)
 
 
 def _updated(stored: DataFrame, changes: Stored) -> tuple[DataFrame, DataFrame, PointIndex]:

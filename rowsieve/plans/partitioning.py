@@ -78,30 +78,31 @@ class Partitioner:
         return points.withColumn("cells", route(_place_of(points), F.expr(reach)))
 
     def with_cells_of_other_clusters(self, points: DataFrame, reach: str) -> DataFrame:
-        """Add ``cells`` so that, of any two points within reach whose ``cluster`` differs, one visits the other's cell.
+        """Add other ``cells`` to visit, so that any two points within reach whose ``cluster`` differs get to meet.
 
-        A point skips every subtree that holds only its own cluster. If its own cell holds only that cluster, it skips
-        mixed cells too, since their points come to it. So the inside of a dense cluster visits nothing.
+        Every point skips the cells that hold only its own cluster. A point of its cell's main cluster also skips cells
+        with the same main cluster, since their other points come to it. So a dense cluster does not visit itself.
         """
         located = materialize(self.with_cell(points))
-        ranges = aggregate(located, ["cell"], lowest="min(cluster)", highest="max(cluster)").toArrow()
-        cells, lowest, highest = (column.to_numpy() for column in ranges.columns)
-        is_pure = lowest == highest
-        # The range of clusters in each cell, once as it is and once with the mixed cells left empty.
+        sizes = aggregate(located, ["cell", "cluster"], size="count(*)")
+        summary = aggregate(sizes, ["cell"], low="min(cluster)", high="max(cluster)", main="max_by(cluster, size)")
+        cells, lowest, highest, main = (column.to_numpy() for column in summary.toArrow().columns)
+        # For each cell and then each subtree, the range of all clusters (view 0) and of the main ones (view 1).
         low, high = (np.full((self.n_cells, 2), empty) for empty in (np.iinfo(np.int64).max, np.iinfo(np.int64).min))
-        low[cells, 0], high[cells, 0] = lowest, highest
-        low[cells[is_pure], 1] = high[cells[is_pure], 1] = lowest[is_pure]
-        folded = self._tree.fold(low, np.minimum), self._tree.fold(high, np.maximum)
-        arrays, shared = self._arrays, points.sparkSession.sparkContext.broadcast((low[:, 0] == high[:, 0], *folded))
+        low[cells], high[cells] = np.column_stack([lowest, main]), np.column_stack([highest, main])
+        ranges = low[:, 1], self._tree.fold(low, np.minimum), self._tree.fold(high, np.maximum)
+        arrays, shared_ranges = self._arrays, points.sparkSession.sparkContext.broadcast(ranges)
 
         @F.arrow_udf("array<int>")
         def route(places: pa.Array, reaches: pa.Array, clusters: pa.Array) -> pa.Array:
-            tree, (is_pure_cell, node_low, node_high) = CellTree(*arrays.value), shared.value
+            tree, (main_of_cell, node_low, node_high) = CellTree(*arrays.value), shared_ranges.value
             batch, own = PointBatch(pa.Table.from_struct_array(places)), clusters.to_numpy()
-            view = is_pure_cell[tree.locate(batch)].astype(int)
+            home = tree.locate(batch)
+            view = (main_of_cell[home] == own).astype(int)
 
             def has_other_cluster(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-                return (node_low[nodes, view[rows]] < own[rows]) | (node_high[nodes, view[rows]] > own[rows])
+                differs = (node_low[nodes, view[rows]] < own[rows]) | (node_high[nodes, view[rows]] > own[rows])
+                return differs & (tree.cell[nodes] != home[rows])
 
             return list_array(*tree.in_reach(batch, reaches.to_numpy(), is_of_interest=has_other_cluster))
 

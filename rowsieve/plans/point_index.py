@@ -29,7 +29,9 @@ from rowsieve.plans.storage import Stored, store
 MAX_BLOCK_BYTES = 128 << 20
 MIN_CELL_ROWS = 2048
 # If queries reach more cells than this on average, it pays to settle what can be settled in their own cell first.
-MAX_FAN_OUT = 8
+# With only a handful of cells, that saves less than it costs to find out.
+MAX_FAN_OUT = 4
+FEW_CELLS = 10
 FAN_OUT_SAMPLE_ROWS = 2000
 
 
@@ -90,7 +92,7 @@ class PointIndex:
 
     def excess_fan_out(self, queries: DataFrame, reach: str) -> float | None:
         """The estimated mean number of cells within ``reach`` of a query, if that is over ``MAX_FAN_OUT``."""
-        if self.is_broadcast or self.partitioner.n_cells <= MAX_FAN_OUT:
+        if self.is_broadcast or self.partitioner.n_cells <= FEW_CELLS:
             return None
         sample = queries.where(is_sampled(["id"], min(FAN_OUT_SAMPLE_ROWS / self.n_rows, 1), seed=1))
         mean = self.partitioner.with_cells_in_reach(sample, reach).selectExpr("avg(size(cells))").first()[0]

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from rowsieve.functions.distances import reach_distance
 from rowsieve.operators.neighbors import edges, knn_join, knn_lookup
 from rowsieve.operators.rows import RANKING_DECIMALS, top_outliers
-from rowsieve.plans import limits
-from rowsieve.plans.joins import attach
+from rowsieve.plans.joins import LookupJoin
 from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import aggregate
 from rowsieve.plans.storage import Stored, materialize, store
@@ -63,29 +62,33 @@ def lof_of_new_points(queries: DataFrame, known: DataFrame | PointIndex, k: int
     index.require_rows(k + 1)
     graph = store(knn_join(index, k))
     densities = aggregate(_with_kdists(_own_edges(graph, ()), graph, [k]), ["id"], **_kdist(k), **_density(k))
-    new_edges = edges(materialize(knn_lookup(queries, index, k)))
-    joined = attach(new_edges, _as_neighbor(densities), ["neighbor_id"], unique="id")
+    new_edges = by_neighbor(edges(materialize(knn_lookup(queries, index, k))))
+    joined = attach_neighbor_values(new_edges, densities, graph.n_rows)
     return _scores(aggregate(joined, ["id"], **_kdist(k), **_density(k), **_density_around(k)), k, carry=())
 
 
-def attach_neighbor_values(edge_rows: DataFrame, values: DataFrame, n_values: int) -> DataFrame:
+def attach_neighbor_values(edge_join: LookupJoin, values: DataFrame, n_values: int) -> DataFrame:
     """Give each edge the numeric columns of its ``neighbor_id``'s row in ``values``, as ``neighbor_<column>``."""
-    is_small = limits.fits_broadcast(values.sparkSession, n_values * 8 * (len(values.columns) + 1))
-    return edge_rows.join(_as_neighbor(values).hint("broadcast" if is_small else "shuffle_hash"), "neighbor_id")
+    renamed = values.toDF(*(f"neighbor_{name}" for name in values.columns))
+    return edge_join.to(renamed, n_bytes=n_values * 8 * (len(values.columns) + 1))
 
 
-def _own_edges(graph: Stored, carry: Sequence[str]) -> DataFrame:
+def by_neighbor(edge_rows: DataFrame) -> LookupJoin:
+    """Edges made ready for joins on ``neighbor_id``. In many dimensions, one point can be nearly everyone's."""
+    return LookupJoin(edge_rows, ["neighbor_id"], unique="id")
+
+
+def _own_edges(graph: Stored, carry: Sequence[str]) -> LookupJoin:
     """One row per neighbour, and one of rank 0 for the point itself, which fetches its own values in the same joins.
 
-    Where all neighbours of a point are its copies, it stands in for them. Its scores stay the same, and the few copies
-    that a large group of them has as neighbours do not become hot join keys.
+    Where all neighbours of a point are its copies, one edge to itself stands in for them and gives the same scores.
     """
     listed = "IF(element_at(sq_dists, -1) = 0, array(id, id), array_prepend(neighbor_ids, id))"
     # Spark would infer this filter for only one of the two joins, and then not share their shuffle.
     lists = graph.rows.where("id IS NOT NULL")
     exploded = lists.selectExpr("id", *carry, "sq_dists", f"posexplode({listed}) AS (neighbor_rank, neighbor_id)")
     dist = "sqrt(get(sq_dists, neighbor_rank - 1)) AS dist"
-    return exploded.selectExpr("id", *carry, "neighbor_rank", "neighbor_id", dist)
+    return by_neighbor(exploded.selectExpr("id", *carry, "neighbor_rank", "neighbor_id", dist))
 
 
 def _own_factors(graph: Stored, ks: Sequence[int], carry: Sequence[str]) -> DataFrame:
@@ -98,13 +101,9 @@ def _own_factors(graph: Stored, ks: Sequence[int], carry: Sequence[str]) -> Data
     return aggregate(attach_neighbor_values(own_edges, own_densities, graph.n_rows), ["id", *carry], **factors)
 
 
-def _with_kdists(edge_rows: DataFrame, graph: Stored, ks: Sequence[int]) -> DataFrame:
+def _with_kdists(edge_join: LookupJoin, graph: Stored, ks: Sequence[int]) -> DataFrame:
     kdists = {f"sqrt(sq_dists[least({k}, size(sq_dists)) - 1]) AS kdist_{k}" for k in ks}
-    return attach_neighbor_values(edge_rows, graph.rows.selectExpr("id", *sorted(kdists)), graph.n_rows)
-
-
-def _as_neighbor(values: DataFrame) -> DataFrame:
-    return values.toDF(*(f"neighbor_{name}" for name in values.columns))
+    return attach_neighbor_values(edge_join, graph.rows.selectExpr("id", *sorted(kdists)), graph.n_rows)
 
 
 def _among_first(k: int) -> str:

@@ -1,9 +1,12 @@
 """Joining rows to a table with one row per key, when a single key may hold a large share of the rows."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.plans import limits
+from rowsieve.plans.shaping import aggregate
 from rowsieve.plans.storage import Stored, materialize, store
 
 # A key that is not among this many most frequent ones holds too small a share of the rows to need salting.
@@ -13,24 +16,38 @@ STREAM_SALTS = 32
 
 
 def attach(rows: DataFrame, lookup: DataFrame | Stored, on: list[str], *, unique: str, how: str = "inner") -> DataFrame:
-    """An inner or left join of ``rows`` with ``lookup``, whose size is measured first.
+    """An inner or left ``LookupJoin`` of ``rows`` with ``lookup``, whose size is measured first."""
+    stored = lookup if isinstance(lookup, Stored) else store(lookup)
+    return LookupJoin(rows, on, unique).to(stored.rows, stored.n_bytes, how)
+
 
-    A small lookup is broadcast, and ``rows`` is not shuffled. Otherwise both are shuffled, and the rows of each hot
-    key are salted by their ``unique`` column over as many tasks as they need.
+class LookupJoin:
+    """Joins of the same ``rows`` with one or more lookup tables of known size.
+
+    A small lookup is broadcast, and the rows are not shuffled. Otherwise both sides are shuffled, and the rows of each
+    hot key are salted by their ``unique`` column over as many tasks as they need.
     """
-    stored = lookup if isinstance(lookup, Stored) else store(lookup)
-    if stored.fits_broadcast:
-        return rows.join(F.broadcast(stored.rows), on, how)
-    if rows.isStreaming:
-        left, right = (side.selectExpr("*", f"{STREAM_SALTS}L AS _salts") for side in (rows, stored.rows))
-    else:
-        hot_keys = F.broadcast(_hot_keys(rows, on))
-        left, right = (side.join(hot_keys, on, "left") for side in (rows, stored.rows))
-    left = left.selectExpr("*", f"pmod(xxhash64({unique}), coalesce(_salts, 1)) AS _salt").drop("_salts")
-    right = right.selectExpr("*", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt").drop("_salts")
-    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    needed = rows.groupBy(*on).agg(F.expr(f"ceil(count(*) / {limits.task_rows(rows.sparkSession)}) AS _salts"))
-    return materialize(needed.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+
+    def __init__(self, rows: DataFrame, on: list[str], unique: str):
+        self.rows, self.on, self.unique = rows, on, unique
+
+    def to(self, lookup: DataFrame, n_bytes: int, how: str = "inner") -> DataFrame:
+        spark = self.rows.sparkSession
+        if limits.fits_broadcast(spark, n_bytes):
+            return self.rows.join(F.broadcast(lookup), self.on, how)
+        left = self._salted(self.rows, f"pmod(xxhash64({self.unique}), _salts)")
+        right = self._salted(lookup, "explode(sequence(0L, _salts - 1))")
+        strategy = "shuffle_hash" if limits.fits_hash_join(spark, n_bytes) else "merge"
+        return left.join(right.hint(strategy), [*self.on, "_salt"], how).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: str) -> DataFrame:
+        if self.rows.isStreaming:
+            counted = side.selectExpr("*", f"{STREAM_SALTS}L AS _salts")
+        else:
+            counted = side.join(F.broadcast(self._hot_keys), self.on, "left").fillna({"_salts": 1})
+        return counted.selectExpr("*", f"{salt} AS _salt").drop("_salts")
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame:
+        needed = aggregate(self.rows, self.on, _salts=f"ceil(count(*) / {limits.task_rows(self.rows.sparkSession)})")
+        return materialize(needed.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))

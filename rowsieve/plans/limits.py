@@ -1,4 +1,4 @@
-"""The two session settings that decide between a plan for small inputs and a plan for large ones."""
+"""The session settings that decide between a plan for small inputs and a plan for large ones."""
 
 import math
 import re
@@ -6,8 +6,11 @@ import re
 from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.rowsieve.taskRows"
-DEFAULT_TASK_ROWS = 1 << 18
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+DEFAULT_TASK_ROWS = 1 << 18
+MAX_HASH_TABLE_BYTES = 64 << 20
 
 _BYTE_UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 
@@ -23,9 +26,14 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(amount) << _BYTE_UNITS[unit]
 
 
+def fits_hash_join(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether each shuffle partition's share of evenly spread data is small enough for a hash table."""
+    return n_bytes <= MAX_HASH_TABLE_BYTES * int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def max_partitions(spark: SparkSession) -> int:
     """The most partitions that a shuffle should have: the session's own number, or a few for each core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(PARTITIONS_SETTING)), 8 * spark.sparkContext.defaultParallelism)
 
 
 def shuffle_partitions(spark: SparkSession, n_rows: int) -> int:

@@ -20,7 +20,7 @@ def aggregate(df: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataF
 def first_per_group(df: DataFrame, per: Sequence[str], order: str, n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each group by the SQL ``order``, with their ``rank`` from 1.
 
-    Spark cuts each group down to ``n`` rows within every input partition before it shuffles, so a hot group is safe.
+    For ``n`` up to 1000, Spark cuts each group down in every input partition before it shuffles, so hot ones are safe.
     """
     window = f"PARTITION BY {', '.join(per)} ORDER BY {order}"
     return df.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {n}")

@@ -5,8 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from rowsieve.errors import TooFewRowsError
+from rowsieve.kernels import nearest
 from rowsieve.operators import centers, dbscan, kdistance, kmeans, lof, neighbors, radius, refresh, tuning
 from rowsieve.operators.centers import Centers
 from rowsieve.operators.diagnosis import zero_fill_effect
@@ -112,6 +114,20 @@ def test_dense_clusters_that_a_single_pair_links_or_just_fails_to(spark, large_p
     assert_same_rows(labels.select("id", "role", "cluster"), expected)
 
 
+def test_factors_survive_lost_tasks_and_neighbors_that_everyone_shares(spark, large_plans, monkeypatch):
+    search = nearest.neighbor_lists
+
+    def lost_on_first_attempt(*blocks, **options):
+        yield from search(*blocks, **options)
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 4 == 0:
+            raise OSError("this task was lost")
+
+    monkeypatch.setattr(nearest, "neighbor_lists", lost_on_first_attempt)
+    points = dict(enumerate([[0.0] * 30] * 50 + np.random.default_rng(0).normal(size=(100, 30)).tolist()))
+    expected = [(id_, *scores) for id_, scores in geometry.lof(points, 3).items()]
+    assert_same_rows(lof.lof_scores(points_table(spark, points), 3), expected)
+
+
 def test_frequent_patterns_of_gaps_get_their_own_index(spark, large_plans):
     whole = cloud(150, 3)
     gapped = {

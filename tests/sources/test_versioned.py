@@ -34,3 +34,11 @@ def test_upserts_and_deletes_survive_compaction_and_replay(spark, tmp_path, monk
         assert_same_rows(KeyedTable(spark, str(tmp_path), ["key"]).read(), state.items())
     assert_same_rows(table.read(before=2), [(1, "a"), (2, "b"), (3, "b")])
     assert len(list(tmp_path.glob("*-full-*"))) == 2
+
+
+def test_a_replayed_part_is_appended_once(spark, tmp_path):
+    table = Outputs(spark, str(tmp_path)).append_table("t", "id bigint")
+    assert table.read().count() == 0
+    for version in (0, 1, 1):
+        table.write(spark.range(version, version + 1), version=version)
+    assert_same_rows(table.read(), [(0,), (1,)])

@@ -12,6 +12,7 @@ from rowsieve.kernels.block import MARGIN
 from rowsieve.kernels.nearest import Exclusion
 from rowsieve.operators.neighbors import kdistance_bounds, knn_join, knn_lookup
 from rowsieve.operators.rows import top_outliers
+from rowsieve.plans import limits
 from rowsieve.plans.joins import attach
 from rowsieve.plans.ordering import values_at
 from rowsieve.plans.point_index import PointIndex
@@ -95,9 +96,8 @@ def peel_outliers(points: DataFrame | PointIndex, k: int = 5, n: int = 10, passe
             break
         gone = sql.array((f"{row[0]}L" for row in removed), "BIGINT")
         remaining = f"filter(sq_dists, (sq_dist, place) -> NOT array_contains({gone}, neighbor_ids[place]))"
-        scores = graph.where(f"NOT array_contains({gone}, id)").selectExpr(
-            "id", f"{kth_distance(k, remaining)} AS kdist"
-        )
+        present = graph.where(f"NOT array_contains({gone}, id)")
+        scores = present.selectExpr("id", f"{kth_distance(k, remaining)} AS kdist")
         top = scores.orderBy(F.desc("kdist"), "id").take(n)
         removed += [(row.id, pass_no, rank, row.kdist) for rank, row in enumerate(top, start=1)]
     return small_table(index.spark, removed, "id bigint, pass_no int, outlier_rank int, kdist double")
@@ -147,17 +147,21 @@ def _contenders(
     depth = depth or k
     carry = [name for name in queries.columns if name not in ("features", "labels")]
 
-    def measure(chosen: DataFrame, *extra: str) -> DataFrame:
+    def search(chosen: DataFrame, *extra: str) -> DataFrame:
         return knn_lookup(chosen, index, depth, exclude=exclude, carry=[*carry, *extra])
 
     if index.is_broadcast:
-        return measure(queries)
+        return search(queries)
     bounds = materialize(kdistance_bounds(queries, index, depth, exclude))
-    leaders = materialize(measure(bounds.orderBy(F.desc("reach"), "id").limit(n + EXTRA_LEADERS), "reach"))
-    measured = leaders.selectExpr(f"coalesce({kth_distance(k)}, 0D) AS kdist", "reach").collect()
-    if len(measured) < n + EXTRA_LEADERS:
+    n_leaders = n + EXTRA_LEADERS
+    widest = bounds.orderBy(F.desc("reach"), "id").limit(n_leaders).selectExpr("*", "reach AS bound")
+    # Each of these may reach every cell, which is too much for the single task that a limit leaves them in.
+    n_tasks = limits.shuffle_partitions(index.spark, n_leaders * index.partitioner.n_cells)
+    leaders = materialize(search(widest.repartition(n_tasks, "id"), "bound"))
+    measured = leaders.selectExpr(f"coalesce({kth_distance(k)}, 0D) AS kdist", "bound").collect()
+    if len(measured) < n_leaders:
         return leaders
     floor = (max(sorted(row.kdist for row in measured)[-n] - tolerance, 0) * (1 - MARGIN)) ** 2
-    if min(row.reach for row in measured) < floor:
+    if min(row.bound for row in measured) < floor:
         return leaders
-    return measure(bounds.where(f"reach >= {sql.double(floor)}"))
+    return search(bounds.where(f"reach >= {sql.double(floor)}"))

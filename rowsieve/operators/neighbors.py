@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsieve.functions import sql
@@ -45,7 +46,7 @@ def knn_lookup(
     """The ``k`` nearest known points of every query.
 
     Args:
-        queries: Points that may have NaN for a feature to ignore, and a column ``reach`` if a tight limit on each
+        queries: Points that may have NaN for a feature to ignore, and a column ``reach`` if a limit on each
             one's squared distances is known already.
         exclude: Bars the known point with the query's id and place ("self"), or all that equal it ("copies").
         carry: Columns of the queries to keep beside ``id`` and ``group_key``.
@@ -65,7 +66,7 @@ def knn_lookup(
 
     if index.is_broadcast:
         return index.join_near(queries, sql.double(limit), task(wanted))
-    if "reach" in queries.columns:
+    if "reach" in queries.columns and len(index.partitioner.outer_rings) <= 1:
         return _merge(index.join_near(queries, "reach", task(wanted)), k)
     return _search_outwards(queries, index, task, wanted, k, limit, slack).select(*wanted, *lists.names)
 
@@ -108,12 +109,13 @@ def _search_outwards(
     Nearer rings of cells come first and tighten the bound for farther ones. A query that has no cell to visit is not
     shuffled again.
     """
-    home_task = task(list(dict.fromkeys([*carry, *place_columns(queries)])))
+    own_reach = ["reach"] if "reach" in queries.columns else []
+    home_task = task(list(dict.fromkeys([*carry, *place_columns(queries), *own_reach])))
     graph = index.join_home(queries, home_task)
     if index.has_shards(home_task):
         graph = _merge(graph, k)
     for ring in index.partitioner.outer_rings:
-        bounded = graph.selectExpr("*", f"coalesce(get(sq_dists, {k - 1}), {sql.double(limit)}) AS reach")
+        bounded = graph.withColumn("reach", F.coalesce(F.get("sq_dists", k - 1), *own_reach, F.lit(limit)))
         routes = index.partitioner.with_cells_in_reach(bounded, f"reach / {sql.double((1 + slack) ** 2)}", ring)
         routed, found = index.join_cells(routes, task(_keys(queries)), leave_out=list(_LISTS))
         settled = routed.where("size(cells) = 0").select(*graph.columns)

@@ -13,14 +13,16 @@ MADE_UP = "made_up"
 def pytest_addoption(parser):
     parser.addoption(
         "--portals",
-        default=f"{MADE_UP}:large,sf0.001:small",
-        help=f"what the job tests run on: {MADE_UP} or a folder in TEST_DATA_DIR, each with :small or :large plans",
+        help=f"run every job test on these: {MADE_UP} or folders in TEST_DATA_DIR, each with :small or :large plans",
     )
 
 
 def pytest_generate_tests(metafunc):
-    if "portal" in metafunc.fixturenames:
-        metafunc.parametrize("portal", metafunc.config.getoption("portals").split(","), indirect=True)
+    if "portal" not in metafunc.fixturenames:
+        return
+    sizes = ["small", "large"] if metafunc.definition.get_closest_marker("also_large") else ["small"]
+    portals = metafunc.config.getoption("portals") or ",".join(f"{MADE_UP}:{size}" for size in sizes)
+    metafunc.parametrize("portal", portals.split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -52,7 +54,7 @@ def made_up(spark, made_up_folder):
 
 @pytest.fixture
 def portal(request, spark, made_up_folder):
-    """Each of the portals named in ``--portals``, under the plans named with it."""
+    """The made-up portal, or each of those in ``--portals``, under the plans named with it."""
     name, plans = request.param.split(":")
     with large_input_plans(spark, plans == "large"):
         yield Portal(spark, made_up_folder if name == MADE_UP else Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 from rowsieve.jobs import dbscan
 from rowsieve.sources.outputs import Outputs
@@ -24,6 +25,7 @@ def test_noise_rows_come_with_their_columns_and_a_report(portal, tmp_path):
     assert outputs.read_table("set_aside").count() == len(wells) - len(points)
 
 
+@pytest.mark.also_large
 def test_labels(portal):
     labels = geometry.dbscan(geometry.complete_points(portal, "wells"))
     portal.check(dbscan.dbscan_labels, [(id_, *label) for id_, label in labels.items()])
@@ -59,6 +61,7 @@ def test_sweep_over_radii(portal):
     portal.check(dbscan.dbscan_eps_sweep, expected)
 
 
+@pytest.mark.also_large
 def test_new_wells_join_existing_clusters(portal):
     points = geometry.complete_points(portal, "wells")
     labels = geometry.dbscan(points)

@@ -2,6 +2,7 @@ from collections import defaultdict
 from itertools import compress
 
 import numpy as np
+import pytest
 
 from rowsieve.jobs import features
 from rowsieve.operators import encoding
@@ -74,6 +75,7 @@ def test_saved_encoder_keeps_its_layout_for_later_rows(portal, tmp_path):
     only_feed.check(features.apply_saved_encoder, expected.values(), output=str(tmp_path / "out"))
 
 
+@pytest.mark.also_large
 def test_every_file_is_cleaned_by_its_own_profile(portal, tmp_path):
     expected, names = [], []
     for file_id, file in files_of(portal).items():

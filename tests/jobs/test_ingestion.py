@@ -1,11 +1,14 @@
 from collections import Counter
 
+import pytest
+
 from rowsieve.jobs import ingestion
 from rowsieve.sources.outputs import Outputs
 from tests.support.harness import assert_same_rows
 from tests.support.text_model import Sheet, files_of, finite, is_blank, is_na, split_line
 
 
+@pytest.mark.also_large
 def test_ingestion_numbers_data_lines_and_quarantines_bad_ones(portal, tmp_path):
     files = files_of(portal)
     expected = [
@@ -55,6 +58,7 @@ def test_preview_shows_the_first_data_lines(portal):
     portal.check(ingestion.preview_files, expected)
 
 
+@pytest.mark.also_large
 def test_null_rows_are_numbered_among_all_lines(portal, tmp_path):
     expected, broken = [], []
     for file_id, file in files_of(portal).items():

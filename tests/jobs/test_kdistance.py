@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from rowsieve.jobs import kdistance
 from rowsieve.sources.outputs import Outputs
@@ -16,6 +17,7 @@ def top_with_neighbors(points, k, n=10):
     return [(rank, id_, kdist, [other for other, _ in graph[id_]]) for rank, id_, kdist in top]
 
 
+@pytest.mark.also_large
 def test_outliers_of_a_raw_table(portal, tmp_path):
     sheet = Sheet.of_table(portal, "valuations")
     points = sheet.cleaned_points()
@@ -31,6 +33,7 @@ def test_a_row_leads_its_own_neighborhood(portal):
     )
 
 
+@pytest.mark.also_large
 def test_distinct_rows_are_scored_against_differing_rows(portal, tmp_path):
     points, holders = Sheet.of_table(portal, "meter_reads").numeric_points(), defaultdict(list)
     for id_, vector in points.items():
@@ -85,6 +88,7 @@ def test_curve_of_core_distances(portal):
     portal.check(kdistance.kdistance_curve, expected)
 
 
+@pytest.mark.also_large
 def test_every_file_is_scored_or_skipped(portal, tmp_path):
     expected, skipped = [], []
     for file_id, file in files_of(portal).items():
@@ -104,6 +108,7 @@ def test_every_file_is_scored_or_skipped(portal, tmp_path):
     assert_same_rows(reported.select("file_id", "skip_reason"), skipped)
 
 
+@pytest.mark.also_large
 def test_single_cells_are_scored_within_their_column(portal):
     expected = []
     for file_id, file in files_of(portal).items():

@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from rowsieve.jobs import kmeans
 from rowsieve.sources.outputs import Outputs
@@ -60,6 +61,7 @@ def test_center_report_counts_the_nearest_rows(portal, tmp_path):
     assert names == Sheet.of_table(portal, "exam_results").typed_encoding()[0]
 
 
+@pytest.mark.also_large
 def test_each_district_has_its_own_model(portal):
     sheet, groups = Sheet.of_table(portal, "exam_results"), defaultdict(dict)
     records, found = sheet.records(), portal.run(kmeans.kmeans_per_district)

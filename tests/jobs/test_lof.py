@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from rowsieve.jobs import lof
 from rowsieve.sources.outputs import Outputs
@@ -14,6 +15,7 @@ def test_outliers_of_a_raw_table(portal):
     portal.check(lof.lof_outliers, geometry.top(factors, 10, decimals=6))
 
 
+@pytest.mark.also_large
 def test_a_rows_own_density_joins_the_mean(portal):
     factors = geometry.factors(Sheet.of_table(portal, "crashes").cleaned_points(), 24, with_self=True)
     portal.check(lof.lof_outliers_with_self, geometry.top(factors, 100, decimals=6))
@@ -40,6 +42,7 @@ def test_highest_factor_over_a_range_of_k(portal):
     portal.check(lof.lof_over_k_range, [(rank, id_, lofs[id_], highest) for rank, id_, highest in top])
 
 
+@pytest.mark.also_large
 def test_each_neighborhood_is_scored_alone(portal):
     records, groups = Sheet.of_table(portal, "valuations").records(), defaultdict(dict)
     for id_, vector in valuation_figures(portal)[1].items():

@@ -3,6 +3,8 @@ import math
 import re
 from collections import defaultdict
 
+import pytest
+
 from rowsieve.jobs import missing_values
 from rowsieve.sources.outputs import Outputs
 from tests.support import geometry_model as geometry
@@ -95,6 +97,7 @@ def test_blank_and_zero_rows_are_dropped_and_counted(portal, tmp_path):
     assert outputs.read_table("set_aside").count() == n_rejected
 
 
+@pytest.mark.also_large
 def test_missing_flow_is_the_mean_of_the_nearest_donors(portal):
     flows = {row["well_id"]: row["flow_gpm"] for row in portal.rows("wells")}
     places = geometry.complete_points(portal, "wells", MEASURES[:5])

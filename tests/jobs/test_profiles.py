@@ -2,6 +2,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pytest
+
 from rowsieve.jobs import profiles
 from tests.support.harness import assert_same_rows
 from tests.support.text_model import (
@@ -64,6 +66,7 @@ def test_estimated_cardinality_is_close(portal):
     assert not found
 
 
+@pytest.mark.also_large
 def test_stray_texts_in_mostly_numeric_columns(portal):
     expected = []
     for file_id, file in files_of(portal).items():
@@ -91,6 +94,7 @@ def test_placeholder_words_and_numbers(portal):
     portal.check(profiles.placeholder_values, expected)
 
 
+@pytest.mark.also_large
 def test_drift_between_consecutive_exports(portal):
     series = defaultdict(list)
     for file_id, file in files_of(portal).items():

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from rowsieve.sources.outputs import Outputs
 from rowsieve.streaming import outliers, quality
@@ -39,6 +40,7 @@ def dated_filings(portal):
     return {id_: vector for id_, vector in geometry.complete_points(portal, "new_wells").items() if times[id_]}, times
 
 
+@pytest.mark.also_large
 def test_blank_counts_per_file_and_position(portal, tmp_path):
     positions = defaultdict(dict)
     for file_id, file in files_of(portal).items():

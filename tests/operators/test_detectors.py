@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 
 from rowsieve.errors import TooFewRowsError
-from rowsieve.kernels import nearest
+from rowsieve.kernels import cell_tree, nearest
 from rowsieve.operators import centers, dbscan, kdistance, kmeans, lof, neighbors, radius, refresh, tuning
 from rowsieve.operators.centers import Centers
 from rowsieve.operators.diagnosis import zero_fill_effect
@@ -88,8 +88,9 @@ def test_too_few_points_fail_clearly_or_give_short_lists(spark, plans):
     assert column(dbscan.dbscan(few, 1, min_samples=9), "role") == ["noise"] * 5
 
 
-@pytest.mark.parametrize("extra_leaders", [0, 150])
-def test_pruning_by_bounds_finds_the_true_top(spark, large_plans, monkeypatch, extra_leaders):
+@pytest.mark.parametrize("extra_leaders, ring_cells", [(0, 2048), (150, 16)])
+def test_pruning_by_bounds_finds_the_true_top(spark, large_plans, monkeypatch, extra_leaders, ring_cells):
+    monkeypatch.setattr(cell_tree, "RING_CELLS", ring_cells)
     monkeypatch.setattr(kdistance, "EXTRA_LEADERS", extra_leaders)
     points = dict(enumerate(np.random.default_rng(1).standard_t(3, (600, 3)).tolist()))
     top = kdistance.kdistance_outliers(points_table(spark, points), k=3, n=8)

@@ -71,7 +71,7 @@ class DensityClusters:
         """The points with enough of their ``pieces`` to link every cluster and to place every border point.
 
         Where cells are far smaller than ``eps``, a sample of cores links most pieces first. The other cores then look
-        only for clusters that they are not yet linked to, so a dense region costs no more than a sparse one.
+        only for clusters that they are not yet linked to, so the cost stays linear in a dense region.
         """
         cores = self._points.where("is_core")
         fan_out = self._cores.excess_fan_out(cores, SQUARED_RADIUS)

@@ -35,8 +35,8 @@ class DelimitedFiles:
     """Lines ``(line_id, file_id, line)`` and a catalog ``(file_id, file_format, ...)``, read file by file.
 
     A file's header is its first line, by ``line_id``, that is neither empty nor broken. Its data lines are the later
-    ones with as many cells that do not repeat the header. Lines are never brought together by file, so one huge
-    file is as parallel as many small ones.
+    ones with as many cells that do not repeat the header. A large file is never brought together in one task, so it
+    is as parallel as many small ones.
     """
 
     def __init__(self, lines: DataFrame, catalog: DataFrame):

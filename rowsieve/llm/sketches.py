@@ -46,8 +46,10 @@ class Similarity:
         last = np.where(sizes > self.sketch_size, [sketch[-1] for sketch in sketches], np.iinfo(np.int64).max)
         sampled = np.stack([np.searchsorted(sketch, last, side="right") for sketch in sketches])
         shared = overlaps(sketches)
-        large_enough = self.denominator * sizes[:, None] >= self.numerator * sizes
-        return (shared >= self.fewest_shared[sampled + sampled.T - shared].clip(1)) & large_enough & large_enough.T
+        # All that is not sampled might be shared, which gives a second, certain bound.
+        unsampled = sizes[:, None] - sampled
+        at_most = shared + np.minimum(unsampled, unsampled.T)
+        return (shared >= self.fewest_shared[sampled + sampled.T - shared].clip(1)) & self._are_similar(at_most, sizes)
 
     def linked(self, sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
         """Which pairs of a tile are plausible by their sketches and similar by their whole sets."""
@@ -55,10 +57,12 @@ class Similarity:
         involved = np.flatnonzero(links.any(axis=0))
         if len(involved):
             shared = overlaps([sets[member] for member in involved])
-            union = sizes[involved, None] + sizes[involved] - shared
-            links[np.ix_(involved, involved)] &= self.denominator * shared >= self.numerator * union
+            links[np.ix_(involved, involved)] &= self._are_similar(shared, sizes[involved])
         return links
 
+    def _are_similar(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return self.denominator * shared >= self.numerator * (sizes[:, None] + sizes - shared)
+
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many values each two different sets share, from the inverted lists of the values that several sets hold."""

@@ -25,6 +25,7 @@ from rowsieve.jobs import (
 )
 from rowsieve.session import build_session
 from rowsieve.sources.delimited import emit
+from rowsieve.sources.tables import MULTILINE_SETTING, SEPARATOR_SETTING
 from rowsieve.streaming import outliers, quality
 
 _JOB_MODULES = (
@@ -52,6 +53,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="a table or text file, or a folder that holds the job's tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder as tab-separated text")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --save")
+        command.add_argument("--sep", default="", help="the separator of a text table, if its name does not tell")
+        command.add_argument("--multiline", action="store_true", help="quoted cells of a text table hold line breaks")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
@@ -63,8 +66,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, source, save, show = (options.pop(name) for name in ("job", "source", "save", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rowsieve").setLevel(logging.INFO)
+    spark = build_session()
+    spark.conf.set(SEPARATOR_SETTING, options.pop("sep"))
+    spark.conf.set(MULTILINE_SETTING, options.pop("multiline"))
     try:
-        emit(all_jobs()[job](build_session(), source, **options), save, show)
+        emit(all_jobs()[job](spark, source, **options), save, show)
     except RowsieveError as error:
         print(f"rowsieve: {error}", file=sys.stderr)
         return 1

@@ -7,6 +7,7 @@ right before a separator or the end of the line.
 ``separator`` is an expression, so files with different separators can share one table.
 """
 
+import string
 from collections.abc import Callable
 
 from rowsieve.functions import sql
@@ -30,23 +31,35 @@ def plain_split(line: str, separator: str) -> str:
 
 def is_readable(line: str, sep: str) -> str:
     """Whether a line is neither null, empty nor broken when cut at the character ``sep``."""
-    cell = f'(?:{_QUOTED_CELL}|(?!")[^{sep}]*+)'
-    well_formed = sql.text(rf"\A{cell}(?:{sep}{cell})*+\z")
+    cell = f'(?:{_QUOTED_CELL}|(?!")[^{_literal(sep)}]*+)'
+    well_formed = sql.text(rf"\A{cell}(?:{_literal(sep)}{cell})*+\z")
     return f"""(coalesce({line}, '') != '' AND (NOT contains({line}, '"') OR {line} RLIKE {well_formed}))"""
 
 
+def has_bare_line_break(record: str, sep: str) -> str:
+    """Whether a record that was joined from several lines breaks anywhere but in a quoted cell."""
+    quoted_cell = sql.text(f"(?<![^{_literal(sep)}]){_QUOTED_CELL}")
+    return f"contains({record}, '\\n') AND contains(regexp_replace({record}, {quoted_cell}, ''), '\\n')"
+
+
 def split_cells(line: str, separator: str) -> str:
     """The unquoted cells of a line, or null if the line is null, empty or broken."""
+    return _per_separator(separator, lambda sep: split_at(line, sep))
+
+
+def split_at(line: str, sep: str) -> str:
+    """Like ``split_cells``, at the fixed character ``sep``."""
+    cell_and_separator = sql.text(f"({_QUOTED_CELL}|[^{_literal(sep)}]*+){_literal(sep)}")
+    raw_cells = f"regexp_extract_all(concat({line}, {sql.text(sep)}), {cell_and_separator}, 1)"
+    unquoted = """IF(startswith(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
+    return f"""CASE WHEN NOT {is_readable(line, sep)} THEN NULL
+                    WHEN contains({line}, '"') THEN transform({raw_cells}, raw -> {unquoted})
+                    ELSE split({line}, {sql.text(_literal(sep))}) END"""
 
-    def split_at(sep: str) -> str:
-        cell_and_separator = sql.text(f"({_QUOTED_CELL}|[^{sep}]*+){sep}")
-        raw_cells = f"regexp_extract_all(concat({line}, {sql.text(sep)}), {cell_and_separator}, 1)"
-        unquoted = """IF(startswith(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
-        return f"""CASE WHEN NOT {is_readable(line, sep)} THEN NULL
-                        WHEN contains({line}, '"') THEN transform({raw_cells}, raw -> {unquoted})
-                        ELSE split({line}, {sql.text(sep)}) END"""
 
-    return _per_separator(separator, split_at)
+def _literal(character: str) -> str:
+    """A pattern for one character, within brackets or outside them."""
+    return f"\\{character}" if character in string.punctuation else character
 
 
 def _per_separator(separator: str, build: Callable[[str], str]) -> str:

@@ -1,4 +1,7 @@
-"""Jobs that cluster by density and treat what belongs to no cluster as outliers."""
+"""Jobs that cluster by density and treat what belongs to no cluster as outliers.
+
+Those that take an ``id_column`` and ``measures`` work on any numeric table. Without measures, all other columns count.
+"""
 
 import json
 from collections.abc import Sequence
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.errors import RowsieveError
-from rowsieve.functions import cells, sql
+from rowsieve.functions import cells
 from rowsieve.operators import dbscan
 from rowsieve.operators.column_types import with_inferred_types
 from rowsieve.operators.dbscan import DensityClusters
@@ -19,7 +22,6 @@ from rowsieve.sources import datasets
 from rowsieve.sources.datasets import MEASURES
 from rowsieve.sources.filesystem import Location
 from rowsieve.sources.outputs import Outputs
-from rowsieve.sources.tables import read_raw, require_columns
 
 STATUSES = ("clean", "incomplete", "outlier")
 
@@ -39,41 +41,70 @@ def dbscan_outliers(
     Without ``measures``, every column but the id is one. Rows with a measure that is not a finite number go to
     ``set_aside``. The ``report`` shows the first five input rows and the number of noise rows.
     """
-    raw, outputs = read_raw(spark, source, "wells", id_column), Outputs(spark, output)
-    measures = list(measures) or [name for name in raw.columns if name != id_column]
-    require_columns(raw, measures, source)
-    parsed = {name: F.expr(cells.number(sql.quote(name))) for name in text_columns(raw) if name in measures}
-    table = with_inferred_types(raw.withColumns(parsed)) if text_columns(raw) else raw
+    outputs = Outputs(spark, output)
+    table, measures = datasets.numeric_table(spark, source, id_column, measures, output)
+    table = with_inferred_types(table) if text_columns(table) else table
     outputs.write_table("set_aside", table.where(f"NOT {is_complete(measures)}"))
     noise = store(dbscan.noise_points(to_points(spread(table, id_column), id_column, measures), eps, min_samples))
     outputs.report(first_rows=[row.asDict() for row in preview(table, id_column).collect()], n_noise=noise.n_rows)
     return table.join(noise.rows.toDF(id_column), id_column, "left_semi")
 
 
-def dbscan_labels(spark: SparkSession, source: str, *, eps: float = 1000.0, min_samples: int = 3) -> DataFrame:
+def dbscan_labels(
+    spark: SparkSession,
+    source: str,
+    *,
+    eps: float = 1000.0,
+    min_samples: int = 3,
+    id_column: str = "well_id",
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
     """Label every well with its density cluster, its role as core, border or noise, and the wells close to it."""
-    labels = dbscan.dbscan(datasets.well_points(spark, source), eps, min_samples)
-    return labels.selectExpr("id AS well_id", "role", "cluster", "n_near")
+    labels = dbscan.dbscan(datasets.numeric_points(spark, source, id_column, measures), eps, min_samples)
+    return labels.select(labels.id.alias(id_column), "role", "cluster", "n_near")
 
 
 def approx_dbscan_labels(
-    spark: SparkSession, source: str, *, eps: float = 1000.0, min_samples: int = 3, slack: float = 0.1
+    spark: SparkSession,
+    source: str,
+    *,
+    eps: float = 1000.0,
+    min_samples: int = 3,
+    slack: float = 0.1,
+    id_column: str = "well_id",
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Cluster the wells with some ``slack`` on the radius, for tables too dense to compare all close pairs."""
-    return dbscan.approx_dbscan(datasets.well_points(spark, source), eps, min_samples, slack).toDF("well_id", "cluster")
+    points = datasets.numeric_points(spark, source, id_column, measures)
+    return dbscan.approx_dbscan(points, eps, min_samples, slack).toDF(id_column, "cluster")
 
 
-def dbscan_cluster_summary(spark: SparkSession, source: str, *, eps: float = 1000.0, min_samples: int = 3) -> DataFrame:
+def dbscan_cluster_summary(
+    spark: SparkSession,
+    source: str,
+    *,
+    eps: float = 1000.0,
+    min_samples: int = 3,
+    id_column: str = "well_id",
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
     """Describe each density cluster, so that small remote clusters can be examined as groups of outliers."""
-    clusters = DensityClusters(datasets.well_points(spark, source), eps, min_samples)
-    return dbscan.cluster_summary(clusters.labelled_points(), len(MEASURES))
+    table, measures = datasets.numeric_table(spark, source, id_column, measures)
+    clusters = DensityClusters(to_points(spread(table, id_column), id_column, measures), eps, min_samples)
+    return dbscan.cluster_summary(clusters.labelled_points(), len(measures))
 
 
 def dbscan_eps_sweep(
-    spark: SparkSession, source: str, *, radii: Sequence[int] = (250, 500, 1000, 2000), min_samples: int = 3
+    spark: SparkSession,
+    source: str,
+    *,
+    radii: Sequence[int] = (250, 500, 1000, 2000),
+    min_samples: int = 3,
+    id_column: str = "well_id",
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Show how noise and clusters change with the density radius."""
-    sweep = dbscan.eps_sweep(datasets.well_points(spark, source), radii, min_samples)
+    sweep = dbscan.eps_sweep(datasets.numeric_points(spark, source, id_column, measures), radii, min_samples)
     return sweep.withColumn("eps", F.expr("int(eps)"))
 
 

@@ -96,7 +96,7 @@ def load_typed_valuations(spark: SparkSession, source: str, *, output: str | Non
 
     Writes the table ``valuations``, and a ``quarantine`` of the rows that do not fit, with their failing columns.
     """
-    raw, outputs = datasets.rows_to_parse(spark, source, "valuations"), Outputs(spark, output)
+    raw, outputs = datasets.rows_to_parse(spark, source, "valuations", output), Outputs(spark, output)
     require_columns(raw, list(datasets.VALUATION_TYPES), source)
     typed, rejected = apply_declared_types(raw, datasets.VALUATION_TYPES)
     outputs.write_table("quarantine", rejected)

@@ -15,6 +15,7 @@ from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import evaluate_once
 from rowsieve.plans.storage import materialize
 from rowsieve.sources import datasets
+from rowsieve.sources.datasets import MEASURES
 from rowsieve.sources.outputs import Outputs
 
 
@@ -44,7 +45,7 @@ def distinct_row_kdistance_outliers(
 
     Rows that are not all finite numbers go to ``set_aside``, and vectors with too few differing rows to ``unscored``.
     """
-    reads, outputs = drop_blank_key_rows(datasets.meter_reads(spark, source)), Outputs(spark, output)
+    reads, outputs = drop_blank_key_rows(datasets.meter_reads(spark, source, output)), Outputs(spark, output)
     index = index_usable(outputs, *split_usable(reads, datasets.ROW_ID, cells.numbers(text_columns(reads))))
     top, unscored = kdistance.distinct_kdistance_outliers(index, k, n)
     outputs.write_table("unscored", unscored.selectExpr("id AS row_id", "n_rows", "features"))
@@ -81,14 +82,29 @@ def explain_outliers(spark: SparkSession, source: str, *, k: int = 5, n: int = 1
     return explained.selectExpr("id AS row_id", column_name, "outlier_rank", "own_value", "neighbor_mean", "share")
 
 
-def kdistance_scores(spark: SparkSession, source: str, *, ks: Sequence[int] = (5, 24, 200)) -> DataFrame:
-    """Score every well by its distance to the k-th nearest other, for each of ``ks``."""
-    return kdistance.kdistance_scores(datasets.well_points(spark, source), ks).withColumnRenamed("id", "well_id")
-
-
-def kdistance_curve(spark: SparkSession, source: str, *, min_samples: int = 3) -> DataFrame:
-    """Give the sorted curve of the radii at which wells become core, from which to pick a density radius."""
-    curve = kdistance.kdistance_curve(datasets.well_points(spark, source), min_samples - 1)
+def kdistance_scores(
+    spark: SparkSession,
+    source: str,
+    *,
+    ks: Sequence[int] = (5, 24, 200),
+    id_column: str = "well_id",
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """Score every well, or row of any numeric table, by its distance to the k-th nearest other for each of ``ks``."""
+    points = datasets.numeric_points(spark, source, id_column, measures)
+    return kdistance.kdistance_scores(points, ks).withColumnRenamed("id", id_column)
+
+
+def kdistance_curve(
+    spark: SparkSession,
+    source: str,
+    *,
+    min_samples: int = 3,
+    id_column: str = "well_id",
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """Give the sorted curve of the radii at which wells or other rows become core, to pick a density radius from."""
+    curve = kdistance.kdistance_curve(datasets.numeric_points(spark, source, id_column, measures), min_samples - 1)
     return curve.toDF("percent", "radius", "n_core")
 
 

@@ -41,7 +41,7 @@ def missing_rate_by_district_month(spark: SparkSession, source: str) -> DataFram
 
 def export_null_rows(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Publish the crash reports that have blank cells as the tab-separated files ``null_rows``, and read them back."""
-    crashes = datasets.data_rows(spark, source, "crashes")
+    crashes = datasets.data_rows(spark, source, "crashes", output)
     columns = text_columns(crashes)
     counted = gaps.with_blank_count(gaps.rows_with_gaps(crashes), columns)
     incomplete = counted.select(ROW_ID, "n_blank", *map(sql.quote, columns))
@@ -63,7 +63,7 @@ def drop_blank_and_zero_rows(spark: SparkSession, source: str, *, output: str |
 
     Rows with a cell that is not a finite number go to ``set_aside``. The ``report`` counts what each rule removed.
     """
-    reads, outputs = datasets.meter_reads(spark, source), Outputs(spark, output)
+    reads, outputs = datasets.meter_reads(spark, source, output), Outputs(spark, output)
     columns = text_columns(reads)
     outcome = f"""CASE WHEN {cells.or_empty(sql.quote(columns[0]))} = '' THEN 'blank_first_cell'
                        WHEN NOT {cells.all_finite("features")} THEN 'not_numeric'

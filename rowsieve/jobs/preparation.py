@@ -17,5 +17,5 @@ def index_usable(outputs: Outputs, points: Stored, unusable: DataFrame) -> Point
 
 def cleaned_points(spark: SparkSession, source: str, table: str, output: str | None) -> PointIndex:
     """Read an export, remove its header rows, clean it, and set aside the rows with an infinite feature."""
-    rows = datasets.rows_to_parse(spark, source, table)
+    rows = datasets.rows_to_parse(spark, source, table, output)
     return index_usable(Outputs(spark, output), *Cleaning.fit(rows).split_usable(rows, datasets.ROW_ID))

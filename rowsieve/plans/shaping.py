@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rowsieve.functions import sql
+
 # Below this many input bytes per core, a scan tends to have fewer splits than there are cores.
 SMALL_SCAN_BYTES_PER_CORE = 16 << 20
 
@@ -30,7 +32,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     """Deal a small scan out over all cores by a unique key. A large scan has enough splits and is not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     n_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores, key) if n_bytes < cores * SMALL_SCAN_BYTES_PER_CORE else df
+    return df.repartition(cores, sql.quote(key)) if n_bytes < cores * SMALL_SCAN_BYTES_PER_CORE else df
 
 
 def evaluate_once(df: DataFrame, name: str, expression: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """The data sets of the open-data portal: their columns, and how the jobs load them.
 
 ``source`` is a folder that holds each table as Parquet or delimited text under its name. A job that reads a single
-table also takes the path of any table of that shape.
+table also takes the path of any table of that shape. Lines of text that do not fit it are set aside in ``output``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowsieve.functions import cells
+from rowsieve.functions import cells, sql
 from rowsieve.operators.centers import Centers
 from rowsieve.operators.column_types import with_inferred_types
 from rowsieve.operators.files import DelimitedFiles
@@ -14,7 +17,7 @@ from rowsieve.operators.points import to_points
 from rowsieve.operators.rows import as_text, drop_header_rows, text_columns
 from rowsieve.plans.shaping import evaluate_once, spread
 from rowsieve.sources.delimited import read_lines
-from rowsieve.sources.tables import find_table, read_declared, read_raw
+from rowsieve.sources.tables import find_table, read_declared, read_raw, require_columns
 
 ROW_ID = "row_id"
 
@@ -67,14 +70,14 @@ def export_catalog(spark: SparkSession, source: str) -> DataFrame:
     return read_declared(spark, source, "export_files", EXPORT_FILES)
 
 
-def data_rows(spark: SparkSession, source: str, name: str) -> DataFrame:
+def data_rows(spark: SparkSession, source: str, name: str, output: str | None = None) -> DataFrame:
     """A raw export, ``row_id`` and string cells, without the rows that repeat its header."""
-    return drop_header_rows(as_text(read_raw(spark, source, name, ROW_ID), ROW_ID))
+    return drop_header_rows(as_text(read_raw(spark, source, name, ROW_ID, output), ROW_ID))
 
 
-def rows_to_parse(spark: SparkSession, source: str, name: str) -> DataFrame:
+def rows_to_parse(spark: SparkSession, source: str, name: str, output: str | None = None) -> DataFrame:
     """The ``data_rows`` of an export, spread over all cores for work that parses every cell."""
-    return spread(data_rows(spark, source, name), ROW_ID)
+    return spread(data_rows(spark, source, name, output), ROW_ID)
 
 
 def valuation_figures(valuations: DataFrame) -> list[str]:
@@ -88,9 +91,9 @@ def valuation_points(valuations: DataFrame, *extra: str, gap: float = 0.0) -> Da
     return valuations.selectExpr(f"{ROW_ID} AS id", f"{figures} AS features", *extra)
 
 
-def meter_reads(spark: SparkSession, source: str) -> DataFrame:
+def meter_reads(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The numeric export that has no header."""
-    return spread(as_text(read_raw(spark, source, "meter_reads", ROW_ID, header=False), ROW_ID), ROW_ID)
+    return spread(as_text(read_raw(spark, source, "meter_reads", ROW_ID, output, header=False), ROW_ID), ROW_ID)
 
 
 def meter_points(spark: SparkSession, source: str) -> DataFrame:
@@ -100,14 +103,33 @@ def meter_points(spark: SparkSession, source: str) -> DataFrame:
     return parsed.where(cells.all_finite("features")).selectExpr(f"{ROW_ID} AS id", "features")
 
 
-def exam_results(spark: SparkSession, source: str) -> DataFrame:
+def exam_results(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The exam results with inferred types, and NA tokens as null."""
-    return with_inferred_types(spread(read_raw(spark, source, "exam_results", ROW_ID), ROW_ID))
+    return with_inferred_types(spread(read_raw(spark, source, "exam_results", ROW_ID, output), ROW_ID))
 
 
 def wells(spark: SparkSession, source: str) -> DataFrame:
     """The register of wells."""
-    return read_declared(spark, source, "wells", WELLS)
+    return read_declared(spark, source, "wells", WELLS, id_column="well_id")
+
+
+def numeric_table(
+    spark: SparkSession, source: str, id_column: str, measures: Sequence[str], output: str | None = None
+) -> tuple[DataFrame, list[str]]:
+    """Any table, by default the wells, with its ``measures`` as numbers, and their names. None means all but the id."""
+    raw = read_raw(spark, source, "wells", id_column, output)
+    measures = list(measures) or [name for name in raw.columns if name != id_column]
+    require_columns(raw, measures, source)
+    parsed = {name: F.expr(cells.number(sql.quote(name))) for name in text_columns(raw) if name in measures}
+    return raw.withColumns(parsed), measures
+
+
+def numeric_points(
+    spark: SparkSession, source: str, id_column: str, measures: Sequence[str], output: str | None = None
+) -> DataFrame:
+    """The rows of a ``numeric_table`` whose measures are all finite, as points spread over all cores."""
+    table, measures = numeric_table(spark, source, id_column, measures, output)
+    return to_points(spread(table, id_column), id_column, measures)
 
 
 def well_points(spark: SparkSession, source: str, *extra: str) -> DataFrame:
@@ -125,6 +147,11 @@ def filed_points(spark: SparkSession, source: str) -> DataFrame:
     return to_points(filings(spark, source), "well_id", MEASURES)
 
 
+def center_points(spark: SparkSession, source: str) -> DataFrame:
+    """The centres that analysts have set by hand, as points."""
+    return to_points(read_declared(spark, source, "well_centers", WELL_CENTERS), "center_id", MEASURES)
+
+
 def well_centers(spark: SparkSession, source: str) -> Centers:
-    """The centres that analysts have set by hand."""
-    return Centers.collect(to_points(read_declared(spark, source, "well_centers", WELL_CENTERS), "center_id", MEASURES))
+    """The ``center_points`` as a model."""
+    return Centers.collect(center_points(spark, source))

@@ -1,19 +1,19 @@
 """Delimited text files: tab- or comma-separated, with cells quoted by doubling their quotes."""
 
-import re
-from collections.abc import Sequence
-from urllib.parse import unquote
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowsieve.errors import InputError
 from rowsieve.functions import sql
-from rowsieve.functions.lines import TAB, is_readable, plain_split
+from rowsieve.functions.lines import TAB, plain_split
 from rowsieve.operators.column_types import with_inferred_types
-from rowsieve.operators.rows import drop_header_rows
-from rowsieve.plans.joins import attach
+from rowsieve.plans.shaping import aggregate
 from rowsieve.plans.storage import materialize
+from rowsieve.sources.outputs import Outputs
+from rowsieve.sources.records import Records, number_splits, with_origin, with_positions
+
+logger = logging.getLogger("rowsieve")
 
 _QUOTING = {
     "quote": '"',
@@ -25,36 +25,51 @@ _QUOTING = {
 
 
 def read_positional(
-    spark: SparkSession, path: str, sep: str = TAB, *, id_column: str | None = None, multiline: bool | None = None
+    spark: SparkSession,
+    path: str,
+    sep: str = TAB,
+    *,
+    id_column: str | None = None,
+    multiline: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Read text without a header into string columns ``_1``, ``_2``, ... Empty cells are null.
 
-    A record with the wrong number of cells fails the read; ``read_lines`` can take files that have such records.
-    ``id_column`` adds each record's position, from 0. Files whose quoted cells hold line breaks cannot be split
-    between tasks, so unless ``multiline`` says which kind they are, one scan finds out.
+    ``id_column`` adds each row's position, from 0. No line is lost silently: one that is badly quoted, or has another
+    number of cells than the first, goes to the table ``rejected_lines`` in ``output`` with a warning.
+
+    With ``multiline``, quoted cells may hold line breaks. A misplaced quote is then an error, as it could swallow the
+    records after it.
     """
-    records = _read_records(spark, path, sep, multiline)[0]
-    return with_file_order(records, id_column) if id_column else records
+    return _read_records(spark, path, sep, multiline, output).table(header=False, position=id_column)
 
 
 def read_delimited(
-    spark: SparkSession, path: str, sep: str = TAB, *, id_column: str | None = None, multiline: bool | None = None
+    spark: SparkSession,
+    path: str,
+    sep: str = TAB,
+    *,
+    id_column: str | None = None,
+    multiline: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
-    """Read text whose first record names the columns, without any record that repeats it. All cells are strings.
+    """Like ``read_positional``, for text whose first record names the columns. Records that repeat it are left out.
 
-    Unless the header has a column ``id_column``, it is added as each data record's position, from 0.
+    If the header has a column ``id_column``, it must hold distinct whole numbers. Otherwise positions are added.
     """
-    records, header = _read_records(spark, path, sep, multiline)
-    data = drop_header_rows(records, records.columns, header)
-    names = sql.unique_names(name or position for name, position in zip(header, records.columns))
-    if id_column is None or id_column in names:
-        return data.toDF(*names)
-    return with_file_order(data, id_column).toDF(id_column, *sql.unique_names(names, taken=[id_column]))
+    records = _read_records(spark, path, sep, multiline, output)
+    names = sql.unique_names(name or f"_{place}" for place, name in enumerate(records.first, start=1))
+    if id_column is not None and id_column not in names:
+        return records.table(header=True, position=id_column).toDF(id_column, *sql.unique_names(names, [id_column]))
+    table = records.table(header=True, position=None).toDF(*names)
+    if id_column is not None:
+        _require_ids(table, id_column, path)
+    return table
 
 
-def read_typed(spark: SparkSession, path: str, sep: str = TAB, *, id_column: str | None = None) -> DataFrame:
+def read_typed(spark: SparkSession, path: str, sep: str = TAB, **reading: str | bool | None) -> DataFrame:
     """Like ``read_delimited``, with NA tokens as null and each column as long, double or string by all its cells."""
-    return with_inferred_types(read_delimited(spark, path, sep, id_column=id_column))
+    return with_inferred_types(read_delimited(spark, path, sep, **reading))
 
 
 def read_split_lines(spark: SparkSession, path: str, sep: str = TAB) -> DataFrame:
@@ -67,19 +82,12 @@ def read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
     Files are numbered in the order of their paths. A name with the suffix ``.csv`` has the format ``csv``.
     """
-    lines = _with_origin(spark.read.option("recursiveFileLookup", True).text(path))
-    splits = materialize(_number_splits(lines))
+    lines = materialize(with_origin(spark.read.option("recursiveFileLookup", True).text(path)))
+    splits = materialize(number_splits(lines))
     is_csv = r"_path RLIKE r'(?i)\.csv(\.\w+)?$'"
     files = splits.selectExpr("_file AS file_id", "_path AS path", f"IF({is_csv}, 'csv', 'tsv') AS file_format")
-    numbered = attach(lines, splits, ["_path", "_offset"], unique="_serial")
-    return numbered.selectExpr("_serial + _shift AS line_id", "_file AS file_id", "value AS line"), files.distinct()
-
-
-def with_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Put each row's position, from 0, by file path and place in the file, before the columns of a file scan."""
-    rows = _with_origin(scan)
-    numbered = attach(rows, _number_splits(rows), ["_path", "_offset"], unique="_serial")
-    return numbered.selectExpr(f"_serial + _shift AS {sql.quote(name)}", *map(sql.quote, scan.columns))
+    numbered = with_positions(lines, splits).selectExpr("_position AS line_id", "_file AS file_id", "value AS line")
+    return numbered, files.distinct()
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = TAB, *, header: bool = True) -> None:
@@ -103,36 +111,19 @@ def emit(df: DataFrame, path: str | None = None, n: int = 20) -> None:
     write_delimited(df.selectExpr(*flat).toDF(*df.columns), path)
 
 
-def _read_records(spark: SparkSession, path: str, sep: str, multiline: bool | None) -> tuple[DataFrame, Sequence[str]]:
-    """All records with positional names, and the cells of the first one."""
-    lines = spark.read.text(path)
-    if multiline is None:
-        multiline = not lines.where(f"value != '' AND NOT {is_readable('value', sep)}").isEmpty()
-    options = {**_QUOTING, "sep": sep, "multiLine": multiline, "mode": "FAILFAST"}
-    # Spark scans the largest file first, so the files are tried one by one, in the order of their paths.
-    files = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in sorted(lines.inputFiles()))
-    first = next(filter(None, (spark.read.options(**options).csv(file).head() for file in files)), None)
-    if first is None:
-        raise InputError(f"{path} has no records")
-    schema = ", ".join(f"_{position} string" for position in range(1, len(first) + 1))
-    return spark.read.options(**options).schema(schema).csv(path), [cell or "" for cell in first]
+def _read_records(spark: SparkSession, path: str, sep: str, multiline: bool, output: str | None) -> Records:
+    records = Records.read(spark, path, sep, multiline)
+    if records.has_rejects:
+        outputs = Outputs(spark, output)
+        n_lines = outputs.write_table("rejected_lines", records.rejects()).count()
+        logger.warning("%d lines of %s do not fit; see %s/rejected_lines", n_lines, path, outputs.root)
+    return records
 
 
-def _with_origin(scan: DataFrame) -> DataFrame:
-    """Pin down where each row came from. Rows of one split are read in order and get consecutive serials."""
-    origin = ("_metadata.file_path AS _path", "_metadata.file_block_start AS _offset")
-    return materialize(scan.selectExpr("*", *origin, "monotonically_increasing_id() AS _serial"))
-
-
-def _number_splits(rows: DataFrame) -> DataFrame:
-    """For each file split, its file's number and what turns its serials into positions.
-
-    The window sees one row per split, as many as the scan had tasks to plan.
-    """
-    splits = rows.groupBy("_path", "_offset").agg(F.expr("count(*) AS size"), F.expr("min(_serial) AS first"))
-    return splits.selectExpr(
-        "_path",
-        "_offset",
-        "dense_rank() OVER (ORDER BY _path) - 1L AS _file",
-        "sum(size) OVER (ORDER BY _path, _offset) - size - first AS _shift",
-    )
+def _require_ids(table: DataFrame, id_column: str, path: str) -> None:
+    """Exports that were glued together repeat their ids, which would silently mix up the scores of different rows."""
+    cell = sql.quote(id_column)
+    uses = aggregate(table, [f"try_cast({cell} AS BIGINT) AS number"], cell=f"min({cell})", n_rows="count(*)")
+    if bad := uses.where("n_rows > 1 OR number IS NULL").head():
+        problem = "is not a whole number" if bad.number is None else f"is on {bad.n_rows} rows"
+        raise InputError(f"{id_column} must identify the rows of {path}, but {bad.cell or ''!r} {problem}")

@@ -21,6 +21,8 @@ class Outputs:
     def __init__(self, spark: SparkSession, root: str | None):
         self.spark = spark
         self.root = root.rstrip("/") if root else fresh_folder(spark, "output")
+        # Nobody would look for a folder that they did not name, so its tables are announced at the default log level.
+        self._log_level = logging.INFO if root else logging.WARNING
 
     def folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{name}")
@@ -35,7 +37,7 @@ class Outputs:
         """Publish ``df`` as Parquet in place of any earlier table of that name, and return it as read back."""
         with self.folder(name).publish() as path:
             df.write.parquet(path)
-        logger.info("wrote %s to %s", name, path)
+        logger.log(self._log_level, "wrote %s to %s", name, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def read_table(self, name: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Finding and opening a job's input, whether it is stored as Parquet or as delimited text."""
+"""Finding and opening a job's input, whether it is stored as Parquet or as delimited text.
+
+Two session settings say how text is read: ``SEPARATOR_SETTING``, where the file names do not tell, and
+``MULTILINE_SETTING``, for quoted cells with line breaks. Lines that do not fit go to ``output``.
+"""
 
 import re
 
@@ -11,6 +15,9 @@ from rowsieve.functions.lines import COMMA, TAB
 from rowsieve.sources.delimited import read_delimited, read_positional
 from rowsieve.sources.filesystem import Location
 
+SEPARATOR_SETTING = "spark.rowsieve.text.sep"
+MULTILINE_SETTING = "spark.rowsieve.text.multiline"
+
 _TABLE_SUFFIX = re.compile(r"\.(parquet|tsv|csv|txt)(\.(gz|bz2|zst))?/?$", re.IGNORECASE)
 
 
@@ -21,37 +28,44 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
 
 
 def locate(spark: SparkSession, source: str, name: str) -> str:
-    """The table ``name`` in the folder ``source``, or ``source`` itself if that is the path of a table."""
+    """The table ``name`` in the folder ``source``, or ``source`` itself if it is a file or holds numbered parts."""
     if _TABLE_SUFFIX.search(source):
         return source
-    path = find_table(spark, source, name)
-    if path is None and not Location(spark, source).is_file():
-        raise InputError(f"{source} is neither a table nor a folder with {name}.parquet, {name}.tsv or {name}.csv")
-    return path or source
+    if path := find_table(spark, source, name):
+        return path
+    parts = _parts(spark, source)
+    if Location(spark, source).is_file() or (parts and all(re.search(r"\d", part) for part in parts)):
+        return source
+    raise InputError(f"{source} is neither a table nor a folder with {name}.parquet, {name}.tsv or {name}.csv")
 
 
-def is_parquet(path: str) -> bool:
-    return path.rstrip("/").lower().endswith(".parquet")
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    return _format(spark, path) == "parquet"
 
 
-def read_raw(spark: SparkSession, source: str, name: str, id_column: str, *, header: bool = True) -> DataFrame:
+def read_raw(
+    spark: SparkSession, source: str, name: str, id_column: str, output: str | None = None, *, header: bool = True
+) -> DataFrame:
     """A table with whatever columns it has, and ``id_column`` as a bigint. Text gets row positions if it has no ids."""
     path = locate(spark, source, name)
-    if is_parquet(path):
+    if is_parquet(spark, path):
         table = spark.read.parquet(path)
         require_columns(table, [id_column], path)
         return table
-    table = (read_delimited if header else read_positional)(spark, path, _separator(spark, path), id_column=id_column)
+    read = read_delimited if header else read_positional
+    table = read(spark, path, id_column=id_column, output=output, **_text_options(spark, path))
     others = (sql.quote(column) for column in table.columns if column != id_column)
     return table.selectExpr(f"bigint({sql.quote(id_column)}) AS {sql.quote(id_column)}", *others)
 
 
-def read_declared(spark: SparkSession, source: str, name: str, schema: str) -> DataFrame:
-    """A table under a declared schema. In text, a cell that does not fit its type is null."""
+def read_declared(
+    spark: SparkSession, source: str, name: str, schema: str, output: str | None = None, *, id_column: str | None = None
+) -> DataFrame:
+    """A table under a declared schema. In text, a cell that does not fit its type is null, and ids must be distinct."""
     path = locate(spark, source, name)
-    if is_parquet(path):
+    if is_parquet(spark, path):
         return spark.read.schema(schema).parquet(path)
-    table = read_delimited(spark, path, _separator(spark, path))
+    table = read_delimited(spark, path, id_column=id_column, output=output, **_text_options(spark, path))
     declared = T.StructType.fromDDL(schema)
     require_columns(table, declared.names, path)
     return table.selectExpr(*(f"{_parsed(field)} AS {sql.quote(field.name)}" for field in declared))
@@ -60,7 +74,7 @@ def read_declared(spark: SparkSession, source: str, name: str, schema: str) -> D
 def read_stream(spark: SparkSession, source: str, name: str, schema: str, files_per_batch: int | None) -> DataFrame:
     """A Parquet table as a stream of its files, including those that are added later."""
     path = locate(spark, source, name)
-    if not is_parquet(path):
+    if not is_parquet(spark, path):
         raise InputError(f"only Parquet can be read as a stream, not {path}")
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not the plain path of a file.
@@ -76,10 +90,25 @@ def require_columns(table: DataFrame, names: list[str], path: str) -> None:
         raise InputError(f"{path} lacks the columns {', '.join(absent)}")
 
 
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder that Spark does not hide."""
+    return Location(spark, folder).names("[!_.]*")
+
+
+def _format(spark: SparkSession, path: str) -> str | None:
+    """The table suffix of a path, or else of the first part in it."""
+    suffix = _TABLE_SUFFIX.search(path) or _TABLE_SUFFIX.search(min(_parts(spark, path), default=""))
+    return suffix and suffix.group(1).lower()
+
+
+def _text_options(spark: SparkSession, path: str) -> dict:
+    multiline = spark.conf.get(MULTILINE_SETTING, "false").lower() == "true"
+    return {"sep": spark.conf.get(SEPARATOR_SETTING, None) or _separator(spark, path), "multiline": multiline}
+
+
 def _separator(spark: SparkSession, path: str) -> str:
     """A comma for ``.csv``, unless the first line shows that the file is tab-separated despite its name."""
-    suffix = _TABLE_SUFFIX.search(path)
-    if suffix is None or suffix.group(1).lower() != "csv":
+    if _format(spark, path) != "csv":
         return TAB
     first = spark.read.text(path).head()
     return TAB if first and TAB in first.value and COMMA not in first.value else COMMA

@@ -9,10 +9,18 @@ from rowsieve.errors import ConfigurationError, InputError, TooFewRowsError
 from rowsieve.jobs import dbscan, detectors, features, ingestion, kdistance, lof, updates
 from rowsieve.sources.delimited import read_delimited
 from rowsieve.sources.outputs import Outputs
+from rowsieve.sources.tables import MULTILINE_SETTING, SEPARATOR_SETTING
 from rowsieve.streaming import outliers
 from tests.support.harness import assert_same_rows, rows_of
 
 
+@pytest.fixture(autouse=True)
+def default_text_settings_afterwards(spark):
+    yield
+    spark.conf.unset(MULTILINE_SETTING)
+    spark.conf.unset(SEPARATOR_SETTING)
+
+
 def write_text(path, rows, header=None):
     with path.open("w", newline="", encoding="utf-8") as file:
         writer = csv.writer(file, delimiter="," if path.suffix == ".csv" else "\t", lineterminator="\n")
@@ -33,9 +41,17 @@ def write_text(path, rows, header=None):
 def test_text_gives_the_same_result_as_parquet(made_up, tmp_path, job, table, suffix):
     header, rows = made_up.table(table).column_names, [list(row.values()) for row in made_up.rows(table)]
     path = write_text(tmp_path / f"export.{suffix}", rows[:50] + [header] + rows[50:], header)
+    made_up.spark.conf.set(MULTILINE_SETTING, table == "crashes")
     assert_same_rows(job(made_up.spark, path), made_up.run(job))
 
 
+def test_a_job_sets_aside_the_lines_that_do_not_fit(spark, tmp_path):
+    (tmp_path / "t.tsv").write_text("".join(['x\ty\n1\t"open\n', *(f"{n * n}\t0\n" for n in range(30)), "short\n"]))
+    top = kdistance.kdistance_outliers(spark, str(tmp_path / "t.tsv"), n=1, output=str(tmp_path / "out"))
+    assert top.first().row_id == 29
+    assert Outputs(spark, str(tmp_path / "out")).read_table("rejected_lines").count() == 2
+
+
 def test_text_without_header_or_ids_is_numbered_by_position(made_up, tmp_path):
     reads = [list(row.values()) for row in made_up.rows("meter_reads")]
     path = write_text(tmp_path / "reads.txt", [cells for _, *cells in reads])
@@ -116,6 +132,16 @@ def test_command_line_passes_options_and_saves_the_result(made_up, tmp_path):
     assert read_delimited(made_up.spark, saved).columns == ["well_id", "kdist_1", "kdist_3"]
 
 
+def test_a_saved_folder_of_parts_is_the_input_of_another_job(spark, tmp_path):
+    (tmp_path / "t.txt").write_text("key;x\n" + "".join(f"{10 + n};{x}\n" for n, x in enumerate([0, 1, 2, 3, 50])))
+    scores, labels, any_table = str(tmp_path / "scores"), str(tmp_path / "labels"), ["--id-column", "key", "--measures"]
+    text = [str(tmp_path / "t.txt"), "--sep", ";"]
+    assert cli.main(["kdistance_scores", *text, *any_table, "--ks", "1", "--save", scores]) == 0
+    assert cli.main(["dbscan_labels", scores, *any_table, "--eps", "1", "--save", labels]) == 0
+    expected = [(str(key), "core", "10", "4") for key in range(10, 14)] + [("14", "noise", "-1", "1")]
+    assert_same_rows(read_delimited(spark, labels), expected)
+
+
 def test_command_line_reports_bad_input_without_a_traceback(spark, tmp_path, capsys):
     assert cli.main(["lof_outliers", str(tmp_path)]) == 1
     assert "valuations.parquet" in capsys.readouterr().err

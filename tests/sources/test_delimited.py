@@ -1,14 +1,15 @@
 """Text sources and sinks. The corrupted text is made up for the tests."""
 
+import csv
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from rowsieve.errors import InputError
 from rowsieve.plans.shaping import small_table
 from rowsieve.sources import delimited, tables
+from rowsieve.sources.outputs import Outputs
 from tests.support.harness import assert_same_rows, rows_of
 
 
@@ -35,14 +36,53 @@ def test_header_names_the_columns_and_never_counts_as_data(spark, write):
     assert_same_rows(table, [(0, "x\ty", '""', " 1 "), (1, "#", None, 'q"r\\')])
 
 
-def test_line_breaks_in_quoted_cells_are_detected(spark, write):
-    table = delimited.read_delimited(spark, write("t.csv", 'a,b\r\n"two\nlines",1\r\n3,4\r\n'), ",")
+def test_quoted_cells_may_hold_line_breaks_on_request(spark, write):
+    table = delimited.read_delimited(spark, write("t.csv", 'a,b\r\n"two\nlines",1\r\n3,4\r\n'), ",", multiline=True)
     assert_same_rows(table, [("two\nlines", "1"), ("3", "4")])
 
 
-def test_a_ragged_record_fails_rather_than_losing_cells(spark, write):
-    with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED"):
-        delimited.read_delimited(spark, write("t.tsv", "a\tb\n1\t2\t3\n")).collect()
+def test_records_of_several_lines_are_joined_across_splits(spark, tmp_path, tiny_splits):
+    rng, path = random.Random(0), tmp_path / "t.csv"
+    pieces = ['"', ",", "\n", "\r\n", "é"]
+    rows = [[str(n), "".join(rng.choices(pieces, k=rng.choice([1, 9, 200])))] for n in range(40)]
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows(rows)
+    table = delimited.read_positional(spark, str(path), ",", id_column="id", multiline=True)
+    assert_same_rows(table, [(place, *row) for place, row in enumerate(rows)])
+
+
+@pytest.mark.parametrize("text", ['a\n"open\nb\n', 'a\n"open\nb\n"again\n', 'a\n5" pipe\nb\n7" pipe\n'])
+def test_a_misplaced_quote_among_records_of_several_lines_fails_clearly(spark, write, text):
+    with pytest.raises(InputError, match="quote in .*t.tsv"):
+        delimited.read_delimited(spark, write("t.tsv", text), multiline=True)
+
+
+def test_broken_and_ragged_lines_are_set_aside_and_spoil_no_others(spark, write, tmp_path, tiny_splits):
+    lines = {n: f"{n}\tx" for n in range(1000)} | {10: '10\t"open', 500: "500", 700: "700\tx\ty"}
+    path, output = write("t.tsv", "\n".join(["a\tb", *lines.values()])), str(tmp_path / "out")
+    table = delimited.read_delimited(spark, path, output=output)
+    assert_same_rows(table, [(str(n), "x") for n in lines if n not in (10, 500, 700)])
+    assert table.selectExpr("spark_partition_id()").distinct().count() > 10
+    rejected = Outputs(spark, output).read_table("rejected_lines").drop("path")
+    expected = [("broken", '10\t"open', None), ("short", None, ["500"]), ("long", None, ["700", "x", "y"])]
+    assert_same_rows(rejected, expected)
+
+
+@pytest.mark.parametrize("ids, problem", [("1 2 01", "is on 2 rows"), ("1 x", "'x' is not a whole number")])
+def test_a_file_s_own_ids_must_identify_its_rows(spark, write, ids, problem):
+    with pytest.raises(InputError, match=problem):
+        delimited.read_delimited(spark, write("t.tsv", "\n".join(["id", *ids.split()])), id_column="id")
+
+
+@pytest.mark.parametrize("sep", "|^\\")
+def test_any_character_may_separate_cells(spark, write, sep):
+    table = delimited.read_positional(spark, write("t.txt", f'a{sep}b\n"c{sep}"{sep}\n'), sep)
+    assert_same_rows(table, [("a", "b"), (f"c{sep}", None)])
+
+
+def test_a_folder_of_parquet_parts_is_one_table(spark, tmp_path):
+    spark.range(9).write.parquet(str(tmp_path / "parts"))
+    assert tables.read_raw(spark, str(tmp_path / "parts"), "wells", "id").count() == 9
 
 
 def test_positions_follow_file_order_across_files_and_splits(spark, write, tmp_path, tiny_splits):

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowsieve.errors import TooLargeError
 from rowsieve.functions import cells
 from rowsieve.operators import encoding
 from rowsieve.operators.cleaning import Cleaning, FileCleaning
@@ -12,7 +11,7 @@ from rowsieve.operators.encoding import Encoder
 from rowsieve.operators.files import COLUMN_KEYS
 from rowsieve.operators.points import distance_shares
 from rowsieve.plans.joins import attach
-from rowsieve.plans.shaping import aggregate, evaluate_once
+from rowsieve.plans.shaping import aggregate
 from rowsieve.plans.storage import store
 from rowsieve.sources import datasets
 from rowsieve.sources.datasets import ROW_ID
@@ -20,21 +19,22 @@ from rowsieve.sources.outputs import Outputs
 from rowsieve.sources.tables import read_declared
 
 
-def clean_and_encode(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def clean_and_encode(
+    spark: SparkSession, source: str, *, compact: bool = False, output: str | None = None
+) -> DataFrame:
     """Turn the raw crash reports into numbers: drop sparse and free-text columns, encode categories, fill gaps with 0.
 
-    Returns the rows in compact form, and writes them as the table ``encoded``, with one column per feature, and its
-    ``layout``. If there are too many levels for a column each, ``encoded`` holds the compact form instead.
+    Returns the rows in compact form. Writes the table ``encoded``, with one column per feature however many there
+    are, and its ``layout``. With ``compact``, it writes the compact rows instead, as ``encoded_compactly``.
     """
-    crashes, outputs = datasets.rows_to_parse(spark, source, "crashes"), Outputs(spark, output)
+    crashes, outputs = datasets.rows_to_parse(spark, source, "crashes", output), Outputs(spark, output)
     cleaning = Cleaning.fit(crashes)
-    compact = cleaning.encode_compactly(crashes, ROW_ID)
-    try:
-        encoder = cleaning.encoder(crashes, max_levels=encoding.MAX_NAMED_FEATURES)
-    except TooLargeError:
-        return outputs.write_table("encoded", compact)
+    rows = cleaning.encode_compactly(crashes, ROW_ID)
+    if compact:
+        return outputs.write_table("encoded_compactly", rows)
+    encoder = cleaning.encoder(crashes)
     _deliver(outputs, encoder, encoder.encode(crashes, [ROW_ID]), [ROW_ID])
-    return compact
+    return rows
 
 
 def one_hot_columns(
@@ -48,12 +48,12 @@ def one_hot_columns(
 
     Writes the table ``encoded``, in which indicator columns replace their sources, and its ``layout``.
     """
-    donations = datasets.data_rows(spark, source, "donations")
+    donations = datasets.data_rows(spark, source, "donations", output)
     encoder = encoding.fit_one_hot(donations, columns)
     others = [name for name in donations.columns if name not in columns]
     _deliver(Outputs(spark, output), encoder, encoder.encode(donations, others), others)
     indicators = f"CAST({encoder.features(donations)} AS ARRAY<INT>) AS indicators"
-    return donations.selectExpr(ROW_ID, indicators, f"{encoder.indicators_set()} AS indicators_set")
+    return encoder.with_indicators(donations).selectExpr(ROW_ID, indicators, "_names AS indicators_set")
 
 
 def encode_typed_strings(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -61,28 +61,31 @@ def encode_typed_strings(spark: SparkSession, source: str, *, output: str | None
 
     Writes the table ``encoded``, with one named column per feature, and its ``layout``.
     """
-    results = datasets.exam_results(spark, source)
+    results = datasets.exam_results(spark, source, output)
     encoder = encoding.fit_typed(results, ROW_ID)
-    vectors = evaluate_once(results, "features", encoder.features(results))
-    _deliver(Outputs(spark, output), encoder, encoder.unpack(vectors, "features", [ROW_ID]), [ROW_ID])
-    return vectors.selectExpr(ROW_ID, "features", f"{encoder.indicators_set()} AS indicators_set")
+    rows, features = encoder.with_indicators(results), encoder.features(results)
+    _deliver(Outputs(spark, output), encoder, encoder.unpack(rows, features, [ROW_ID]), [ROW_ID])
+    return rows.selectExpr(ROW_ID, f"{features} AS features", "_names AS indicators_set")
 
 
 def apply_saved_encoder(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Encode the crash feed in the layout fitted on the stored crashes, naming the cells that do not fit.
 
-    The layout is saved as ``encoder``. If ``output`` already has one, that is used and nothing is fitted.
+    The layout is saved as ``encoder`` and the table ``levels``. If ``output`` already has them, nothing is fitted.
     """
+    outputs = Outputs(spark, output)
 
     def fit() -> dict:
-        crashes = datasets.rows_to_parse(spark, source, "crashes")
-        return Cleaning.fit(crashes).encoder(crashes).to_dict()
+        crashes = datasets.rows_to_parse(spark, source, "crashes", output)
+        fitted = Cleaning.fit(crashes).encoder(crashes)
+        outputs.write_table("levels", fitted.levels)
+        return fitted.to_dict()
 
-    encoder = Encoder.from_dict(Outputs(spark, output).saved("encoder", fit))
-    feed = read_declared(spark, source, "crash_feed", datasets.CRASH_FEED).where("change_kind = 'put'")
+    encoder = Encoder.from_dict(outputs.saved("encoder", fit), outputs.read_table("levels"))
+    feed = read_declared(spark, source, "crash_feed", datasets.CRASH_FEED, output).where("change_kind = 'put'")
     puts = feed.select("msg_id", *(name for name in feed.columns if name in encoder.source_columns)).distinct()
     unfit = f"{encoder.unfit_columns(puts)} AS unfit_columns"
-    return puts.selectExpr("msg_id", f"{encoder.features(puts)} AS features", unfit)
+    return encoder.with_indicators(puts).selectExpr("msg_id", f"{encoder.features(puts)} AS features", unfit)
 
 
 def clean_every_file(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:

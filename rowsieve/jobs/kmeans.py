@@ -24,25 +24,36 @@ EXAM_FIGURES = ("tested", "mean_score", "level1_count", "level2_count", "level3_
 
 
 def kmeans_outliers(
-    spark: SparkSession, source: str, *, k: int = 4, n: int = 20, seed: int = 0, view: str = "sd"
+    spark: SparkSession,
+    source: str,
+    *,
+    k: int = 4,
+    n: int = 20,
+    seed: int = 0,
+    view: str = "sd",
+    statement: str | None = None,
 ) -> DataFrame:
     """From a raw table, by default the exam results, to the ``n`` rows farthest from the nearest of ``k`` centres.
 
-    All scored rows are exposed as the temporary ``view``, with one named column per feature and ``dist``.
+    All scored rows are exposed as the temporary ``view``, with ``dist`` and one named column per feature. With an SQL
+    ``statement`` over that view, its answer is returned instead.
     """
     points, encoder = _encoded_points(spark, source)
     stored = store(points)
-    fitted = kmeans.fit_kmeans(stored, [k], seed=seed)[k].centers
-    scored = assign_clusters(stored.rows, fitted)
-    encoder.unpack(scored.withColumnRenamed("id", ROW_ID), "features", [ROW_ID, "dist"]).createOrReplaceTempView(view)
-    return top_outliers(scored, "dist", n).selectExpr(
-        "outlier_rank", "id AS row_id", "features", "dist", f"{vector_array(fitted.vectors)} AS centers"
-    )
+    model = kmeans.fit_kmeans(stored, [k], seed=seed, n_indicators=encoder.n_indicators)[k]
+    scored, vector = kmeans.score_points(stored.rows, model), encoder.vector("features", "indicators")
+    encoder.unpack(scored.withColumnRenamed("id", ROW_ID), vector, [ROW_ID, "dist"]).createOrReplaceTempView(view)
+    if statement:
+        return spark.sql(statement)
+    fitted = f"{vector_array(model.centers.vectors)} AS centers"
+    top = top_outliers(scored, "dist", n)
+    return top.selectExpr("outlier_rank", "id AS row_id", f"{vector} AS features", "dist", fitted)
 
 
 def kmeans_cost_sweep(spark: SparkSession, source: str, *, max_k: int = 10, seed: int = 0) -> DataFrame:
     """Fit k-means on the exam results for every k up to ``max_k`` and report each cost, so that a user can pick k."""
-    return kmeans.kmeans_sweep(_encoded_points(spark, source)[0], range(1, max_k + 1), seed=seed)
+    points, encoder = _encoded_points(spark, source)
+    return kmeans.kmeans_sweep(points, range(1, max_k + 1), seed=seed, n_indicators=encoder.n_indicators)
 
 
 def kmeans_center_report(
@@ -51,7 +62,7 @@ def kmeans_center_report(
     """Give the centres learned from the exam results for each of ``ks``. The ``report`` names their coordinates."""
     points, encoder = _encoded_points(spark, source)
     Outputs(spark, output).report(feature_names=encoder.feature_names)
-    return kmeans.cluster_centers(points, ks, seed=seed)
+    return kmeans.cluster_centers(points, ks, seed=seed, n_indicators=encoder.n_indicators)
 
 
 def kmeans_per_district(spark: SparkSession, source: str, *, k: int = 4, seed: int = 0) -> DataFrame:
@@ -59,7 +70,7 @@ def kmeans_per_district(spark: SparkSession, source: str, *, k: int = 4, seed: i
     results = spread(read_raw(spark, source, "exam_results", ROW_ID), ROW_ID)
     complete = evaluate_once(results, "features", cells.numbers(EXAM_FIGURES)).where(cells.all_finite("features"))
     points = materialize(complete.selectExpr("row_id AS id", "features", f"{cells.or_empty('district')} AS group_key"))
-    scored = grouped_kmeans.assign_per_group(points, grouped_kmeans.fit_per_group(points, [k], seed=seed))
+    scored = grouped_kmeans.cluster_per_group(points, k, seed=seed)
     return scored.selectExpr("id AS row_id", "group_key AS district", "centers", "cluster", "dist")
 
 
@@ -82,20 +93,20 @@ def kmeans_saved_model_scoring(
 
 def assign_nearest_center(spark: SparkSession, source: str) -> DataFrame:
     """Assign every well to the nearest of the analysts' centres."""
-    assigned = assign_clusters(_scanned_wells(spark, source), datasets.well_centers(spark, source))
+    assigned = centers.assign_to_table(_scanned_wells(spark, source), datasets.center_points(spark, source))
     return assigned.selectExpr("id AS well_id", "cluster AS center_id", "dist")
 
 
 def center_costs(spark: SparkSession, source: str) -> DataFrame:
     """Measure how well the analysts' centres fit the wells, centre by centre."""
-    costs = centers.cluster_costs(_scanned_wells(spark, source), datasets.well_centers(spark, source))
+    costs = centers.cluster_costs(_scanned_wells(spark, source), datasets.center_points(spark, source))
     return costs.selectExpr("cluster AS center_id", "n_points AS n_wells", "sum_dist", "sum_sq_dist", "max_dist")
 
 
 def query_scored_view(spark: SparkSession, source: str, *, statement: str = FARTHEST_WELLS) -> DataFrame:
     """Answer an SQL ``statement`` over the view ``sd``: the complete wells with ``dist`` to their nearest centre."""
     wells = datasets.wells(spark, source)
-    scored = assign_clusters(to_points(wells, "well_id", MEASURES, "*"), datasets.well_centers(spark, source))
+    scored = centers.assign_to_table(to_points(wells, "well_id", MEASURES, "*"), datasets.center_points(spark, source))
     return query_view(scored.select(*wells.columns, "dist"), statement)
 
 
@@ -111,7 +122,7 @@ def kmeans_from_given_centers(
     start = fitted = Centers(**outputs.read_json("centers")) if finished else datasets.well_centers(spark, source)
     for iteration, fitted in enumerate(centers.lloyd_iterations(points, start, max_iter - finished), finished + 1):
         outputs.write_json("centers", asdict(fitted), version=iteration)
-    return centers.cluster_costs(points, fitted).selectExpr(
+    return centers.cluster_costs(points, fitted.table(spark)).selectExpr(
         "cluster AS center_id", "center", "n_points AS n_wells", "sum_dist", "sum_sq_dist"
     )
 
@@ -130,5 +141,4 @@ def _scanned_wells(spark: SparkSession, source: str) -> DataFrame:
 def _encoded_points(spark: SparkSession, source: str) -> tuple[DataFrame, Encoder]:
     results = datasets.exam_results(spark, source)
     encoder = fit_typed(results, ROW_ID)
-    vectors = evaluate_once(results, "_features", encoder.features(results))
-    return drop_zero_rows(vectors.selectExpr("row_id AS id", "_features AS features")), encoder
+    return drop_zero_rows(encoder.points(results, ROW_ID)), encoder

@@ -1,18 +1,19 @@
-"""Working with a given set of centres: assignment, cost and Lloyd's iterations, all inside the JVM."""
+"""Working with a given set of centres: assignment, cost and Lloyd's iterations."""
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.errors import TooFewRowsError, TooLargeError
 from rowsieve.functions import sql
 from rowsieve.functions.distances import mean_vector, squared_distances, unrolled_squared_distance, vector_array
+from rowsieve.operators.neighbors import knn_lookup
 from rowsieve.plans.ordering import is_among_highest
 from rowsieve.plans.shaping import aggregate, evaluate_once, small_table
 
-# Centres travel inside the query plan. For more of them than this, use a neighbour lookup with k = 1.
+# Up to this many centres travel inside the query plan. A larger table of them is searched by the neighbour join.
 MAX_CENTERS = 10_000
 # With more coordinates than this in all centres together, unrolled code grows too large for the JVM to compile.
 MAX_UNROLLED_TERMS = 256
@@ -32,9 +33,13 @@ class Centers:
         if not rows:
             raise TooFewRowsError("at least one complete centre is needed")
         if len(rows) > MAX_CENTERS:
-            raise TooLargeError(f"more than {MAX_CENTERS} centres; use knn_lookup with k=1 instead")
+            raise TooLargeError(f"a model to fit further or to apply to a stream holds up to {MAX_CENTERS} centres")
         return cls([row.id for row in rows], [row.features for row in rows])
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """These centres as points."""
+        return small_table(spark, list(zip(self.ids, self.vectors)), "id bigint, features array<double>")
+
     def moved(self, vectors: dict[int, list[float]]) -> "Centers":
         """These centres, with new vectors for the given ids."""
         return replace(self, vectors=[vectors.get(id_, vector) for id_, vector in zip(self.ids, self.vectors)])
@@ -51,18 +56,26 @@ def assign_clusters(points: DataFrame, centers: Centers) -> DataFrame:
     )
 
 
-def cluster_costs(points: DataFrame, centers: Centers) -> DataFrame:
-    """For every ``cluster``, empty or not: ``center``, ``n_points``, ``sum_dist``, ``sum_sq_dist`` and ``max_dist``."""
-    assigned = assign_clusters(points, centers)
-    costs = aggregate(assigned, ["cluster"], n="count(*)", dist="sum(dist)", sq="sum(sq_dist)", most="max(dist)")
-    found = {cluster: cost for cluster, *cost in costs.collect()}
-    return small_table(
-        points.sparkSession,
-        [(id_, vector, *found.get(id_, (0, 0.0, 0.0, None))) for id_, vector in zip(centers.ids, centers.vectors)],
-        "cluster bigint, center array<double>, n_points bigint, sum_dist double, sum_sq_dist double, max_dist double",
+def assign_to_table(points: DataFrame, centers: DataFrame) -> DataFrame:
+    """Like ``assign_clusters``, for a table of any number of centres."""
+    if centers.limit(MAX_CENTERS + 1).count() <= MAX_CENTERS:
+        return assign_clusters(points, Centers.collect(centers))
+    return knn_lookup(points, centers, 1, carry=points.columns).selectExpr(
+        *map(sql.quote, points.columns),
+        "get(neighbor_ids, 0) AS cluster",
+        "get(sq_dists, 0) AS sq_dist",
+        "sqrt(get(sq_dists, 0)) AS dist",
     )
 
 
+def cluster_costs(points: DataFrame, centers: DataFrame) -> DataFrame:
+    """For every ``cluster``, empty or not: ``center``, ``n_points``, ``sum_dist``, ``sum_sq_dist`` and ``max_dist``."""
+    totals = {"n_points": "count(*)", "sum_dist": "sum(dist)", "sum_sq_dist": "sum(sq_dist)"}
+    costs = aggregate(assign_to_table(points, centers), ["cluster"], **totals, max_dist="max(dist)")
+    every_center = centers.selectExpr("id AS cluster", "features AS center")
+    return every_center.join(costs, "cluster", "left").fillna(0, list(totals))
+
+
 def absorb(centers: Centers, sizes: list[int], points: DataFrame) -> tuple[Centers, list[int]]:
     """Give each new point to its nearest centre for good. A centre stays the mean of the ``sizes`` points it has."""
     arrivals, new_sizes, moves = _cluster_means(centers, assign_clusters(points, centers)), [], {}

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 
 from rowsieve.functions.distances import kth_distance
-from rowsieve.operators.centers import Centers, assign_clusters
+from rowsieve.operators.centers import assign_to_table
 from rowsieve.operators.dbscan import noise_of_graph
 from rowsieve.operators.lof import lof_of_graph
 from rowsieve.operators.neighbors import knn_join
@@ -18,7 +18,7 @@ from rowsieve.plans.storage import store
 
 def detector_votes(
     points: DataFrame,
-    centers: Centers,
+    centers: DataFrame,
     *,
     share: float = 0.01,
     kdist_k: int = 5,
@@ -36,7 +36,7 @@ def detector_votes(
     graph = store(knn_join(index, max(kdist_k, lof_k, min_samples - 1)))
     scores = {
         "by_kdist": (graph.rows, kth_distance(kdist_k)),
-        "by_center": (assign_clusters(index.points, centers), "dist"),
+        "by_center": (assign_to_table(index.points, centers), "dist"),
         "by_lof": (lof_of_graph(graph, lof_k), "lof"),
     }
     n_flagged = math.ceil(round(index.n_rows * share, 6))

@@ -1,7 +1,13 @@
-"""Encoding tables as numbers: numeric columns first, then 0/1 indicators for the levels of categorical ones."""
+"""Encoding tables as numbers: numeric columns first, then 0/1 indicators for the levels of categorical ones.
+
+One stray text makes a level of every number in its column, so levels can grow with the rows. They stay in a table and
+are joined to the rows. Only a result with a column per indicator needs their names in one place: its schema.
+"""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,64 +17,75 @@ from rowsieve.functions import cells, sql
 from rowsieve.functions.distances import unit_vector
 from rowsieve.operators.profile import Cells
 from rowsieve.operators.rows import text_columns
+from rowsieve.plans.joins import LookupJoin
+from rowsieve.plans.ordering import number_rows
 from rowsieve.plans.shaping import evaluate_once
-
-# Every level becomes a coordinate of every row, so a dense encoding with more levels than this is a mistake.
-MAX_LEVELS = 100_000
-# Spark plans slowly with more columns than this, so a wider encoding is delivered as one array.
-MAX_NAMED_FEATURES = 2_000
+from rowsieve.plans.storage import materialize, store
 
 
 @dataclass(frozen=True)
-class Indicators:
-    """The ``levels`` of one column that have an indicator, and those indicators' ``names``. Null counts as empty."""
+class Categorical:
+    """A column with ``n_levels``, the first ``n_indicators`` of which have an indicator, and their size in bytes."""
 
     column: str
-    levels: list[str]
-    names: list[str]
-
-    @classmethod
-    def one_hot(cls, column: str, levels: list[str], separator: str = "_") -> "Indicators":
-        """One indicator for every level."""
-        return cls(column, levels, [f"{column}{separator}{level}" for level in levels])
-
-    @classmethod
-    def binary(cls, column: str, levels: list[str]) -> "Indicators":
-        """A single indicator for the first of two levels."""
-        return cls(column, levels[:1], [f"bin{column}"])
-
-    @property
-    def position(self) -> str:
-        """The place of a row's text among the levels, from 1, or 0 if it has none."""
-        return f"int(array_position({sql.text_array(self.levels)}, {cells.or_empty(sql.quote(self.column))}))"
-
-    @property
-    def vector(self) -> str:
-        """A row's indicators."""
-        return unit_vector(self.position, len(self.levels))
+    n_levels: int
+    n_indicators: int
+    n_bytes: int
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """A fixed feature layout. Applying it is one projection, and never changes the layout."""
+    """A fixed feature layout, which applying it never changes.
 
-    numeric: list[str] = field(default_factory=list)
-    categorical: list[Indicators] = field(default_factory=list)
+    ``levels`` has a row per indicator: ``column_name``, ``level``, ``place`` in its column from 0, and ``name``.
+    Null counts as the empty level. The SQL expressions below are for rows that went through ``with_indicators``.
+    """
+
+    numeric: list[str]
+    categorical: list[Categorical]
+    levels: DataFrame
 
     def to_dict(self) -> dict[str, Any]:
-        return asdict(self)
+        """All but the ``levels``, which are saved as a table."""
+        return {"numeric": self.numeric, "categorical": [asdict(each) for each in self.categorical]}
 
     @classmethod
-    def from_dict(cls, saved: dict[str, Any]) -> "Encoder":
-        return cls(saved["numeric"], [Indicators(**indicators) for indicators in saved["categorical"]])
+    def from_dict(cls, saved: dict[str, Any], levels: DataFrame) -> "Encoder":
+        return cls(saved["numeric"], [Categorical(**each) for each in saved["categorical"]], levels)
 
     @property
     def source_columns(self) -> list[str]:
-        return self.numeric + [indicators.column for indicators in self.categorical]
+        return self.numeric + [each.column for each in self.categorical]
 
     @property
+    def n_indicators(self) -> int:
+        return sum(each.n_indicators for each in self.categorical)
+
+    @cached_property
     def feature_names(self) -> list[str]:
-        return self.numeric + [name for indicators in self.categorical for name in indicators.names]
+        names = {(row.column_name, row.place): row.name for row in self.levels.drop("level").collect()}
+        return self.numeric + [names[each.column, n] for each in self.categorical for n in range(each.n_indicators)]
+
+    def column_names(self, keep: Sequence[str] = ()) -> list[str]:
+        """The feature names, made distinct from each other and from the ``keep`` columns even when case is ignored."""
+        return sql.unique_names(self.feature_names, taken=keep)
+
+    def with_indicators(self, df: DataFrame) -> DataFrame:
+        """Add ``_indicators``, each categorical cell's place among all indicators or else -1, and their ``_names``."""
+        unique = ", ".join(sql.quote(name) for name, kind in df.dtypes if "map<" not in kind)
+        joined, places, names = df, [], []
+        for number, (each, first) in enumerate(zip(self.categorical, self._firsts)):
+            own = self.levels.where(f"column_name = {sql.text(each.column)}")
+            own = own.selectExpr("level AS _level", f"place AS _place{number}", f"name AS _name{number}")
+            keyed = joined.selectExpr("*", f"{cells.or_empty(sql.quote(each.column))} AS _level")
+            joined = LookupJoin(keyed, ["_level"], unique).to(own, each.n_bytes, "left").drop("_level")
+            places.append(f"coalesce({first} + _place{number}, -1)")
+            names.append(f"_name{number}")
+        return joined.selectExpr(
+            *map(sql.quote, df.columns),
+            f"{sql.array(places, 'INT')} AS _indicators",
+            f"array_compact({sql.array(names, 'STRING')}) AS _names",
+        )
 
     def numbers(self, df: DataFrame) -> str:
         """The numeric features of a row of ``df``, with 0 for gaps and texts. Infinities stay."""
@@ -76,65 +93,65 @@ class Encoder:
             return cells.numbers_or_zeros(sql.cell_array(self.numeric))
         return sql.array((f"nanvl(coalesce(double({sql.quote(name)}), 0D), 0D)" for name in self.numeric), "DOUBLE")
 
+    def vector(self, numbers: str, indicators: str = "_indicators") -> str:
+        """The ``numbers``, followed by a 0 or 1 for every indicator."""
+        flags = (
+            unit_vector(f"greatest(get({indicators}, {number}) - {first - 1}, 0)", each.n_indicators)
+            for number, (each, first) in enumerate(zip(self.categorical, self._firsts))
+        )
+        return f"concat({', '.join([numbers, *flags])})"
+
     def features(self, df: DataFrame) -> str:
         """All features of a row of ``df`` as one vector, in which infinities are 0 as well."""
-        parts = [cells.finite_or(self.numbers(df), 0), *(indicators.vector for indicators in self.categorical)]
-        return f"concat({', '.join(parts)})"
-
-    def indicators_set(self) -> str:
-        """The names of a row's indicators that are 1."""
-        names = (f"get({sql.text_array(each.names)}, {each.position} - 1)" for each in self.categorical)
-        return f"array_compact({sql.array(names, 'STRING')})"
+        return self.vector(cells.finite_or(self.numbers(df), 0))
 
     def unfit_columns(self, df: DataFrame) -> str:
         """The names, in table order, of the cells in a row of ``df`` that the layout cannot hold.
 
         These are texts and infinities in numeric columns, and texts without an indicator in categorical ones.
         """
-        is_unfit = {sql.quote(each.column): f"{each.position} = 0" for each in self.categorical}
+        is_unfit = {sql.quote(each.column): f"_indicators[{n}] < 0" for n, each in enumerate(self.categorical)}
         for cell in map(sql.quote, self.numeric):
             is_unfit[cell] = f"NOT {cells.is_missing(cell)} AND NOT {cells.is_finite(cells.number(cell))}"
         return cells.names_where([name for name in df.columns if name in self.source_columns], is_unfit.get)
 
-    def column_names(self, keep: Sequence[str] = ()) -> list[str]:
-        """The feature names, made distinct from each other and from the ``keep`` columns even when case is ignored."""
-        return sql.unique_names(self.feature_names, taken=keep)
+    def points(self, df: DataFrame, id_column: str) -> DataFrame:
+        """Every row as its ``id``, finite numeric ``features`` and ``indicators``, whose size no level adds to."""
+        numbered = evaluate_once(self.with_indicators(df), "_numbers", cells.finite_or(self.numbers(df), 0))
+        return numbered.selectExpr(f"{sql.quote(id_column)} AS id", "_numbers AS features", "_indicators AS indicators")
 
     def encode(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, then one column per feature. Numeric features may be infinite."""
-        vector = f"concat({', '.join([self.numbers(df), *(each.vector for each in self.categorical)])})"
-        return self.unpack(evaluate_once(df, "_features", vector), "_features", keep)
+        return self.unpack(self.with_indicators(df), self.vector(self.numbers(df)), keep)
 
     def unpack(self, df: DataFrame, vector: str, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, then the coordinates of ``vector`` under ``column_names``, indicators as integers.
+        """The ``keep`` columns, then the coordinates of ``vector`` under ``column_names``, indicators as integers."""
+        kinds = ["double"] * len(self.numeric) + ["int"] * self.n_indicators
+        values = (
+            f"{kind}(get(_vector, {place})) AS {sql.quote(name)}"
+            for place, (kind, name) in enumerate(zip(kinds, self.column_names(keep)))
+        )
+        return evaluate_once(df, "_vector", vector).selectExpr(*map(sql.quote, keep), *values)
 
-        With more than ``MAX_NAMED_FEATURES``, they stay together in the array ``features`` instead.
-        """
-        names = self.column_names(keep)
-        if len(names) > MAX_NAMED_FEATURES:
-            return df.selectExpr(*map(sql.quote, keep), f"{vector} AS features")
-        kinds = ["double"] * len(self.numeric) + ["int"] * (len(names) - len(self.numeric))
-        values = (f"{kind}(get({vector}, {place}))" for place, kind in enumerate(kinds))
-        return df.selectExpr(*map(sql.quote, keep), *values).toDF(*keep, *names)
+    @property
+    def _firsts(self) -> list[int]:
+        return list(accumulate((each.n_indicators for each in self.categorical), initial=0))
 
 
-def collect_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """The sorted distinct texts of each column, with null as empty. All columns together may have ``max_levels``."""
-    levels = {name: [] for name in columns}
-    if columns:
-        distinct = Cells.of_table(df, columns).rows.selectExpr("col_no", "coalesce(cell, '')").distinct()
-        found = distinct.limit(max_levels + 1).collect()
-        if len(found) > max_levels:
-            raise TooLargeError(f"the columns {', '.join(columns)} have more than {max_levels} levels to encode")
-        for col_no, level in sorted(found):
-            levels[columns[col_no - 1]].append(level)
-    return levels
+def fit_one_hot(df: DataFrame, columns: Sequence[str], separator: str = "_") -> Encoder:
+    """An indicator ``<column><separator><level>`` for every level of the given columns, in code point order."""
+    texts = Cells.of_table(df, columns).rows.selectExpr("col_no", "coalesce(cell, '') AS level").distinct()
+    named = texts.selectExpr("col_no", f"{sql.text_array(columns)}[col_no - 1] AS column_name", "level")
+    named = named.selectExpr("*", f"concat(column_name, {sql.text(separator)}, level) AS name")
 
+    def per_column(term: str) -> str:
+        return sql.array((f"coalesce(sum(IF(col_no = {n + 1}, {term}, 0)), 0)" for n in range(len(columns))), "BIGINT")
 
-def fit_one_hot(df: DataFrame, columns: Sequence[str], separator: str = "_", max_levels: int = MAX_LEVELS) -> Encoder:
-    """An indicator for every level of the given columns, the empty one included."""
-    levels = collect_levels(df, columns, max_levels)
-    return Encoder(categorical=[Indicators.one_hot(name, levels[name], separator) for name in columns])
+    found = store(named, n_levels=per_column("1"), sizes=per_column("32 + 2 * octet_length(name)"))
+    n_levels, sizes = list(found.metrics["n_levels"]), list(found.metrics["sizes"])
+    placed = number_rows(found.rows, ["level"], "place", per=["col_no"], largest_group=max(n_levels, default=0))
+    levels = materialize(placed.selectExpr("column_name", "level", "int(place) AS place", "name"))
+    return Encoder([], [Categorical(name, n, n, size) for name, n, size in zip(columns, n_levels, sizes) if n], levels)
 
 
 def fit_typed(df: DataFrame, id_column: str) -> Encoder:
@@ -145,12 +162,9 @@ def fit_typed(df: DataFrame, id_column: str) -> Encoder:
     """
     numeric_types = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
     numeric = [name for name, kind in df.dtypes if name != id_column and kind.split("(")[0] in numeric_types]
-    categorical = [
-        Indicators.binary(name, levels) if len(levels) == 2 else Indicators.one_hot(name, levels, separator="")
-        for name, levels in collect_levels(df, [name for name in text_columns(df) if name != id_column]).items()
-        if len(levels) > 1
-    ]
-    return Encoder(numeric, categorical)
+    every_level = fit_one_hot(df, [name for name in text_columns(df) if name != id_column], separator="")
+    varying = [each for each in every_level.categorical if each.n_levels > 1]
+    return _with_single_flags(Encoder(numeric, varying, every_level.levels))
 
 
 def one_hot(df: DataFrame, columns: Sequence[str], separator: str = "_") -> DataFrame:
@@ -160,12 +174,26 @@ def one_hot(df: DataFrame, columns: Sequence[str], separator: str = "_") -> Data
 
 def binary_encode(df: DataFrame, column: str) -> DataFrame:
     """Replace a two-valued column with an appended ``bin<column>`` that is 1 for the smaller value."""
-    levels = collect_levels(df, [column], max_levels=2)[column]
-    encoder = Encoder(categorical=[Indicators.binary(column, levels or [""])])
+    encoder = _with_single_flags(fit_one_hot(df, [column]))
+    if encoder.n_indicators > 1:
+        raise TooLargeError(f"the column {column} has {encoder.n_indicators} values, not two")
+    if not encoder.categorical:
+        return df.drop(column).selectExpr("*", f"0 AS {sql.quote(f'bin{column}')}")
     return encoder.encode(df, [name for name in df.columns if name != column])
 
 
 def encode_strings(df: DataFrame, id_column: str) -> DataFrame:
     """A typed table in the layout of ``fit_typed``, with 0 for every number that is null or not finite."""
     encoder = fit_typed(df, id_column)
-    return encoder.unpack(evaluate_once(df, "_features", encoder.features(df)), "_features", [id_column])
+    return encoder.unpack(encoder.with_indicators(df), encoder.features(df), [id_column])
+
+
+def _with_single_flags(encoder: Encoder) -> Encoder:
+    """Give each column of up to two levels just one indicator, ``bin<column>``, for the first."""
+    flagged = [each.column for each in encoder.categorical if each.n_levels <= 2]
+    is_flagged = f"array_contains({sql.text_array(flagged)}, column_name)"
+    levels = encoder.levels.where(f"place = 0 OR NOT {is_flagged}").selectExpr(
+        "column_name", "level", "place", f"IF({is_flagged}, 'bin' || column_name, name) AS name"
+    )
+    categorical = [replace(each, n_indicators=1) if each.column in flagged else each for each in encoder.categorical]
+    return Encoder(encoder.numeric, categorical, levels)

@@ -52,8 +52,9 @@ def split_usable(
 
 
 def drop_zero_rows(points: DataFrame) -> DataFrame:
-    """Remove the points whose features are all zero, which usually stand for rows without data."""
-    return points.where(f"NOT {IS_ZERO_ROW}")
+    """Remove the points with only zeros and no set ``indicators``, which usually stand for rows without data."""
+    has_ones = "exists(indicators, place -> place >= 0)" if "indicators" in points.columns else "false"
+    return points.where(f"{has_ones} OR NOT {IS_ZERO_ROW}")
 
 
 def feature_variances(points: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@ from collections import defaultdict
 from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rowsieve.jobs import features
-from rowsieve.operators import encoding
 from rowsieve.sources.outputs import Outputs
-from tests.support.harness import assert_same_rows
+from tests.support.harness import assert_same_rows, large_input_plans
 from tests.support.text_model import Sheet, column_class, file_columns, files_of, finite, is_missing
 
 
@@ -24,11 +24,30 @@ def test_cleaning_delivers_numbers_and_indicators(portal, tmp_path):
     assert outputs.read_json("layout")["features"] == names
 
 
-def test_cleaning_has_no_limit_on_levels(made_up, tmp_path, monkeypatch):
-    expected = made_up.run(features.clean_and_encode)
-    monkeypatch.setattr(encoding, "MAX_NAMED_FEATURES", 3)
-    made_up.check(features.clean_and_encode, expected, output=str(tmp_path))
-    assert_same_rows(Outputs(made_up.spark, str(tmp_path)).read_table("encoded"), expected)
+def crashes_with_one_stray_text(n_rows):
+    """Made up: a single text among distinct positions makes a level of each of them."""
+    return pa.table({"row_id": range(n_rows), "x_feet": ["N/A", *(f"{n:06}" for n in range(1, n_rows))]})
+
+
+def test_one_stray_text_does_not_change_the_shape_of_the_output(made_up, tmp_path):
+    portal = made_up.copy(tmp_path / "in", crashes=crashes_with_one_stray_text(2100))
+    rows = portal.run(features.clean_and_encode, output=str(tmp_path))
+    outputs = Outputs(portal.spark, str(tmp_path))
+    table, layout = outputs.read_table("encoded"), outputs.read_json("layout")
+    assert table.columns == ["row_id", *layout["columns"]] and len(layout["columns"]) == 2100
+    expected = [(n, n == 0, n == 2099) for n in range(2100)]
+    assert_same_rows(table.select("row_id", "x_feet_N/A", "x_feet_002099"), expected)
+    portal.check(features.clean_and_encode, rows, compact=True, output=str(tmp_path))
+    assert_same_rows(outputs.read_table("encoded_compactly"), rows)
+
+
+def test_a_saved_encoder_has_no_limit_on_levels(made_up, tmp_path):
+    feed = pa.table({"msg_id": [1, 2], "change_kind": ["put"] * 2, "x_feet": ["119998", "new"]})
+    portal = made_up.copy(tmp_path, crashes=crashes_with_one_stray_text(120_000), crash_feed=feed)
+    with large_input_plans(portal.spark, task_rows=10_000):
+        found = portal.run(features.apply_saved_encoder)
+    ones = [(msg_id, len(vector), np.flatnonzero(vector).tolist(), unfit) for msg_id, vector, unfit in found]
+    assert sorted(ones) == [(1, 120_000, [119_997], []), (2, 120_000, [], ["x_feet"])]
 
 
 def test_one_hot_keeps_every_level_addressable(portal, tmp_path):
@@ -50,6 +69,7 @@ def test_one_hot_keeps_every_level_addressable(portal, tmp_path):
     assert_same_rows(selected, [(row_id, *values) for row_id, values in flags.items()])
 
 
+@pytest.mark.also_large
 def test_typed_encoding(portal, tmp_path):
     names, n, vectors = Sheet.of_table(portal, "exam_results").typed_encoding()
     expected = [(row_id, vector, list(compress(names[n:], vector[n:]))) for row_id, vector in vectors.items()]

@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rowsieve.jobs import kmeans
@@ -38,6 +39,14 @@ def test_outliers_are_exact_for_the_learned_centers(portal):
     )
 
 
+def test_a_statement_sees_every_named_column_of_a_wide_view(made_up, tmp_path):
+    ids = range(2100)
+    results = pa.table({"row_id": ids, "tested": list(map(str, ids)), "school": [f"s{n}" for n in ids]})
+    portal = made_up.copy(tmp_path, exam_results=results)
+    statement = "SELECT row_id, tested, dist > 0 FROM sd WHERE schools2099 = 1"
+    portal.check(kmeans.kmeans_outliers, [(2099, 2099, True)], statement=statement)
+
+
 def test_sweep_reports_the_cost_of_its_own_centers(portal):
     points, found = exam_points(portal), sorted(portal.run(kmeans.kmeans_cost_sweep))
     assert [row[0] for row in found] == list(range(1, 11))
@@ -93,6 +102,14 @@ def test_ties_go_to_the_lower_center(portal):
     portal.check(kmeans.assign_nearest_center, [(id_, *nearest) for id_, nearest in assigned.items()])
 
 
+def test_any_number_of_centers_is_searched_by_the_neighbor_join(made_up, monkeypatch):
+    jobs = (kmeans.assign_nearest_center, kmeans.center_costs, kmeans.query_scored_view)
+    expected = [made_up.run(job) for job in jobs]
+    monkeypatch.setattr("rowsieve.operators.centers.MAX_CENTERS", 2)
+    for job, rows in zip(jobs, expected):
+        made_up.check(job, rows)
+
+
 def test_costs_include_centers_without_wells(portal):
     by_center = distances_by_center(*wells_and_centers(portal))
     expected = [

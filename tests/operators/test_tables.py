@@ -110,9 +110,11 @@ def test_two_values_give_one_flag_and_constants_none(spark):
         encoding.binary_encode(table, "three")
 
 
-def test_very_wide_encodings_stay_in_one_array(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_NAMED_FEATURES", 1)
-    assert rows_of(encoding.one_hot(table_of(spark, c=["a", "b"]), ["c"])) == [(0, [1.0, 0.0]), (1, [0.0, 1.0])]
+def test_thousands_of_levels_get_a_column_each(spark):
+    levels = [f"{n:04}" for n in range(2100)]
+    encoded = encoding.one_hot(table_of(spark, c=levels), ["c"])
+    assert encoded.columns == ["id", *(f"c_{level}" for level in levels)]
+    assert_same_rows(encoded.select("id", "c_0000", "c_2099"), [(n, n == 0, n == 2099) for n in range(2100)])
 
 
 def test_zero_rows_and_constant_features(spark):

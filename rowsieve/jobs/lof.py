@@ -11,6 +11,7 @@ from rowsieve.operators.points import split_usable
 from rowsieve.operators.rows import RANKING_DECIMALS, top_outliers
 from rowsieve.plans.shaping import spread
 from rowsieve.sources import datasets
+from rowsieve.sources.datasets import MEASURES
 from rowsieve.sources.outputs import Outputs
 from rowsieve.sources.tables import read_raw
 
@@ -37,19 +38,26 @@ def lof_scores(spark: SparkSession, source: str, *, k: int = 20) -> DataFrame:
     return lof.lof_scores(datasets.meter_points(spark, source), k).withColumnRenamed("id", "row_id")
 
 
-def approx_lof_scores(spark: SparkSession, source: str, *, k: int = 20, slack: float = 0.1) -> DataFrame:
-    """Estimate every valuation's factor from neighbours that may be too far by up to the share ``slack``."""
+def approx_lof_scores(spark: SparkSession, source: str, *, k: int = 20, tolerance: float = 0.02) -> DataFrame:
+    """Estimate every valuation's factor from neighbours of which well under the share ``tolerance`` are wrong."""
     points = datasets.valuation_points(datasets.rows_to_parse(spark, source, "valuations"))
-    return lof.lof_scores(points, k, slack=slack).selectExpr("id AS row_id", "lof AS approx_lof")
+    return lof.approx_lof_scores(points, k, tolerance=tolerance).selectExpr("id AS row_id", "lof AS approx_lof")
 
 
 def lof_over_k_range(
-    spark: SparkSession, source: str, *, ks: Sequence[int] = (5, 10, 15, 20, 24), n: int = 100
+    spark: SparkSession,
+    source: str,
+    *,
+    ks: Sequence[int] = (5, 10, 15, 20, 24),
+    n: int = 100,
+    id_column: str = "well_id",
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
-    """Rank wells by their highest factor over several neighbourhood sizes, so that no single k decides."""
-    scores = lof.lof_over_range(datasets.well_points(spark, source), ks).selectExpr("*", "array_max(lofs) AS max_lof")
+    """Rank wells or other rows by their highest factor over several neighbourhood sizes, so no single k decides."""
+    points = datasets.numeric_points(spark, source, id_column, measures)
+    scores = lof.lof_over_range(points, ks).selectExpr("*", "array_max(lofs) AS max_lof")
     top = top_outliers(scores, "max_lof", n, decimals=RANKING_DECIMALS)
-    return top.selectExpr("outlier_rank", "id AS well_id", "lofs", "max_lof")
+    return top.select("outlier_rank", top.id.alias(id_column), "lofs", "max_lof")
 
 
 def lof_per_neighborhood(spark: SparkSession, source: str, *, k: int = 20, n: int = 10, min_rows: int = 6) -> DataFrame:

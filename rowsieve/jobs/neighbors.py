@@ -1,8 +1,11 @@
 """Jobs that deliver neighbours and distances for other jobs and people to build on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.operators import kdistance, neighbors, pairs
+from rowsieve.operators.approx_neighbors import approx_knn_join
 from rowsieve.operators.points import standardize, to_points
 from rowsieve.operators.radius import radius_join
 from rowsieve.plans.point_index import PointIndex
@@ -12,10 +15,18 @@ from rowsieve.sources.datasets import MEASURES, ROW_ID
 from rowsieve.sources.outputs import Outputs
 
 
-def knn_graph(spark: SparkSession, source: str, *, k: int = 20, output: str | None = None) -> DataFrame:
-    """Build the exact graph of each well's ``k`` nearest others, and write it to the table ``graph``."""
-    edges = neighbors.edges(neighbors.knn_join(datasets.well_points(spark, source), k))
-    return Outputs(spark, output).write_table("graph", edges.withColumnRenamed("id", "well_id"))
+def knn_graph(
+    spark: SparkSession,
+    source: str,
+    *,
+    k: int = 20,
+    id_column: str = "well_id",
+    measures: Sequence[str] = MEASURES,
+    output: str | None = None,
+) -> DataFrame:
+    """Build the exact graph of the ``k`` nearest others of each well, or row of any numeric table, as ``graph``."""
+    edges = neighbors.edges(neighbors.knn_join(datasets.numeric_points(spark, source, id_column, measures, output), k))
+    return Outputs(spark, output).write_table("graph", edges.withColumnRenamed("id", id_column))
 
 
 def knn_lookup(spark: SparkSession, source: str, *, k: int = 25) -> DataFrame:
@@ -24,14 +35,15 @@ def knn_lookup(spark: SparkSession, source: str, *, k: int = 25) -> DataFrame:
     return neighbors.edges(graph).withColumnRenamed("id", "well_id")
 
 
-def approx_knn_graph(spark: SparkSession, source: str, *, k: int = 20, slack: float = 1.0) -> DataFrame:
+def approx_knn_graph(spark: SparkSession, source: str, *, k: int = 20, tolerance: float = 0.15) -> DataFrame:
     """Build a nearly exact neighbour graph of the valuations over all their figures, scaled alike.
 
-    In this many dimensions an exact search compares most pairs. With ``slack`` it skips the regions that are unlikely
-    to hold a closer row. The distances that it reports are true ones.
+    In this many dimensions an exact search compares most pairs. This one searches random cells of a fixed size until
+    more of them change at most the share ``tolerance`` of the graph. The distances that it reports are true ones.
     """
     points = materialize(datasets.valuation_points(datasets.rows_to_parse(spark, source, "valuations")))
-    return neighbors.edges(neighbors.knn_join(standardize(points), k, slack=slack)).withColumnRenamed("id", ROW_ID)
+    graph = approx_knn_join(standardize(points), k, tolerance=tolerance)
+    return neighbors.edges(graph.rows).withColumnRenamed("id", ROW_ID)
 
 
 def nearest_different_row(spark: SparkSession, source: str) -> DataFrame:

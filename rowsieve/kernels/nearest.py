@@ -27,7 +27,6 @@ def neighbor_lists(
     k: int,
     exclude: Exclusion,
     carry: list[str],
-    slack: float = 0.0,
     limit: float = np.inf,
     with_ids: bool = True,
 ) -> Iterator[pa.RecordBatch]:
@@ -41,7 +40,7 @@ def neighbor_lists(
             if search is None:
                 yield rows, np.zeros_like(rows), rows[:0], np.empty(0)
             else:
-                places, neighbors, sq_dists = search.run(slack)
+                places, neighbors, sq_dists = search.run()
                 yield rows, np.bincount(places, minlength=len(rows)), search.block.ids[neighbors], sq_dists
 
     for rows, sizes, ids, sq_dists in joined(answers()):
@@ -95,7 +94,7 @@ class _Search:
             self._tighten(leaf, rows)
         return self.bound
 
-    def run(self, slack: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query, known point and squared distance of each pair of neighbours, by query, distance and id."""
         if len(self.ids) * len(self.block.ids) <= MAX_DIRECT_PAIRS:
             return self._measure_all()
@@ -103,12 +102,9 @@ class _Search:
         for leaf, rows in self.block.nearby_leaves(self.queries, self.k + 1):
             first_leaf[rows] = leaf.rows[0]
             self._scan(leaf, rows)
-        shrink = (1 + slack) ** -2
-        reach = self.bound * shrink
-        for leaf, rows in self.block.leaves_in_reach(self.queries, reach):
+        for leaf, rows in self.block.leaves_in_reach(self.queries, self.bound):
             if len(rows := rows[first_leaf[rows] != leaf.rows[0]]):
                 self._scan(leaf, rows)
-                reach[rows] = self.bound[rows] * shrink
         return self._weed()
 
     def _measure_all(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -131,7 +131,9 @@ def approx_dbscan(points: DataFrame, eps: float = 1000.0, min_samples: int = 3,
     """
     shift = eps * slack / 4
     snapped = points.selectExpr("id", f"{snapped_to_grid('features', shift)} AS features")
-    return DensityClusters(snapped, eps + 2 * shift, min_samples).labels().select("id", "cluster")
+    labels = DensityClusters(snapped, eps + 2 * shift, min_samples).labels()
+    # Without the role, a cluster whose lowest core has the id -1 would pass for noise.
+    return labels.selectExpr("id", "IF(cluster < 0 AND role != 'noise', cluster - 1, cluster) AS cluster")
 
 
 def cluster_summary(labelled_points: DataFrame, n_features: int) -> DataFrame:

@@ -5,24 +5,40 @@ density over its own: about 1 for an ordinary point, and more for an outlier. A
 infinite density and a factor of 1. Any other point with such a neighbour has an infinite factor.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowsieve.functions.distances import reach_distance
+from rowsieve.kernels.batches import list_array, tables_of, vectors
+from rowsieve.operators.approx_neighbors import approx_knn_join
 from rowsieve.operators.neighbors import edges, knn_join, knn_lookup
 from rowsieve.operators.rows import RANKING_DECIMALS, top_outliers
+from rowsieve.plans import limits
 from rowsieve.plans.joins import LookupJoin
 from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import aggregate
 from rowsieve.plans.storage import Stored, materialize, store
 
 
-def lof_scores(points: DataFrame | PointIndex, k: int = 20, *, slack: float = 0.0) -> DataFrame:
-    """Every point's ``kdist``, ``lrd`` and ``lof``. With ``slack``, they rest on approximate neighbours."""
+def lof_scores(points: DataFrame | PointIndex, k: int = 20) -> DataFrame:
+    """Every point's ``kdist``, ``lrd`` and ``lof``. Only edges near the border of a cell are stored and shuffled."""
     index = PointIndex.of(points)
     index.require_rows(k + 1)
-    return lof_of_graph(store(knn_join(index, k, slack=slack)), k)
+    if index.is_broadcast:
+        return lof_of_graph(store(knn_join(index, k)), k)
+    return _add_outer_edges(store(sum_inner_edges(knn_join(index, k))), k)
+
+
+def approx_lof_scores(points: DataFrame, k: int = 20, **search: float) -> DataFrame:
+    """Like ``lof_scores``, from the neighbours that ``approx_knn_join`` finds with the options ``search``."""
+    stored = store(points)
+    PointIndex(stored).require_rows(k + 1)
+    return lof_of_graph(approx_knn_join(stored, k, **search), k)
 
 
 def lof_outliers(points: DataFrame | PointIndex, k: int = 20, n: int = 10, *, include_self: bool = False) -> DataFrame:
@@ -78,6 +94,49 @@ def by_neighbor(edge_rows: DataFrame) -> LookupJoin:
     return LookupJoin(edge_rows, ["neighbor_id"], unique="id")
 
 
+def sum_inner_edges(graph: DataFrame) -> DataFrame:
+    """Replace the edges that a task can settle from its own rows of a graph, which come cell by cell, with their sums.
+
+    A neighbour's density is known there if all its own neighbours are in the same rows. The result has each point's
+    ``kdist``, its sums ``reach`` and ``around`` of reachability distances and densities over such neighbours, and the
+    ``neighbor_ids`` and ``dists`` of the others. All lists of the graph must be equally long.
+    """
+    block_rows = limits.task_rows(graph.sparkSession)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in tables_of(batches, block_rows):
+            neighbor_ids, dists = vectors(block["neighbor_ids"]), np.sqrt(vectors(block["sq_dists"]))
+            rows = np.asarray(pc.index_in(neighbor_ids.ravel(), block["id"]).fill_null(-1)).reshape(dists.shape)
+            reach = np.maximum(dists, dists[:, -1][rows])
+            with np.errstate(divide="ignore"):
+                densities = 1 / reach.mean(axis=1)
+            is_inner = (rows >= 0) & (rows >= 0).all(axis=1)[rows]
+            sums = (values.sum(axis=1, where=is_inner) for values in (reach, densities[rows]))
+            others = (list_array((~is_inner).sum(axis=1), values[~is_inner]) for values in (neighbor_ids, dists))
+            names = ["id", "kdist", "reach", "around", "neighbor_ids", "dists"]
+            yield from pa.table([block["id"], dists[:, -1], *sums, *others], names).to_batches()
+
+    sums = "id bigint, kdist double, reach double, around double"
+    return graph.mapInArrow(settle, f"{sums}, neighbor_ids array<bigint>, dists array<double>")
+
+
+def _add_outer_edges(graph: Stored, k: int) -> DataFrame:
+    """Finish the sums of ``sum_inner_edges`` by two joins, which share one shuffle of the remaining edges."""
+    points = graph.rows.where("id IS NOT NULL")
+    outer = by_neighbor(points.selectExpr("id", "inline(arrays_zip(neighbor_ids, dists)) AS (neighbor_id, dist)"))
+
+    def completed(rows: DataFrame, value: str, total: str, term: str) -> DataFrame:
+        terms = attach_neighbor_values(outer, rows.select("id", value), graph.n_rows)
+        joined = rows.join(aggregate(terms, ["id"], rest=f"sum({term})"), "id", "left")
+        return joined.withColumn(total, F.expr(f"{total} + coalesce(rest, 0)")).drop("rest")
+
+    reached = completed(points, "kdist", "reach", reach_distance("dist", "neighbor_kdist"))
+    density = f"coalesce(try_divide(1, reach / {k}), double('inf')) AS lrd_{k}"
+    densities = reached.selectExpr("id", f"kdist AS kdist_{k}", density, f"around AS around_{k}")
+    summed = completed(densities, f"lrd_{k}", f"around_{k}", f"neighbor_lrd_{k}")
+    return _scores(summed.withColumn(f"around_{k}", F.col(f"around_{k}") / k), k, carry=())
+
+
 def _own_edges(graph: Stored, carry: Sequence[str]) -> LookupJoin:
     """One row per neighbour, and one of rank 0 for the point itself, which fetches its own values in the same joins.
 

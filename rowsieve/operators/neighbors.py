@@ -24,12 +24,10 @@ from rowsieve.plans.shaping import aggregate, evaluate_once, first_per_group
 _LISTS = {"neighbor_ids": T.ArrayType(T.LongType()), "sq_dists": T.ArrayType(T.DoubleType())}
 
 
-def knn_join(
-    points: DataFrame | PointIndex, k: int, *, carry: Sequence[str] = (), slack: float = 0.0, with_ids: bool = True
-) -> DataFrame:
+def knn_join(points: DataFrame | PointIndex, k: int, *, carry: Sequence[str] = (), with_ids: bool = True) -> DataFrame:
     """The ``k`` nearest other points of every point. Copies of a point are its neighbours at distance 0."""
     index = PointIndex.of(points)
-    return knn_lookup(index.points, index, k, exclude="self", carry=carry, slack=slack, with_ids=with_ids)
+    return knn_lookup(index.points, index, k, exclude="self", carry=carry, with_ids=with_ids)
 
 
 def knn_lookup(
@@ -40,7 +38,6 @@ def knn_lookup(
     exclude: Exclusion = "nothing",
     carry: Sequence[str] = (),
     within: float = math.inf,
-    slack: float = 0.0,
     with_ids: bool = True,
 ) -> DataFrame:
     """The ``k`` nearest known points of every query.
@@ -51,7 +48,6 @@ def knn_lookup(
         exclude: Bars the known point with the query's id and place ("self"), or all that equal it ("copies").
         carry: Columns of the queries to keep beside ``id`` and ``group_key``.
         within: Points farther than this need not be listed.
-        slack: Makes the search faster, but lets the i-th distance exceed the true one by up to this share.
         with_ids: Whether ``neighbor_ids`` is needed as well as ``sq_dists``.
     """
     if k < 1:
@@ -59,7 +55,7 @@ def knn_lookup(
     index, limit = PointIndex.of(known), within * within * (1 + MARGIN)
     wanted = list(dict.fromkeys([*_keys(queries), *carry]))
     lists = T.StructType([T.StructField(name, kind) for name, kind in _LISTS.items() if with_ids or name == "sq_dists"])
-    search = partial(nearest.neighbor_lists, k=k, exclude=exclude, slack=slack, limit=limit, with_ids=with_ids)
+    search = partial(nearest.neighbor_lists, k=k, exclude=exclude, limit=limit, with_ids=with_ids)
 
     def task(columns: list[str]) -> BlockTask:
         return BlockTask(partial(search, carry=columns), columns, lists, max_copies=k + 1)
@@ -67,8 +63,15 @@ def knn_lookup(
     if index.is_broadcast:
         return index.join_near(queries, sql.double(limit), task(wanted))
     if "reach" in queries.columns and len(index.partitioner.outer_rings) <= 1:
-        return _merge(index.join_near(queries, "reach", task(wanted)), k)
-    return _search_outwards(queries, index, task, wanted, k, limit, slack).select(*wanted, *lists.names)
+        return merge_lists(index.join_near(queries, "reach", task(wanted)), k)
+    return _search_outwards(queries, index, task, wanted, k, limit).select(*wanted, *lists.names)
+
+
+def home_lists(index: PointIndex, k: int) -> DataFrame:
+    """For every point and each block of its own cells, the ``k`` nearest others in that block."""
+    search = partial(nearest.neighbor_lists, k=k, exclude="self", carry=["id"])
+    lists = T.StructType([T.StructField(name, kind) for name, kind in _LISTS.items()])
+    return index.join_home(index.points, BlockTask(search, ["id"], lists, max_copies=k + 1))
 
 
 def kdistance_bounds(queries: DataFrame, index: PointIndex, k: int, exclude: Exclusion) -> DataFrame:
@@ -92,7 +95,23 @@ def rank_neighbors(pairs: DataFrame, k: int) -> DataFrame:
 
 def merge_graphs(first: DataFrame, second: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest of each query over two graphs of disjoint known points."""
-    return _merge(first.unionByName(second.where("size(sq_dists) > 0"), allowMissingColumns=True), k)
+    return merge_lists(first.unionByName(second.where("size(sq_dists) > 0"), allowMissingColumns=True), k)
+
+
+def merge_lists(answers: DataFrame, k: int, *, overlapping: bool = False) -> DataFrame:
+    """Combine the lists that each query got from several blocks. ``overlapping`` blocks may list the same neighbour."""
+    keys, lists = _keys(answers), [name for name in _LISTS if name in answers.columns]
+    others = {name: f"any_value({name}, true)" for name in answers.columns if name not in (*keys, *lists)}
+    gathered = aggregate(answers, keys, **others, parts=f"collect_list(struct({', '.join(lists)}))")
+    pooled = gathered.selectExpr(*keys, *others, *(f"flatten(parts.{name}) AS {name}" for name in lists))
+    if "neighbor_ids" not in lists:
+        return pooled.selectExpr(*keys, *others, f"slice(sort_array(sq_dists), 1, {k}) AS sq_dists")
+    pairs = "sort_array(arrays_zip(sq_dists, neighbor_ids))"
+    if overlapping:
+        pooled = evaluate_once(pooled, "pairs", pairs)
+        pairs = "filter(pairs, (pair, i) -> NOT pair.neighbor_ids <=> get(pairs, i - 1).neighbor_ids)"
+    best = evaluate_once(pooled, "best", f"slice({pairs}, 1, {k})")
+    return best.select(*keys, *others, "best.neighbor_ids", "best.sq_dists")
 
 
 def _search_outwards(
@@ -102,7 +121,6 @@ def _search_outwards(
     carry: list[str],
     k: int,
     limit: float,
-    slack: float,
 ) -> DataFrame:
     """Answer each query within its own cell, which bounds its k-distance, and then visit the cells within that bound.
 
@@ -113,10 +131,10 @@ def _search_outwards(
     home_task = task(list(dict.fromkeys([*carry, *place_columns(queries), *own_reach])))
     graph = index.join_home(queries, home_task)
     if index.has_shards(home_task):
-        graph = _merge(graph, k)
+        graph = merge_lists(graph, k)
     for ring in index.partitioner.outer_rings:
         bounded = graph.withColumn("reach", F.coalesce(F.get("sq_dists", k - 1), *own_reach, F.lit(limit)))
-        routes = index.partitioner.with_cells_in_reach(bounded, f"reach / {sql.double((1 + slack) ** 2)}", ring)
+        routes = index.partitioner.with_cells_in_reach(bounded, "reach", ring)
         routed, found = index.join_cells(routes, task(_keys(queries)), leave_out=list(_LISTS))
         settled = routed.where("size(cells) = 0").select(*graph.columns)
         unsettled = routed.where("size(cells) > 0").select(*graph.columns)
@@ -126,15 +144,3 @@ def _search_outwards(
 
 def _keys(queries: DataFrame) -> list[str]:
     return [name for name in ("id", "group_key") if name in queries.columns]
-
-
-def _merge(answers: DataFrame, k: int) -> DataFrame:
-    """Combine the lists that each query got from several blocks. Each of them has at most ``k`` entries."""
-    keys, lists = _keys(answers), [name for name in _LISTS if name in answers.columns]
-    others = {name: f"any_value({name}, true)" for name in answers.columns if name not in (*keys, *lists)}
-    gathered = aggregate(answers, keys, **others, parts=f"collect_list(struct({', '.join(lists)}))")
-    pooled = gathered.selectExpr(*keys, *others, *(f"flatten(parts.{name}) AS {name}" for name in lists))
-    if "neighbor_ids" not in lists:
-        return pooled.selectExpr(*keys, *others, f"slice(sort_array(sq_dists), 1, {k}) AS sq_dists")
-    best = evaluate_once(pooled, "best", f"slice(sort_array(arrays_zip(sq_dists, neighbor_ids)), 1, {k})")
-    return best.select(*keys, *others, "best.neighbor_ids", "best.sq_dists")

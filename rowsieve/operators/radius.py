@@ -48,6 +48,7 @@ def count_within(
 ) -> DataFrame:
     """The queries with ``n_near``, the number of known points within the radius. No pair is ever listed.
 
+    Cells that lie wholly within the radius add their totals without a visit.
     With ``enough``, a count may stop at any value from there up, and the cost no longer depends on the density.
     """
     index = PointIndex.of(known)
@@ -58,11 +59,17 @@ def count_within(
     def total(counts: DataFrame) -> DataFrame:
         return counts if index.is_broadcast else aggregate(counts, queries.columns, n_near="sum(n_near)")
 
+    def count_all(rows: DataFrame) -> DataFrame:
+        if index.is_broadcast or enough is not None:
+            return total(index.join_near(rows, SQUARED_RADIUS, task))
+        routed, visited = index.join_cells(index.count_enclosed(rows, SQUARED_RADIUS), task, leave_out=["n_enclosed"])
+        return total(visited.union(routed.select(*queries.columns, "n_enclosed")))
+
     if enough is None or not index.excess_fan_out(searches, SQUARED_RADIUS):
-        return total(index.join_near(searches, SQUARED_RADIUS, task))
+        return count_all(searches)
     at_home = materialize(total(index.join_home(searches, task)))
     short = with_radius(at_home.where(f"n_near < {enough}").drop("n_near"), radius)
-    return at_home.where(f"n_near >= {enough}").union(total(index.join_near(short, SQUARED_RADIUS, task)))
+    return at_home.where(f"n_near >= {enough}").union(count_all(short))
 
 
 def snapped_to_grid(features: str, max_shift: float) -> str:

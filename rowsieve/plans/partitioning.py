@@ -1,16 +1,20 @@
 """Spatial partitioning: which cell a point lies in, and which cells its neighbours can lie in."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsieve.functions import sql
 from rowsieve.functions.sampling import is_sampled
 from rowsieve.kernels import cell_tree
-from rowsieve.kernels.batches import PointBatch, list_array
+from rowsieve.kernels.batches import PointBatch, list_array, vectors
+from rowsieve.kernels.block import MARGIN
 from rowsieve.kernels.cell_tree import CellTree
-from rowsieve.plans.shaping import aggregate
-from rowsieve.plans.storage import materialize
+from rowsieve.plans.shaping import aggregate, evaluate_once
+from rowsieve.plans.storage import Stored, materialize
 
 # The columns that give a point its place. Only ``features`` is required.
 PLACE_COLUMNS = ("group_key", "features", "labels")
@@ -31,24 +35,24 @@ class Partitioner:
     """Adds cell numbers to tables of points, by a broadcast tree of cuts."""
 
     def __init__(self, spark: SparkSession, cuts: list[cell_tree.Cut]):
-        self._tree = CellTree.of(cuts)
-        self._arrays = spark.sparkContext.broadcast(tuple(self._tree))
-        self.n_cells = self._tree.n_cells
-        self.outer_rings = range(1, int(self._tree.ring.max()) + 1)
+        self.tree = CellTree.of(cuts)
+        self._arrays = spark.sparkContext.broadcast(tuple(self.tree))
+        self.n_cells = self.tree.n_cells
+        self.outer_rings = range(1, int(self.tree.ring.max()) + 1)
 
     @classmethod
     def fit(cls, points: DataFrame, n_rows: int, cell_rows: int) -> "Partitioner":
         """Choose cuts that leave at most about ``cell_rows`` of the ``n_rows`` points in each cell."""
         n_cells = min(max(n_rows, 1) / cell_rows, MAX_CELLS)
         sample, per_cell = _sample(points, n_rows, min(n_cells, MAX_TRUNK_CELLS))
-        trunk = cell_tree.grow(PointBatch(sample.toArrow()), per_cell)
+        trunk = cell_tree.grow(PointBatch(sample.toArrow().sort_by("id")), per_cell)
         if n_cells <= MAX_TRUNK_CELLS:
             return cls(points.sparkSession, trunk)
 
         sample, per_cell = _sample(points, n_rows, n_cells)
 
         def grow_branch(rows: pa.Table) -> pa.Table:
-            cuts = np.array(cell_tree.grow(PointBatch(rows), per_cell), dtype=float)
+            cuts = np.array(cell_tree.grow(PointBatch(rows.sort_by("id")), per_cell), dtype=float)
             return pa.table({"cell": rows["cell"][:1], "cuts": [cuts.tolist()]})
 
         by_cell = cls(points.sparkSession, trunk).with_cell(sample).groupBy("cell")
@@ -77,6 +81,40 @@ class Partitioner:
 
         return points.withColumn("cells", route(_place_of(points), F.expr(reach)))
 
+    def with_enclosed_counts(self, points: DataFrame, reach: str, known: DataFrame) -> DataFrame:
+        """Add ``n_enclosed``, the ``known`` points of cells wholly within ``reach``, and the ``cells`` that it cuts.
+
+        Each subtree has the count and the bounding box of its points, so the inside of a dense region is never visited.
+        """
+        axes = range(known.selectExpr("size(features)").first()[0])
+        corners = {end: sql.array((f"{end}(features[{axis}])" for axis in axes), "DOUBLE") for end in ("min", "max")}
+        summary = aggregate(known, ["cell"], size="count(*)", **corners).toArrow()
+        sizes, filled = np.zeros(self.n_cells, np.int64), summary["cell"].to_numpy()
+        low, high = (np.full((self.n_cells, len(axes)), empty) for empty in (np.inf, -np.inf))
+        sizes[filled], low[filled], high[filled] = summary["size"], vectors(summary["min"]), vectors(summary["max"])
+        boxes = self.tree.fold(sizes, np.add), self.tree.fold(low, np.minimum), self.tree.fold(high, np.maximum)
+        arrays, shared_boxes = self._arrays, points.sparkSession.sparkContext.broadcast(boxes)
+
+        @F.arrow_udf("n_enclosed bigint, cells array<int>")
+        def route(places: pa.Array, reaches: pa.Array) -> pa.Array:
+            (node_size, node_low, node_high), limit = shared_boxes.value, reaches.to_numpy()
+            coords, n_enclosed = vectors(places.field("features")), np.zeros(len(places), np.int64)
+
+            def is_cut_by_reach(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+                with np.errstate(over="ignore"):
+                    below, above = node_low[nodes] - coords[rows], coords[rows] - node_high[nodes]
+                    is_enclosed = (np.minimum(below, above) ** 2).sum(axis=1) * (1 + MARGIN) <= limit[rows]
+                    is_reached = (np.maximum(below, above).clip(0) ** 2).sum(axis=1) * (1 - MARGIN) <= limit[rows]
+                np.add.at(n_enclosed, rows[is_enclosed], node_size[nodes[is_enclosed]])
+                return is_reached & ~is_enclosed
+
+            batch = PointBatch(pa.Table.from_struct_array(places))
+            cells = list_array(*CellTree(*arrays.value).in_reach(batch, limit, is_of_interest=is_cut_by_reach))
+            return pa.StructArray.from_arrays([n_enclosed, cells], ["n_enclosed", "cells"])
+
+        routed = points.withColumn("_found", route(_place_of(points), F.expr(reach)))
+        return evaluate_once(routed, "_route", "_found").select(*points.columns, "_route.*")
+
     def with_cells_of_other_clusters(self, points: DataFrame, reach: str) -> DataFrame:
         """Add other ``cells`` to visit, so that any two points within reach whose ``cluster`` differs get to meet.
 
@@ -90,7 +128,7 @@ class Partitioner:
         # For each cell and then each subtree, the range of all clusters (view 0) and of the main ones (view 1).
         low, high = (np.full((self.n_cells, 2), empty) for empty in (np.iinfo(np.int64).max, np.iinfo(np.int64).min))
         low[cells], high[cells] = np.column_stack([lowest, main]), np.column_stack([highest, main])
-        ranges = low[:, 1], self._tree.fold(low, np.minimum), self._tree.fold(high, np.maximum)
+        ranges = low[:, 1], self.tree.fold(low, np.minimum), self.tree.fold(high, np.maximum)
         arrays, shared_ranges = self._arrays, points.sparkSession.sparkContext.broadcast(ranges)
 
         @F.arrow_udf("array<int>")
@@ -109,6 +147,41 @@ class Partitioner:
         return located.drop("cell").withColumn("cells", route(_place_of(points), F.expr(reach), "cluster"))
 
 
+class RandomTrees:
+    """Several partitions of the same points, each after its own random rotation. Cells are numbered through them."""
+
+    def __init__(self, points: Stored, cell_rows: int, seeds: Sequence[Sequence[int]]):
+        n_features = points.rows.selectExpr("size(features)").first()[0]
+        trees, self.n_trees, self.n_cells = [], len(seeds), 0
+        for seed in seeds:
+            rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(n_features, n_features))).Q
+            rotate = F.arrow_udf(lambda features, by=rotation: _rotated(features, by), "array<double>")
+            rotated = points.rows.select("id", rotate("features").alias("features"))
+            tree = Partitioner.fit(rotated, points.n_rows, cell_rows).tree
+            trees.append((rotation, tuple(tree), self.n_cells))
+            self.n_cells += tree.n_cells
+        self._trees = points.rows.sparkSession.sparkContext.broadcast(trees)
+
+    def with_cell(self, points: DataFrame) -> DataFrame:
+        """Each point once for every tree, with its ``cell`` there."""
+        trees = self._trees
+
+        @F.arrow_udf("array<int>")
+        def locate(features: pa.Array) -> pa.Array:
+            cells = [
+                first + CellTree(*arrays).locate(PointBatch(pa.table({"features": _rotated(features, rotation)})))
+                for rotation, arrays, first in trees.value
+            ]
+            return list_array(np.full(len(features), len(cells)), np.column_stack(cells).ravel())
+
+        return points.withColumn("cell", F.explode(locate("features")))
+
+
+def _rotated(features: pa.Array, rotation: np.ndarray) -> pa.Array:
+    rotated = vectors(features).reshape(len(features), len(rotation)) @ rotation
+    return list_array(np.full(len(features), len(rotation)), np.nan_to_num(rotated).ravel())
+
+
 def _place_of(points: DataFrame) -> Column:
     return F.expr(f"struct({', '.join(place_columns(points))})")
 
@@ -118,4 +191,4 @@ def _sample(points: DataFrame, n_rows: int, n_cells: float) -> tuple[DataFrame,
     size = min(max(n_cells, 1) * SAMPLE_PER_CELL, max(n_rows, 1))
     keys = [name for name in ("id", "group_key") if name in points.columns]
     sample = points.where(is_sampled(keys, size / max(n_rows, 1), seed=0))
-    return sample.select(*place_columns(points)), max(1, int(size / n_cells))
+    return sample.select("id", *place_columns(points)), max(1, int(size / n_cells))

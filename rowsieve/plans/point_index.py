@@ -22,7 +22,7 @@ from rowsieve.functions.sampling import is_sampled
 from rowsieve.kernels.batches import tables_of
 from rowsieve.plans import limits
 from rowsieve.plans.blocks import BlockTask, Placed, join_by_cell
-from rowsieve.plans.partitioning import Partitioner, place_columns
+from rowsieve.plans.partitioning import Partitioner, RandomTrees, place_columns
 from rowsieve.plans.shaping import aggregate, first_per_group, small_table
 from rowsieve.plans.storage import Stored, store
 
@@ -38,12 +38,14 @@ FAN_OUT_SAMPLE_ROWS = 2000
 class PointIndex:
     """Known points, prepared once for any number of searches."""
 
-    def __init__(self, points: DataFrame | Stored):
+    def __init__(self, points: DataFrame | Stored, trees: RandomTrees | None = None):
+        """With ``trees``, a point has a home cell in each of them, and ``join_home`` is the only search."""
         stored = points if isinstance(points, Stored) else store(points)
         self.points, self.n_rows = stored.rows, stored.n_rows
         self.spark = self.points.sparkSession
         self.is_broadcast = stored.fits_broadcast
         self._block_rows = min(limits.task_rows(self.spark), max(MAX_BLOCK_BYTES // stored.row_bytes, 1024))
+        self._trees = trees
         self._thinned: dict[int, Placed] = {}
 
     @classmethod
@@ -86,6 +88,12 @@ class PointIndex:
         visits = stored.rows.selectExpr("*", "explode(cells) AS cell").drop("cells", *leave_out)
         return stored.rows, self._join(Placed(visits, stored.metrics["n_visits"], self.partitioner.n_cells), task)
 
+    def count_enclosed(self, queries: DataFrame, reach: str) -> DataFrame:
+        """Add ``n_enclosed``, the known points in cells wholly within ``reach``, and the ``cells`` to visit."""
+        if place_columns(self.points) != ["features"] or self.partitioner.n_cells <= FEW_CELLS:
+            return self.partitioner.with_cells_in_reach(queries, reach).withColumn("n_enclosed", F.lit(0))
+        return self.partitioner.with_enclosed_counts(queries, reach, self._placed.rows)
+
     def has_shards(self, task: BlockTask) -> bool:
         """Whether even a single cell can give a query several blocks."""
         return bool(self._known(task).cells_over(self._block_rows))
@@ -125,7 +133,10 @@ class PointIndex:
 
     @cached_property
     def _placed(self) -> Placed:
-        return self._place(self.points)
+        """Finding a stored point's cell again costs less than storing the point again."""
+        if self._trees:
+            return Placed(self._trees.with_cell(self.points), self.n_rows * self._trees.n_trees, self._trees.n_cells)
+        return Placed(self.partitioner.with_cell(self.points), self.n_rows, self.partitioner.n_cells)
 
     def _known(self, task: BlockTask) -> Placed:
         """The known side of a join, without the copies in crowded cells that ``task`` has no use for."""
@@ -145,5 +156,5 @@ class PointIndex:
             kept = store(aggregate(in_crowded, place, id="min(id)", weight="count(*)"))
         else:
             kept = store(first_per_group(in_crowded, place, "id", max_copies, "copy").drop("copy"))
-        n_rows = self.n_rows - int(self._placed.sizes[crowded].sum()) + kept.n_rows
+        n_rows = self._placed.n_rows - int(self._placed.sizes[crowded].sum()) + kept.n_rows
         return Placed(others.unionByName(kept.rows), n_rows, self._placed.n_cells)

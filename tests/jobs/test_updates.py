@@ -1,4 +1,9 @@
+import numpy as np
+import pyarrow as pa
+
 from rowsieve.jobs import updates
+from rowsieve.operators.refresh import MAX_INCREMENTAL_SHARE
+from rowsieve.sources.datasets import MEASURES
 from rowsieve.sources.outputs import Outputs
 from tests.support import geometry_model as geometry
 from tests.support.text_model import Sheet, is_blank
@@ -57,3 +62,15 @@ def test_refreshed_labels_report_what_changed(portal, tmp_path):
     both = {id_: (old.get(id_, (None, None))[:2], new.get(id_, (None, None))[:2]) for id_ in old | new}
     expected = [(id_, *before, *after) for id_, (before, after) in both.items() if before != after]
     check_twice(portal, updates.refresh_dbscan_labels, expected, tmp_path, "labels")
+
+
+def test_a_small_feed_is_refreshed_around_its_changes(made_up, tmp_path):
+    def wells(ids, seed):
+        places = np.random.default_rng(seed).uniform(0, [25_000, 25_000, 1, 1, 1, 1], (len(ids), 6))
+        return pa.table({"well_id": ids} | dict(zip(MEASURES, places.T)))
+
+    register, feed = wells(range(500), seed=0), wells([3, 77, 200, 900, 901, 902], seed=1)
+    assert len(feed) <= MAX_INCREMENTAL_SHARE * len(register)
+    portal = made_up.copy(tmp_path / "in", wells=register, new_wells=feed)
+    test_refreshed_scores_equal_a_fresh_run(portal, tmp_path / "scores")
+    test_refreshed_labels_report_what_changed(portal, tmp_path / "labels")

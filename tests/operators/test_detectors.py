@@ -10,13 +10,15 @@ from pyspark import TaskContext
 from rowsieve.errors import TooFewRowsError
 from rowsieve.kernels import cell_tree, nearest
 from rowsieve.operators import centers, dbscan, kdistance, kmeans, lof, neighbors, radius, refresh, tuning
+from rowsieve.operators.approx_neighbors import approx_knn_join
 from rowsieve.operators.centers import Centers
 from rowsieve.operators.diagnosis import zero_fill_effect
+from rowsieve.operators.grouped_kmeans import cluster_per_group
 from rowsieve.plans import partitioning, point_index
 from rowsieve.plans.shaping import small_table
 from rowsieve.plans.storage import store
 from tests.support import geometry_model as geometry
-from tests.support.harness import assert_same_rows, points_table, rows_of
+from tests.support.harness import assert_same_rows, large_input_plans, points_table, rows_of
 
 SQUARE = dict(enumerate([[0, 0], [0, 1], [1, 0], [1, 1], [3, 1], [10, 10]]))
 COPIES = dict(enumerate([[0, 0], [0, 0], [0, 0], [1, 0], [5, 0]]))
@@ -76,6 +78,84 @@ def test_kmeans_gives_k_centers_even_for_identical_points(spark):
     assert (model.centers.vectors, model.sizes, model.sum_sq_dist) == ([[0.1, 3]] * 3, [7, 0, 0], 0)
 
 
+def test_the_start_finds_rare_points_among_many_copies(spark):
+    table = spark.range(200_000).selectExpr("id", "array(IF(id < 3, pow(1000, id), 0D)) AS features")
+    assert sorted(kmeans.fit_kmeans(table, [4])[4].centers.vectors) == [[0], [1], [1e3], [1e6]]
+
+
+def test_every_iteration_from_the_random_start_counts(spark):
+    points = cloud(400)
+    start, fitted = (kmeans.fit_kmeans(points_table(spark, points), [9], max_iter)[9] for max_iter in (0, 2))
+    assert all(center in points.values() for center in start.centers.vectors)
+    moved = geometry.move(points, geometry.move(points, dict(enumerate(start.centers.vectors))))
+    assert fitted.n_iterations == 2 and np.allclose(fitted.centers.vectors, list(moved.values()))
+
+
+def labelled_table(spark, rows):
+    numbered = [(id_, *row) for id_, row in enumerate(rows)]
+    return small_table(spark, numbered, "id bigint, group_key int, features array<double>, labels array<string>")
+
+
+def test_models_per_group_treat_every_level_as_a_coordinate(spark, plans):
+    rng = random.Random(0)
+    rows = [(n % 2, [1e4 * (n % 3) + rng.random()], [f"a{rng.randrange(40)}", f"a{n}"]) for n in range(150)]
+    levels = sorted({level for *_, labels in rows for level in enumerate(labels)})
+    vectors = np.array([features + [level in enumerate(labels) for level in levels] for _, features, labels in rows])
+    expected = [(n, np.linalg.norm(vectors[n] - vectors[n % 6 :: 6].mean(axis=0))) for n in range(150)]
+    assert_same_rows(cluster_per_group(labelled_table(spark, rows), 3).select("id", "dist"), expected)
+
+
+def test_two_categories_are_two_clusters_with_a_positive_radius(spark, plans):
+    table = labelled_table(spark, [(1, [], [label]) for label in "AI" * 30])
+    assert rows_of(tuning.cluster_counts(table)) == [(1, 2, 1.0, False)]
+    settings = tuning.density_settings(neighbors.knn_join(table, 20), table, min_samples=3).first()
+    assert 0 < settings.eps < math.sqrt(2) and settings.wants_neighbors
+
+
+def test_an_approximate_graph_costs_the_same_per_point_at_ten_times_the_size(spark):
+    def searched(n):
+        matrix = np.random.default_rng(0).normal(size=(n, 6))
+        graph = approx_knn_join(points_table(spark, dict(enumerate(matrix.tolist()))), 10, cell_rows=400)
+        found = dict(graph.rows.where("id < 300").select("id", "sq_dists").collect())
+        limits = {id_: np.sort(((matrix - matrix[id_]) ** 2).sum(axis=1))[10] * (1 + 1e-9) for id_ in found}
+        assert np.mean([np.array(found[id_]) <= limits[id_] for id_ in found]) >= 0.97
+        return graph.metrics["n_trees"]
+
+    assert searched(2000) == searched(20_000)
+
+
+def test_approximate_factors_are_close_and_do_not_depend_on_the_plan(spark):
+    points = dict(enumerate([[1.0] * 4] * 250 + np.random.default_rng(0).standard_t(3, (600, 4)).tolist()))
+    table, exact = points_table(spark, points), geometry.factors(points, 5)
+    found = rows_of(lof.approx_lof_scores(table, 5, cell_rows=150))
+    assert np.mean([math.isclose(factor, exact[id_], rel_tol=0.05) for id_, *_, factor in found]) >= 0.98
+    with large_input_plans(spark):
+        assert_same_rows(lof.approx_lof_scores(table.repartition(3), 5, cell_rows=150), found)
+
+
+def test_cells_within_the_radius_are_counted_without_a_visit(spark, large_plans):
+    points = cloud(900)
+    index = point_index.PointIndex(points_table(spark, points))
+    routes = index.count_enclosed(index.points, "1e6D")
+    assert rows_of(routes.selectExpr("n_enclosed", "size(cells)").distinct()) == [(900, 0)]
+    expected = [(id_, n_near) for id_, (_, _, n_near) in geometry.dbscan(points, 50, 3).items()]
+    assert_same_rows(radius.count_within(index.points, index, 50).select("id", "n_near"), expected)
+
+
+def test_edges_inside_a_cell_are_summed_before_anything_is_stored(spark):
+    points = cloud(1500)
+    with large_input_plans(spark, task_rows=1600):
+        index = point_index.PointIndex(points_table(spark, points))
+        n_outer = lof.sum_inner_edges(neighbors.knn_join(index, 4)).selectExpr("sum(size(neighbor_ids))").first()[0]
+        assert 0 < n_outer < 0.4 * 4 * len(points)
+        assert_same_rows(lof.lof_scores(index, 4), [(id_, *scores) for id_, scores in geometry.lof(points, 4).items()])
+
+
+def test_an_approximate_cluster_is_never_named_like_noise(spark):
+    table = points_table(spark, {-1: [0], 5: [0], 6: [0], 7: [50]})
+    assert_same_rows(dbscan.approx_dbscan(table, eps=1), [(-1, -2), (5, -2), (6, -2), (7, -1)])
+
+
 def test_too_few_points_fail_clearly_or_give_short_lists(spark, plans):
     few, none = points_table(spark, COPIES), points_table(spark, {})
     with pytest.raises(TooFewRowsError, match="at least 6 usable rows are needed, but there are only 5"):
@@ -174,6 +254,6 @@ def test_settings_recover_planted_structure(spark):
     points = dict(enumerate((corners + rng.normal(0, 5, corners.shape)).tolist() + strays))
     table = points_table(spark, points).selectExpr("*", "1 AS group_key")
     assert tuning.cluster_counts(table).first().n_clusters == 3
-    settings = tuning.density_settings(neighbors.knn_join(table, 30), min_samples=3).first()
+    settings = tuning.density_settings(neighbors.knn_join(table, 30), table, min_samples=3).first()
     noise = geometry.noise(points, settings.eps)
     assert settings.n_neighbors == 17 and {300, 301, 302} <= noise and len(noise) < 10

@@ -30,7 +30,8 @@ def duplicate_groups(texts, width, threshold):
             holders[shingle].append(doc)
     groups = {doc: {doc} for doc in texts}
     for (a, b), shared in Counter(pair for docs in holders.values() for pair in combinations(docs, 2)).items():
-        if groups[a] is not groups[b] and Fraction(shared, len(sets[a]) + len(sets[b]) - shared) >= Fraction(str(threshold)):
+        similarity = Fraction(shared, len(sets[a]) + len(sets[b]) - shared)
+        if groups[a] is not groups[b] and similarity >= Fraction(str(threshold)):
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return {doc: min(group) for doc, group in groups.items()}

@@ -56,7 +56,7 @@ def by_id(df):
 
 
 def write_corpus(folder, texts, labels=(), items=(), pages=(), **extra):
-    """Write the tables that the jobs read. ``texts`` are (doc_id, text, lang, source); ``extra`` are constant columns."""
+    """Write the jobs' tables. ``texts`` are (doc_id, text, lang, source); ``extra`` are constant columns."""
     number, text, flag = pa.int64(), pa.string(), pa.int32()
     tables = {
         "documents": (

@@ -9,7 +9,8 @@ from tests.llm.corpus import Writer, by_id, texts_table
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 5000])
 def test_matches_equal_those_of_comparing_every_item(spark, block_bytes):
     writer = Writer()
-    items = dict(enumerate([*map(writer.prose, (5, 6, 9, 13, 20, 21, 36, 37, 60, 200, 700)), None, "", "ka ki", "tu " * 40]))
+    lengths = (5, 6, 9, 13, 20, 21, 36, 37, 60, 200, 700)
+    items = dict(enumerate([*map(writer.prose, lengths), None, "", "ka ki", "tu " * 40]))
     texts = [None, "", "ka ki", "tu " * 5, items[3], items[4].upper().replace(" ", " -\n"), f"{items[5]} {items[6]}"]
     texts.append(f"{writer.prose(90_000)} {items[2]} {writer.prose(100)}")
     for n in range(330):

@@ -12,6 +12,7 @@ from tests.support.harness import assert_same_rows
 A, B, C, NOISE = (Writer(seed).prose(n).replace(". ", ", ") for seed, n in enumerate((60, 45, 50, 150)))
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, that is worth reading</a>' for n in range(12))
 STORY = f"<h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p>"
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <a> <h1> <html> </html> <svg> <![x <!-- &#x < > x".split()
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>{NOISE}</footer>",
     "unnamed": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><ul>{LINKS}</ul></div></div><div>(c) Us</div>",
@@ -20,9 +21,9 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>(c) Us</table>",
     "wrapped": f'<body class="has-sidebar"><form><div class="left-sidebar"><div>{STORY}</div><aside>{C}</aside></form>',
     "sections": f"<article><header><h1>Title</h1></header><section><p>{A}</section><p>Short.<section><p>{B}</section>",
-    "siblings": f'<div><h1>Title</h1><div><p>{A}<p>Short.</div><div class="ad">{C}</div><div><div><p>{B}</div></div></div>',
+    "siblings": f'<div><h1>Title</h1><div><p>{A}<p>Short.</div><div class="ad">{C}</div><div><div><p>{B}',
     "line breaks": f"<div><h1>Title</h1>{A.replace(' ', '<br>', 1)}<br><br>Short.<br> <br/>{B}</div><ul>{LINKS}</ul>",
-    "intruders": f"<article>{STORY}<script>a='<p>'</script><form><p>{C}</form><p hidden>x</p><ul>{LINKS}</ul></article>",
+    "intruders": f"<article>{STORY}<script>a='<p>'</script><form><p>{C}</form><p hidden>x</p><ul>{LINKS}</ul>",
     "deep": "<div><b>" * 5000 + STORY,
 }
 
@@ -38,7 +39,7 @@ def test_references_white_space_and_inline_markup():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a> <h1> <html> </html> <svg> <![x <!-- &#x < > x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_tidy_text(tags):
     text = main_text("".join(tags))
     assert all(block and block == " ".join(block.split()) for block in text.splitlines())

@@ -30,7 +30,9 @@ def texts():
     return dict(zip(range(-50, 10_000, 3), made))
 
 
-@pytest.mark.parametrize("plans, width, threshold, tile_size", [("small", 3, 0.85, 256), ("large", 5, 0.8, 16)], indirect=["plans"])
+@pytest.mark.parametrize(
+    "plans, width, threshold, tile_size", [("small", 3, 0.85, 256), ("large", 5, 0.8, 16)], indirect=["plans"]
+)
 def test_groups_equal_those_of_comparing_all_pairs(spark, texts, plans, width, threshold, tile_size):
     groups = brute_force.duplicate_groups(texts, width, threshold)
     found = near_duplicate_groups(texts_table(spark, texts), width=width, threshold=threshold, tile_size=tile_size)
@@ -47,7 +49,8 @@ ODD_ROWS = [
 def test_null_and_repeated_ids_are_grouped_by_their_own_texts(spark):
     found = near_duplicate_groups(small_table(spark, ODD_ROWS, "doc_id bigint, text string, kept string"))
     assert sorted(map(tuple, found.drop("n_shingles").fillna(0).collect())) == [
-        (0, 0, True), (0, 1, False), (1, 1, True), (1, 1, True), (2, 1, False), (2, 2, True), (3, 3, True), (4, 4, True),
+        (0, 0, True), (0, 1, False), (1, 1, True), (1, 1, True),
+        (2, 1, False), (2, 2, True), (3, 3, True), (4, 4, True),
     ]
 
 

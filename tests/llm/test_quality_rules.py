@@ -13,7 +13,8 @@ def test_measures_equal_plain_counting_and_use_no_python(spark):
     rng, writer = random.Random(0), Writer()
     texts = ["".join(rng.choice("ab") + rng.choice("   \n\t") for _ in range(n % 70)) for n in range(300)]
     texts += ["".join(rng.choices("aA#|<😀\xa0\x0b\r\n ", k=n)) for n in range(100)]
-    texts += [None, "x " * 8, "x " * 9, "a\n \n \na\r\na", f"{writer.prose(9000)} {writer.prose(30) * 2}", "y " * 30_000]
+    texts += [None, "x " * 8, "x " * 9, "a\n \n \na\r\na"]
+    texts += [f"{writer.prose(9000)} {writer.prose(30) * 2}", "y " * 30_000]
     measured = text_measures(texts_table(spark, texts).repartition(2), ["doc_id"])
     for doc, row in by_id(measured).items():
         assert brute_force.text_measures(texts[doc]).items() <= row.items(), texts[doc]

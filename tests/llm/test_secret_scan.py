@@ -18,7 +18,8 @@ from tests.support.harness import assert_same_rows
 
 def test_known_shapes_equal_plain_matching(spark, tmp_path):
     rng = random.Random(0)
-    pieces = ["token", "API_KEY", "Secret=", "paſſwd=", "passwd", "'", " = ", ": ", "AKIA", "MADEUP234567", TOKEN, "0a1b", " ", "😀"]
+    pieces = ["token", "API_KEY", "Secret=", "paſſwd=", "passwd", "'", " = ", ": "]
+    pieces += ["AKIA", "MADEUP234567", TOKEN, "0a1b", " ", "😀"]
     texts = [None, *("".join(rng.choices(pieces, k=n % 25)) for n in range(600))]
     folder = write_corpus(tmp_path, [(doc, text, None, None) for doc, text in enumerate(texts)])
     for doc, row in by_id(jobs.secret_report(spark, folder)).items():
@@ -39,13 +40,15 @@ def test_sliding_entropy_equals_counting_each_window():
 def test_random_strings_are_found_without_a_keyword(spark, alphabet):
     rng = random.Random(0)
     texts = [f"é use {''.join(rng.choices(alphabet, k=40))}." for _ in range(300)]
-    found = [[(span["start"], span["end"]) for span in row["spans"]] for row in by_id(scan_secrets(texts_table(spark, texts))).values()]
+    rows = scan_secrets(texts_table(spark, texts)).collect()
+    found = [[(span.start, span.end) for span in row.spans] for row in rows]
     assert found.count([(6, 46)]) >= 294
 
 
 def test_names_identifiers_and_placeholders_are_allowed(spark):
     harmless = [
-        "quickbrownfoxjumpsoverthelazydog", "parseQuickBrownFoxJumpsOverLazyDog", "/usr/lib/python3/dist-packages/xml_v2",
+        "quickbrownfoxjumpsoverthelazydog", "parseQuickBrownFoxJumpsOverLazyDog",
+        "/usr/lib/python3/dist-packages/xml_v2",
         "123e4567-e89b-42d3-a456-9c7f1b0d5e82", string.ascii_letters + string.digits, "3141592653589793238462643383279",
         "Zq8Xv2Lp9Wm4EXAMPLEk7Rt5Yb1Nc6", "sha256-Zq8Xv2Lp9Wm4k7Rt5Yb1Nc6Hd3Gf0Js", "Ab1" * 20_000,
     ]

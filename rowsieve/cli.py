@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -44,10 +44,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rowsieve", description="Find missing values and outliers in large tables.")
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rowsieve", description="Run a job, and print or save its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="a table or text file, or a folder that holds the job's tables")
@@ -61,8 +61,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> int:
+    """Run the one of ``jobs``, by default of ``all_jobs``, that the arguments name."""
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(argv))
     job, source, save, show = (options.pop(name) for name in ("job", "source", "save", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rowsieve").setLevel(logging.INFO)
@@ -70,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark.conf.set(SEPARATOR_SETTING, options.pop("sep"))
     spark.conf.set(MULTILINE_SETTING, options.pop("multiline"))
     try:
-        emit(all_jobs()[job](spark, source, **options), save, show)
+        emit(jobs[job](spark, source, **options), save, show)
     except RowsieveError as error:
         print(f"rowsieve: {error}", file=sys.stderr)
         return 1

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.kernels.batches import lengths, list_array
 from rowsieve.llm.frames import column, fields, key_list, slices, text_function, whole_text
-from rowsieve.llm.words import Runs, distinct, run_sums, split_terms
+from rowsieve.llm.words import Runs, Words, run_sums, split_terms
 from rowsieve.plans.shaping import aggregate
 from rowsieve.plans.storage import Stored, store
 
@@ -28,11 +28,13 @@ BIAS = -10.0
 
 _SENTENCE = re.compile(r"(?=.)[^.!?。！？\n]*[.!?。！？\s]*", re.DOTALL)
 _SCHEMA = "score double, sentences array<struct<start: bigint, end: bigint, score: double>>"
+# When cues are chosen, one document counts for up to this many uses of each.
+_MAX_USES = 3
 # A cue must be this many times more common in toxic documents than in others, with this G-statistic at least.
 _MIN_LIFT = 3
 _MIN_EVIDENCE = 8
 # In a large vocabulary, some harmless words reach about this G-statistic by chance.
-_CHANCE_EVIDENCE = 17
+_CHANCE_EVIDENCE = 30
 _SENTENCE_DROPOUT = 0.3
 _TRAINING_STEPS = 300
 _STEP_SIZE = 0.2
@@ -141,13 +143,14 @@ def _word_cues(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays(cues), np.concatenate(owners)
 
 
-def _distinct_cues(words: Runs, numbers: np.ndarray, owners: np.ndarray, n_vocabulary: int) -> Runs:
-    """The different cue ``numbers`` in each list of words, given the word that owns each number."""
-    by_word = Runs(numbers[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=n_vocabulary))
-    words = words.where(by_word.sizes[words.values] > 0)
-    found = by_word.take(words.values)
-    pairs = distinct(np.repeat(words.owners, found.sizes) << 32 | found.values)
-    return Runs(pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=len(words.sizes)))
+def _cues_used(words: Words, numbers: np.ndarray, owners: np.ndarray, max_uses: int) -> Runs:
+    """The cue ``numbers`` in each list of words, up to ``max_uses`` times each, given the word that owns a number."""
+    by_word = Runs(numbers[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words.vocabulary)))
+    codes = words.codes.where(by_word.sizes[words.codes.values] > 0)
+    found = by_word.take(codes.values)
+    pairs = np.sort(np.repeat(codes.owners, found.sizes) << 32 | found.values)
+    pairs = np.delete(pairs, max_uses + np.flatnonzero(pairs[max_uses:] == pairs[:-max_uses]))
+    return Runs(pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=len(codes.sizes)))
 
 
 def _sentence_cues(sentences: pa.Array, known: list[str]) -> Runs:
@@ -155,16 +158,16 @@ def _sentence_cues(sentences: pa.Array, known: list[str]) -> Runs:
     words = split_terms(sentences)
     cues, owners = _word_cues(words.vocabulary)
     places = np.asarray(pc.index_in(cues, pa.array(known, pa.string())).fill_null(-1))
-    return _distinct_cues(words.codes, places[places >= 0], owners[places >= 0], len(words.vocabulary))
+    return _cues_used(words, places[places >= 0], owners[places >= 0], max_uses=1)
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of examples, how many toxic and how many clean ones hold each cue."""
+    """For each slice of examples, how often the toxic and the clean ones use each cue."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         words = split_terms(part["text"].cast(pa.string()))
         cues, owners = _word_cues(words.vocabulary)
         cues = cues.dictionary_encode()
-        found = _distinct_cues(words.codes, np.asarray(cues.indices), owners, len(words.vocabulary))
+        found = _cues_used(words, np.asarray(cues.indices), owners, _MAX_USES)
         in_toxic = np.repeat(np.asarray(part["toxic"]), found.sizes)
         toxic, clean = (np.bincount(found.values[of], minlength=len(cues.dictionary)) for of in (in_toxic, ~in_toxic))
         yield pa.record_batch({"cue": cues.dictionary, "toxic": toxic, "clean": clean})
@@ -182,7 +185,8 @@ def _select_cues(examples: Stored, max_cues: int) -> dict[str, float]:
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
     counts = aggregate(partial, ["cue"], toxic="sum(toxic)", clean="sum(clean)").withColumn("g", g_statistic)
-    telling = counts.where((toxic / share >= _MIN_LIFT * clean / (1 - share)) & (F.col("g") >= _MIN_EVIDENCE))
+    is_lifted = toxic / share >= _MIN_LIFT * clean / (1 - share)
+    telling = counts.where((toxic > _MAX_USES) & is_lifted & (F.col("g") >= _MIN_EVIDENCE))
     evidence = dict(telling.select("cue", "g").orderBy(F.desc("g"), "cue").limit(max_cues).collect())
     best_longer = {cue[:end]: g for cue, g in reversed(evidence.items()) for end in PREFIX_LENGTHS if cue[end:]}
     return {cue: g for cue, g in evidence.items() if g >= best_longer.get(cue, 0) + _MIN_EVIDENCE}

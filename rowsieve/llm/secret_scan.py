@@ -60,11 +60,11 @@ DEFAULT_RULES = SecretRules(
         Shape("access", r"AKIA[A-Z0-9]{12,}"),
         Shape("hex", r"[0-9a-f]{32,}"),
     ),
-    # From narrow to wide. Nearly all random strings of a window's length reach its number of bits.
+    # From narrow to wide. Over nine in ten random strings of a window's length reach its number of bits.
     classes=(
-        CharacterClass("entropy_hex", "0-9A-Fa-f", 24, 3.0),
-        CharacterClass("entropy_base32", "A-Z2-7", 24, 3.6),
-        CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 24, 3.9),
+        CharacterClass("entropy_hex", "0-9A-Fa-f", 20, 3.0),
+        CharacterClass("entropy_base32", "A-Z2-7", 20, 3.5),
+        CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 20, 3.75),
     ),
     # Names, paths and numbers; UUIDs; checksums of web resources; spelled-out alphabets; placeholders.
     allowed=(

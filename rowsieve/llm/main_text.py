@@ -6,7 +6,7 @@ those of its siblings that score well or read like prose.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -35,7 +35,11 @@ _COMMA = re.compile("[,،、，]")
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
-_SIBLING_SHARE = 0.2
+# A sibling is kept from this share of the best score on: less if it has the same tag and class, and so the same role.
+_TWIN_SHARE = 0.2
+_SIBLING_SHARE = 0.5
+# A block this short that is no heading may be a name, a date or a "Reply" link.
+_BYLINE_CHARS = 60
 _MAX_LINK_DENSITY = 0.5
 
 
@@ -61,13 +65,16 @@ def main_text(html: str) -> str:
     n_chars = _chars_within(elements, pieces)
     n_linked = _chars_within(elements, [piece for piece in pieces if piece.is_link])
     link_density = {element: n_linked[element] / max(n_chars[element], 1) for element in elements}
+    blocks = _blocks(pieces)
+    titled = {element.container for element, _ in blocks if element.tag == "h1" and element.container.tag != "body"}
+    threads = _threads(elements, blocks)
     scores = {
-        container: points * (1 - link_density[container]) * _promise(container)
-        for container, points in _points(pieces).items()
+        container: points * (1 - link_density[container]) * _promise(container, titled, threads)
+        for container, points in _points(blocks).items()
     }
     if not any(scores.values()):
         return ""
-    kept = _best_with_siblings(elements, scores, link_density)
+    kept = _best_with_siblings(elements, scores, link_density, threads)
     for element in elements:
         is_menu = element.tag in BLOCKS and element.tag not in PARAGRAPHS and link_density[element] > _MAX_LINK_DENSITY
         if element.parent in kept and (not is_menu or element.tag in ("td", "th", "tr")):
@@ -111,13 +118,40 @@ def _name_words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))} if names else set()
 
 
-def _promise(container: Element) -> float:
-    """How much more a container's points count because of what it calls itself."""
-    if container.tag in ("article", "main") or container.attributes.get("role") == "main":
+def _promise(container: Element, titled: set[Element], threads: set[Element]) -> float:
+    """How much a container's points count: more if it is named as an article or holds the headline, less in a thread."""
+    if container in threads:
+        return 0.25
+    if container.tag in ("article", "main") or container.attributes.get("role") == "main" or container in titled:
         return 2.0
     return 1.5 if _name_words(container) & _ARTICLE_WORDS else 1.0
 
 
+def _threads(elements: list[Element], blocks: list[tuple[Element, str]]) -> set[Element]:
+    """The elements of what looks like reader comments: three or more like containers that each start with a byline."""
+    openings, n_blocks = {}, Counter()
+    for number, (element, text) in enumerate(blocks):
+        openings.setdefault(element, (number, element.tag not in HEADINGS and len(text) <= _BYLINE_CHARS))
+        n_blocks[element] += 1
+    parts = defaultdict(list)
+    for element in reversed(elements):
+        if element in openings:
+            is_post = element.tag in ("article", "div") and openings[element][1] and n_blocks[element] > 1
+            parts[element.container].append(_role(element) if is_post else None)
+            openings[element.container] = min(openings[element], openings.get(element.container, openings[element]))
+            n_blocks[element.container] += n_blocks[element]
+    threads = set()
+    for element in elements:
+        n_posts = max(Counter(filter(None, parts[element])).values(), default=0) if element in parts else 0
+        if element.parent in threads or n_posts >= max(3, len(parts[element]) - 1):
+            threads.add(element)
+    return threads
+
+
+def _role(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
+
+
 def _chars_within(elements: list[Element], pieces: list[Piece]) -> Counter:
     n_chars = Counter()
     for piece in pieces:
@@ -134,9 +168,9 @@ def _blocks(pieces: list[Piece]) -> list[tuple[Element, str]]:
     return [(element, text) for element, text in tidied if text]
 
 
-def _points(pieces: list[Piece]) -> Counter:
+def _points(blocks: list[tuple[Element, str]]) -> Counter:
     points = Counter()
-    for element, text in _blocks(pieces):
+    for element, text in blocks:
         earned = (1 + len(_COMMA.findall(text)) + min(len(text) / 100, 3)) * min(len(text) / _FULL_PARAGRAPH_CHARS, 1)
         ancestor = element.container if element.tag in PARAGRAPHS else element
         ancestor = ancestor.container if ancestor.tag in _TEXT_STRUCTURES else ancestor
@@ -147,7 +181,7 @@ def _points(pieces: list[Piece]) -> Counter:
     return points
 
 
-def _best_with_siblings(elements: list[Element], scores: dict, link_density: dict) -> set[Element]:
+def _best_with_siblings(elements: list[Element], scores: dict, link_density: dict, threads: set) -> set[Element]:
     """The best container, or the article that it is a section of, and its siblings that belong to the same text."""
     top = best = outer = max(scores, key=scores.get)
     while outer is not None and outer.tag != "article":
@@ -163,8 +197,13 @@ def _best_with_siblings(elements: list[Element], scores: dict, link_density: dic
     readable = [sibling for sibling in siblings if sibling is best or link_density[sibling] < _MAX_LINK_DENSITY / 2]
     if best.tag in ("article", "main"):
         readable = [sibling for sibling in readable if sibling.tag in (best.tag, "h1")]
-    strong = {best, *(sibling for sibling in readable if peaks[sibling] >= _SIBLING_SHARE * scores[top])}
-    kept = [sibling for sibling in readable if sibling in strong or sibling.tag in PARAGRAPHS | _TEXT_STRUCTURES]
+
+    def belongs(sibling: Element) -> bool:
+        share = _TWIN_SHARE if _role(sibling) == _role(best) else _SIBLING_SHARE
+        is_strong = peaks[sibling] >= share * scores[top] and (sibling not in threads or best in threads)
+        return sibling is best or is_strong or sibling.tag in PARAGRAPHS | _TEXT_STRUCTURES
+
+    kept = list(filter(belongs, readable))
     while kept[-1].tag in HEADINGS and kept[-1] is not best:
         kept.pop()
     return set(kept)

@@ -18,6 +18,8 @@ LAYOUTS = {
     "unnamed": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><ul>{LINKS}</ul></div></div><div>(c) Us</div>",
     "named": f'<div id="cookieNotice">{C}</div><div class="post">{STORY}</div><div class="side-bar"><p>{NOISE}</div>',
     "comments": f'<main><article>{STORY}<section id="comments"><article><p>{NOISE}<p>{NOISE}</article></section>',
+    "unnamed comments": f"<div>{STORY}</div><div><h3>4 answers</h3>{f'<div><p>Ann, Monday<p>{NOISE}</div>' * 4}</div>",
+    "unnamed notice": f'<div class="k2">{C[:120]}</div><div class="k7">{STORY}</div><div class="k9"><p>{C[:150]}</div>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>(c) Us</table>",
     "wrapped": f'<body class="has-sidebar"><form><div class="left-sidebar"><div>{STORY}</div><aside>{C}</aside></form>',
     "sections": f"<article><header><h1>Title</h1></header><section><p>{A}</section><p>Short.<section><p>{B}</section>",

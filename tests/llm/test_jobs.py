@@ -1,12 +1,18 @@
 """Every job and pipeline stage on odd and empty tables. The texts and the token are made up for the tests."""
 
+import os
 from collections import Counter
 
+import duckdb
 import pytest
 
 import corpus_pipeline
+from rowsieve import cli
 from rowsieve.llm import jobs
+from rowsieve.llm.__main__ import JOBS
+from rowsieve.llm.statements import DUPLICATE_GROUPS
 from tests.llm.corpus import TOKEN, Writer, write_corpus
+from tests.support.harness import assert_same_rows
 
 REPORTS = {
     jobs.near_duplicate_report: "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
@@ -63,6 +69,19 @@ def test_an_empty_table_gives_an_empty_result(spark, empty_folder, job):
     assert job(spark, empty_folder).collect() == []
 
 
+def test_the_command_line_offers_every_report(spark, odd_folder, capsys):
+    assert set(JOBS.values()) == set(REPORTS)
+    assert cli.main(["secret_report", odd_folder, "--show", "200"], JOBS) == 0
+    assert "assign:" in capsys.readouterr().out
+
+
+def test_duplicate_groups_equal_their_statement_in_sql(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        assert_same_rows(jobs.near_duplicate_report(spark, folder), database.sql(DUPLICATE_GROUPS).fetchall())
+
+
 def test_each_stage_does_its_own_work_and_nothing_else(spark, odd_folder, tmp_path):
     docs = jobs.read_table(spark, odd_folder, "documents")
     dropped, added = {}, {}

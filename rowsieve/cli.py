@@ -80,9 +80,12 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., Dat
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = parameter.annotation
+    flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
     command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        flag,
         type=next(iter(typing.get_args(kind)), kind),
         nargs="*" if typing.get_origin(kind) is Sequence else None,
         default=parameter.default,

@@ -1,6 +1,6 @@
 """Jobs that cluster by density and treat what belongs to no cluster as outliers.
 
-Those that take an ``id_column`` and ``measures`` work on any numeric table. Without measures, all other columns count.
+Those that take an ``id_column`` and ``measures`` work on any numeric table.
 """
 
 import json
@@ -9,14 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsieve.errors import RowsieveError
-from rowsieve.functions import cells
+from rowsieve.errors import InputError, RowsieveError
+from rowsieve.functions import cells, sql
 from rowsieve.operators import dbscan
 from rowsieve.operators.column_types import with_inferred_types
 from rowsieve.operators.dbscan import DensityClusters
+from rowsieve.operators.file_density import find_measures, label_lines
 from rowsieve.operators.points import is_complete, to_points
 from rowsieve.operators.rows import preview, text_columns
-from rowsieve.plans.shaping import spread
+from rowsieve.plans.shaping import aggregate, spread
 from rowsieve.plans.storage import store
 from rowsieve.sources import datasets
 from rowsieve.sources.datasets import MEASURES
@@ -64,6 +65,32 @@ def dbscan_labels(
     return labels.select(labels.id.alias(id_column), "role", "cluster", "n_near")
 
 
+def density_labels_for_any_file(
+    spark: SparkSession,
+    source: str,
+    *,
+    eps: float = 1000.0,
+    min_samples: int = 3,
+    id_column: str | None = None,
+    measures: Sequence[str] = (),
+    output: str | None = None,
+) -> DataFrame:
+    """Label the rows of every file of the portal, or of any one table, by density cluster without a declared schema.
+
+    Unless ``measures`` names them, a file's are its columns that hold no text and are at most 10% missing. Writes the
+    ``labels``, the ``files`` with their measures and number of noise rows, and the ``skipped_files`` with the reason.
+    """
+    (lines, headers), outputs = datasets.lines_and_headers(spark, source, id_column, output), Outputs(spark, output)
+    if measures and headers.where(f"size(array_except({sql.text_array(measures)}, column_names)) = 0").isEmpty():
+        raise InputError(f"no file in {source} has the columns {', '.join(measures)}")
+    files = find_measures(lines, headers, measures)
+    labels = outputs.write_table("labels", label_lines(lines, files, eps, min_samples))
+    counts = aggregate(labels, ["file_id"], n_rows="count(*)", n_noise="count_if(role = 'noise')")
+    outputs.write_table("files", files.rows.select("file_id", "measures").join(counts, "file_id"))
+    outputs.write_table("skipped_files", files.rows.select("file_id", "skip_reason").dropna())
+    return labels
+
+
 def approx_dbscan_labels(
     spark: SparkSession,
     source: str,

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowsieve.functions import cells
+from rowsieve.functions import cells, sql
 from rowsieve.functions.lines import plain_split
 from rowsieve.operators.column_types import apply_declared_types
 from rowsieve.operators.files import with_cells
+from rowsieve.operators.parts import combine_parts
 from rowsieve.plans.ordering import number_rows
 from rowsieve.plans.shaping import aggregate, first_per_group, spread
 from rowsieve.plans.storage import store
@@ -23,11 +24,26 @@ def ingest_delimited_files(spark: SparkSession, source: str, *, output: str | No
     files, outputs = datasets.export_files(spark, source), Outputs(spark, output)
     headers = files.headers.rows.where("column_names IS NOT NULL").select("file_id", "column_names")
     outputs.write_table("columns", headers.join(files.catalog, "file_id", "left"))
-    unusable = files.parsed.where("status IN ('short', 'long', 'broken')")
-    outputs.write_table("quarantine", unusable.selectExpr("line_id", "file_id", "status AS reason", "line"))
+    outputs.write_table("quarantine", files.rejects)
     return outputs.write_table("rows", files.numbered(files.data_lines).select("line_id", "file_id", "row_no", "cells"))
 
 
+def combine_part_files(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+    """Load each data set that comes as many part files into one numbered table, with the columns of all its parts.
+
+    Writes the combined ``rows`` and a ``quarantine`` of short, long and broken lines. A folder of text files is one
+    data set, and is also written as a ``table`` with named columns that other jobs take as their input.
+    """
+    files, outputs = datasets.export_files(spark, source, dataset_code=source), Outputs(spark, output)
+    outputs.write_table("quarantine", files.rejects)
+    rows = outputs.write_table("rows", combine_parts(files))
+    if not datasets.is_portal(spark, source) and (first := rows.head()):
+        names = sql.unique_names(first.column_names, taken=[datasets.ROW_ID, ""])
+        table = rows.selectExpr("row_no", *(f"cells[{place}]" for place in range(len(names))))
+        outputs.write_table("table", table.toDF(datasets.ROW_ID, *names))
+    return rows
+
+
 def file_line_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count each file's data lines, repeated headers, and short, long, broken and empty lines."""
     files = datasets.export_files(spark, source)

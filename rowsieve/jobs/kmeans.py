@@ -9,6 +9,7 @@ from rowsieve.functions import cells
 from rowsieve.functions.distances import vector_array
 from rowsieve.operators import centers, grouped_kmeans, kmeans
 from rowsieve.operators.centers import Centers, assign_clusters
+from rowsieve.operators.column_types import with_inferred_types
 from rowsieve.operators.encoding import Encoder, fit_typed
 from rowsieve.operators.points import drop_zero_rows, to_points
 from rowsieve.operators.rows import query_view, top_outliers
@@ -20,6 +21,14 @@ from rowsieve.sources.outputs import Outputs
 from rowsieve.sources.tables import read_raw
 
 FARTHEST_WELLS = "SELECT * FROM sd ORDER BY dist DESC, well_id LIMIT 20"
+DISTANCES_BY_DISTRICT = """
+    SELECT coalesce(input_rows.district, '') AS district, count(*) AS n_rows,
+           avg(sd.dist) AS mean_dist, max(sd.dist) AS max_dist,
+           min_by(row_id, struct(-sd.dist, row_id)) AS farthest_row_id,
+           (SELECT sort_array(collect_list(struct(cluster, center))).center FROM centers) AS centers
+    FROM sd JOIN input_rows USING (row_id)
+    GROUP BY 1
+"""
 EXAM_FIGURES = ("tested", "mean_score", "level1_count", "level2_count", "level3_count", "level4_count", "pass_pct")
 
 
@@ -38,21 +47,31 @@ def kmeans_outliers(
     All scored rows are exposed as the temporary ``view``, with ``dist`` and one named column per feature. With an SQL
     ``statement`` over that view, its answer is returned instead.
     """
-    points, encoder = _encoded_points(spark, source)
-    stored = store(points)
-    model = kmeans.fit_kmeans(stored, [k], seed=seed, n_indicators=encoder.n_indicators)[k]
-    scored, vector = kmeans.score_points(stored.rows, model), encoder.vector("features", "indicators")
-    encoder.unpack(scored.withColumnRenamed("id", ROW_ID), vector, [ROW_ID, "dist"]).createOrReplaceTempView(view)
+    scored, vector, fitted = _learn_and_expose(_raw_results(spark, source), k, seed, view)
     if statement:
         return spark.sql(statement)
-    fitted = f"{vector_array(model.centers.vectors)} AS centers"
-    top = top_outliers(scored, "dist", n)
-    return top.selectExpr("outlier_rank", "id AS row_id", f"{vector} AS features", "dist", fitted)
+    return top_outliers(scored, "dist", n).selectExpr(
+        "outlier_rank", "id AS row_id", f"{vector} AS features", "dist", f"{vector_array(fitted.vectors)} AS centers"
+    )
+
+
+def sql_on_learned_scores(
+    spark: SparkSession, source: str, *, statement: str = DISTANCES_BY_DISTRICT, k: int = 4, seed: int = 0
+) -> DataFrame:
+    """Answer an SQL ``statement`` over the k-means scores of a raw table; by default, each district's distances.
+
+    It can read the views ``sd``, with ``row_id``, ``dist`` and one named column per feature; ``input_rows``, the table
+    as it was read; and ``centers``, with each ``cluster`` and its ``center``.
+    """
+    raw = _raw_results(spark, source)
+    *_, fitted = _learn_and_expose(raw, k, seed, "sd")
+    raw.createOrReplaceTempView("input_rows")
+    return query_view(fitted.table(spark).toDF("cluster", "center"), statement, "centers")
 
 
 def kmeans_cost_sweep(spark: SparkSession, source: str, *, max_k: int = 10, seed: int = 0) -> DataFrame:
     """Fit k-means on the exam results for every k up to ``max_k`` and report each cost, so that a user can pick k."""
-    points, encoder = _encoded_points(spark, source)
+    points, encoder = _encoded_points(_raw_results(spark, source))
     return kmeans.kmeans_sweep(points, range(1, max_k + 1), seed=seed, n_indicators=encoder.n_indicators)
 
 
@@ -60,14 +79,14 @@ def kmeans_center_report(
     spark: SparkSession, source: str, *, ks: Sequence[int] = (3, 4), seed: int = 0, output: str | None = None
 ) -> DataFrame:
     """Give the centres learned from the exam results for each of ``ks``. The ``report`` names their coordinates."""
-    points, encoder = _encoded_points(spark, source)
+    points, encoder = _encoded_points(_raw_results(spark, source, output))
     Outputs(spark, output).report(feature_names=encoder.feature_names)
     return kmeans.cluster_centers(points, ks, seed=seed, n_indicators=encoder.n_indicators)
 
 
 def kmeans_per_district(spark: SparkSession, source: str, *, k: int = 4, seed: int = 0) -> DataFrame:
     """Learn one model per district from its exam figures, and score each row against its own district's centres."""
-    results = spread(read_raw(spark, source, "exam_results", ROW_ID), ROW_ID)
+    results = spread(_raw_results(spark, source), ROW_ID)
     complete = evaluate_once(results, "features", cells.numbers(EXAM_FIGURES)).where(cells.all_finite("features"))
     points = materialize(complete.selectExpr("row_id AS id", "features", f"{cells.or_empty('district')} AS group_key"))
     scored = grouped_kmeans.cluster_per_group(points, k, seed=seed)
@@ -138,7 +157,21 @@ def _scanned_wells(spark: SparkSession, source: str) -> DataFrame:
     return to_points(datasets.wells(spark, source), "well_id", MEASURES)
 
 
-def _encoded_points(spark: SparkSession, source: str) -> tuple[DataFrame, Encoder]:
-    results = datasets.exam_results(spark, source)
+def _raw_results(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    return read_raw(spark, source, "exam_results", ROW_ID, output)
+
+
+def _learn_and_expose(raw: DataFrame, k: int, seed: int, view: str) -> tuple[DataFrame, str, Centers]:
+    """Score a raw table as the named ``view``. Returns the scored points, their full vector in SQL, and the centres."""
+    points, encoder = _encoded_points(raw)
+    stored = store(points)
+    model = kmeans.fit_kmeans(stored, [k], seed=seed, n_indicators=encoder.n_indicators)[k]
+    scored, vector = kmeans.score_points(stored.rows, model), encoder.vector("features", "indicators")
+    encoder.unpack(scored.withColumnRenamed("id", ROW_ID), vector, [ROW_ID, "dist"]).createOrReplaceTempView(view)
+    return scored, vector, model.centers
+
+
+def _encoded_points(raw: DataFrame) -> tuple[DataFrame, Encoder]:
+    results = with_inferred_types(spread(raw, ROW_ID))
     encoder = fit_typed(results, ROW_ID)
     return drop_zero_rows(encoder.points(results, ROW_ID)), encoder

@@ -11,18 +11,18 @@ from rowsieve.kernels.block import Block
 
 def group_blocks(
     queries: pa.Table, known: pa.Table, step: int, *, min_leaf_size: int = 0, max_copies: int | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray, Block | None]]:
-    """Up to ``step`` nearby queries at a time: row numbers, coordinates, and their group's block if it has one."""
+) -> Iterator[tuple[np.ndarray, np.ndarray | None, Block | None]]:
+    """Up to ``step`` nearby queries at a time: row numbers and, if their group has one, coordinates and its block."""
     query_points, known_points = PointBatch(queries, known), PointBatch(known, known)
     known_rows = known_points.rows_by_group()
     ids = known["id"].to_numpy()
     weights = known["weight"].to_numpy() if "weight" in known.column_names else np.ones(len(ids))
     for group, rows in query_points.rows_by_group().items():
-        coords = query_points.matrix(rows)
         members = known_rows.get(group)
         if members is None:
-            yield rows, coords, None
+            yield rows, None, None
             continue
+        coords = query_points.matrix(rows)
         members = members[np.argsort(ids[members])]
         known_coords = known_points.matrix(members)
         if len(known_coords) != len(coords):

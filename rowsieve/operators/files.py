@@ -77,6 +77,12 @@ class DelimitedFiles:
         """``(line_id, file_id, cells)`` of the data lines."""
         return self.parsed.where("status = 'data'").select("line_id", "file_id", "cells")
 
+    @property
+    def rejects(self) -> DataFrame:
+        """``(line_id, file_id, reason, line)`` of the short, long and broken lines."""
+        unusable = self.parsed.where("status IN ('short', 'long', 'broken')")
+        return unusable.selectExpr("line_id", "file_id", "status AS reason", "line")
+
     @property
     def cells(self) -> Cells:
         """The cells of all data lines, each with its ``line_id``."""

@@ -63,8 +63,12 @@ def lof_over_range(points: DataFrame | PointIndex, ks: Sequence[int]) -> DataFra
     """Every point's ``lofs``, one for each k. All of them share one search and one set of joins."""
     index = PointIndex.of(points)
     index.require_rows(max(ks) + 1)
-    factors = _own_factors(store(knn_join(index, max(ks))), ks, carry=())
-    return factors.selectExpr("id", f"array({', '.join(map(_factor, ks))}) AS lofs")
+    return lofs_of_graph(store(knn_join(index, max(ks))), ks)
+
+
+def lofs_of_graph(graph: Stored, ks: Sequence[int]) -> DataFrame:
+    """Every point's ``lofs`` from a stored neighbour graph, one for each k."""
+    return _own_factors(graph, ks, carry=()).selectExpr("id", f"array({', '.join(map(_factor, ks))}) AS lofs")
 
 
 def lof_of_graph(graph: Stored, k: int, carry: Sequence[str] = ()) -> DataFrame:

@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsieve.errors import InputError
 from rowsieve.functions import cells, sql
 from rowsieve.operators.centers import Centers
 from rowsieve.operators.column_types import with_inferred_types
 from rowsieve.operators.files import DelimitedFiles
 from rowsieve.operators.points import to_points
 from rowsieve.operators.rows import as_text, drop_header_rows, text_columns
-from rowsieve.plans.shaping import evaluate_once, spread
+from rowsieve.plans.shaping import evaluate_once, small_table, spread
 from rowsieve.sources.delimited import read_lines
 from rowsieve.sources.tables import find_table, read_declared, read_raw, require_columns
 
@@ -52,19 +53,45 @@ VALUATION_TYPES = {
 } | {"condo_section": "string", "comp1_miles": "double", "comp2_miles": "double"}
 
 
-def export_files(spark: SparkSession, source: str) -> DelimitedFiles:
-    """The tables ``export_lines`` and ``export_files`` in ``source``, or else the text files at that path."""
-    if find_table(spark, source, "export_lines"):
+def is_portal(spark: SparkSession, source: str) -> bool:
+    """Whether ``source`` holds many files as the tables ``export_lines`` and ``export_files``."""
+    return find_table(spark, source, "export_lines") is not None
+
+
+def export_files(spark: SparkSession, source: str, dataset_code: str | None = None) -> DelimitedFiles:
+    """The files of a portal, or else the text files at that path, which all get the given ``dataset_code``."""
+    if is_portal(spark, source):
         return DelimitedFiles(read_declared(spark, source, "export_lines", EXPORT_LINES), export_catalog(spark, source))
     lines, files = read_lines(spark, source)
     unknown = (
-        "string(NULL) AS dataset_code",
+        f"string({'NULL' if dataset_code is None else sql.text(dataset_code)}) AS dataset_code",
         "string(NULL) AS publisher",
         "CAST(NULL AS TIMESTAMP_NTZ) AS exported_at",
     )
     return DelimitedFiles(lines, files.selectExpr("*", *unknown))
 
 
+def lines_and_headers(
+    spark: SparkSession, source: str, id_column: str | None, output: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """``(line_id, file_id, cells)`` and ``(file_id, column_names)`` of a portal's files, or of any one table as file 0.
+
+    The lines of one table are identified by its ``id_column``, or else by their position.
+    """
+    if is_portal(spark, source):
+        if id_column:
+            raise InputError("an id column can be named for one table, but not for all files of a portal")
+        files = export_files(spark, source)
+        headers = files.catalog.join(files.headers.rows, "file_id", "full")
+        return files.data_lines, headers.select("file_id", "column_names")
+    key = id_column or "_position"
+    table = as_text(read_raw(spark, source, "export_lines", key, output, own_ids=bool(id_column)), key)
+    names = [name for name in table.columns if name != key]
+    identity = f"bigint({sql.quote(key)}) AS line_id"
+    lines = spread(table, key).selectExpr(identity, "0L AS file_id", f"{sql.cell_array(names)} AS cells")
+    return lines, small_table(spark, [(0, names)], "file_id bigint, column_names array<string>")
+
+
 def export_catalog(spark: SparkSession, source: str) -> DataFrame:
     """One row per exported file."""
     return read_declared(spark, source, "export_files", EXPORT_FILES)

@@ -63,7 +63,7 @@ def read_delimited(
         return records.table(header=True, position=id_column).toDF(id_column, *sql.unique_names(names, [id_column]))
     table = records.table(header=True, position=None).toDF(*names)
     if id_column is not None:
-        _require_ids(table, id_column, path)
+        require_ids(table, id_column, path)
     return table
 
 
@@ -92,7 +92,8 @@ def read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
 def write_delimited(df: DataFrame, path: str, sep: str = TAB, *, header: bool = True) -> None:
     """Write a new folder of delimited files. Every cell is quoted, so any text reads back unchanged."""
-    df.write.options(**_QUOTING, sep=sep, header=header, quoteAll=True, emptyValue="", lineSep="\n").csv(path)
+    writer = df.write.options(**_QUOTING, sep=sep, header=header, quoteAll=True, emptyValue="", lineSep="\n")
+    writer.option("extension", "tsv" if sep == TAB else "csv").csv(path)
 
 
 def read_written(spark: SparkSession, path: str, like: DataFrame, sep: str = TAB) -> DataFrame:
@@ -111,6 +112,15 @@ def emit(df: DataFrame, path: str | None = None, n: int = 20) -> None:
     write_delimited(df.selectExpr(*flat).toDF(*df.columns), path)
 
 
+def require_ids(table: DataFrame, id_column: str, path: str) -> None:
+    """Exports that were glued together repeat their ids, which would silently mix up the scores of different rows."""
+    cell = sql.quote(id_column)
+    uses = aggregate(table, [f"try_cast({cell} AS BIGINT) AS number"], cell=f"min({cell})", n_rows="count(*)")
+    if bad := uses.where("n_rows > 1 OR number IS NULL").head():
+        problem = "is not a whole number" if bad.number is None else f"is on {bad.n_rows} rows"
+        raise InputError(f"{id_column} must identify the rows of {path}, but {bad.cell or ''!r} {problem}")
+
+
 def _read_records(spark: SparkSession, path: str, sep: str, multiline: bool, output: str | None) -> Records:
     records = Records.read(spark, path, sep, multiline)
     if records.has_rejects:
@@ -118,12 +128,3 @@ def _read_records(spark: SparkSession, path: str, sep: str, multiline: bool, out
         n_lines = outputs.write_table("rejected_lines", records.rejects()).count()
         logger.warning("%d lines of %s do not fit; see %s/rejected_lines", n_lines, path, outputs.root)
     return records
-
-
-def _require_ids(table: DataFrame, id_column: str, path: str) -> None:
-    """Exports that were glued together repeat their ids, which would silently mix up the scores of different rows."""
-    cell = sql.quote(id_column)
-    uses = aggregate(table, [f"try_cast({cell} AS BIGINT) AS number"], cell=f"min({cell})", n_rows="count(*)")
-    if bad := uses.where("n_rows > 1 OR number IS NULL").head():
-        problem = "is not a whole number" if bad.number is None else f"is on {bad.n_rows} rows"
-        raise InputError(f"{id_column} must identify the rows of {path}, but {bad.cell or ''!r} {problem}")

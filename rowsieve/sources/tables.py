@@ -12,12 +12,20 @@ from pyspark.sql import types as T
 from rowsieve.errors import InputError
 from rowsieve.functions import cells, sql
 from rowsieve.functions.lines import COMMA, TAB
-from rowsieve.sources.delimited import read_delimited, read_positional
+from rowsieve.operators.rows import with_row_id
+from rowsieve.sources.delimited import read_delimited, read_positional, require_ids
 from rowsieve.sources.filesystem import Location
+from rowsieve.sources.versioned import VersionedFolder
 
 SEPARATOR_SETTING = "spark.rowsieve.text.sep"
 MULTILINE_SETTING = "spark.rowsieve.text.multiline"
 
+# A folder with one of these holds different tables side by side. Any other folder holds the parts of one table.
+PORTAL_TABLES = frozenset(
+    "crash_feed crashes donations embeddings exam_results export_files export_lines meter_reads new_wells valuations "
+    "well_centers wells".split()
+)
+
 _TABLE_SUFFIX = re.compile(r"\.(parquet|tsv|csv|txt)(\.(gz|bz2|zst))?/?$", re.IGNORECASE)
 
 
@@ -28,13 +36,17 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
 
 
 def locate(spark: SparkSession, source: str, name: str) -> str:
-    """The table ``name`` in the folder ``source``, or ``source`` itself if it is a file or holds numbered parts."""
+    """The table ``name`` in the folder ``source``, or else ``source`` as a file, a folder of parts or an output."""
     if _TABLE_SUFFIX.search(source):
         return source
     if path := find_table(spark, source, name):
         return path
-    parts = _parts(spark, source)
-    if Location(spark, source).is_file() or (parts and all(re.search(r"\d", part) for part in parts)):
+    if versions := VersionedFolder(spark, source).versions():
+        if versions[-1].kind != "full":
+            raise InputError(f"the latest version in {source} holds changes, not a whole table")
+        return versions[-1].path
+    stems = {_TABLE_SUFFIX.sub("", part) for part in _parts(spark, source)}
+    if Location(spark, source).is_file() or (stems and stems.isdisjoint(PORTAL_TABLES)):
         return source
     raise InputError(f"{source} is neither a table nor a folder with {name}.parquet, {name}.tsv or {name}.csv")
 
@@ -44,16 +56,29 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def read_raw(
-    spark: SparkSession, source: str, name: str, id_column: str, output: str | None = None, *, header: bool = True
+    spark: SparkSession,
+    source: str,
+    name: str,
+    id_column: str,
+    output: str | None = None,
+    *,
+    header: bool = True,
+    own_ids: bool = False,
 ) -> DataFrame:
-    """A table with whatever columns it has, and ``id_column`` as a bigint. Text gets row positions if it has no ids."""
-    path = locate(spark, source, name)
+    """A table with whatever columns it has, and ``id_column`` as a bigint, which are row positions if it has no ids.
+
+    With ``own_ids``, it must have them, and even those of Parquet are checked to be distinct.
+    """
+    path, numbered_as = locate(spark, source, name), None if own_ids else id_column
     if is_parquet(spark, path):
         table = spark.read.parquet(path)
+        table = table if own_ids or id_column in table.columns else with_row_id(table, name=id_column)
+    else:
+        read = read_delimited if header else read_positional
+        table = read(spark, path, id_column=numbered_as, output=output, **_text_options(spark, path))
+    if own_ids:
         require_columns(table, [id_column], path)
-        return table
-    read = read_delimited if header else read_positional
-    table = read(spark, path, id_column=id_column, output=output, **_text_options(spark, path))
+        require_ids(table, id_column, path)
     others = (sql.quote(column) for column in table.columns if column != id_column)
     return table.selectExpr(f"bigint({sql.quote(id_column)}) AS {sql.quote(id_column)}", *others)
 

@@ -80,6 +80,26 @@ def test_a_folder_of_files_is_ingested_again_without_doubling(spark, tmp_path):
     assert rows_of(ingestion.find_null_rows(spark, str(folder / "a.csv"))) == [(0, 1, 2, 1)]
 
 
+def test_a_combined_folder_goes_on_to_the_detectors(spark, tmp_path):
+    folder, output = tmp_path / "any name", str(tmp_path / "out")
+    folder.mkdir()
+    (folder / "jan.csv").write_text('key,x\n7,0\n8,"open\n9,1\n')
+    (folder / "may.tsv").write_text("x\tnote\tkey\n2\tfine\t5\n99\tfar\t6\n")
+    ingestion.combine_part_files(spark, str(folder), output=output)
+    assert [row.reason for row in Outputs(spark, output).read_table("quarantine").collect()] == ["broken"]
+    labels = dbscan.density_labels_for_any_file(spark, f"{output}/table", eps=1, id_column="key", measures=["x"])
+    assert_same_rows(labels, [(5, 0, "border", 9), (6, 0, "noise", None), (7, 0, "border", 9), (9, 0, "core", 9)])
+
+
+def test_density_labels_need_no_schema_but_named_columns_must_be_right(spark, tmp_path):
+    path = write_text(tmp_path / "t.tsv", [[1, "a"], [1, "b"], [2, "c"], ["inf", "d"]], ["x", "note"])
+    expected = [(0, 0, "core", 0), (1, 0, "core", 0), (2, 0, "core", 0), (3, 0, "incomplete", None)]
+    assert_same_rows(dbscan.density_labels_for_any_file(spark, path), expected)
+    for options in ({"id_column": "x"}, {"id_column": "absent"}, {"measures": ["absent"]}):
+        with pytest.raises(InputError, match="must identify|columns absent"):
+            dbscan.density_labels_for_any_file(spark, path, **options)
+
+
 def test_valuations_must_have_the_declared_columns(spark, tmp_path):
     with pytest.raises(InputError, match="condo_units"):
         ingestion.load_typed_valuations(spark, write_text(tmp_path / "t.tsv", [["x"]], ["condo_address"]))

@@ -47,6 +47,19 @@ def test_a_statement_sees_every_named_column_of_a_wide_view(made_up, tmp_path):
     portal.check(kmeans.kmeans_outliers, [(2099, 2099, True)], statement=statement)
 
 
+def test_a_statement_joins_learned_scores_with_the_input_and_the_centers(portal):
+    points, found = exam_points(portal), portal.run(kmeans.sql_on_learned_scores)
+    centers, records, districts = found[0][5], Sheet.of_table(portal, "exam_results").records(), defaultdict(dict)
+    geometry.assert_good_fit(points, centers)
+    for id_, (_, dist) in geometry.assign(points, centers).items():
+        districts[records[id_]["district"] or ""][id_] = dist
+    expected = [
+        (district, len(dists), np.mean([*dists.values()]), max(dists.values()), geometry.top(dists, 1)[0][1], centers)
+        for district, dists in districts.items()
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_sweep_reports_the_cost_of_its_own_centers(portal):
     points, found = exam_points(portal), sorted(portal.run(kmeans.kmeans_cost_sweep))
     assert [row[0] for row in found] == list(range(1, 11))

@@ -55,7 +55,12 @@ class VersionedFolder:
 
 
 class AppendTable:
-    """A Parquet table that grows by one numbered part at a time."""
+    """A Parquet table that grows by one numbered part at a time.
+
+    Every ``PARTS_PER_MERGE`` parts of one tier are rewritten as one of the next, so a read opens only a few of them.
+    """
+
+    PARTS_PER_MERGE = 16
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark, self._schema = spark, schema
@@ -66,13 +71,29 @@ class AppendTable:
         return self._folder.last_number()
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*(version.path for version in self._folder.versions()))
+        return self._read([part for tier in self._tiers().values() for part in tier])
 
     def write(self, rows: DataFrame, *, version: int) -> None:
         """Append ``rows``, unless that ``version`` has been written before."""
-        if version > self.last_version():
-            with self._folder.publish(version, "part") as path:
-                rows.write.parquet(path)
+        if version <= self.last_version():
+            return
+        tiers, tier = self._tiers(), 0
+        while len(tiers.get(tier, ())) >= self.PARTS_PER_MERGE - 1:
+            rows, tier = rows.unionByName(self._read(tiers[tier])), tier + 1
+        with self._folder.publish(version, f"part{tier or ''}") as path:
+            rows.write.parquet(path)
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(*parts)
+
+    def _tiers(self) -> dict[int, list[str]]:
+        """The paths of the parts in force, by tier. A part holds the rows of all earlier parts of lower tiers."""
+        tiers = {}
+        for version in self._folder.versions():
+            tier = int(version.kind.removeprefix("part") or 0)
+            tiers = {other: parts for other, parts in tiers.items() if other >= tier}
+            tiers.setdefault(tier, []).append(version.path)
+        return tiers
 
 
 class KeyedTable:

@@ -3,12 +3,21 @@ import pytest
 from rowsieve.errors import InputError
 from rowsieve.plans.shaping import small_table
 from rowsieve.sources.outputs import Outputs
-from rowsieve.sources.versioned import KeyedTable
+from rowsieve.sources.versioned import AppendTable, KeyedTable
 from tests.support.harness import assert_same_rows
 
 SCHEMA = "key bigint, value string"
 
 
+def test_appended_parts_are_merged_without_losing_or_doubling_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(AppendTable, "PARTS_PER_MERGE", 3)
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for version in (*range(13), 12):
+        table.write(small_table(spark, [(version, "x")], SCHEMA), version=version)
+    assert_same_rows(table.read(), [(version, "x") for version in range(13)])
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+
+
 def test_a_stopped_write_leaves_the_earlier_version_in_place(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     with pytest.raises(InputError):

@@ -1,6 +1,6 @@
 """A web page as its elements and blocks of text, both in page order. Unclosed and stray tags are tolerated."""
 
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -69,7 +69,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.current = Element("html", {})
         self.elements, self.pieces = [self.current], []
-        self.open_tags = Counter()
+        self.open_elements: dict[str, list[Element]] = defaultdict(list)
         self.block_number, self.after_line_break = 0, False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -88,27 +88,26 @@ class _TreeBuilder(HTMLParser):
             is_read = self.current.is_read and tag not in _UNREAD
             self.current = Element(tag, dict(attrs), self.current, self.current.block, is_read)
             self.elements.append(self.current)
-            self.open_tags[tag] += 1
-            self.open_tags["a href"] += _is_link(self.current)
+            self.open_elements[tag].append(self.current)
 
     def handle_endtag(self, tag: str) -> None:
-        closed = None
-        while self.open_tags[tag] and closed != tag:
-            closed = self.current.tag
-            self.open_tags[closed] -= 1
-            self.open_tags["a href"] -= _is_link(self.current)
-            self.block_number += closed in BLOCKS
+        """Close the latest such element and all within it. Mere formatting, as in ``<b><p></b>``, ends no block."""
+        if not self.open_elements[tag]:
+            return
+        closing = self.open_elements[tag][-1]
+        if closing.block is not self.current.block and tag not in BLOCKS and tag not in _UNREAD and tag != "a":
+            return
+        while self.current is not closing.parent:
+            self.open_elements[self.current.tag].pop()
+            self.block_number += self.current.tag in BLOCKS
             self.current = self.current.parent
 
     def handle_data(self, data: str) -> None:
         if self.current.is_read:
-            self.pieces.append(Piece(data, self.current, self.block_number, self.open_tags["a href"] > 0))
+            is_link = any("href" in anchor.attributes for anchor in self.open_elements["a"])
+            self.pieces.append(Piece(data, self.current, self.block_number, is_link))
             self.after_line_break &= data.isspace()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do. The standard parser raises an error unless it knows the keyword."""
         return self.parse_bogus_comment(i, report)
-
-
-def _is_link(element: Element) -> bool:
-    return element.tag == "a" and "href" in element.attributes

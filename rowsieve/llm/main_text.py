@@ -119,7 +119,7 @@ def _name_words(element: Element) -> set[str]:
 
 
 def _promise(container: Element, titled: set[Element], threads: set[Element]) -> float:
-    """How much a container's points count: more if it is named as an article or holds the headline, less in a thread."""
+    """A factor on a container's points: more if it is named as an article or has the headline, less in a thread."""
     if container in threads:
         return 0.25
     if container.tag in ("article", "main") or container.attributes.get("role") == "main" or container in titled:

@@ -26,6 +26,7 @@ LAYOUTS = {
     "siblings": f'<div><h1>Title</h1><div><p>{A}<p>Short.</div><div class="ad">{C}</div><div><div><p>{B}',
     "line breaks": f"<div><h1>Title</h1>{A.replace(' ', '<br>', 1)}<br><br>Short.<br> <br/>{B}</div><ul>{LINKS}</ul>",
     "intruders": f"<article>{STORY}<script>a='<p>'</script><form><p>{C}</form><p hidden>x</p><ul>{LINKS}</ul>",
+    "misnested": f"<b><article><h1>Title</h1><p>{A}<p>Sho</b>rt.</span><p>{B}</article>{C}",
     "deep": "<div><b>" * 5000 + STORY,
 }
 

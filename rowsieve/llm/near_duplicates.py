@@ -8,18 +8,22 @@
 4. The nodes that remain get their whole sets, and exact Jaccard similarity links them. A task compares one bounded
    tile and returns a spanning forest, so pairs are never listed.
 5. A pool too large for a tile is dealt into blocks, each with a copy of its most typical node, the hub. Members that
-   are connected to the hub need no comparison with each other. Only the rest are compared across blocks.
+   are connected to the hub need no comparison with each other. Only the rest are compared across blocks, exactly, by
+   the few shingles in which they differ from the hub.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from rowsieve.kernels.batches import vectors
 from rowsieve.kernels.components import lowest_connected
 from rowsieve.llm.frames import column, fields, key_list, row_key, text_function
 from rowsieve.llm.sketches import Similarity
@@ -30,8 +34,6 @@ from rowsieve.plans.shaping import aggregate
 from rowsieve.plans.storage import Stored, materialize, store
 
 _SET_SCHEMA = "size bigint, digest binary, hashes array<bigint>"
-# A long document takes the room of several in a tile.
-_ROOM = "greatest(1, size / 2048)"
 # Blocks around a hub are this many times smaller than tiles: their cost per member grows with their size.
 _BLOCKS_PER_TILE = 4
 
@@ -139,38 +141,52 @@ def _pools(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _plausible_members(members: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
     """Replace each pool that fits a tile by the clusters that its sketches make plausible. Larger pools stay whole."""
+
+    def clustered(pool: _Tile) -> dict:
+        return pool.roots(*np.nonzero(similarity.plausible(pool.hashes, pool.sizes)))
+
     counts = aggregate(members, ["pool"], n_members="count(*)").where("n_members > 1")
     counted = attach(members, counts, ["pool"], unique="node")
-    small = counted.where(f"n_members <= {tile_size}").withColumn("tile", F.col("pool"))
-    clusters = _with_roots(small, similarity.plausible).where("root IS NOT NULL").withColumn("pool", F.col("root"))
+    small = counted.where(f"n_members <= {tile_size}").selectExpr("*", "array(pool) AS tile", "false AS is_first")
+    clusters = _per_tile(small, clustered, "root bigint").where("root IS NOT NULL").withColumn("pool", F.col("root"))
     names = ["pool", "node", "typical", "digest", "row", "size"]
     return clusters.select(names).union(counted.where(f"n_members > {tile_size}").select(names)).distinct()
 
 
 def _links(members: Stored, sets: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
     """Edges ``(node, other)`` that connect exactly the nodes which verified links within the pools connect."""
+
+    def around_hub(block: _Tile) -> dict:
+        hub = block.hashes[0]
+        return block.roots(*np.nonzero(similarity.linked(block.hashes, block.sizes))) | {
+            "extra": [np.setdiff1d(own, hub, assume_unique=True) for own in block.hashes],
+            "missing": [np.setdiff1d(hub, own, assume_unique=True) for own in block.hashes],
+        }
+
+    def across_blocks(tile: _Tile) -> dict:
+        seekers, sought = np.nonzero(similarity.linked_across(tile.hashes, tile.sizes, tile.n_first))
+        return tile.roots(seekers, tile.n_first + sought)
+
     pools = aggregate(
         members.rows,
         ["pool"],
         hub="max_by(node, struct(typical, -size, node))",
-        n_blocks=f"ceil(sum({_ROOM}) * {_BLOCKS_PER_TILE} / {tile_size})",
+        n_blocks=f"ceil(sum({_room('size')}) * {_BLOCKS_PER_TILE} / {tile_size})",
     )
+    own_blocks = "IF(node = hub, sequence(0L, n_blocks - 1), array(pmod(xxhash64(node), n_blocks)))"
     dealt = attach(members.rows, pools, ["pool"], unique="node").join(sets, "digest")
-    dealt = dealt.selectExpr(
-        "pool", "node", "size", "hashes", "hub", "n_blocks",
-        "explode(IF(node = hub, sequence(0L, n_blocks - 1), array(pmod(xxhash64(node), n_blocks)))) AS block",
+    dealt = dealt.selectExpr("*", f"explode({own_blocks}) AS block").selectExpr(
+        "array(pool, block) AS tile", "node = hub AS is_first", "node", "size", "hashes", "hub", "n_blocks"
     )
-    rooted = _with_roots(dealt.withColumn("tile", F.xxhash64("pool", "block")), similarity.linked, first="node = hub")
-    rooted = rooted.where("node != hub OR block = 0").selectExpr(
-        "pool", "node", "root", "size",
-        "node = hub OR root <=> hub AS settled",
-        "IF(n_blocks > 1, hashes, NULL) AS hashes",
+    rooted = _per_tile(dealt, around_hub, "root bigint, extra array<bigint>, missing array<bigint>")
+    blocks = store(
+        rooted.selectExpr("*", "node = hub OR root <=> hub AS settled"),
+        n_unsettled="count_if(n_blocks > 1 AND NOT settled)",
     )
-    blocks = store(rooted, n_unsettled="count_if(hashes IS NOT NULL AND NOT settled)")
     forest = blocks.rows.select("node", "root")
     if blocks.metrics["n_unsettled"]:
-        tiles = _tiles_across_blocks(blocks.rows.where("hashes IS NOT NULL"), similarity, tile_size)
-        forest = forest.union(_with_roots(tiles, similarity.linked).select("node", "root"))
+        tiles = _tiles_across_blocks(blocks.rows.where("n_blocks > 1"), similarity, tile_size)
+        forest = forest.union(_per_tile(tiles, across_blocks, "root bigint").select("node", "root"))
     return forest.withColumnRenamed("root", "other")
 
 
@@ -181,56 +197,83 @@ def _tiles_across_blocks(members: DataFrame, similarity: Similarity, tile_size:
     linked members at least one is ``tight``: it could be linked with another set of its own size.
     """
     num, den = similarity.numerator, similarity.denominator
-    shingles = members.selectExpr("pool", "node", "explode(hashes) AS shingle")
-    unshared = aggregate(shingles, ["pool", "shingle"], node="min(node)", n_holders="count(*)").where("n_holders = 1")
-    counted = members.join(aggregate(unshared, ["pool", "node"], n_unshared="count(*)"), ["pool", "node"], "left")
+    same = {name: f"first({name})" for name in ("size", "extra", "missing")}
+    members = materialize(aggregate(members, ["hub", "node"], settled="bool_or(settled)", **same))
+    shingles = members.selectExpr("hub", "node", "explode(extra) AS shingle")
+    unshared = aggregate(shingles, ["hub", "shingle"], node="min(node)", n_holders="count(*)").where("n_holders = 1")
+    counted = members.join(aggregate(unshared, ["hub", "node"], n_unshared="count(*)"), ["hub", "node"], "left")
     shared = "(size - coalesce(n_unshared, 0))"
     tight = f"{den + num} * {shared} >= {2 * num} * size"
+    sides = f"array_compact(array(IF(settled, NULL, true), IF(settled OR {tight}, false, NULL)))"
     viable = counted.where(f"{den} * {shared} >= {num} * size")
     viable = materialize(
-        viable.selectExpr("pool", "node", "size", "hashes", "NOT settled AS seeks", f"settled OR {tight} AS sought")
+        viable.selectExpr("hub", "node", "size", "concat(extra, missing) AS hashes", f"explode({sides}) AS seeks")
     )
+    # Tiles grow with the square root of the crowd, which balances their number against how often a member is sent.
+    room = _room("4 * size(hashes)")
+    side = f"least(5 * sqrt(sum({room})), {8 * tile_size})"
     grids = aggregate(
         viable,
-        ["pool"],
-        height=f"ceil(sum(IF(seeks, {_ROOM}, 0)) / {tile_size})",
-        breadth=f"ceil(sum(IF(sought, {_ROOM}, 0)) / {tile_size})",
+        ["hub"],
+        height=f"ceil(sum(IF(seeks, {room}, 0)) / {side})",
+        breadth=f"ceil(sum(IF(seeks, 0, {room})) / {side})",
+    )
+    own_row = "transform(sequence(0L, breadth - 1), x -> array(hub, pmod(xxhash64(node), height), x))"
+    own_column = "transform(sequence(0L, height - 1), y -> array(hub, y, pmod(xxhash64(node), breadth)))"
+    placed = attach(viable, grids.where("height > 0 AND breadth > 0"), ["hub"], unique="node")
+    return placed.selectExpr(
+        f"explode(IF(seeks, {own_row}, {own_column})) AS tile", "seeks AS is_first", "node", "size", "hashes"
     )
-    own_row = "transform(sequence(0L, breadth - 1), x -> xxhash64(pool, pmod(xxhash64(node), height), x))"
-    own_column = "transform(sequence(0L, height - 1), y -> xxhash64(pool, y, pmod(xxhash64(node), breadth)))"
-    tiles = f"array_union(IF(seeks, {own_row}, array()), IF(sought, {own_column}, array()))"
-    placed = attach(viable, grids.where("height > 0 AND breadth > 0"), ["pool"], unique="node")
-    return placed.selectExpr(f"explode({tiles}) AS tile", "node", "size", "hashes")
 
 
-def _with_roots(members: DataFrame, compare: Callable[..., np.ndarray], first: str = "false") -> DataFrame:
-    """Add the ``root`` of what ``compare`` connects each member with in its ``tile``, or null if that is nothing.
+def _room(n_hashes: str) -> str:
+    """The places that a member takes in a tile: one, or several if it is long."""
+    return f"greatest(1, {n_hashes} / 2048)"
 
-    The root is the member for which ``first`` holds, or else the lowest node.
-    """
+
+class _Tile(NamedTuple):
+    """The members that one task compares at a time, beginning with the ``n_first`` that are marked ``is_first``."""
+
+    nodes: np.ndarray
+    sizes: np.ndarray
+    hashes: list[np.ndarray]
+    n_first: int
+
+    def roots(self, left: np.ndarray, right: np.ndarray) -> dict:
+        """As ``root``, the first node that the given pairs of members connect each one with; null if it is in none."""
+        is_paired = np.bincount(np.concatenate([left, right]), minlength=len(self.nodes)) > 0
+        return {"root": np.where(is_paired, self.nodes[lowest_connected(len(self.nodes), left, right)], None)}
+
+
+def _per_tile(members: DataFrame, compute: Callable[[_Tile], dict], columns: str) -> DataFrame:
+    """Replace the ``hashes`` of the members of each ``tile`` by the ``columns`` that ``compute`` gives them."""
+    added = T.StructType.fromDDL(columns)
+    added_fields = list(to_arrow_schema(added))
+
+    def tile_starts(table: pa.Table) -> list[int]:
+        tiles = vectors(table["tile"])
+        return [0, *(1 + np.flatnonzero((tiles[1:] != tiles[:-1]).any(axis=1))).tolist()]
 
     def of_tiles(table: pa.Table) -> list[pa.RecordBatch]:
-        tiles, nodes, sizes = (table[name].to_numpy() for name in ("tile", "node", "size"))
-        hashes = Runs.of(table["hashes"]).split()
-        roots, alone = nodes.copy(), np.ones(len(nodes), bool)
-        starts = np.unique(tiles, return_index=True)[1].tolist()
-        for tile in map(slice, starts, [*starts[1:], len(nodes)]):
-            pairs = compare(hashes[tile], sizes[tile])
-            roots[tile] = nodes[tile][lowest_connected(len(pairs), *np.nonzero(pairs))]
-            alone[tile] = ~pairs.any(axis=0)
-        return table.append_column("root", pa.array(roots, mask=alone)).to_batches()
+        nodes, sizes, is_first = (table[name].to_numpy() for name in ("node", "size", "is_first"))
+        hashes, starts = Runs.of(table["hashes"]).split(), tile_starts(table)
+        parts = map(slice, starts, [*starts[1:], len(nodes)])
+        found = [compute(_Tile(nodes[own], sizes[own], hashes[own], is_first[own].sum())) for own in parts]
+        for field in added_fields:
+            values = [value for tile in found for value in tile[field.name]]
+            table = table.append_column(field, pa.array(values, field.type))
+        return table.drop_columns("hashes").to_batches()
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
             table = pa.Table.from_batches([*unfinished, batch])
-            tiles = table["tile"].to_numpy()
-            n_finished = int(np.searchsorted(tiles, tiles[-1]))
+            n_finished = tile_starts(table)[-1]
             unfinished = table.slice(n_finished).to_batches()
             if n_finished:
                 yield from of_tiles(table.slice(0, n_finished))
         if unfinished:
             yield from of_tiles(pa.Table.from_batches(unfinished))
 
-    ordered = members.repartition("tile").sortWithinPartitions("tile", F.expr(f"NOT ({first})"), "node")
-    return ordered.mapInArrow(of_partition, T.StructType([*members.schema, T.StructField("root", T.LongType())]))
+    ordered = members.repartition("tile").sortWithinPartitions("tile", F.desc("is_first"), "node")
+    return ordered.mapInArrow(of_partition, T.StructType([*members.drop("hashes").schema, *added]))

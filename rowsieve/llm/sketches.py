@@ -60,26 +60,41 @@ class Similarity:
             links[np.ix_(involved, involved)] &= self._are_similar(shared, sizes[involved])
         return links
 
+    def linked_across(self, differences: list[np.ndarray], sizes: np.ndarray, n_left: int) -> np.ndarray:
+        """Which of the first ``n_left`` sets are similar to which of the others, given how each differs from one set.
+
+        Two sets differ from each other exactly where just one of them differs from that set. Similarity is therefore
+        a least overlap of their differences, to which each of the two contributes a part of its own.
+        """
+        num, den = self.numerator, self.denominator
+        parts = (den + num) * np.array(list(map(len, differences))) - (den - num) * sizes
+        return 2 * (den + num) * overlaps(differences, n_left) >= parts[:n_left, None] + parts[n_left:]
+
     def _are_similar(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return self.denominator * shared >= self.numerator * (sizes[:, None] + sizes - shared)
 
 
-def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """How many values each two different sets share, from the inverted lists of the values that several sets hold."""
+def overlaps(sets: list[np.ndarray], n_left: int | None = None) -> np.ndarray:
+    """How many values each two different sets share, from the inverted lists of the values that several sets hold.
+
+    With ``n_left``, only that many first sets are compared with the others.
+    """
     members = Runs(np.concatenate(sets), np.array([len(values) for values in sets]))
     order = np.argsort(members.values, kind="stable")
     ordered = members.values[order]
-    repeats = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
+    repeats = np.zeros(len(ordered) + 1, bool)
+    repeats[1:-1] = ordered[1:] == ordered[:-1]
     listed = repeats[:-1] | repeats[1:]
     holders, lists = members.owners[order[listed]], np.cumsum(~repeats[:-1][listed]) - 1
-    shared = np.zeros((len(sets), len(sets)), np.int64)
+    shared = np.zeros((len(sets[:n_left]), len(sets[n_left:])), np.int64)
     n_lists, step = lists.max(initial=-1) + 1, _MATRIX_CELLS // len(sets)
     for first in range(0, n_lists, step):
         start, end = np.searchsorted(lists, [first, first + step])
         incidence = np.zeros((len(sets), min(step, n_lists - first)), np.float32)
         incidence[holders[start:end], lists[start:end] - first] = 1
-        shared += (incidence @ incidence.T).astype(np.int64)
-    np.fill_diagonal(shared, 0)
+        shared += (incidence[:n_left] @ incidence[n_left:].T).astype(np.int64)
+    if n_left is None:
+        np.fill_diagonal(shared, 0)
     return shared
 
 

@@ -41,6 +41,14 @@ def test_overlaps_count_the_common_values_of_different_sets(sets):
     assert overlaps([np.array(sorted(values)) for values in sets]).tolist() == expected
 
 
+@quick
+@given(st.lists(st.sets(st.integers(0, 9), min_size=4), min_size=3, max_size=8))
+def test_differences_from_any_set_decide_similarity_exactly(sets):
+    differences = [np.array(list(own ^ sets[0]), np.int64) for own in sets]
+    linked = Similarity(5, 0.6, 64).linked_across(differences, np.array(list(map(len, sets))), 2)
+    assert linked.tolist() == [[10 * len(a & b) >= 6 * len(a | b) for b in sets[2:]] for a in sets[:2]]
+
+
 def test_sketches_pass_sets_at_the_threshold_and_stop_distant_ones():
     similarity, random = Similarity(5, 0.8, 64), np.random.default_rng(0)
 

@@ -149,7 +149,9 @@ def fit_one_hot(df: DataFrame, columns: Sequence[str], separator: str = "_") ->
 
     found = store(named, n_levels=per_column("1"), sizes=per_column("32 + 2 * octet_length(name)"))
     n_levels, sizes = list(found.metrics["n_levels"]), list(found.metrics["sizes"])
-    placed = number_rows(found.rows, ["level"], "place", per=["col_no"], largest_group=max(n_levels, default=0))
+    # A few levels are numbered in one task, which spares a shuffle now and many tiny tasks at every later use.
+    rows = found.rows.coalesce(1) if found.fits_broadcast else found.rows
+    placed = number_rows(rows, ["level"], "place", per=["col_no"], largest_group=max(n_levels, default=0))
     levels = materialize(placed.selectExpr("column_name", "level", "int(place) AS place", "name"))
     return Encoder([], [Categorical(name, n, n, size) for name, n, size in zip(columns, n_levels, sizes) if n], levels)
 

@@ -16,8 +16,8 @@ from rowsieve.plans import limits
 
 # A task works on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 2 << 20
-# A list of up to this many 64-bit keys, 16 MB, is broadcast so that the texts that it selects need not be shuffled.
-MAX_BROADCAST_KEYS = 1 << 21
+# A list of keys up to this size is broadcast, so that the far larger texts that it selects need not be shuffled.
+MAX_KEY_LIST_BYTES = 32 << 20
 
 
 def column(name: str) -> Column:
@@ -50,12 +50,12 @@ def fields(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
-def key_list(keys: DataFrame, n_keys: int) -> DataFrame:
-    """Mark counted keys as the side of a join with texts that is hashed, which spares the texts a sort."""
-    spark = keys.sparkSession
-    if n_keys <= MAX_BROADCAST_KEYS and limits.fits_broadcast(spark, 0):
+def key_list(keys: DataFrame, n_bytes: int) -> DataFrame:
+    """Prepare keys of a measured size for a join with texts: broadcast if small, and else hashed to spare a sort."""
+    may_broadcast = limits.fits_broadcast(keys.sparkSession, 0)
+    if may_broadcast and n_bytes <= MAX_KEY_LIST_BYTES:
         return F.broadcast(keys)
-    return keys.hint("shuffle_hash" if limits.fits_hash_join(spark, 32 * n_keys) else "merge")
+    return keys.hint("shuffle_hash" if limits.fits_hash_join(keys.sparkSession, n_bytes) else "merge")
 
 
 def slices(texts: pa.Array) -> list[slice]:

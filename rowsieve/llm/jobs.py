@@ -141,7 +141,7 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's weight towards those labelled as good, and whether a draw of three quarters selects it."""
     docs = read_documents(spark, folder)
     good = store(read_table(spark, folder, "labels").where("quality = 1").select("doc_id"))
-    model = fit_importance(docs, docs.join(key_list(good.rows, good.n_rows), "doc_id", "left_semi"))
+    model = fit_importance(docs, docs.join(key_list(good.rows, good.n_bytes), "doc_id", "left_semi"))
     return importance_resample(docs, model, share=0.75)
 
 

@@ -85,9 +85,9 @@ def drop_near_duplicates(
         F.struct("*").alias("doc"), column(id_column).alias("doc_id"), row_key(id_column, text_column).alias("doc_row")
     )
     same_row = F.expr("doc_row = row AND doc_id <=> id")
-    kept = keyed.join(key_list(surplus.rows, surplus.n_rows), same_row, "left_anti").select("doc")
-    if n_repeated := surplus.metrics["n_repeated"]:
-        repeated = keyed.join(key_list(surplus.rows.where("stays"), n_repeated), same_row, "left_semi")
+    kept = keyed.join(key_list(surplus.rows, surplus.n_bytes), same_row, "left_anti").select("doc")
+    if surplus.metrics["n_repeated"]:
+        repeated = keyed.join(key_list(surplus.rows.where("stays"), surplus.n_bytes), same_row, "left_semi")
         kept = kept.union(aggregate(repeated, ["doc_id", "doc_row"], doc="min_by(doc, string(doc))").select("doc"))
     return kept.select("doc.*")
 
@@ -103,7 +103,7 @@ def _keepers(docs: DataFrame, similarity: Similarity, tile_size: int, id_column:
 
     members = store(_plausible_members(_pools(nodes, similarity), similarity, tile_size))
     texts = docs.select(key, column(text_column).alias("text"))
-    wanted = texts.join(key_list(members.rows.select("row"), members.n_rows), "row", "left_semi")
+    wanted = texts.join(key_list(members.rows.select("row"), 16 * members.n_rows), "row", "left_semi")
     sets = wanted.select(fields(text_function(similarity.shingle_sets, _SET_SCHEMA, "text")))
     links = _links(members, sets.drop("size").dropDuplicates(["digest"]), similarity, tile_size)
 

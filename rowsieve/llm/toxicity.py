@@ -69,7 +69,8 @@ def fit_toxicity(
     marks = labels.select(column(id_column).alias("id"), (column(label_column).cast("int") > 0).alias("toxic"))
     marks = aggregate(marks.dropna(), ["id"], toxic="bool_or(toxic)").orderBy(F.xxhash64("id"), "id")
     texts = docs.select(column(id_column).alias("id"), whole_text(text_column).alias("text"))
-    marked = texts.join(key_list(marks.limit(max_examples), max_examples), "id")
+    drawn = store(marks.limit(max_examples))
+    marked = texts.join(key_list(drawn.rows, drawn.n_bytes), "id")
     examples = store(aggregate(marked, ["id", "toxic"], text="max(text)"), n_toxic="count_if(toxic)")
     if not 0 < examples.metrics["n_toxic"] < examples.n_rows:
         return ToxicityModel([], np.zeros(0))

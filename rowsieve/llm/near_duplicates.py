@@ -191,27 +191,19 @@ def _links(members: Stored, sets: DataFrame, similarity: Similarity, tile_size:
 
 
 def _tiles_across_blocks(members: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
-    """Tiles in which each member that is not yet connected to its hub meets every member that it might link with.
-
-    Shingles that no other member has bound the similarity exactly. They rule out some members altogether, and of two
-    linked members at least one is ``tight``: it could be linked with another set of its own size.
-    """
-    num, den = similarity.numerator, similarity.denominator
+    """Tiles in which each member that is not yet connected to its hub meets every member that it might link with."""
+    max_side = 8 * tile_size
     same = {name: f"first({name})" for name in ("size", "extra", "missing")}
     members = materialize(aggregate(members, ["hub", "node"], settled="bool_or(settled)", **same))
-    shingles = members.selectExpr("hub", "node", "explode(extra) AS shingle")
-    unshared = aggregate(shingles, ["hub", "shingle"], node="min(node)", n_holders="count(*)").where("n_holders = 1")
-    counted = members.join(aggregate(unshared, ["hub", "node"], n_unshared="count(*)"), ["hub", "node"], "left")
-    shared = "(size - coalesce(n_unshared, 0))"
-    tight = f"{den + num} * {shared} >= {2 * num} * size"
-    sides = f"array_compact(array(IF(settled, NULL, true), IF(settled OR {tight}, false, NULL)))"
-    viable = counted.where(f"{den} * {shared} >= {num} * size")
-    viable = materialize(
-        viable.selectExpr("hub", "node", "size", "concat(extra, missing) AS hashes", f"explode({sides}) AS seeks")
-    )
+    # As long as a hub's seekers fit the side of one tile, comparing them with everyone is linear in the crowd.
+    seekers = aggregate(members.where("NOT settled"), ["hub"], n_seekers=f"sum({_room('size')})")
+    thronged = store(seekers.where(f"n_seekers > {max_side}"))
+    viable = _thinned(members, thronged, similarity) if thronged.n_rows else members.selectExpr("*", "true AS tight")
+    sides = "array_compact(array(IF(settled, NULL, true), IF(settled OR tight, false, NULL)))"
+    viable = viable.selectExpr("hub", "node", "size", "concat(extra, missing) AS hashes", f"explode({sides}) AS seeks")
     # Tiles grow with the square root of the crowd, which balances their number against how often a member is sent.
     room = _room("4 * size(hashes)")
-    side = f"least(5 * sqrt(sum({room})), {8 * tile_size})"
+    side = f"least(5 * sqrt(sum({room})), {max_side})"
     grids = aggregate(
         viable,
         ["hub"],
@@ -226,6 +218,21 @@ def _tiles_across_blocks(members: DataFrame, similarity: Similarity, tile_size:
     )
 
 
+def _thinned(members: DataFrame, hubs: Stored, similarity: Similarity) -> DataFrame:
+    """Bound the similarity of the members of some ``hubs`` exactly, by the shingles that no other member has.
+
+    That rules some out altogether. Of two linked members at least one is ``tight``: it could be linked with another
+    set of its own size. Documents that merely share a long passage thus never meet each other.
+    """
+    num, den = similarity.numerator, similarity.denominator
+    shingles = attach(members, hubs, ["hub"], unique="node").selectExpr("hub", "node", "explode(extra) AS shingle")
+    unshared = aggregate(shingles, ["hub", "shingle"], node="min(node)", n_holders="count(*)").where("n_holders = 1")
+    counted = members.join(aggregate(unshared, ["hub", "node"], n_unshared="count(*)"), ["hub", "node"], "left")
+    shared = "(size - coalesce(n_unshared, 0))"
+    viable = counted.where(f"{den} * {shared} >= {num} * size")
+    return materialize(viable.selectExpr("*", f"{den + num} * {shared} >= {2 * num} * size AS tight"))
+
+
 def _room(n_hashes: str) -> str:
     """The places that a member takes in a tile: one, or several if it is long."""
     return f"greatest(1, {n_hashes} / 2048)"

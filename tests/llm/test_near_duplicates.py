@@ -31,7 +31,9 @@ def texts():
 
 
 @pytest.mark.parametrize(
-    "plans, width, threshold, tile_size", [("small", 3, 0.85, 256), ("large", 5, 0.8, 16)], indirect=["plans"]
+    "plans, width, threshold, tile_size",
+    [("small", 3, 0.85, 256), ("large", 5, 0.8, 16), ("small", 3, 0.85, 3)],
+    indirect=["plans"],
 )
 def test_groups_equal_those_of_comparing_all_pairs(spark, texts, plans, width, threshold, tile_size):
     groups = brute_force.duplicate_groups(texts, width, threshold)

@@ -22,6 +22,10 @@ from rowsieve.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from rowsieve.plans.shaping import spread
 from rowsieve.plans.storage import store
 
+# Spark's default of 64 MB costs every task about 100 MB outside the heap, and gains nothing for texts.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
 TOXICITY_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SETTINGS = {"budget": 1.5, "max_repeats": 2.0}
@@ -30,6 +34,8 @@ BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open a table. Unless the session has chosen a size for Arrow batches, it gets one that suits long texts."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

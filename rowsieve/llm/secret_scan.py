@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 
 from rowsieve.llm.frames import column, fields, free_name, text_function
 
-_SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, entropy: double>>"
+_SPANS = (
+    "spans array<struct<kind: string, start: bigint, end: bigint, "
+    "secret_start: bigint, secret_end: bigint, entropy: double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -82,9 +86,12 @@ def scan_secrets(
 ) -> DataFrame:
     """``(id, spans)`` for every row; a null or empty text has no spans.
 
-    A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and, if a character class found it,
-    the ``entropy`` of its most random window. Spans are sorted by start and then by the order of the rules. Each shape
-    gives its leftmost matches that do not overlap each other. A class adds only runs that no earlier span contains.
+    A span has its ``kind`` and the ``start`` and exclusive ``end`` of the whole match, in code points. The secret
+    itself lies from ``secret_start`` to ``secret_end``, which in an assignment leaves out the name. A span that a
+    character class found also has the ``entropy`` of its most random window.
+
+    Spans are sorted by start and then by the order of the rules. Each shape gives its leftmost matches that do not
+    overlap each other. A class adds only runs that are not yet known as secrets.
     """
     scanner = _Scanner(rules)
     found = text_function(lambda texts: {"spans": scanner.spans(texts)}, _SPANS, text_column)
@@ -99,7 +106,7 @@ def redact_secrets(
     text_column: str = "text",
     length_column: str | None = None,
 ) -> DataFrame:
-    """Replace every span of ``scan_secrets`` by the ``placeholder``; spans that overlap or touch share one.
+    """Replace every secret of ``scan_secrets`` by the ``placeholder``; secrets that overlap or touch share one.
 
     Where a text changes, ``length_column`` gets its new length. All other rows, null texts too, stay as they are.
     """
@@ -134,29 +141,38 @@ def window_entropies(text: str, window: int) -> Iterator[float]:
             counts[leaving] -= 1
 
 
+class _Span(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    secret_start: int
+    secret_end: int
+    entropy: float | None = None
+
+
 class _Scanner:
     def __init__(self, rules: SecretRules):
         self.rules = rules
         self.allowed = [re.compile(pattern, re.ASCII) for pattern in rules.allowed]
 
-    def spans(self, texts: pa.Array) -> list[list[tuple]]:
+    def spans(self, texts: pa.Array) -> list[list[_Span]]:
         found = [[] for _ in range(len(texts))]
         for shape in self.rules.shapes:
             for row, _, matches in _search(texts, shape.pattern):
-                spans = (match.span(match.re.groups) for match in matches)
-                found[row] += [(shape.kind, *span, None) for span in spans if span[1] - span[0] >= shape.min_length]
+                spans = (_Span(shape.kind, *match.span(), *match.span(match.re.groups)) for match in matches)
+                found[row] += [span for span in spans if span.secret_end - span.secret_start >= shape.min_length]
         for characters in self.rules.classes:
             for row, text, matches in _search(texts, characters.pattern):
                 found[row] += list(self._random_runs(matches, characters, _covered(text, found[row])))
-        return [sorted(spans, key=lambda span: span[1]) for spans in found]
+        return [sorted(spans, key=lambda span: span.start) for spans in found]
 
-    def _random_runs(self, runs: Iterator[re.Match], characters: CharacterClass, known: np.ndarray) -> Iterator[tuple]:
+    def _random_runs(self, runs: Iterator[re.Match], characters: CharacterClass, known: np.ndarray) -> Iterator[_Span]:
         for run in runs:
             if any(pattern.fullmatch(run[0]) for pattern in self.allowed) or known[run.start() : run.end()].all():
                 continue
             entropy = max(window_entropies(run[0], characters.window))
             if entropy >= characters.min_bits:
-                yield characters.kind, run.start(), run.end(), entropy
+                yield _Span(characters.kind, *run.span(), *run.span(), entropy)
 
 
 def _search(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str, Iterator[re.Match]]]:
@@ -166,13 +182,13 @@ def _search(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str, Iterator[
         yield row, text, re.finditer(pattern, text, re.ASCII)
 
 
-def _covered(text: str, spans: list[tuple]) -> np.ndarray:
+def _covered(text: str, spans: list[_Span]) -> np.ndarray:
     covered = np.zeros(len(text), bool)
-    for _, start, end, _ in spans:
-        covered[start:end] = True
+    for span in spans:
+        covered[span.secret_start : span.secret_end] = True
     return covered
 
 
-def _without(text: str, spans: list[tuple], placeholder: str) -> str:
+def _without(text: str, spans: list[_Span], placeholder: str) -> str:
     edges = [0, *np.flatnonzero(np.diff(_covered(text, spans), prepend=False, append=False)).tolist(), len(text)]
     return placeholder.join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))

@@ -77,7 +77,7 @@ def shaped_secrets(text):
     """``(kind, start, end)`` of the secrets of known shapes, by start and then kind."""
     text = text or ""
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assignment, text.translate(_LOWER)) if len(m[2]) >= 8]
+    found = [("assign", *m.span()) for m in re.finditer(assignment, text.translate(_LOWER)) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(found, key=lambda span: span[1])

@@ -30,6 +30,13 @@ def test_known_shapes_equal_plain_matching(spark, tmp_path):
         assert [span for span in row["spans"].split(",") if span and not span.startswith("entropy")] == listed
 
 
+def test_an_assignment_spans_its_name_and_marks_its_value(spark):
+    text = f'😀 Token = "{TOKEN}".'
+    spans = scan_secrets(texts_table(spark, [text])).first().spans
+    quoted = [(span.kind, text[span.start : span.end], text[span.secret_start : span.secret_end]) for span in spans]
+    assert quoted == [("assign", f'Token = "{TOKEN}', TOKEN), ("hex", TOKEN, TOKEN)]
+
+
 def test_sliding_entropy_equals_counting_each_window():
     text = "".join(random.Random(0).choices("aaabbcdefg", k=300))
     counted = [-sum(n / 24 * math.log2(n / 24) for n in Counter(run).values()) for run in brute_force.windows(text, 24)]

@@ -1,8 +1,8 @@
 """The main text of web pages, found by scoring the element tree.
 
 Every paragraph earns points for its length and its commas and passes them up to its ancestors, less at each level.
-A container's points are discounted by the share of its text that is links. The best container is kept, together with
-those of its siblings that score well or read like prose.
+The points of a paragraph and of a container are discounted by the share of its text that is links. The best container
+is kept, together with those of its siblings that score well, hold its headline or read like prose.
 """
 
 import re
@@ -38,8 +38,11 @@ _FULL_PARAGRAPH_CHARS = 25
 # A sibling is kept from this share of the best score on: less if it has the same tag and class, and so the same role.
 _TWIN_SHARE = 0.2
 _SIBLING_SHARE = 0.5
-# A block this short that is no heading may be a name, a date or a "Reply" link.
+# A block this short that is no heading or sentence may be a name, a date or a "Reply" link.
 _BYLINE_CHARS = 60
+_SENTENCE_ENDS = tuple(".!?。！？")
+# Reader comments earn this share of their points, so they win only on a page that has little else.
+_THREAD_SHARE = 0.1
 _MAX_LINK_DENSITY = 0.5
 
 
@@ -66,18 +69,18 @@ def main_text(html: str) -> str:
     n_linked = _chars_within(elements, [piece for piece in pieces if piece.is_link])
     link_density = {element: n_linked[element] / max(n_chars[element], 1) for element in elements}
     blocks = _blocks(pieces)
-    titled = {element.container for element, _ in blocks if element.tag == "h1" and element.container.tag != "body"}
-    threads = _threads(elements, blocks)
+    titled, threads = _titled(blocks, n_chars, link_density), _threads(elements, blocks)
     scores = {
-        container: points * (1 - link_density[container]) * _promise(container, titled, threads)
-        for container, points in _points(blocks).items()
+        container: points * (1 - link_density[container]) * _promise(container, titled)
+        for container, points in _points(blocks, link_density, threads).items()
     }
     if not any(scores.values()):
         return ""
-    kept = _best_with_siblings(elements, scores, link_density, threads)
+    kept = _best_with_siblings(elements, scores, link_density, titled, threads)
+    comments = set() if max(scores, key=scores.get) in threads else threads
     for element in elements:
         is_menu = element.tag in BLOCKS and element.tag not in PARAGRAPHS and link_density[element] > _MAX_LINK_DENSITY
-        if element.parent in kept and (not is_menu or element.tag in ("td", "th", "tr")):
+        if element.parent in kept and element not in comments and (not is_menu or element.tag in ("td", "th", "tr")):
             kept.add(element)
     return "\n".join(text for _, text in _blocks([piece for piece in pieces if piece.element in kept]))
 
@@ -118,36 +121,63 @@ def _name_words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))} if names else set()
 
 
-def _promise(container: Element, titled: set[Element], threads: set[Element]) -> float:
-    """A factor on a container's points: more if it is named as an article or has the headline, less in a thread."""
-    if container in threads:
-        return 0.25
+def _titled(blocks: list[tuple[Element, str]], n_chars: Counter, link_density: dict) -> set[Element]:
+    """The containers around a headline, up to the first with further text. One that is a link may name the site."""
+    headlines = [element for element, _ in blocks if element.tag == "h1"]
+    titled = set()
+    for headline in [element for element in headlines if link_density[element] < 1] or headlines:
+        outer = headline
+        while n_chars[outer] == n_chars[headline] and outer.container.tag not in ("body", "html"):
+            outer = outer.container
+            titled.add(outer)
+    return titled
+
+
+def _promise(container: Element, titled: set[Element]) -> float:
+    """A factor on a container's points: more if it is named as an article or has the headline."""
     if container.tag in ("article", "main") or container.attributes.get("role") == "main" or container in titled:
         return 2.0
     return 1.5 if _name_words(container) & _ARTICLE_WORDS else 1.0
 
 
 def _threads(elements: list[Element], blocks: list[tuple[Element, str]]) -> set[Element]:
-    """The elements of what looks like reader comments: three or more like containers that each start with a byline."""
+    """The elements of what looks like reader comments: like containers that each start with a byline.
+
+    It takes three, or two that stand alone under a subheading. What directly follows the headline is the article.
+    """
     openings, n_blocks = {}, Counter()
-    for number, (element, text) in enumerate(blocks):
-        openings.setdefault(element, (number, element.tag not in HEADINGS and len(text) <= _BYLINE_CHARS))
+    for number, (element, _) in enumerate(blocks):
+        openings.setdefault(element, number)
         n_blocks[element] += 1
     parts = defaultdict(list)
     for element in reversed(elements):
         if element in openings:
-            is_post = element.tag in ("article", "div") and openings[element][1] and n_blocks[element] > 1
-            parts[element.container].append(_role(element) if is_post else None)
+            parts[element.container].append(element)
             openings[element.container] = min(openings[element], openings.get(element.container, openings[element]))
             n_blocks[element.container] += n_blocks[element]
+
+    def is_post(part: Element) -> bool:
+        return part.tag in ("article", "div") and n_blocks[part] > 1 and _is_byline(*blocks[openings[part]])
+
+    def is_thread(element: Element) -> bool:
+        own, first = parts[element], openings[element]
+        if any(block.tag == "h1" for block, _ in blocks[max(first - 1, 0) : first + 1]):
+            return False
+        n_posts = max(Counter(map(_role, filter(is_post, own))).values(), default=0)
+        return n_posts >= max(2 if blocks[first][0].tag in HEADINGS else 3, len(own) - 1)
+
     threads = set()
     for element in elements:
-        n_posts = max(Counter(filter(None, parts[element])).values(), default=0) if element in parts else 0
-        if element.parent in threads or n_posts >= max(3, len(parts[element]) - 1):
+        if element.parent in threads or (element in parts and is_thread(element)):
             threads.add(element)
     return threads
 
 
+def _is_byline(element: Element, text: str) -> bool:
+    is_sentence = element.tag == "p" and text.endswith(_SENTENCE_ENDS)
+    return element.tag in ("article", "div", "header", "p") and len(text) <= _BYLINE_CHARS and not is_sentence
+
+
 def _role(element: Element) -> tuple[str, str | None]:
     return element.tag, element.attributes.get("class")
 
@@ -168,10 +198,11 @@ def _blocks(pieces: list[Piece]) -> list[tuple[Element, str]]:
     return [(element, text) for element, text in tidied if text]
 
 
-def _points(blocks: list[tuple[Element, str]]) -> Counter:
+def _points(blocks: list[tuple[Element, str]], link_density: dict, threads: set[Element]) -> Counter:
     points = Counter()
     for element, text in blocks:
         earned = (1 + len(_COMMA.findall(text)) + min(len(text) / 100, 3)) * min(len(text) / _FULL_PARAGRAPH_CHARS, 1)
+        earned *= (1 - link_density[element]) * (_THREAD_SHARE if element in threads else 1)
         ancestor = element.container if element.tag in PARAGRAPHS else element
         ancestor = ancestor.container if ancestor.tag in _TEXT_STRUCTURES else ancestor
         for share in _ANCESTOR_SHARES:
@@ -181,7 +212,7 @@ def _points(blocks: list[tuple[Element, str]]) -> Counter:
     return points
 
 
-def _best_with_siblings(elements: list[Element], scores: dict, link_density: dict, threads: set) -> set[Element]:
+def _best_with_siblings(elements: list[Element], scores: dict, link_density: dict, titled: set, threads: set) -> set:
     """The best container, or the article that it is a section of, and its siblings that belong to the same text."""
     top = best = outer = max(scores, key=scores.get)
     while outer is not None and outer.tag != "article":
@@ -201,7 +232,8 @@ def _best_with_siblings(elements: list[Element], scores: dict, link_density: dic
     def belongs(sibling: Element) -> bool:
         share = _TWIN_SHARE if _role(sibling) == _role(best) else _SIBLING_SHARE
         is_strong = peaks[sibling] >= share * scores[top] and (sibling not in threads or best in threads)
-        return sibling is best or is_strong or sibling.tag in PARAGRAPHS | _TEXT_STRUCTURES
+        is_headline = sibling in titled and best.container in titled
+        return sibling is best or is_strong or is_headline or sibling.tag in PARAGRAPHS | _TEXT_STRUCTURES
 
     kept = list(filter(belongs, readable))
     while kept[-1].tag in HEADINGS and kept[-1] is not best:

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from rowsieve.llm.main_text import extract_main_text, main_text
 from rowsieve.plans.shaping import small_table
 from tests.llm.corpus import Writer
+from tests.llm.layouts import Site
 from tests.support.harness import assert_same_rows
 
 A, B, C, NOISE = (Writer(seed).prose(n).replace(". ", ", ") for seed, n in enumerate((60, 45, 50, 150)))
@@ -36,6 +37,17 @@ def test_the_article_is_all_that_remains(layout):
     assert main_text(f"<!DOCTYPE html><title>Tab</title>{LAYOUTS[layout]}").split("\n") == ["Title", A, "Short.", B]
 
 
+@pytest.mark.parametrize("style, accuracy", [("semantic", 1), ("named", 1), ("unnamed", 0.9), ("table", 0.9)])
+def test_articles_of_varied_sites_are_recovered_exactly(style, accuracy):
+    pages = [Site(style, seed).page() for seed in range(300)]
+    assert sum(main_text(html).split("\n") == blocks for html, blocks in pages) >= accuracy * len(pages)
+
+
+def test_an_interview_is_not_taken_for_reader_comments():
+    turns = "".join(f"<div><p>Ann:<p>{answer}</div>" for answer in (A, B, C))
+    assert main_text(f"<div><h1>Title</h1><div>{turns}").split("\n") == ["Title", "Ann:", A, "Ann:", B, "Ann:", C]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> a&amp;lt;\n\t<b>b</b>c &#233;&eacute; <a href=x>d</a><!-- no --><ul><li>e<li>f</ul>g"
     assert main_text(page) == "a&lt; bc éé d\ne\nf\ng"

@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from rowsieve.errors import TooFewRowsError, TooLargeError
 from rowsieve.functions import sql
 from rowsieve.functions.distances import mean_vector, squared_distances, unrolled_squared_distance, vector_array
+from rowsieve.functions.sampling import is_sampled
 from rowsieve.operators.neighbors import knn_lookup
 from rowsieve.plans.ordering import is_among_highest
 from rowsieve.plans.shaping import aggregate, evaluate_once, small_table
+from rowsieve.plans.storage import Stored, materialize, store
 
 # Up to this many centres travel inside the query plan. A larger table of them is searched by the neighbour join.
 MAX_CENTERS = 10_000
 # With more coordinates than this in all centres together, unrolled code grows too large for the JVM to compile.
 MAX_UNROLLED_TERMS = 256
+# A trimmed fit guesses from about this many points where the farthest begin. A wrong guess only costs another scan.
+GUESS_SAMPLE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -99,19 +103,39 @@ def lloyd_iterations(points: DataFrame, centers: Centers, max_iter: int = 10) ->
 def trimmed_outliers(points: DataFrame, centers: Centers, share: float = 0.01, max_iter: int = 10) -> DataFrame:
     """The ``share`` of points farthest from centres that are fitted without them (Chawla and Gionis, SDM 2013).
 
-    In each iteration the farthest points sit out, so outliers cannot pull a centre towards themselves.
+    In each iteration the farthest points sit out, so outliers cannot pull a centre towards themselves. An iteration
+    scans the points once: it adds up those that are clearly near, and keeps the others apart to rank them exactly.
     """
     n_rows = points.count()
     n_outliers = math.ceil(round(n_rows * share, 6))
     if n_outliers == 0:
         return assign_clusters(points, centers).limit(0)
+    sample = materialize(points.where(is_sampled(["id"], min(GUESS_SAMPLE_ROWS / n_rows, 1), seed=0)))
+    mean = sql.array((f"sum(get(sums, {axis})) / sum(n)" for axis in range(len(centers.vectors[0]))), "DOUBLE")
     for iteration in range(max_iter + 1):
-        assigned = assign_clusters(points, centers)
-        is_far = is_among_highest(assigned, "sq_dist", n_outliers, n_rows)
-        if iteration == max_iter or (moved := _move(centers, assigned.where(f"NOT {is_far}"))) == centers:
+        guess = assign_clusters(sample, centers).approxQuantile("sq_dist", [max(0.999 - 1.5 * share, 0.0)], 1e-4)
+        for floor in (*guess, 0.0):
+            summary = _sums_below(points, centers, floor)
+            if summary.metrics["n_apart"] >= n_outliers:
+                break
+        apart = summary.rows.where("id IS NOT NULL")
+        is_far = is_among_highest(apart, "sq_dist", n_outliers, summary.metrics["n_apart"])
+        means = aggregate(summary.rows.where(f"NOT {is_far}"), ["cluster"], mean=mean)
+        if iteration == max_iter or (moved := centers.moved(dict(means.collect()))) == centers:
             break
         centers = moved
-    return assigned.where(is_far)
+    return assign_clusters(points, centers).where(is_far)
+
+
+def _sums_below(points: DataFrame, centers: Centers, floor: float) -> Stored:
+    """Per ``cluster``, the number ``n``, the ``sums`` and the largest ``sq_dist`` of the points nearer than ``floor``.
+
+    Each other point is kept apart, in such a row of its own that has its ``id``.
+    """
+    keys = ["cluster", f"IF(sq_dist >= {sql.double(floor)}, id, NULL) AS id"]
+    sums = sql.array((f"sum(get(features, {axis}))" for axis in range(len(centers.vectors[0]))), "DOUBLE")
+    summary = aggregate(assign_clusters(points, centers), keys, n="count(*)", sums=sums, sq_dist="max(sq_dist)")
+    return store(summary, n_apart="count(id)")
 
 
 def _with_sq_dists(points: DataFrame, centers: Centers) -> DataFrame:

@@ -152,7 +152,9 @@ def test_a_fit_from_given_centers_resumes_with_the_same_result(portal, tmp_path)
     without_start.check(kmeans.kmeans_from_given_centers, expected, output=str(tmp_path / "out"))
 
 
-def test_the_farthest_wells_sit_out_each_iteration(portal):
+@pytest.mark.parametrize("sample_rows", [100_000, 2])
+def test_the_farthest_wells_sit_out_each_iteration(portal, monkeypatch, sample_rows):
+    monkeypatch.setattr("rowsieve.operators.centers.GUESS_SAMPLE_ROWS", sample_rows)
     points, centers = wells_and_centers(portal)
     for _ in range(11):
         assigned = geometry.assign(points, centers)

@@ -9,9 +9,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowsieve.functions import sql
+from rowsieve.plans import limits
 
 # Below this many input bytes per core, a scan tends to have fewer splits than there are cores.
 SMALL_SCAN_BYTES_PER_CORE = 16 << 20
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def aggregate(df: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
@@ -22,10 +24,18 @@ def aggregate(df: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataF
 def first_per_group(df: DataFrame, per: Sequence[str], order: str, n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each group by the SQL ``order``, with their ``rank`` from 1.
 
-    For ``n`` up to 1000, Spark cuts each group down in every input partition before it shuffles, so hot ones are safe.
+    No task gets a whole hot group. For ``n`` up to 1000, Spark cuts each group down in every input partition before it
+    shuffles. For a larger ``n``, a group is first salted over many tasks, each of which passes on its own first rows.
     """
-    window = f"PARTITION BY {', '.join(per)} ORDER BY {order}"
-    return df.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {n}")
+
+    def first_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        window = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+        return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {n}")
+
+    if n > int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        hashable = ", ".join(sql.quote(name) for name, kind in df.dtypes if "map<" not in kind)
+        df = first_of(df, [*per, f"pmod(xxhash64({hashable}), {limits.max_partitions(df.sparkSession)})"]).drop(rank)
+    return first_of(df, per)
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:

@@ -68,8 +68,13 @@ def is_long(cell: str) -> str:
 
 
 def number(cell: str) -> str:
-    """The cell's value, or null if it is not a number. Adding zero turns -0 into 0."""
-    return f"IF({is_number(cell)}, coalesce(try_cast({cell} AS DOUBLE), double('NaN')) + 0D, NULL)"
+    """The cell's value, or null if it is not a number."""
+    return f"IF({is_number(cell)}, {known_number(cell)}, NULL)"
+
+
+def known_number(cell: str) -> str:
+    """The value of a cell that has passed ``is_number`` already. Adding zero turns -0 into 0."""
+    return f"(coalesce(try_cast({cell} AS DOUBLE), double('NaN')) + 0D)"
 
 
 def is_finite(value: str) -> str:

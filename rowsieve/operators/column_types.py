@@ -23,8 +23,8 @@ def with_inferred_types(df: DataFrame) -> DataFrame:
         cell = sql.quote(name)
         if name not in types:
             return cell
-        value = {"long": f"try_cast({cell} AS BIGINT)", "double": cells.number(cell), "string": cell}[types[name]]
-        return f"IF({cells.is_na(cell)}, NULL, {value}) AS {cell}"
+        values = {"long": f"try_cast({cell} AS BIGINT)", "double": cells.known_number(cell), "string": cell}
+        return f"IF({cells.is_na(cell)}, NULL, {values[types[name]]}) AS {cell}"
 
     return df.selectExpr(*map(typed, df.columns))
 

@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rowsieve.errors import TooLargeError
 from rowsieve.llm.frames import bucket_counts, column, fields, text_function
 from rowsieve.llm.words import Runs, Words, ngram_buckets, run_sums, split_words
 
@@ -42,10 +41,13 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame, *, bits: int = 16, language_column: str = "lang", text_column: str = "text"
 ) -> LanguageModel:
-    """Count the n-grams of all rows by language. Rows with a null language or without a letter teach nothing."""
+    """Count the n-grams of all rows by language. Rows with a null language or without a letter teach nothing.
+
+    Every language is learned. If there are too many for ``2 ** bits`` buckets each, they all get fewer.
+    """
     n_languages = docs.select(column(language_column)).dropna().distinct().count()
-    if n_languages << bits > MAX_MODEL_CELLS:
-        raise TooLargeError(f"a model of {n_languages} languages needs fewer bits than {bits}")
+    while bits > 1 and n_languages << bits > MAX_MODEL_CELLS:
+        bits -= 1
 
     def count(texts: pa.Array) -> np.ndarray:
         words = _letter_words(texts)

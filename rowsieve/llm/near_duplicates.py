@@ -31,7 +31,7 @@ from rowsieve.llm.words import Runs
 from rowsieve.plans.components import connected_components
 from rowsieve.plans.joins import attach
 from rowsieve.plans.shaping import aggregate
-from rowsieve.plans.storage import Stored, materialize, store
+from rowsieve.plans.storage import Stored, materialize, measure, store
 
 _SET_SCHEMA = "size bigint, digest binary, hashes array<bigint>"
 # Blocks around a hub are this many times smaller than tiles: their cost per member grows with their size.
@@ -80,14 +80,15 @@ def drop_near_duplicates(
     """Exactly one row of each group of ``near_duplicate_groups``, even if the row with its smallest id is repeated."""
     rows = _keepers(docs, Similarity(width, threshold, sketch_size), tile_size, id_column, text_column)
     fates = aggregate(rows, ["own.id AS id", "own.row AS row"], stays="bool_or(own = keeper)", n_rows="count(*)")
-    surplus = store(fates.where("NOT stays OR n_rows > 1"), n_repeated="count_if(stays)")
+    surplus = store(fates.where("NOT stays OR n_rows > 1"))
+    staying = measure(surplus.rows.where("stays"))
     keyed = docs.select(
         F.struct("*").alias("doc"), column(id_column).alias("doc_id"), row_key(id_column, text_column).alias("doc_row")
     )
     same_row = F.expr("doc_row = row AND doc_id <=> id")
     kept = keyed.join(key_list(surplus.rows, surplus.n_bytes), same_row, "left_anti").select("doc")
-    if surplus.metrics["n_repeated"]:
-        repeated = keyed.join(key_list(surplus.rows.where("stays"), surplus.n_bytes), same_row, "left_semi")
+    if staying.n_rows:
+        repeated = keyed.join(key_list(staying.rows, staying.n_bytes), same_row, "left_semi")
         kept = kept.union(aggregate(repeated, ["doc_id", "doc_row"], doc="min_by(doc, string(doc))").select("doc"))
     return kept.select("doc.*")
 

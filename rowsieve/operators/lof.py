@@ -5,7 +5,7 @@ density over its own: about 1 for an ordinary point, and more for an outlier. A
 infinite density and a factor of 1. Any other point with such a neighbour has an infinite factor.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.functions.distances import reach_distance
-from rowsieve.kernels.batches import list_array, tables_of, vectors
+from rowsieve.kernels.batches import flat, lengths, list_array, tables_of
 from rowsieve.operators.approx_neighbors import approx_knn_join
 from rowsieve.operators.neighbors import edges, knn_join, knn_lookup
 from rowsieve.operators.rows import RANKING_DECIMALS, top_outliers
@@ -24,6 +24,9 @@ from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import aggregate
 from rowsieve.plans.storage import Stored, materialize, store
 
+# About how many edges of a graph a task holds at once.
+EDGES_PER_BLOCK = 1 << 20
+
 
 def lof_scores(points: DataFrame | PointIndex, k: int = 20) -> DataFrame:
     """Every point's ``kdist``, ``lrd`` and ``lof``. Only edges near the border of a cell are stored and shuffled."""
@@ -31,7 +34,7 @@ def lof_scores(points: DataFrame | PointIndex, k: int = 20) -> DataFrame:
     index.require_rows(k + 1)
     if index.is_broadcast:
         return lof_of_graph(store(knn_join(index, k)), k)
-    return _add_outer_edges(store(sum_inner_edges(knn_join(index, k))), k)
+    return _scores(_add_outer_edges(store(sum_inner_edges(knn_join(index, k), [k])), [k]), k, carry=())
 
 
 def approx_lof_scores(points: DataFrame, k: int = 20, **search: float) -> DataFrame:
@@ -98,47 +101,81 @@ def by_neighbor(edge_rows: DataFrame) -> LookupJoin:
     return LookupJoin(edge_rows, ["neighbor_id"], unique="id")
 
 
-def sum_inner_edges(graph: DataFrame) -> DataFrame:
+def sum_inner_edges(graph: DataFrame, ks: Sequence[int] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Replace the edges that a task can settle from its own rows of a graph, which come cell by cell, with their sums.
 
-    A neighbour's density is known there if all its own neighbours are in the same rows. The result has each point's
-    ``kdist``, its sums ``reach`` and ``around`` of reachability distances and densities over such neighbours, and the
-    ``neighbor_ids`` and ``dists`` of the others. All lists of the graph must be equally long.
+    A neighbour's density is known there if all its own neighbours are in the same rows, or are its copies. For each k,
+    the result has each point's ``kdist_<k>`` and its sums ``reach_<k>`` and ``around_<k>`` of reachability distances
+    and densities over such neighbours. It lists the ``ranks``, ``neighbor_ids`` and ``dists`` of the others.
+    Without ``ks``, k is the length of the longest list.
     """
-    block_rows = limits.task_rows(graph.sparkSession)
+    ks = ks or [graph.selectExpr("max(size(sq_dists))").first()[0] or 1]
+    block_rows = min(limits.task_rows(graph.sparkSession), EDGES_PER_BLOCK // max(ks))
+    kept = ["id", *carry]
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in tables_of(batches, block_rows):
-            neighbor_ids, dists = vectors(block["neighbor_ids"]), np.sqrt(vectors(block["sq_dists"]))
-            rows = np.asarray(pc.index_in(neighbor_ids.ravel(), block["id"]).fill_null(-1)).reshape(dists.shape)
-            reach = np.maximum(dists, dists[:, -1][rows])
-            with np.errstate(divide="ignore"):
-                densities = 1 / reach.mean(axis=1)
-            is_inner = (rows >= 0) & (rows >= 0).all(axis=1)[rows]
-            sums = (values.sum(axis=1, where=is_inner) for values in (reach, densities[rows]))
-            others = (list_array((~is_inner).sum(axis=1), values[~is_inner]) for values in (neighbor_ids, dists))
-            names = ["id", "kdist", "reach", "around", "neighbor_ids", "dists"]
-            yield from pa.table([block["id"], dists[:, -1], *sums, *others], names).to_batches()
-
-    sums = "id bigint, kdist double, reach double, around double"
-    return graph.mapInArrow(settle, f"{sums}, neighbor_ids array<bigint>, dists array<double>")
-
-
-def _add_outer_edges(graph: Stored, k: int) -> DataFrame:
+            yield from pa.table({name: block[name] for name in kept} | _inner_sums(block, ks)).to_batches()
+
+    sums = ", ".join(f"kdist_{k} double, reach_{k} double, around_{k} double" for k in ks)
+    outer = "ranks array<int>, neighbor_ids array<bigint>, dists array<double>"
+    schema = f"{graph.select(kept).schema.toNullable().toDDL()}, degree bigint, {sums}, {outer}"
+    lists = (f"slice({name}, 1, {max(ks)}) AS {name}" for name in ("neighbor_ids", "sq_dists"))
+    return graph.selectExpr(*kept, *lists).mapInArrow(settle, schema)
+
+
+def _inner_sums(block: pa.Table, ks: Sequence[int]) -> dict:
+    """The columns that ``sum_inner_edges`` adds to one block. A point among copies needs no edge for its scores."""
+    degrees, dists = lengths(block["sq_dists"]), np.sqrt(flat(block["sq_dists"]))
+    neighbor_ids, starts = flat(block["neighbor_ids"]), np.cumsum(degrees) - degrees
+    owners = np.repeat(np.arange(len(degrees), dtype=np.int32), degrees)
+    ranks = (np.arange(1, len(owners) + 1) - starts[owners]).astype(np.int32)
+    rows = np.asarray(pc.index_in(neighbor_ids, block["id"]).fill_null(-1))
+
+    def total(chosen: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(owners[chosen], None if values is None else values[chosen], len(degrees))
+
+    is_needed = (total(dists > 0) > 0)[owners]
+    has_density = total(is_needed & (rows < 0)) == 0
+    is_inner = is_needed & (rows >= 0) & has_density[rows]
+    columns = {"degree": degrees}
+    for k in ks:
+        sizes, is_counted = np.minimum(degrees, k), is_needed & (ranks <= k)
+        kdists = total(ranks == sizes[owners], dists)
+        reach = np.maximum(dists, kdists[rows])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            densities = 1 / (total(is_counted, reach) / sizes)
+        is_summed = is_inner & is_counted
+        sums = {"kdist": kdists, "reach": total(is_summed, reach), "around": total(is_summed, densities[rows])}
+        columns |= {f"{name}_{k}": values.astype(float) for name, values in sums.items()}
+    is_outer, lists = is_needed & ~is_inner, {"ranks": ranks, "neighbor_ids": neighbor_ids, "dists": dists}
+    return columns | {name: list_array(total(is_outer), values[is_outer]) for name, values in lists.items()}
+
+
+def _add_outer_edges(sums: Stored, ks: Sequence[int]) -> DataFrame:
     """Finish the sums of ``sum_inner_edges`` by two joins, which share one shuffle of the remaining edges."""
-    points = graph.rows.where("id IS NOT NULL")
-    outer = by_neighbor(points.selectExpr("id", "inline(arrays_zip(neighbor_ids, dists)) AS (neighbor_id, dist)"))
+    points = sums.rows.where("id IS NOT NULL")
+    unsettled, edge = points.where("size(ranks) > 0"), "(neighbor_rank, neighbor_id, dist)"
+    outer = by_neighbor(unsettled.selectExpr("id", f"inline(arrays_zip(ranks, neighbor_ids, dists)) AS {edge}"))
+
+    def for_each_k(rows: DataFrame, name: str, value: Callable[[int], str]) -> DataFrame:
+        return rows.withColumns({f"{name}_{k}": F.expr(value(k)) for k in ks})
+
+    def with_densities(rows: DataFrame) -> DataFrame:
+        density = "coalesce(try_divide(1, reach_{0} / least(degree, {0})), double('inf'))"
+        return for_each_k(rows, "lrd", density.format)
 
-    def completed(rows: DataFrame, value: str, total: str, term: str) -> DataFrame:
-        terms = attach_neighbor_values(outer, rows.select("id", value), graph.n_rows)
-        joined = rows.join(aggregate(terms, ["id"], rest=f"sum({term})"), "id", "left")
-        return joined.withColumn(total, F.expr(f"{total} + coalesce(rest, 0)")).drop("rest")
+    def completed(rows: DataFrame, total: str, term: str, neighbors: DataFrame, value: str) -> DataFrame:
+        terms = attach_neighbor_values(outer, neighbors.select("id", *(f"{value}_{k}" for k in ks)), sums.n_rows)
+        rests = {f"rest_{k}": f"sum({term.format(k)}) {_among_first(k)}" for k in ks}
+        joined = rows.join(aggregate(terms, ["id"], **rests), "id", "left")
+        return for_each_k(joined, total, lambda k: f"{total}_{k} + coalesce(rest_{k}, 0)").drop(*rests)
 
-    reached = completed(points, "kdist", "reach", reach_distance("dist", "neighbor_kdist"))
-    density = f"coalesce(try_divide(1, reach / {k}), double('inf')) AS lrd_{k}"
-    densities = reached.selectExpr("id", f"kdist AS kdist_{k}", density, f"around AS around_{k}")
-    summed = completed(densities, f"lrd_{k}", f"around_{k}", f"neighbor_lrd_{k}")
-    return _scores(summed.withColumn(f"around_{k}", F.col(f"around_{k}") / k), k, carry=())
+    settled = with_densities(points.where("size(ranks) = 0"))
+    reach = reach_distance("dist", "neighbor_kdist_{}")
+    reached = with_densities(completed(unsettled, "reach", reach, points, "kdist"))
+    summed = completed(reached, "around", "neighbor_lrd_{}", settled.unionByName(reached), "lrd")
+    return for_each_k(settled.unionByName(summed), "around", lambda k: f"around_{k} / least(degree, {k})")
 
 
 def _own_edges(graph: Stored, carry: Sequence[str]) -> LookupJoin:
@@ -155,7 +192,10 @@ def _own_edges(graph: Stored, carry: Sequence[str]) -> LookupJoin:
 
 
 def _own_factors(graph: Stored, ks: Sequence[int], carry: Sequence[str]) -> DataFrame:
-    """Both joins read the same edges, so Spark shuffles them once if it has to shuffle them at all."""
+    """The neighbours' values are broadcast if they fit. Otherwise only the edges that no task settles are shuffled."""
+    ks = sorted(set(ks))
+    if not limits.fits_broadcast(graph.rows.sparkSession, graph.n_rows * 8 * (len(ks) + 2)):
+        return _add_outer_edges(store(sum_inner_edges(graph.rows, ks, carry)), ks)
     own_edges, densities, factors = _own_edges(graph, carry), {}, {}
     for k in ks:
         densities |= _density(k)

@@ -1,8 +1,11 @@
 """How much the plans for large inputs store, shuffle and hand to Python."""
 
+import re
+
 import numpy as np
 import pytest
 
+from rowsieve.jobs import kdistance
 from rowsieve.operators import lof
 from rowsieve.operators.neighbors import knn_join
 from rowsieve.plans.point_index import PointIndex
@@ -54,3 +57,29 @@ def test_edges_within_a_task_stay_out_of_the_joins_of_the_local_outlier_factor(s
         assert_same_rows(lof.lofs_of_graph(in_two_tasks, [8, 3]), several)
     assert joined[0] == 0
     assert 0 < joined[1] < 4 * graph.n_rows
+
+
+def python_steps_in_one_stage(plan: str) -> int:
+    """The longest chain of Python steps without a shuffle between them. Each needs a worker of its own."""
+    above, most = [(-1, 0)], 0
+    for indent, step in re.findall(r"^([ :+-]*)(?:\*\(\d+\) )?(\w+)", plan, re.MULTILINE):
+        while above[-1][0] >= len(indent):
+            above.pop()
+        n_steps = 0 if "Exchange" in step else above[-1][1] + bool(re.search("Python|InArrow", step))
+        above.append((len(indent), n_steps))
+        most = max(most, n_steps)
+    return most
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        kdistance.outliers_in_every_file,
+    ],
+)
+def test_a_task_needs_only_one_python_worker(made_up, checkpoints, capsys, job):
+    with large_input_plans(made_up.spark, task_rows=128):
+        job(made_up.spark, str(made_up.folder)).explain()
+        for df, _ in checkpoints:
+            df.selectExpr("*").explain()
+    assert python_steps_in_one_stage(capsys.readouterr().out) == 1

@@ -73,6 +73,15 @@ def touched_pieces(queries: pa.Table, known: pa.Table, *, carry: list[str]) -> I
     yield from queries.select(carry).append_column("pieces", pieces).to_batches()
 
 
+def clusters_of_whole_groups(
+    points: pa.Table, known: pa.Table, *, min_samples: int, enough: float, carry: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """For groups that lie wholly in this block: ``carry``, ``n_near``, and ``pieces`` that are whole clusters."""
+    counted = pa.Table.from_batches(close_counts(points, known, enough=enough, carry=points.column_names))
+    cores = counted.select(known.column_names).filter(counted["n_near"].to_numpy() >= min_samples)
+    yield from touched_pieces(counted, cores, carry=[*carry, "n_near"])
+
+
 def _within(block: Block, queries: np.ndarray, rows: np.ndarray, radii: np.ndarray, leaf: Box) -> np.ndarray:
     """Which of a leaf's points lie within the radius of each listed query. Borderline pairs are measured exactly."""
     estimates, error = block.estimate(queries.take(rows, axis=1), leaf)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from rowsieve.functions import sql
 from rowsieve.functions.distances import kth_distance, mean_vector
-from rowsieve.kernels.radius import touched_pieces
+from rowsieve.kernels.radius import clusters_of_whole_groups, touched_pieces
 from rowsieve.operators.neighbors import knn_join, knn_lookup
 from rowsieve.operators.radius import SQUARED_RADIUS, count_within, snapped_to_grid, with_radius
 from rowsieve.operators.rows import sample_rows
@@ -38,22 +38,24 @@ class DensityClusters:
 
     def __init__(self, points: DataFrame | PointIndex, eps: float | str, min_samples: int, *, count_all: bool = False):
         """With ``count_all``, ``n_near`` is exact. Otherwise counting may stop once a point is known to be core."""
-        index, enough = PointIndex.of(points), None if count_all else min_samples
-        counts = count_within(with_radius(index.points, eps), index, "radius", enough=enough)
-        self._points, cores = store_with_part(counts.selectExpr("*", f"n_near >= {min_samples} AS is_core"), "is_core")
-        self._cores = PointIndex(cores.drop("radius", "n_near", "is_core"))
-        self._facts = [name for name in ("id", "group_key", "n_near", "is_core") if name in self._points.columns]
-        self._eps = eps
+        self._index, self._eps, self._min_samples = PointIndex.of(points), eps, min_samples
+        self._searches, self._enough = with_radius(self._index.points, eps), None if count_all else min_samples
+        self._keys = [name for name in ("id", "group_key") if name in self._searches.columns]
+        self._facts = [*self._keys, "n_near", "is_core"]
 
     def labels(self) -> DataFrame:
         """Every point's ``id``, ``group_key`` if any, ``n_near``, ``role`` and ``cluster``, which may be ``NOISE``."""
-        role = "CASE WHEN is_core THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END"
-        named = self._with_cluster(self._own_touches).selectExpr("*", f"{role} AS role")
-        return named.drop("is_core").fillna({"cluster": NOISE})
+        if not self._index.has_small_groups:
+            return _with_role(self._with_cluster(self._own_touches))
+        labels, rest = _with_role(self._clusters_of_small_groups()), self._index.large_groups
+        if rest is None:
+            return labels
+        others = DensityClusters(rest, self._eps, self._min_samples, count_all=self._enough is None)
+        return labels.unionByName(others.labels())
 
     def labelled_points(self) -> DataFrame:
         """Every point's ``id``, ``features``, ``role`` and ``cluster``."""
-        return self._points.select("id", "features").join(self.labels().select("id", "role", "cluster"), "id")
+        return self._index.points.select("id", "features").join(self.labels().select("id", "role", "cluster"), "id")
 
     def place(self, queries: DataFrame) -> DataFrame:
         """Label other points without changing the clusters: ``id``, the ``n_cores`` close to it, and ``cluster``."""
@@ -61,6 +63,28 @@ class DensityClusters:
         named = self._with_cluster(self._touches(counted.selectExpr("*", "false AS is_core")))
         return named.selectExpr("id", "n_near AS n_cores", "cluster").fillna({"cluster": NOISE})
 
+    @cached_property
+    def _counted(self) -> tuple[DataFrame, Stored]:
+        counts = count_within(self._searches, self._index, "radius", enough=self._enough)
+        return store_with_part(counts.selectExpr("*", f"n_near >= {self._min_samples} AS is_core"), "is_core")
+
+    @property
+    def _points(self) -> DataFrame:
+        return self._counted[0]
+
+    @cached_property
+    def _cores(self) -> PointIndex:
+        return PointIndex(self._counted[1].drop("radius", "n_near", "is_core"))
+
+    def _clusters_of_small_groups(self) -> DataFrame:
+        """A group that lies within one block is counted and linked there in a single visit."""
+        enough = self._enough or float("inf")
+        run = partial(clusters_of_whole_groups, min_samples=self._min_samples, enough=enough, carry=self._keys)
+        adds = T.StructType().add("n_near", T.LongType()).add("pieces", T.ArrayType(T.LongType()))
+        found = self._index.join_small_groups(BlockTask(run, self._keys, adds), partial(with_radius, radius=self._eps))
+        is_core = f"n_near >= {self._min_samples} AS is_core"
+        return found.selectExpr(*self._keys, "n_near", is_core, "array_min(pieces) AS cluster")
+
     def _touches(self, queries: DataFrame) -> DataFrame:
         """What is known of each query, with all the ``pieces`` that it is close to."""
         touches = self._cores.join_near(queries, SQUARED_RADIUS, _touch_task(self._facts))
@@ -170,6 +194,11 @@ def eps_sweep(points: DataFrame, radii: Sequence[float], min_samples: int = 3) -
     return points.sparkSession.sql(f"SELECT {each_radius} AS eps").join(totals, "eps", "left").fillna(0)
 
 
+def _with_role(clustered: DataFrame) -> DataFrame:
+    role = "CASE WHEN is_core THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END"
+    return clustered.selectExpr("*", f"{role} AS role").drop("is_core").fillna({"cluster": NOISE})
+
+
 def _touch_task(carry: list[str]) -> BlockTask:
     adds = T.StructType().add("pieces", T.ArrayType(T.LongType()))
     return BlockTask(partial(touched_pieces, carry=carry), carry, adds, max_copies=1)

@@ -7,6 +7,7 @@ import pytest
 
 from rowsieve.jobs import kdistance
 from rowsieve.operators import lof
+from rowsieve.operators.dbscan import DensityClusters
 from rowsieve.operators.neighbors import knn_join
 from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import small_table
@@ -83,3 +84,12 @@ def test_a_task_needs_only_one_python_worker(made_up, checkpoints, capsys, job):
         for df, _ in checkpoints:
             df.selectExpr("*").explain()
     assert python_steps_in_one_stage(capsys.readouterr().out) == 1
+
+
+def test_small_groups_are_clustered_without_storing_them_again(spark, grouped_points, checkpoints):
+    expected = rows_of(DensityClusters(grouped_points, 0.6, 3, count_all=True).labels())
+    with large_input_plans(spark, task_rows=400):
+        index = PointIndex(grouped_points)
+        checkpoints.clear()
+        assert_same_rows(DensityClusters(index, 0.6, 3, count_all=True).labels(), expected)
+    assert all(stored.count() < index.n_rows / 2 for _, stored in checkpoints)

@@ -43,12 +43,11 @@ def detector_scores(
     """
     n_listed = max([*lof_ks, min_samples - 1, 1])
     index.require_rows(max([*kdist_ks, n_listed]) + 1)
-    lists = knn_join(index, max([*kdist_ks, n_listed])).selectExpr(
-        "id",
+    keep = [
         f"{sql.array(map(kth_distance, kdist_ks), 'DOUBLE')} AS kdists",
         *(f"slice({name}, 1, {n_listed}) AS {name}" for name in ("neighbor_ids", "sq_dists")),
-    )
-    graph = store(lists)
+    ]
+    graph = store(knn_join(index, max([*kdist_ks, n_listed]), keep=keep))
     fits = [centers, *lloyd_iterations(index.points, centers, max(kmeans_iterations, default=0))]
 
     def scored(detector: str, rows: DataFrame, settings: Sequence[int], scores: str) -> DataFrame:

@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 
 from rowsieve.jobs import kdistance
-from rowsieve.operators import lof
+from rowsieve.operators import accuracy, lof
 from rowsieve.operators.dbscan import DensityClusters
 from rowsieve.operators.neighbors import knn_join
 from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import small_table
 from rowsieve.plans.storage import store
-from tests.support.harness import assert_same_rows, large_input_plans, rows_of
+from tests.support.harness import assert_same_rows, large_input_plans, points_table, rows_of
 
 
 @pytest.fixture
@@ -93,3 +93,14 @@ def test_small_groups_are_clustered_without_storing_them_again(spark, grouped_po
         checkpoints.clear()
         assert_same_rows(DensityClusters(index, 0.6, 3, count_all=True).labels(), expected)
     assert all(stored.count() < index.n_rows / 2 for _, stored in checkpoints)
+
+
+def test_long_lists_are_stored_only_for_points_with_further_cells_to_visit(spark, checkpoints):
+    points = points_table(spark, {id_: [id_**1.1] for id_ in range(600)})
+    settings = {"kdist_ks": [2, 12], "lof_ks": [], "kmeans_iterations": [], "radii": []}
+    expected = rows_of(accuracy.detector_scores(PointIndex(points), None, **settings))
+    checkpoints.clear()
+    with large_input_plans(spark, task_rows=800):
+        assert_same_rows(accuracy.detector_scores(PointIndex(points), None, **settings), expected)
+    graphs = [stored for _, stored in checkpoints if "sq_dists" in stored.columns]
+    assert 0 < sum(graph.where("size(sq_dists) = 12").count() for graph in graphs) < 150

@@ -1,14 +1,16 @@
 """k-distance outliers in one dimension, where a value's neighbours are simply those beside it in sorted order."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowsieve.operators.rows import top_outliers
 from rowsieve.plans import limits
-from rowsieve.plans.ordering import number_rows
+from rowsieve.plans.ordering import with_position
 from rowsieve.plans.shaping import aggregate
-from rowsieve.plans.storage import materialize
+from rowsieve.plans.storage import Stored, materialize, store
 
 
 def value_outliers(values: DataFrame, per: Sequence[str], k: int = 5, n: int = 10) -> DataFrame:
@@ -16,8 +18,28 @@ def value_outliers(values: DataFrame, per: Sequence[str], k: int = 5, n: int = 1
 
     Groups of ``k`` values or fewer give no rows.
     """
-    runs = _in_runs(materialize(values), per, k)
-    window = f"OVER (PARTITION BY {', '.join(per)}, run ORDER BY value, id)"
+    tops = (top_outliers(scores, "kdist", n, per=per) for scores in _scores_by_size(store(values), per, k))
+    return reduce(lambda left, right: left.union(right), tops)
+
+
+def _scores_by_size(values: Stored, per: Sequence[str], k: int) -> list[DataFrame]:
+    """The scores of the groups that suit one task, which are shuffled once, and those of any larger groups."""
+    spark = values.rows.sparkSession
+    length = max(limits.task_rows(spark), k)
+    sizes = aggregate(values.rows, per, size="count(*)").where(f"size > {length}")
+    large = store(sizes, n_values="coalesce(sum(size), 0)")
+    # There is at most one key for each full task of values.
+    keys, n_in_large = F.broadcast(large.rows.select(F.struct(*per).alias("_key"))), large.metrics["n_values"]
+    in_small, in_large = (values.rows.join(keys, F.struct(*per) == keys["_key"], how) for how in ("anti", "semi"))
+    whole = in_small.repartition(limits.sort_partitions(spark, values.n_rows - n_in_large), *per)
+    scores = [_positive_kdists(whole.selectExpr("*", "true AS is_own"), per, per, k)]
+    if n_in_large:
+        scores.append(_positive_kdists(_in_runs(in_large, n_in_large, per, k, length), per, [*per, "run"], k))
+    return scores
+
+
+def _positive_kdists(runs: DataFrame, per: Sequence[str], run_keys: Sequence[str], k: int) -> DataFrame:
+    window = f"OVER (PARTITION BY {', '.join(run_keys)} ORDER BY value, id)"
     below = ["0D", *(f"value - lag(value, {step}) {window}" for step in range(1, k + 1))]
     above = ["0D", *(f"lead(value, {step}) {window} - value" for step in range(1, k + 1))]
     gaps = runs.selectExpr("*", f"array({', '.join(below)}) AS below", f"array({', '.join(above)}) AS above")
@@ -26,14 +48,12 @@ def value_outliers(values: DataFrame, per: Sequence[str], k: int = 5, n: int = 1
         f"IF(below[{i}] + above[{k - i}] IS NULL, NULL, greatest(below[{i}], above[{k - i}]))" for i in range(k + 1)
     )
     scores = gaps.where("is_own").selectExpr(*per, "id", "value", f"least({', '.join(splits)}) AS kdist")
-    return top_outliers(scores.where("kdist > 0"), "kdist", n, per=per)
+    return scores.where("kdist > 0")
 
 
-def _in_runs(values: DataFrame, per: Sequence[str], k: int) -> DataFrame:
+def _in_runs(values: DataFrame, n_values: int, per: Sequence[str], k: int, length: int) -> DataFrame:
     """Cut groups that are too large for one task into sorted runs, each lent the ``k`` values beyond either end."""
-    length = max(limits.task_rows(values.sparkSession), k)
-    if aggregate(values, per, size="count(*)").where(f"size > {length}").isEmpty():
-        return values.selectExpr("*", "0 AS run", "true AS is_own")
-    placed = number_rows(values, [*per, "value", "id"], "place")
+    order, n_tasks = [*per, "value", "id"], limits.sort_partitions(values.sparkSession, n_values)
+    placed = with_position(materialize(values.repartitionByRange(n_tasks, *order).sortWithinPartitions(order)), "place")
     runs = placed.selectExpr("*", f"explode(sequence((place - {k}) DIV {length}, (place + {k}) DIV {length})) AS run")
-    return runs.selectExpr("*", f"run = place DIV {length} AS is_own")
+    return runs.selectExpr("*", f"run = place DIV {length} AS is_own").drop("place").repartition(n_tasks, *per, "run")

@@ -9,6 +9,7 @@ from rowsieve.jobs import kdistance
 from rowsieve.operators import accuracy, lof
 from rowsieve.operators.dbscan import DensityClusters
 from rowsieve.operators.neighbors import knn_join
+from rowsieve.operators.univariate import value_outliers
 from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import small_table
 from rowsieve.plans.storage import store
@@ -86,6 +87,18 @@ def test_a_task_needs_only_one_python_worker(made_up, checkpoints, capsys, job):
     assert python_steps_in_one_stage(capsys.readouterr().out) == 1
 
 
+@pytest.mark.parametrize("group_size", [50, 6000])
+def test_more_values_are_sorted_in_more_tasks_than_the_session_has_partitions(spark, capsys, group_size):
+    values = spark.range(6100).selectExpr("id", f"id DIV {group_size} AS col_no", "double(hash(id) % 5000) AS value")
+    expected = rows_of(value_outliers(values, ["col_no"]))
+    with large_input_plans(spark):
+        top = value_outliers(values, ["col_no"])
+        top.explain()
+        assert_same_rows(top, expected)
+    n_tasks = re.findall(r"Exchange hashpartitioning\(.*?(\d+)\),", capsys.readouterr().out)
+    assert max(map(int, n_tasks)) >= 6000 / 256
+
+
 def test_small_groups_are_clustered_without_storing_them_again(spark, grouped_points, checkpoints):
     expected = rows_of(DensityClusters(grouped_points, 0.6, 3, count_all=True).labels())
     with large_input_plans(spark, task_rows=400):

@@ -77,6 +77,7 @@ def python_steps_in_one_stage(plan: str) -> int:
     "job",
     [
         kdistance.outliers_in_every_file,
+        kdistance.standardized_kdistance_outliers,
     ],
 )
 def test_a_task_needs_only_one_python_worker(made_up, checkpoints, capsys, job):

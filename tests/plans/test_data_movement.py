@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from rowsieve.jobs import kdistance
+from rowsieve.jobs import dbscan, kdistance
 from rowsieve.operators import accuracy, lof
 from rowsieve.operators.dbscan import DensityClusters
 from rowsieve.operators.neighbors import knn_join
@@ -78,6 +78,7 @@ def python_steps_in_one_stage(plan: str) -> int:
     [
         kdistance.outliers_in_every_file,
         kdistance.standardized_kdistance_outliers,
+        dbscan.dbscan_labels,
     ],
 )
 def test_a_task_needs_only_one_python_worker(made_up, checkpoints, capsys, job):

@@ -24,8 +24,9 @@ from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import aggregate
 from rowsieve.plans.storage import Stored, materialize, store
 
-# About how many edges of a graph a task holds at once.
+# About how many edges of a graph a task holds at once, and how many of them it computes with at once.
 EDGES_PER_BLOCK = 1 << 20
+EDGES_PER_STEP = 1 << 16
 
 
 def lof_scores(points: DataFrame | PointIndex, k: int = 20) -> DataFrame:
@@ -115,7 +116,7 @@ def sum_inner_edges(graph: DataFrame, ks: Sequence[int] = (), carry: Sequence[st
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in tables_of(batches, block_rows):
-            yield from pa.table({name: block[name] for name in kept} | _inner_sums(block, ks)).to_batches()
+            yield from _inner_sums(block, ks, kept)
 
     sums = ", ".join(f"kdist_{k} double, reach_{k} double, around_{k} double" for k in ks)
     outer = "ranks array<int>, neighbor_ids array<bigint>, dists array<double>"
@@ -124,32 +125,65 @@ def sum_inner_edges(graph: DataFrame, ks: Sequence[int] = (), carry: Sequence[st
     return graph.selectExpr(*kept, *lists).mapInArrow(settle, schema)
 
 
-def _inner_sums(block: pa.Table, ks: Sequence[int]) -> dict:
-    """The columns that ``sum_inner_edges`` adds to one block. A point among copies needs no edge for its scores."""
-    degrees, dists = lengths(block["sq_dists"]), np.sqrt(flat(block["sq_dists"]))
-    neighbor_ids, starts = flat(block["neighbor_ids"]), np.cumsum(degrees) - degrees
-    owners = np.repeat(np.arange(len(degrees), dtype=np.int32), degrees)
-    ranks = (np.arange(1, len(owners) + 1) - starts[owners]).astype(np.int32)
-    rows = np.asarray(pc.index_in(neighbor_ids, block["id"]).fill_null(-1))
+class _Edges:
+    """The edges of some points of a block. ``rows`` are the places of their neighbours in the block, or -1."""
 
-    def total(chosen: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(owners[chosen], None if values is None else values[chosen], len(degrees))
+    def __init__(self, points: pa.RecordBatch, rows: np.ndarray):
+        self.points, self.rows = points, rows
+        self.degrees, self.dists = lengths(points["sq_dists"]), np.sqrt(flat(points["sq_dists"]))
+        self.owners = np.repeat(np.arange(points.num_rows), self.degrees)
+        starts = np.cumsum(self.degrees) - self.degrees
+        self.ranks = (np.arange(1, len(rows) + 1) - starts[self.owners]).astype(np.int32)
+        self.is_needed = (self.total(self.dists > 0) > 0)[self.owners]
 
-    is_needed = (total(dists > 0) > 0)[owners]
-    has_density = total(is_needed & (rows < 0)) == 0
-    is_inner = is_needed & (rows >= 0) & has_density[rows]
-    columns = {"degree": degrees}
-    for k in ks:
-        sizes, is_counted = np.minimum(degrees, k), is_needed & (ranks <= k)
-        kdists = total(ranks == sizes[owners], dists)
-        reach = np.maximum(dists, kdists[rows])
+    def total(self, chosen: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+        """For each point, the number of its chosen edges or the sum of their values."""
+        return np.bincount(self.owners[chosen], None if values is None else values[chosen], len(self.degrees))
+
+    def kdists(self, k: int) -> np.ndarray:
+        return self.total(self.ranks == np.minimum(self.degrees, k)[self.owners], self.dists)
+
+    def reach(self, chosen: np.ndarray, kdists: np.ndarray) -> np.ndarray:
+        return self.total(chosen, np.maximum(self.dists, kdists[self.rows]))
+
+    def densities(self, k: int, kdists: np.ndarray) -> np.ndarray:
         with np.errstate(divide="ignore", invalid="ignore"):
-            densities = 1 / (total(is_counted, reach) / sizes)
-        is_summed = is_inner & is_counted
-        sums = {"kdist": kdists, "reach": total(is_summed, reach), "around": total(is_summed, densities[rows])}
-        columns |= {f"{name}_{k}": values.astype(float) for name, values in sums.items()}
-    is_outer, lists = is_needed & ~is_inner, {"ranks": ranks, "neighbor_ids": neighbor_ids, "dists": dists}
-    return columns | {name: list_array(total(is_outer), values[is_outer]) for name, values in lists.items()}
+            return 1 / (self.reach(self.is_needed & (self.ranks <= k), kdists) / np.minimum(self.degrees, k))
+
+
+def _inner_sums(block: pa.Table, ks: Sequence[int], kept: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows that ``sum_inner_edges`` makes of one block. A point among copies needs no edge for its scores.
+
+    Three passes over a few edges at a time give the k-distances, the densities and the sums.
+    """
+    places = pc.index_in(pc.list_flatten(block["neighbor_ids"]), block["id"]).fill_null(-1)
+
+    def steps() -> Iterator[tuple[slice, _Edges]]:
+        first_point = first_edge = 0
+        for points in block.to_batches(max(EDGES_PER_STEP // max(ks), 1)):
+            rows = np.asarray(places.slice(first_edge, lengths(points["neighbor_ids"]).sum()), dtype=np.int64)
+            yield slice(first_point, first_point + points.num_rows), _Edges(points, rows)
+            first_point, first_edge = first_point + points.num_rows, first_edge + len(rows)
+
+    has_density = np.empty(block.num_rows, dtype=bool)
+    kdists, densities = np.empty((2, len(ks), block.num_rows))
+    for own, step in steps():
+        has_density[own] = step.total(step.is_needed & (step.rows < 0)) == 0
+        kdists[:, own] = [step.kdists(k) for k in ks]
+    for own, step in steps():
+        densities[:, own] = [step.densities(k, kdist) for k, kdist in zip(ks, kdists)]
+    for own, step in steps():
+        is_inner = step.is_needed & (step.rows >= 0) & has_density[step.rows]
+        columns = {name: step.points[name] for name in kept} | {"degree": step.degrees}
+        for k, kdist, density in zip(ks, kdists, densities):
+            is_summed = is_inner & (step.ranks <= k)
+            reach, around = step.reach(is_summed, kdist), step.total(is_summed, density[step.rows])
+            sums = {"kdist": kdist[own], "reach": reach, "around": around}
+            columns |= {f"{name}_{k}": values.astype(float) for name, values in sums.items()}
+        is_outer = step.is_needed & ~is_inner
+        lists = {"ranks": step.ranks, "neighbor_ids": flat(step.points["neighbor_ids"]), "dists": step.dists}
+        columns |= {name: list_array(step.total(is_outer), values[is_outer]) for name, values in lists.items()}
+        yield pa.record_batch(columns)
 
 
 def _add_outer_edges(sums: Stored, ks: Sequence[int]) -> DataFrame:

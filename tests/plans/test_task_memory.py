@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 
-from rowsieve.kernels.batches import flat, list_array
+from rowsieve.kernels.batches import PointBatch, flat, list_array
 from rowsieve.operators import lof
 
 
@@ -44,3 +44,11 @@ def test_the_edges_of_a_block_are_summed_a_few_at_a_time(spark, monkeypatch):
     assert np.array_equal(sums["id"], ids) and not len(flat(sums["ranks"]))
     for name, value in {"degree": 20, "kdist_20": 10, "reach_20": 200, "around_20": 2}.items():
         assert np.allclose(sums[name], value)
+
+
+def test_coordinates_become_a_matrix_without_further_copies():
+    coords = np.random.default_rng(0).normal(size=(65_000, 23))
+    points = table_of(coords)
+    with allocating_at_most(3 * coords.nbytes / 1e6):
+        matrix = PointBatch(points).matrix(np.arange(len(coords))[::-1])
+    assert np.array_equal(matrix, coords[::-1].T)

@@ -1,5 +1,6 @@
 """How much memory the steps of a task take beside their input. All points are made up for the tests."""
 
+import re
 import tracemalloc
 from contextlib import contextmanager
 
@@ -7,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 from rowsieve.kernels.batches import PointBatch, flat, list_array
-from rowsieve.operators import lof
+from rowsieve.operators import grouped_kmeans, lof
+from tests.support.harness import assert_same_rows, large_input_plans, rows_of
 
 
 @contextmanager
@@ -52,3 +54,14 @@ def test_coordinates_become_a_matrix_without_further_copies():
     with allocating_at_most(3 * coords.nbytes / 1e6):
         matrix = PointBatch(points).matrix(np.arange(len(coords))[::-1])
     assert np.array_equal(matrix, coords[::-1].T)
+
+
+def test_more_groups_are_clustered_in_more_tasks_than_the_session_has_partitions(spark, capsys):
+    points = spark.range(3200).selectExpr("id", "id DIV 8 AS group_key", "array(double(hash(id) % 50)) AS features")
+    expected = rows_of(grouped_kmeans.costs_per_group(points, [1, 2]))
+    with large_input_plans(spark, task_rows=64):
+        costs = grouped_kmeans.costs_per_group(points, [1, 2])
+        costs.explain()
+        assert_same_rows(costs, expected)
+    n_tasks = re.findall(r"Exchange hashpartitioning\(.*?(\d+)\),", capsys.readouterr().out)
+    assert max(map(int, n_tasks)) >= 3200 / 64

@@ -119,9 +119,12 @@ def _link(block: Block, radius: float) -> np.ndarray:
     size = len(block.ids)
     chain = np.concatenate([leaf.rows for leaf in block.leaves])
     steps = [3**power for power in range(len(chain).bit_length()) if power == 0 or 3**power < len(chain)]
-    left, right = np.concatenate([chain[:-step] for step in steps]), np.concatenate([chain[step:] for step in steps])
-    close = np.sqrt(block.exact(block.coords, left, right)) <= radius
-    rough = lowest_connected(size, left[close], right[close])
+    rough = np.arange(size)
+    for step in steps:
+        apart = np.flatnonzero(rough[chain[:-step]] != rough[chain[step:]])
+        left, right = chain[apart], chain[apart + step]
+        close = np.sqrt(block.exact(block.coords, left, right)) <= radius
+        rough = lowest_connected(size, rough[left[close]], rough[right[close]])[rough]
     rest = chain[rough[chain] != np.bincount(rough).argmax()]
     places, others = _touches(block, block.coords.take(rest, axis=1), np.full(len(rest), radius), rough, rough[rest])
     pieces = lowest_connected(size, rough[rest[places]], others)[rough]

@@ -7,7 +7,9 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 
+from rowsieve.kernels import radius
 from rowsieve.kernels.batches import PointBatch, flat, list_array
+from rowsieve.kernels.block import Block
 from rowsieve.operators import grouped_kmeans, lof
 from tests.support.harness import assert_same_rows, large_input_plans, rows_of
 
@@ -65,3 +67,12 @@ def test_more_groups_are_clustered_in_more_tasks_than_the_session_has_partitions
         assert_same_rows(costs, expected)
     n_tasks = re.findall(r"Exchange hashpartitioning\(.*?(\d+)\),", capsys.readouterr().out)
     assert max(map(int, n_tasks)) >= 3200 / 64
+
+
+def test_dense_cores_are_linked_without_holding_all_trial_pairs():
+    coords = np.random.default_rng(0).random((6, 65_000))
+    coords[0, 40_000:] += 100
+    block = Block(np.arange(65_000), coords, np.ones(65_000), 6, 128, 1)
+    with allocating_at_most(15):
+        pieces = radius._link(block, 3.0)
+    assert np.array_equal(pieces, np.repeat([0, 40_000], [40_000, 25_000]))

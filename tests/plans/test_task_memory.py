@@ -7,7 +7,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 
-from rowsieve.kernels import radius
+from rowsieve.kernels import cell_tree, radius
 from rowsieve.kernels.batches import PointBatch, flat, list_array
 from rowsieve.kernels.block import Block
 from rowsieve.operators import grouped_kmeans, lof
@@ -76,3 +76,19 @@ def test_dense_cores_are_linked_without_holding_all_trial_pairs():
     with allocating_at_most(15):
         pieces = radius._link(block, 3.0)
     assert np.array_equal(pieces, np.repeat([0, 40_000], [40_000, 25_000]))
+
+
+def test_points_that_reach_every_cell_are_routed_in_little_more_memory_than_their_routes():
+    points = PointBatch(table_of(np.random.default_rng(0).random((8192, 6))))
+    tree, n_seen = cell_tree.CellTree.of(cell_tree.grow(points, 16)), np.zeros(points.size, dtype=int)
+
+    def count_nodes(rows, nodes):
+        np.add.at(n_seen, rows, 1)
+        return rows % 100 != 0
+
+    with allocating_at_most(50):
+        sizes, cells = tree.in_reach(points, np.full(points.size, 6.0), is_of_interest=count_nodes)
+    is_routed = np.arange(points.size) % 100 != 0
+    assert np.array_equal(sizes, 512 * is_routed)
+    assert np.array_equal(n_seen, np.where(is_routed, len(tree.axis), 1))
+    assert (np.sort(cells.reshape(-1, 512)) == np.arange(512)).all()

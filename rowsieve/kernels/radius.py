@@ -14,6 +14,8 @@ from rowsieve.kernels.components import lowest_connected
 from rowsieve.kernels.groups import group_blocks
 
 QUERIES_PER_STEP = 1 << 15
+# A query finds the same piece in many leaves. So many finds may pile up before the repeats are dropped.
+MAX_FINDS = 1 << 18
 
 
 def close_pairs(queries: pa.Table, known: pa.Table, *, carry: list[str], fetch: list[str]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +142,7 @@ def _touches(
         pieces = piece_of[box.rows]
         return rows[latest[rows] != pieces[0]] if (pieces == pieces[0]).all() else rows
 
-    pairs = [np.empty(0, np.int64)]
+    pairs, n_finds = [np.empty(0, np.int64)], 0
     for leaf, rows in block.leaves_in_reach(queries, radii * radii, skip_known_piece):
         order = np.argsort(piece_of[leaf.rows])
         pieces, starts = np.unique(piece_of[leaf.rows[order]], return_index=True)
@@ -148,4 +150,7 @@ def _touches(
         i, j = np.nonzero(np.logical_or.reduceat(inside[:, order], starts, axis=1))
         pairs.append(rows[i] * len(piece_of) + pieces[j])
         latest[rows[i]] = pieces[j]
+        n_finds += len(i)
+        if n_finds > max(MAX_FINDS, len(pairs[0])):
+            pairs, n_finds = [np.unique(np.concatenate(pairs))], 0
     return np.divmod(np.unique(np.concatenate(pairs)), len(piece_of))

@@ -92,3 +92,11 @@ def test_points_that_reach_every_cell_are_routed_in_little_more_memory_than_thei
     assert np.array_equal(sizes, 512 * is_routed)
     assert np.array_equal(n_seen, np.where(is_routed, len(tree.axis), 1))
     assert (np.sort(cells.reshape(-1, 512)) == np.arange(512)).all()
+
+
+def test_pieces_that_a_query_finds_in_many_leaves_do_not_pile_up():
+    coords = np.random.default_rng(0).random((2, 16_384))
+    block = Block(np.arange(16_384), coords, np.ones(16_384), 2, 128, 1)
+    with allocating_at_most(15):
+        rows, pieces = radius._touches(block, coords[:, :8000], np.full(8000, 2.0), block.ids % 3, np.full(8000, -1))
+    assert np.array_equal(rows * 3 + pieces, np.arange(24_000))

@@ -100,3 +100,12 @@ def test_pieces_that_a_query_finds_in_many_leaves_do_not_pile_up():
     with allocating_at_most(15):
         rows, pieces = radius._touches(block, coords[:, :8000], np.full(8000, 2.0), block.ids % 3, np.full(8000, -1))
     assert np.array_equal(rows * 3 + pieces, np.arange(24_000))
+
+
+def test_the_visitors_of_a_crowded_cell_are_not_all_copied_at_once():
+    visitors, known = np.split(np.random.default_rng(0).random((250_300, 24)), [250_000])
+    sides = table_of(visitors, radius=1.8, group_key=1.8), table_of(known, group_key=1.8)
+    with allocating_at_most(2.25 * visitors.nbytes / 1e6):
+        counts = pa.Table.from_batches(radius.close_counts(*sides, enough=np.inf, carry=["id"]))
+    expected = (np.linalg.norm(visitors[::500, None] - known, axis=2) <= 1.8).sum(axis=1)
+    assert np.array_equal(counts["n_near"].to_numpy()[::500], expected)

@@ -13,7 +13,7 @@ from rowsieve.operators.rows import RANKING_DECIMALS
 from rowsieve.plans.ordering import highest
 from rowsieve.plans.point_index import PointIndex
 from rowsieve.plans.shaping import aggregate
-from rowsieve.plans.storage import store
+from rowsieve.plans.storage import measure
 
 
 def detector_votes(
@@ -33,7 +33,7 @@ def detector_votes(
     """
     index = PointIndex(points)
     index.require_rows(max(kdist_k, lof_k) + 1)
-    graph = store(knn_join(index, max(kdist_k, lof_k, min_samples - 1)))
+    graph = measure(knn_join(index, max(kdist_k, lof_k, min_samples - 1), stored=True))
     scores = {
         "by_kdist": (graph.rows, kth_distance(kdist_k)),
         "by_center": (assign_to_table(index.points, centers), "dist"),

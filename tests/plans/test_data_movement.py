@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from rowsieve.jobs import dbscan, kdistance
-from rowsieve.operators import accuracy, lof
+from rowsieve.operators import accuracy, consensus, lof
 from rowsieve.operators.dbscan import DensityClusters
 from rowsieve.operators.neighbors import knn_join
 from rowsieve.operators.univariate import value_outliers
@@ -119,3 +119,13 @@ def test_long_lists_are_stored_only_for_points_with_further_cells_to_visit(spark
         assert_same_rows(accuracy.detector_scores(PointIndex(points), None, **settings), expected)
     graphs = [stored for _, stored in checkpoints if "sq_dists" in stored.columns]
     assert 0 < sum(graph.where("size(sq_dists) = 12").count() for graph in graphs) < 150
+
+
+def test_the_graph_that_the_detectors_share_is_stored_once(spark, checkpoints):
+    points, centers = points_table(spark, {id_: [id_**1.1] for id_ in range(600)}), points_table(spark, {0: [0]})
+    expected = rows_of(consensus.detector_votes(points, centers, lof_k=6, eps=2))
+    checkpoints.clear()
+    with large_input_plans(spark, task_rows=800):
+        assert_same_rows(consensus.detector_votes(points, centers, lof_k=6, eps=2), expected)
+    graphs = [stored for _, stored in checkpoints if "sq_dists" in stored.columns and "cells" not in stored.columns]
+    assert 0 < sum(graph.count() for graph in graphs) < 150

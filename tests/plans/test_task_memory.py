@@ -7,8 +7,8 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 
-from rowsieve.kernels import cell_tree, radius
-from rowsieve.kernels.batches import PointBatch, flat, list_array
+from rowsieve.kernels import cell_tree, nearest, radius
+from rowsieve.kernels.batches import PointBatch, flat, list_array, vectors
 from rowsieve.kernels.block import Block
 from rowsieve.operators import grouped_kmeans, lof
 from tests.support.harness import assert_same_rows, large_input_plans, rows_of
@@ -109,3 +109,11 @@ def test_the_visitors_of_a_crowded_cell_are_not_all_copied_at_once():
         counts = pa.Table.from_batches(radius.close_counts(*sides, enough=np.inf, carry=["id"]))
     expected = (np.linalg.norm(visitors[::500, None] - known, axis=2) <= 1.8).sum(axis=1)
     assert np.array_equal(counts["n_near"].to_numpy()[::500], expected)
+
+
+def test_tied_candidates_do_not_pile_up_in_a_search_for_many_neighbors():
+    sides = table_of(np.zeros((650, 5))), table_of(np.repeat(np.r_[np.eye(5), -np.eye(5)], 200, axis=0))
+    with allocating_at_most(80):
+        lists = pa.Table.from_batches(nearest.neighbor_lists(*sides, k=200, exclude="copies", carry=["id"]))
+    assert (vectors(lists["neighbor_ids"]) == np.arange(200)).all()
+    assert np.array_equal(vectors(lists["sq_dists"]), np.ones((650, 200)))
